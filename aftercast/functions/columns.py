@@ -1,8 +1,5 @@
 """Small helpers for writing projections and aggregates."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,17 +13,22 @@ def named(**columns: ColumnOrName) -> list[Column]:
 
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, map(F.isnotnull, names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def sums(*names: str) -> list[Column]:
     """The sum of each column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def maxima(*names: str) -> list[Column]:
     """The largest non-null value of each column, under its own name."""
-    return [F.max(name).alias(name) for name in names]
+    return [F.expr(f"max({name}) AS {name}") for name in names]
+
+
+def squared(value: Column) -> Column:
+    """A number times itself, which is far cheaper than the general power function."""
+    return value * value
 
 
 def list_sum(values: Column) -> Column:

@@ -17,6 +17,8 @@ PERIODS = ("day", "week", "month", "quarter", "year")
 _PERIOD_DAYS = {"day": 1, "week": 7}
 _PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 _HTTP_DATE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d [A-Z][a-z]{2} \d{4} \d\d:\d\d:\d\d) GMT\z"
 _ISO_DURATION = r"^P(?:(\d{1,7})D)?(?:T(?:(\d{1,8})H)?(?:(\d{1,10})M)?)?\z"
 
@@ -31,6 +33,11 @@ def floor_div(number: Column, step: int) -> Column:
     return F.call_function("div", floor_to(number, step), F.lit(step))
 
 
+def from_epoch(seconds: Column) -> Column:
+    """Epoch seconds as an instant; null outside the years 1 to 9999, so that a wild value cannot stop a job."""
+    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+
+
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: int) -> Column:
     """Whole units from ``start`` to ``end``, rounded down: half an hour backwards is -1 hours."""
     return floor_div(F.unix_micros(end) - F.unix_micros(start), unit)
@@ -71,11 +78,9 @@ def midnight(day: ColumnOrName) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY)
 
 
-def first_day(instant: ColumnOrName, period: str) -> Column:
-    """The first date of the calendar period that holds the instant; weeks begin on Monday."""
-    if period not in PERIODS:
-        raise ValueError(f"unknown period {period!r}; choose one of {', '.join(PERIODS)}")
-    return utc_day(instant) if period == "day" else F.trunc(utc_day(instant), period)
+def first_day(day: ColumnOrName, period: str) -> Column:
+    """The first date of the calendar period that holds a date; weeks begin on Monday."""
+    return F.to_date(day) if period == "day" else F.trunc(day, period)
 
 
 def next_first_day(day: ColumnOrName, period: str) -> Column:

@@ -29,5 +29,8 @@ def normalised(text: ColumnOrName) -> Column:
 
 
 def settled(number: ColumnOrName) -> Column:
-    """A computed figure at six decimals, so that the order of summation cannot decide a comparison."""
-    return F.round(number, 6)
+    """A computed figure at six decimals, so that the order of summation cannot decide a comparison.
+
+    Spark's ``round`` would build a big decimal for every row.
+    """
+    return F.rint((F.col(number) if isinstance(number, str) else number) * 1e6) / 1e6

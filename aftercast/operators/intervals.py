@@ -5,6 +5,8 @@ of it. Instead the readings are summed at three grains: per block of 32 days, pe
 Each interval is cut into the whole blocks and whole hours that it covers, plus at most two partial
 hours, and each piece is looked up at its own grain. A busy key therefore costs the join no more than
 a quiet one, and an interval of centuries little more than one of weeks.
+
+All times here are microseconds since the epoch.
 """
 
 from collections.abc import Sequence
@@ -12,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import named, sums
-from aftercast.functions.times import DAY, HOUR, floor_to
+from aftercast.functions.columns import sums
+from aftercast.functions.times import DAY, HOUR
 
 _BLOCK = 32 * DAY
 
@@ -21,33 +23,48 @@ _BLOCK = 32 * DAY
 _PER_INSTANT, _PER_HOUR, _PER_BLOCK = 0b00, 0b01, 0b11
 
 
-def _slot_totals(readings: DataFrame, groups: Sequence[str], time: str, totals: Sequence[str]) -> DataFrame:
-    instant = F.unix_micros(time)
-    slots = {"block": floor_to(instant, _BLOCK), "hour": floor_to(instant, HOUR), "instant": instant}
-    finest = [*groups, *slots]
-    return (
-        readings.withColumns(slots)
-        .groupingSets([finest, finest[:-1], finest[:-2]], *finest)
-        .agg(F.grouping_id().alias("grain"), *sums(*totals))
-        .select(*groups, "grain", F.coalesce("hour", "block").alias("slot"), "instant", *totals)
-    )
+def _slot(time: str, width: int) -> str:
+    return f"({time} - pmod({time}, {width}))"
 
 
-def _pieces(intervals: DataFrame) -> DataFrame:
-    start, finish, block, hour = F.col("start"), F.col("finish"), F.col("block"), F.col("hour")
+def _hour_of_day(time: str) -> str:
+    return f"pmod({time}, {DAY}) DIV {HOUR}"
+
+
+def _covers(slot: str, width: int) -> str:
+    return f"(start <= {slot} AND {slot} + {width} <= finish)"
 
-    def slots(first: Column, end: Column, width: int) -> Column:
-        return F.sequence(floor_to(first, width), end - 1, F.lit(width))
 
-    def covers(slot: Column, width: int) -> Column:
-        return (start <= slot) & (slot + width <= finish)
+def _pieces(intervals: DataFrame) -> DataFrame:
+    """Each interval once per piece, with the piece's ``grain`` and the start of its ``slot``."""
+    hours = f"sequence({_slot('greatest(start, block)', HOUR)}, least(finish, block + {_BLOCK}) - 1, {HOUR})"
+    grain = f"if(hour IS NULL, {_PER_BLOCK}, if({_covers('hour', HOUR)}, {_PER_HOUR}, {_PER_INSTANT}))"
+    return (
+        intervals.where("target_start < target_finish")
+        .selectExpr("*", "unix_micros(target_start) AS start", "unix_micros(target_finish) AS finish")
+        .selectExpr("*", f"explode(sequence({_slot('start', _BLOCK)}, finish - 1, {_BLOCK})) AS block")
+        .selectExpr("*", f"explode_outer(if({_covers('block', _BLOCK)}, NULL, {hours})) AS hour")
+        .selectExpr(*intervals.columns, f"bigint({grain}) AS grain", "coalesce(hour, block) AS slot")
+    )
 
-    hours = slots(F.greatest(start, block), F.least(finish, block + _BLOCK), HOUR)
-    grain = F.when(hour.isNull(), _PER_BLOCK).when(covers(hour, HOUR), _PER_HOUR).otherwise(_PER_INSTANT)
+
+def _slot_totals(
+    readings: DataFrame, groups: Sequence[str], time: str, totals: Sequence[str], cut_hours: Column
+) -> DataFrame:
+    """The sums at all three grains. Instants are told apart only in the hours of the day that some interval cuts."""
+    instant = f"unix_micros({time})"
+    slots = {
+        "block": F.expr(_slot(instant, _BLOCK)),
+        "hour": F.expr(_slot(instant, HOUR)),
+        "instant": F.when(F.array_contains(cut_hours, F.expr(_hour_of_day(instant))), F.expr(instant)),
+    }
+    finest = [*groups, *slots]
     return (
-        intervals.withColumn("block", F.explode(slots(start, finish, _BLOCK)))
-        .withColumn("hour", F.explode_outer(F.when(~covers(block, _BLOCK), hours)))
-        .select(*intervals.columns, *named(grain=grain.cast("bigint"), slot=F.coalesce(hour, block)))
+        readings.withColumns(slots)
+        .groupingSets([finest, finest[:-1], finest[:-2]], *finest)
+        .agg(F.expr("grouping_id() AS grain"), *sums(*totals))
+        .where(f"grain != {_PER_INSTANT} OR instant IS NOT NULL")
+        .selectExpr(*groups, "grain", "coalesce(hour, block) AS slot", "instant", *totals)
     )
 
 
@@ -65,17 +82,13 @@ def interval_totals(
     The result has their columns, the ``by`` columns of the readings and the sums. An interval without
     readings gives no row.
     """
-    carried = [name for name in intervals.columns if name not in ("target_start", "target_finish")]
-    in_micros = intervals.where(F.col("target_start") < F.col("target_finish")).select(
-        *carried, *named(start=F.unix_micros("target_start"), finish=F.unix_micros("target_finish"))
-    )
-    instant = F.col("instant")
-    bounds = named(target_start=F.timestamp_micros("start"), target_finish=F.timestamp_micros("finish"))
+    pieces = _pieces(intervals)
+    # At most 24 numbers, and in practice only the local midnights that fall on a half hour.
+    cut_hours = pieces.where(f"grain = {_PER_INSTANT}").selectExpr(f"collect_set({_hour_of_day('slot')})").scalar()
     return (
-        _slot_totals(readings, [*keys, *by], time, totals)
-        .join(_pieces(in_micros).hint("shuffle_hash"), [*keys, "grain", "slot"])
-        .where(instant.isNull() | ((F.col("start") <= instant) & (instant < F.col("finish"))))
-        .groupBy(*carried, "start", "finish", *by)
+        _slot_totals(readings, [*keys, *by], time, totals, cut_hours)
+        .join(pieces, ["slot", *keys, "grain"])
+        .where("instant IS NULL OR instant BETWEEN unix_micros(target_start) AND unix_micros(target_finish) - 1")
+        .groupBy(*intervals.columns, *by)
         .agg(*sums(*totals))
-        .select(*carried, *bounds, *by, *totals)
     )

@@ -1,19 +1,68 @@
-"""Combining rows: unions, whole-record winners, runs of nearby spans, and global ranks."""
+"""Combining rows: unions, repeats, lookups, whole-record winners, runs of nearby spans, and global ranks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from aftercast.functions.columns import maxima
+from aftercast.schemas import INT, LONG
 from aftercast.sources.scratch import materialise
 
+FINGERPRINT = {"long_hash": LONG, "short_hash": INT}
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _hash_inputs(fields: Iterable[StructField], prefix: str = "") -> Iterator[str]:
+    """Each field preceded by whether it is null, since Spark's hash functions pass over nulls."""
+    for field in fields:
+        name = f"{prefix}`{field.name}`"
+        yield f"isnull({name})"
+        yield from _hash_inputs(field.dataType, f"{name}.") if isinstance(field.dataType, StructType) else [name]
+
+
+def fingerprinted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, and two independent hashes, 96 bits together, that stand for all the others.
+
+    Even among a trillion rows that agree in ``keep`` and differ elsewhere, the chance that any two share
+    both hashes is below one in 100,000.
+    """
+    others = ", ".join(_hash_inputs(field for field in rows.schema if field.name not in keep)) or "0"
+    return rows.selectExpr(*dict.fromkeys(keep), f"xxhash64({others}) AS long_hash", f"hash({others}) AS short_hash")
+
+
+def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of each distinct row; the others, often long texts, are compared but not shuffled.
+
+    Copies are dropped before the shuffle too, so a row that is repeated very often burdens no single task.
+    """
+    return fingerprinted(rows, keep).distinct().selectExpr(*dict.fromkeys(keep))
+
+
+def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``known`` lacks. Unlike ``subtract``, this shuffles once, after dropping copies."""
+    both = rows.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(*maxima("is_known")).where("NOT is_known").drop("is_known")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many ``rows`` with a ``table`` of few rows per key, so that a hot key can be split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
+    after it relies on its partitioning. A leading hash of the key ensures both, even next to an aggregation
+    by the same key, and it decides most comparisons of the sort on its own.
+    """
+    key_hash = F.xxhash64(*on)
+    joined = rows.withColumn("key_hash", key_hash).join(table.withColumn("key_hash", key_hash), ["key_hash", *on], how)
+    return joined.drop("key_hash")
+
+
 def greatest_record(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], *others: Column) -> DataFrame:
     """Per key, the ``ranking`` columns of the one row that is greatest in them, and ``others`` aggregates.
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, once, present
-from aftercast.functions.paths import KMA_FORECAST_NAME, NWS_NAME, OWM_NAME, describe_name, directly_in, file_state
+from aftercast.functions.paths import KMA_FORECAST_NAME, NWS_NAME, OWM_NAME, describe_name, file_state
 from aftercast.functions.times import HOUR, KST, SECOND, elapsed, format_clock, shift, truncate
 from aftercast.functions.values import as_integer
+from aftercast.operators.rows import lookup
 from aftercast.sources import kma, nws
 from aftercast.sources.documents import ANY_OBJECT, with_document
 from aftercast.sources.inputs import read_table
-from aftercast.sources.scratch import materialise, scratch_folder
+from aftercast.sources.landing import read_landed
+from aftercast.sources.scratch import materialise, table_path
 from aftercast.sources.tables import store
 
 # A kma or nws response below this size is most likely an error message.
@@ -52,7 +54,7 @@ def missing_hours(catalogue: DataFrame) -> DataFrame:
 def short_payloads(files: DataFrame, min_bytes: int = SMALLEST_PLAUSIBLE_BYTES) -> DataFrame:
     """The pending kma and nws files of fewer than ``min_bytes`` bytes, with any error code they carry."""
     path = F.col("file_path")
-    provider = F.when(directly_in(path, kma.FORECASTS.folder), "kma").when(directly_in(path, nws.FORECASTS.folder), "nws")
+    provider = F.when(kma.FORECASTS.is_pending(), "kma").when(nws.FORECASTS.is_pending(), "nws")
     short = files.withColumns({"provider": provider, "body_bytes": F.octet_length("body").cast("bigint")}).where(
         present("provider") & (F.col("body_bytes") < min_bytes)
     )
@@ -121,29 +123,33 @@ def misfiled_payloads(files: DataFrame, min_bytes: int = SMALLEST_PLAUSIBLE_BYTE
         .where(F.col("places") > 1)
     )
     verdict = named(original_path="original.file_path", suspect=F.col("place") != F.col("original.place"))
-    return digests.join(shared, "digest").select(path, "place", "copies", "places", *verdict)
+    return lookup(digests, shared, ["digest"]).select(path, "place", "copies", "places", *verdict)
 
 
-def landing_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_name_catalog(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """Every landed file by layout, place, capture time, landing delay and state."""
-    return catalogue_names(read_table(spark, data_dir, "landing_files"))
+    files = read_landed(spark, data_dir, landing) if landing else read_table(spark, data_dir, "landing_files")
+    return catalogue_names(files)
 
 
-def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_gaps(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """The hours in which an hourly capture of a place is missing."""
-    return missing_hours(landing_name_catalog(spark, data_dir))
+    return missing_hours(landing_name_catalog(spark, data_dir, landing=landing))
 
 
-def short_payload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_payload_screen(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The captures to repeat because their response is implausibly short, as a stored list."""
-    return store(short_payloads(read_table(spark, data_dir, "landing_files")), scratch_folder(spark))
+    files = read_landed(spark, data_dir, landing, kma.FORECASTS, nws.FORECASTS)
+    return store(short_payloads(files), table_path(spark, warehouse, "captures_to_repeat"))
 
 
-def kma_issue_slot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def kma_issue_slot_audit(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """Whether each kma forecast file holds the issue and the cell that were asked for, in full."""
-    return audit_issue_slots(read_table(spark, data_dir, "landing_files"))
+    return audit_issue_slots(read_landed(spark, data_dir, landing, kma.FORECASTS))
 
 
-def nws_misfiled_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def nws_misfiled_payloads(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """nws responses filed under several places, as when a failed request stores the previous reply."""
-    return misfiled_payloads(read_table(spark, data_dir, "landing_files"))
+    return misfiled_payloads(read_landed(spark, data_dir, landing))

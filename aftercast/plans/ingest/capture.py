@@ -12,7 +12,7 @@ from aftercast.schemas import LONG, STRING, TIMESTAMP, record
 from aftercast.sources import metno
 from aftercast.sources.inputs import read_table
 from aftercast.sources.landing import land_files
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import warehouse_folder
 from aftercast.sources.tables import AppendTable, Table, new_batch
 
 CAPTURES = record(
@@ -68,7 +68,9 @@ def capture_changes(polls: DataFrame, landing_root: str, warehouse: str) -> Data
     return captures.read(newest.batches()).drop("body")
 
 
-def metno_changed_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def metno_changed_capture(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The metno polls that brought a newer forecast, with the files they were landed as."""
-    folder = scratch_folder(spark)
-    return capture_changes(read_table(spark, data_dir, "metno_polls"), f"{folder}/landing", folder)
+    folder = warehouse_folder(spark, warehouse)
+    return capture_changes(read_table(spark, data_dir, "metno_polls"), landing or f"{folder}/landing", folder)

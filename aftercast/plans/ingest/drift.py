@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
 from aftercast.operators.rows import union_all
+from aftercast.plans.ingest.ledger import RAW_FEEDS
 from aftercast.schemas import OWM_CURRENT, OWM_DAY, OWM_HOUR, STRING, record
 from aftercast.sources import kma, nws, owm
 from aftercast.sources.documents import ANY_ARRAY, ANY_OBJECT, with_document
-from aftercast.sources.inputs import read_table
+from aftercast.sources.landing import read_landed
 
 
 def _keys_of_each(objects: Column) -> Column:
@@ -64,6 +65,6 @@ def undeclared_keys(files: DataFrame) -> DataFrame:
     )
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """The keys in pending kma, nws and owm files that their raw tables have no column for."""
-    return undeclared_keys(read_table(spark, data_dir, "landing_files"))
+    return undeclared_keys(read_landed(spark, data_dir, landing, *RAW_FEEDS))

@@ -4,7 +4,9 @@ Landed files are never moved or deleted. The ledger says which have been handled
 belongs, done/ or invalid/, and the quarantine keeps a copy of every file that had a fault.
 """
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,8 @@ from aftercast.operators.rows import union_all
 from aftercast.schemas import LONG, STRING, TIMESTAMP, record
 from aftercast.session import cached, run_together
 from aftercast.sources import kma, nws, owm
-from aftercast.sources.inputs import read_table
-from aftercast.sources.landing import Feed
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.landing import Feed, read_landed
+from aftercast.sources.scratch import materialise, warehouse_folder
 from aftercast.sources.tables import AppendTable, new_batch, store
 
 RAW_FEEDS = (kma.FORECASTS, nws.FORECASTS, owm.RESPONSES)
@@ -70,9 +71,19 @@ class Ledger:
         """Path, reason and body of each handled file that had a fault."""
         return self._quarantine.read(self.batches())
 
-    def unhandled(self, files: DataFrame) -> DataFrame:
-        """The files that have no entry yet."""
-        return files.join(self.entries().select("file_path"), "file_path", "left_anti")
+    def unhandled(self, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """The feeds' pending files that have no entry yet.
+
+        They are found by name alone. Their earliest landing time then reaches the scan of the bodies, so
+        the files handled long ago are not read again.
+        """
+        pending = files.where(reduce(operator.or_, [feed.is_pending() for feed in feeds]))
+        if not self.batches():
+            return pending
+        names = materialise(pending.select("file_path", "landed_at").join(self.entries(), "file_path", "left_anti"))
+        (earliest,) = names.agg(F.min(F.unix_millis("landed_at"))).first()
+        recent = pending.where(F.col("landed_at") >= F.timestamp_millis(F.lit(earliest).cast("bigint")))
+        return recent.join(names, "file_path", "left_semi")
 
     def blocked(self, files: DataFrame) -> DataFrame:
         """The handled files that cannot take their new path, because one of ``files`` already has it."""
@@ -93,7 +104,8 @@ class Ledger:
 def route_files(files: DataFrame, folder: str, feeds: Sequence[Feed] = RAW_FEEDS) -> Ledger:
     """Record the new state of each pending file once, without loading it, and report blocked moves."""
     ledger = Ledger(files.sparkSession, f"{folder}/routing")
-    with cached(file_outcomes(ledger.unhandled(files), feeds).withColumn("rows_loaded", F.lit(0))) as outcomes:
+    new_files = ledger.unhandled(files, feeds)
+    with cached(file_outcomes(new_files, feeds).withColumn("rows_loaded", F.lit(0))) as outcomes:
         ledger.commit(outcomes, new_batch())
     store(ledger.blocked(files), f"{folder}/routing/blocked_moves")
     return ledger
@@ -107,12 +119,14 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_routing(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Whether each pending kma, nws and owm file belongs in done/ or invalid/, and why."""
-    ledger = route_files(read_table(spark, data_dir, "landing_files"), scratch_folder(spark))
+    ledger = route_files(read_landed(spark, data_dir, landing), warehouse_folder(spark, warehouse))
     return ledger.entries().select("file_path", "provider", "reason", "new_path")
 
 
-def landing_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_batch_report(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """How much arrived per provider and day, and how much of it failed for which reason."""
-    return daily_outcomes(file_outcomes(read_table(spark, data_dir, "landing_files")))
+    return daily_outcomes(file_outcomes(read_landed(spark, data_dir, landing, *RAW_FEEDS)))

@@ -16,9 +16,8 @@ from aftercast.plans.ingest.ledger import Ledger, examine
 from aftercast.schemas import DATE, LONG, TIMESTAMP, doubles, record
 from aftercast.session import cached
 from aftercast.sources import kma, metno, nws, owm
-from aftercast.sources.inputs import read_table
-from aftercast.sources.landing import Feed
-from aftercast.sources.scratch import materialise, scratch_folder
+from aftercast.sources.landing import Feed, read_landed
+from aftercast.sources.scratch import materialise, table_path, warehouse_folder
 from aftercast.sources.tables import AppendTable, Table, new_batch
 
 # The categories of a kma observation and the columns they fill.
@@ -52,7 +51,7 @@ class Loader:
 
     def load(self, files: DataFrame) -> "Loader":
         """Load those of ``files`` that are pending and not yet in the ledger."""
-        self.load_batch(self.ledger.unhandled(files), new_batch())
+        self.load_batch(self.ledger.unhandled(files, self.feeds), new_batch())
         return self
 
     def load_batch(self, files: DataFrame, batch: str) -> None:
@@ -138,35 +137,56 @@ def replay_lost_items(files: DataFrame, warehouse: str) -> DataFrame:
     return tails.select(*position, "first_bad_index").join(recovered.drop("fcst_year"), position)
 
 
-def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> Loader:
-    return Loader(spark, scratch_folder(spark), [feed]).load(read_table(spark, data_dir, "landing_files"))
+def load_feeds(spark: SparkSession, data_dir: str, landing: str | None, warehouse: str | None, *feeds: Feed) -> Loader:
+    """Load the new files of ``feeds`` into a warehouse, and return the loader that reads its tables."""
+    loader = Loader(spark, warehouse_folder(spark, warehouse), feeds)
+    return loader.load(read_landed(spark, data_dir, landing, *feeds))
 
 
-def kma_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def kma_forecast_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    warehouse: str | None = None,
+    on_bad_item: str = "keep_prefix",
+) -> DataFrame:
     """The narrow raw rows of the pending kma forecast files, each up to its first bad item."""
-    return _loaded(spark, data_dir, kma.FORECASTS).rows(kma.FORECASTS)
+    feed = kma.forecast_feed(on_bad_item)
+    return load_feeds(spark, data_dir, landing, warehouse, feed).rows(feed)
 
 
-def nws_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def nws_forecast_load(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The nested raw row of each sound pending nws file."""
-    return _loaded(spark, data_dir, nws.FORECASTS).rows(nws.FORECASTS)
+    return load_feeds(spark, data_dir, landing, warehouse, nws.FORECASTS).rows(nws.FORECASTS)
 
 
-def owm_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def owm_response_load(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The nested raw row of each sound pending owm file, stored in order of measuring time."""
-    return _loaded(spark, data_dir, owm.RESPONSES).rows(owm.RESPONSES)
+    return load_feeds(spark, data_dir, landing, warehouse, owm.RESPONSES).rows(owm.RESPONSES)
 
 
-def metno_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def metno_forecast_load(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The time steps of the pending metno files, in the standard measures."""
-    return _loaded(spark, data_dir, metno.FORECASTS).rows(metno.FORECASTS)
+    return load_feeds(spark, data_dir, landing, warehouse, metno.FORECASTS).rows(metno.FORECASTS)
 
 
-def kma_observation_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def kma_observation_load(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """What kma measured per grid cell and time, from the pending observation files."""
-    return update_kma_observations(spark, _loaded(spark, data_dir, kma.OBSERVATIONS), scratch_folder(spark))
+    loader = load_feeds(spark, data_dir, landing, warehouse, kma.OBSERVATIONS)
+    return update_kma_observations(spark, loader, table_path(spark, warehouse, "kma_observations"))
 
 
-def kma_lost_item_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def kma_lost_item_replay(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The good kma items that a plain load loses because a bad item precedes them."""
-    return replay_lost_items(read_table(spark, data_dir, "landing_files"), scratch_folder(spark))
+    return replay_lost_items(read_landed(spark, data_dir, landing), warehouse_folder(spark, warehouse))

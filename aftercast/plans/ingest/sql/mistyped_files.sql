@@ -31,7 +31,7 @@ SELECT DISTINCT file_path
 FROM nodes JOIN kinds USING (provider, location)
 WHERE CASE kind
           WHEN 'instant' THEN try_cast(text AS TIMESTAMPTZ) IS NULL
-          WHEN 'integer' THEN try_cast(regexp_extract(text, '^ *([+-]?\d+)(\.0*)? *$', 1) AS BIGINT) IS NULL
+          WHEN 'integer' THEN try_cast(regexp_extract(text, '^ *[+-]?\d+ *$') AS BIGINT) IS NULL
           WHEN 'number' THEN try_cast(text AS DOUBLE) IS NULL
           WHEN 'flag' THEN try_cast(text AS BOOLEAN) IS NULL
           ELSE found <> kind

@@ -16,7 +16,7 @@ from aftercast.plans.scores.comparison import ensembles, verified_ensembles
 from aftercast.plans.verification.pairs import INTERVAL, read_history
 from aftercast.schemas import LONG, doubles, record
 from aftercast.session import local_rows
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import table_path
 from aftercast.sources.tables import Table
 
 BLEND = record(service_id=LONG, cases=LONG, **doubles("weight", "offset_c", "blend_rmse", "mean_rmse"))
@@ -87,6 +87,6 @@ def apply_blend(forecasts: DataFrame, path: str) -> DataFrame:
     )
 
 
-def service_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_blend_weights(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """How to weigh the services against each other, and what the blend gains over their mean."""
-    return fit_blend(verified_ensembles(*read_history(spark, data_dir)), scratch_folder(spark))
+    return fit_blend(verified_ensembles(*read_history(spark, data_dir)), table_path(spark, warehouse, "models/blend"))

@@ -13,7 +13,7 @@ from aftercast.plans.models.training import DEFAULT_CUTOFF, settled_by
 from aftercast.plans.scores.rain import outcomes_by_probability
 from aftercast.plans.verification.pairs import rain_cases, read_history
 from aftercast.schemas import DOUBLE, LONG, record
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import table_path
 from aftercast.sources.tables import Table
 
 CALIBRATION = record(service_id=LONG, precipitation_prob=DOUBLE, cases=LONG, wet_share=DOUBLE, calibrated_prob=DOUBLE)
@@ -50,6 +50,9 @@ def apply_calibration(forecasts: DataFrame, path: str) -> DataFrame:
     return forecasts.join(lookup, _STATED, "left").select(*forecasts.columns, "calibrated_prob")
 
 
-def rain_probability_calibration(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def rain_probability_calibration(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Each service's calibration curve, learnt from the cases that were over at ``cutoff``."""
-    return fit_calibration(rain_cases(*settled_by(*read_history(spark, data_dir), cutoff)), scratch_folder(spark))
+    cases = rain_cases(*settled_by(*read_history(spark, data_dir), cutoff))
+    return fit_calibration(cases, table_path(spark, warehouse, "models/rain_calibration"))

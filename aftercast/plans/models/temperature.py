@@ -9,11 +9,12 @@ from aftercast.functions.columns import named
 from aftercast.functions.times import floor_to, lead_hours
 from aftercast.functions.values import settled
 from aftercast.operators.additive import AdditiveModel, Term
+from aftercast.operators.rows import lookup
 from aftercast.operators.series import with_decayed_mean
 from aftercast.plans.models.training import DEFAULT_CUTOFF, issued_since, settled_by
 from aftercast.plans.scores.totals import bias, error_totals, target_day
-from aftercast.plans.verification.pairs import FORECAST_KEY, join_means, read_errors, read_history, temperature_errors
-from aftercast.sources.scratch import materialise, scratch_folder
+from aftercast.plans.verification.pairs import FORECAST_KEY, read_errors, read_history, temperature_errors
+from aftercast.sources.scratch import materialise, table_path
 
 LARGE_MISS_C = 3.0
 
@@ -81,7 +82,7 @@ def running_corrections(errors: DataFrame, weight: float = 0.2) -> DataFrame:
     corrections = with_decayed_mean(daily, ["service_id", "zone_id"], "target_day", "bias", weight)
     error = F.col("error")
     return (
-        join_means(errors, corrections, day)
+        lookup(errors, corrections, day)
         .groupBy(*day)
         .agg(
             *named(
@@ -95,22 +96,44 @@ def running_corrections(errors: DataFrame, weight: float = 0.2) -> DataFrame:
     )
 
 
-def temperature_correction_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The forecasts issued since ``cutoff``, corrected by a model of the errors known by then."""
-    history, path = read_history(spark, data_dir), scratch_folder(spark)
-    fit_correction(temperature_errors(*settled_by(*history, cutoff)), path)
+def temperature_correction_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    train: bool = True,
+) -> DataFrame:
+    """The forecasts issued since ``cutoff``, corrected by a model of the errors known by then.
+
+    Without ``train``, the model saved in the warehouse is applied as it is.
+    """
+    history, path = read_history(spark, data_dir), table_path(spark, warehouse, "models/temperature_correction")
+    if train:
+        fit_correction(temperature_errors(*settled_by(*history, cutoff)), path)
     later = temperature_errors(*issued_since(*history, cutoff))
     return apply_correction(later.select(*FORECAST_KEY, "temp_c", "obs_temp_c"), path)
 
 
-def large_miss_risk(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The forecasts issued since ``cutoff``, with their predicted risk of a large miss and the outcome."""
-    history, path = read_history(spark, data_dir), scratch_folder(spark)
-    fit_risk(temperature_errors(*settled_by(*history, cutoff)), path)
+def large_miss_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    train: bool = True,
+) -> DataFrame:
+    """The forecasts issued since ``cutoff``, with their predicted risk of a large miss and the outcome.
+
+    Without ``train``, the model saved in the warehouse is applied as it is.
+    """
+    history, path = read_history(spark, data_dir), table_path(spark, warehouse, "models/large_miss_risk")
+    if train:
+        fit_risk(temperature_errors(*settled_by(*history, cutoff)), path)
     later = temperature_errors(*issued_since(*history, cutoff))
     return apply_risk(later.select(*FORECAST_KEY, "temp_c", is_large_miss().alias("large_miss")), path)
 
 
-def running_bias_correction(spark: SparkSession, data_dir: str, weight: float = 0.2) -> DataFrame:
+def running_bias_correction(spark: SparkSession, data_dir: str, *, weight: float = 0.2) -> DataFrame:
     """What correcting each service by its recent bias in each zone would have gained, day by day."""
     return running_corrections(read_errors(spark, data_dir), weight)

@@ -100,6 +100,6 @@ def service_zone_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_and_zone_effects(read_errors(spark, data_dir))
 
 
-def zone_error_clusters(spark: SparkSession, data_dir: str, clusters: int = 3) -> DataFrame:
+def zone_error_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 3) -> DataFrame:
     """Zones grouped into kinds by how temperature forecasts go wrong there."""
     return cluster_zones(read_errors(spark, data_dir), clusters)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present
-from aftercast.functions.times import MINUTE, elapsed, parse_iso_duration, parse_iso_instant, shift
+from aftercast.functions.times import MINUTE, elapsed, from_epoch, parse_iso_duration, parse_iso_instant, shift
 from aftercast.sources.inputs import read_table
 
 
@@ -12,14 +12,14 @@ def alert_history(raw_owm: DataFrame) -> DataFrame:
     """One row per alert and point: when it was seen, its latest end, all its tags and the notice given."""
     sightings = (
         raw_owm.where(present("lat", "lon", "current_dt"))
-        .select("lat", "lon", F.timestamp_seconds("current_dt").alias("seen_at"), F.inline("alerts"))
+        .select("lat", "lon", from_epoch(F.col("current_dt")).alias("seen_at"), F.inline("alerts"))
         .withColumn("tag", F.explode_outer("tags"))
     )
     return (
-        sightings.groupBy("lat", "lon", "sender_name", "event", F.timestamp_seconds("start_dt").alias("starts_at"))
+        sightings.groupBy("lat", "lon", "sender_name", "event", from_epoch(F.col("start_dt")).alias("starts_at"))
         .agg(
             *named(
-                ends_at=F.timestamp_seconds(F.max(F.struct("seen_at", "end_dt"))["end_dt"]),
+                ends_at=from_epoch(F.max(F.struct("seen_at", "end_dt"))["end_dt"]),
                 first_seen=F.min("seen_at"),
                 last_seen=F.max("seen_at"),
                 responses=F.count_distinct("seen_at"),

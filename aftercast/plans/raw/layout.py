@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import sums
 from aftercast.functions.times import utc_year
 from aftercast.schemas import INT, LONG, RAW_KMA, fields_of, record
+from aftercast.session import run_together
 from aftercast.sources.inputs import read_table
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import table_path
 from aftercast.sources.tables import Table, store
 
 COMPACT_KMA = record(**fields_of(RAW_KMA), fcst_year=INT, copies=LONG)
@@ -25,7 +26,7 @@ def compact(raw: DataFrame, path: str) -> DataFrame:
         raw = raw.withColumn("copies", F.lit(1))
 
     def check_counts(written: DataFrame) -> None:
-        before, after = (rows.agg(F.sum("copies")).first()[0] for rows in (raw, written))
+        (before,), (after,) = run_together(table.spark, *[rows.agg(F.sum("copies")).first for rows in (raw, written)])
         if before != after:
             raise RuntimeError(f"compaction accounts for {after} of {before} rows; the old version stays")
 
@@ -47,17 +48,20 @@ def between_targets(table: DataFrame, start: datetime, end: datetime) -> DataFra
     return table.where(F.col("fcst_year").between(first.year, last.year) & (target >= start) & (target < end))
 
 
-def kma_raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def kma_raw_compaction(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The raw kma table as rewritten without the repeats that at-least-once loads leave."""
-    return compact(read_table(spark, data_dir, "raw_kma"), scratch_folder(spark))
+    return compact(read_table(spark, data_dir, "raw_kma"), table_path(spark, warehouse, "compact_kma"))
 
 
 def kma_target_range_read(
     spark: SparkSession,
     data_dir: str,
+    *,
+    warehouse: str | None = None,
     start: datetime = datetime(2022, 1, 1, tzinfo=timezone.utc),
     end: datetime = datetime(2022, 1, 2, tzinfo=timezone.utc),
 ) -> DataFrame:
     """The raw kma rows for a range of target times, served from a copy stored by target year."""
     raw = read_table(spark, data_dir, "raw_kma").withColumn("fcst_year", utc_year("fcst_timestamp"))
-    return between_targets(store(raw, scratch_folder(spark), "fcst_year", gather=False), start, end)
+    stored = store(raw, table_path(spark, warehouse, "kma_by_target_year"), "fcst_year", gather=False)
+    return between_targets(stored, start, end)

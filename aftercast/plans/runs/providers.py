@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import maxima, named, present
-from aftercast.functions.times import HOUR, lead_hours, shift
+from aftercast.functions.columns import named, present, squared
+from aftercast.functions.times import lead_hours
 from aftercast.functions.values import as_decimal
 from aftercast.functions.weather import kelvin_to_celsius
 from aftercast.plans.ingest.loading import Loader
@@ -19,14 +19,15 @@ from aftercast.plans.scores.totals import bias, error_totals, lead_day, mae
 from aftercast.plans.standard.forecasts import conform_kma, conform_nws, conform_owm_hourly
 from aftercast.plans.standard.observations import owm_readings
 from aftercast.plans.standard.places import PLACE, by_place, place_zones
-from aftercast.plans.verification.pairs import distinct_reports, verifiable, with_observed
+from aftercast.plans.verification.pairs import temperature_reports, verifiable, with_observed
 from aftercast.plans.verification.points import POINT, hours_ahead
 from aftercast.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from aftercast.session import run_together
 from aftercast.sources import kma, owm
 from aftercast.sources.inputs import read_table, read_tables
-from aftercast.sources.scratch import scratch_folder
-from aftercast.sources.tables import Table, new_batch, store
+from aftercast.sources.landing import read_landed
+from aftercast.sources.scratch import warehouse_folder
+from aftercast.sources.tables import Table, next_run, store
 
 # The kma categories that are both forecast and measured as amounts.
 VERIFIED_CATEGORIES = ("T1H", "RN1", "REH", "WSD")
@@ -44,7 +45,8 @@ HOURLY_TEMPERATURES = record(
 
 def _store_together(warehouse: str, run: str, **tables: DataFrame) -> list[DataFrame]:
     spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, *[partial(store, rows, f"{warehouse}/{name}", batch=run) for name, rows in tables.items()])
+    writes = [partial(store, rows, f"{warehouse}/{name}", batch=run) for name, rows in tables.items()]
+    return run_together(spark, *writes)
 
 
 def _run_name(loader: Loader) -> str:
@@ -73,7 +75,7 @@ def score_owm_files(files: DataFrame, warehouse: str) -> DataFrame:
                 pairs=F.count("*"),
                 temp_mae=F.avg(F.abs(F.col("temp_c") - F.col("obs_temp_c"))),
                 wind_speed_mae=F.avg(F.abs(F.col("wind_speed_ms") - F.col("obs_wind_speed_ms"))),
-                brier=F.avg((F.col("precipitation_prob") - (F.col("obs_wetness") > 0).cast("double")) ** 2),
+                brier=F.avg(squared(F.col("precipitation_prob") - (F.col("obs_wetness") > 0).cast("double"))),
             )
         )
     )
@@ -114,31 +116,25 @@ def score_kma_files(files: DataFrame, warehouse: str) -> DataFrame:
 
 def hourly_temperatures(raw: Mapping[str, DataFrame], zones: DataFrame, zone_grids: DataFrame) -> DataFrame:
     """The hour-long temperature forecasts of kma, nws and owm, once per zone or else with no zone."""
-    # nws periods that share a start count as one hour-long forecast, whatever their ends.
-    nws_hours = conform_nws(raw["nws"]).groupBy("geometry_json", "issued_at", "target_start").agg(*maxima("temp_c"))
     conformed = {
         "kma": conform_kma(raw["kma"].where(F.col("category") == "T1H")),
-        "nws": nws_hours.withColumn("target_finish", shift("target_start", HOUR)),
+        "nws": conform_nws(raw["nws"], hour_long=True),
         "owm": conform_owm_hourly(raw["owm"]),
     }
     return by_place(conformed).where(present("temp_c")).join(place_zones(raw, zones, zone_grids), PLACE, "left")
 
 
 def score_raw_tables(
-    raw: Mapping[str, DataFrame],
-    zones: DataFrame,
-    zone_grids: DataFrame,
-    observations: DataFrame,
-    warehouse: str,
-    run: str,
+    raw: Mapping[str, DataFrame], zones: DataFrame, zone_grids: DataFrame, observations: DataFrame, warehouse: str
 ) -> DataFrame:
     """Conform the raw tables of kma, nws and owm, report places without a zone, and score by lead day."""
     spark = observations.sparkSession
+    run = next_run(spark, f"{warehouse}/provider_quality", f"{warehouse}/places_without_zone")
     table = Table(spark, f"{warehouse}/hourly_temperatures", HOURLY_TEMPERATURES)
     if run not in table.batches():
         table.replace(hourly_temperatures(raw, zones, zone_grids), run)
     forecasts = table.read()
-    pairs = with_observed(verifiable(forecasts), distinct_reports(observations, "temp_c"), ["temp_c"])
+    pairs = with_observed(verifiable(forecasts), temperature_reports(observations), ["temp_c"])
     totals = error_totals(pairs.withColumn("error", F.col("temp_c") - F.col("obs_temp_c")), "provider", lead_day())
     quality, _ = _store_together(
         warehouse,
@@ -149,18 +145,23 @@ def score_raw_tables(
     return quality
 
 
-def owm_landing_to_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def owm_landing_to_quality(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """From landed owm files to scores by hours of lead."""
-    return score_owm_files(read_table(spark, data_dir, "landing_files"), scratch_folder(spark))
+    return score_owm_files(read_landed(spark, data_dir, landing, owm.RESPONSES), warehouse_folder(spark, warehouse))
 
 
-def kma_landing_to_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def kma_landing_to_quality(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """From landed kma files to scores by category and hours of lead."""
-    return score_kma_files(read_table(spark, data_dir, "landing_files"), scratch_folder(spark))
+    files = read_landed(spark, data_dir, landing, kma.FORECASTS, kma.OBSERVATIONS)
+    return score_kma_files(files, warehouse_folder(spark, warehouse))
 
 
-def raw_to_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_quality(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """From the three raw tables to comparable temperature scores by provider and lead day."""
     raw = {provider: read_table(spark, data_dir, f"raw_{provider}") for provider in ("kma", "nws", "owm")}
     others = read_tables(spark, data_dir, "zones", "zone_grids", "observations")
-    return score_raw_tables(raw, *others, scratch_folder(spark), new_batch())
+    return score_raw_tables(raw, *others, warehouse_folder(spark, warehouse))

@@ -7,19 +7,19 @@ longer than the number of services, however many forecasts a case has.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import list_sum, named, present
+from aftercast.functions.columns import list_sum, named, present, squared
 from aftercast.functions.times import DAY, elapsed, shift
 from aftercast.functions.values import settled
-from aftercast.operators.rows import greatest_record
+from aftercast.operators.rows import greatest_record, lookup
 from aftercast.plans.scores.totals import error_totals, lead_day, mae, target_day
 from aftercast.plans.verification.pairs import (
     INTERVAL,
     TARGET,
-    distinct_reports,
-    join_means,
+    distinct_forecasts,
     observed_means,
     read_errors,
     read_history,
+    temperature_reports,
     verifiable,
 )
 
@@ -33,10 +33,10 @@ def persistence_skill(forecasts: DataFrame, observations: DataFrame) -> DataFram
     stated = verifiable(forecasts).where(present("temp_c"))
     both_spans = F.stack(F.lit(2), *TARGET, *past.values()).alias(*TARGET)
     intervals = stated.select("zone_id", both_spans).distinct()
-    means = observed_means(distinct_reports(observations, "temp_c"), intervals, ["temp_c"])
+    means = observed_means(temperature_reports(observations), intervals, ["temp_c"])
     means = means.select(*INTERVAL, "obs_temp_c")
-    verified = join_means(stated.distinct(), means).withColumns(past)
-    compared = join_means(verified, means.toDF("zone_id", *past, "past_temp_c"), ["zone_id", *past])
+    verified = lookup(distinct_forecasts(stated, ["temp_c"]), means, INTERVAL).withColumns(past)
+    compared = lookup(verified, means.toDF("zone_id", *past, "past_temp_c"), ["zone_id", *past])
 
     def mean_miss(forecast: str) -> Column:
         return F.avg(F.abs(F.col(forecast) - F.col("obs_temp_c")))
@@ -79,9 +79,10 @@ def ensembles(forecasts: DataFrame) -> DataFrame:
 
     ``members`` lists (temp_c, service_id) in rising order, and ``consensus`` is the mean.
     """
-    latest = greatest_record(verifiable(forecasts).where(present("temp_c")), [*_CASE, "service_id"], ["issued_at", "temp_c"])
+    stated = verifiable(forecasts).where(present("temp_c"))
     return (
-        latest.groupBy(*_CASE)
+        greatest_record(stated, [*_CASE, "service_id"], ["issued_at", "temp_c"])
+        .groupBy(*_CASE)
         .agg(F.sort_array(F.collect_list(F.struct("temp_c", "service_id"))).alias("members"))
         .where(F.size("members") >= 2)
         .withColumn("consensus", list_sum(F.col("members.temp_c")) / F.size("members"))
@@ -91,7 +92,8 @@ def ensembles(forecasts: DataFrame) -> DataFrame:
 def verified_ensembles(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """The ensembles for which a temperature was observed, with ``obs_temp_c``."""
     intervals = verifiable(forecasts).select(*INTERVAL).distinct()
-    return join_means(ensembles(forecasts), observed_means(distinct_reports(observations, "temp_c"), intervals, ["temp_c"]))
+    means = observed_means(temperature_reports(observations), intervals, ["temp_c"])
+    return lookup(ensembles(forecasts), means, INTERVAL)
 
 
 def ensemble_scores(cases: DataFrame) -> DataFrame:
@@ -99,9 +101,9 @@ def ensemble_scores(cases: DataFrame) -> DataFrame:
     members, size = F.col("members.temp_c"), F.size("members")
     consensus, observed = F.col("consensus"), F.col("obs_temp_c")
     mean_miss = list_sum(F.transform(members, lambda value: F.abs(value - observed))) / size
-    variance = list_sum(F.transform(members, lambda value: (value - consensus) ** 2)) / size
+    variance = list_sum(F.transform(members, lambda value: squared(value - consensus))) / size
     # In a sorted list, each value exceeds all before it and falls short of all after it.
-    half_mean_gap = list_sum(F.transform(members, lambda value, rank: (2 * rank - size + 1) * value)) / size**2
+    half_mean_gap = list_sum(F.transform(members, lambda value, rank: (2 * rank - size + 1) * value)) / squared(size)
     return cases.groupBy("zone_id", target_day()).agg(
         *named(
             cases=F.count("*"),

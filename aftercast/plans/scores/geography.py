@@ -94,13 +94,13 @@ def quality_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return town_scores(read_errors(spark, data_dir), read_table(spark, data_dir, "zones"))
 
 
-def zone_leaderboard(spark: SparkSession, data_dir: str, lead_limit_hr: int = 48) -> DataFrame:
+def zone_leaderboard(spark: SparkSession, data_dir: str, *, lead_limit_hr: int = 48) -> DataFrame:
     """The three open services with the best short-range temperature forecasts in every zone."""
     forecasts, observations = read_history(spark, data_dir)
     errors = temperature_errors(forecasts.where(lead_hours() < lead_limit_hr), observations)
     return leaderboard(errors, read_table(spark, data_dir, "services"))
 
 
-def miss_regions(spark: SparkSession, data_dir: str, limit_c: float = 0.5) -> DataFrame:
+def miss_regions(spark: SparkSession, data_dir: str, *, limit_c: float = 0.5) -> DataFrame:
     """Connected regions of zones in which the forecasts ran too warm or too cold on the same day."""
     return regions(biased_zones(read_errors(spark, data_dir), limit_c), read_table(spark, data_dir, "zones"))

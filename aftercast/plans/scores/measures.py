@@ -8,6 +8,7 @@ from aftercast.functions.values import normalised
 from aftercast.functions.weather import wind_components
 from aftercast.plans.scores.totals import lead_day
 from aftercast.plans.verification.pairs import (
+    distinct_forecasts,
     distinct_reports,
     pair_forecasts,
     read_history,
@@ -47,8 +48,8 @@ def wind_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """Errors of the eastward (u) and northward (v) wind per service and lead day."""
     wind = ["wind_speed_ms", "wind_dir_deg"]
     components = dict(zip("uv", wind_components(*map(F.col, wind))))
-    stated = verifiable(forecasts).where(present(*wind)).distinct().withColumns(components)
-    reports = distinct_reports(observations, *wind).withColumns(components)
+    stated = distinct_forecasts(verifiable(forecasts).where(present(*wind)), wind).withColumns(components)
+    reports = distinct_reports(observations, wind, needed=wind).withColumns(components)
     u_error, v_error = F.col("u") - F.col("obs_u"), F.col("v") - F.col("obs_v")
     return (
         with_observed(stated, reports, list(components))

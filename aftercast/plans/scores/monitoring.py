@@ -88,17 +88,17 @@ def mae_intervals(errors: DataFrame, min_blocks: int = 30) -> DataFrame:
     return services.join(intervals, "service_id").select("service_id", "blocks", "errors", mae(), *named(**bounds))
 
 
-def quality_rolling_week(spark: SparkSession, data_dir: str, margin_c: float = 0.25) -> DataFrame:
+def quality_rolling_week(spark: SparkSession, data_dir: str, *, margin_c: float = 0.25) -> DataFrame:
     """Whether each service's temperature error in each zone has grown against the week before."""
     return rolling_week(read_errors(spark, data_dir), margin_c)
 
 
-def trusted_lead_horizon(spark: SparkSession, data_dir: str, limit_c: float = 2.0) -> DataFrame:
+def trusted_lead_horizon(spark: SparkSession, data_dir: str, *, limit_c: float = 2.0) -> DataFrame:
     """How many hours ahead each service's temperatures can be trusted in each zone."""
     return lead_horizons(read_errors(spark, data_dir), limit_c)
 
 
-def worst_misses(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def worst_misses(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
     """Each service's largest temperature misses, with place and time."""
     return largest_errors(read_errors(spark, data_dir), read_table(spark, data_dir, "zones"), count)
 

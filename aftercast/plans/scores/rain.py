@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import ColumnOrName, maxima, named, present, sums
+from aftercast.functions.columns import ColumnOrName, named, present, sums
 from aftercast.functions.times import HOUR, elapsed, shift, truncate
 from aftercast.functions.values import settled
 from aftercast.operators.intervals import interval_totals
@@ -128,7 +128,8 @@ def wet_spells(observations: DataFrame) -> DataFrame:
         .agg(F.max("precipitation_mm").alias("peak_mm"))
         .withColumn("spell_end", shift("spell_start", HOUR))
     )
-    return merge_spans(hours, ["zone_id"], "spell_start", "spell_end", 0, F.count("*").alias("wet_hours"), *maxima("peak_mm"))
+    figures = named(wet_hours=F.count("*"), peak_mm=F.max("peak_mm"))
+    return merge_spans(hours, ["zone_id"], "spell_start", "spell_end", 0, *figures)
 
 
 def spell_warnings(forecasts: DataFrame, spells: DataFrame, warning_prob: float = 0.5) -> DataFrame:
@@ -178,7 +179,7 @@ def rain_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     return contingency_table(pair_forecasts(*read_history(spark, data_dir), amount, needed=amount))
 
 
-def rain_spell_warnings(spark: SparkSession, data_dir: str, warning_prob: float = 0.5) -> DataFrame:
+def rain_spell_warnings(spark: SparkSession, data_dir: str, *, warning_prob: float = 0.5) -> DataFrame:
     """Each zone's spells of precipitation, and the warning that the services gave of them."""
     forecasts, observations = read_history(spark, data_dir)
     return spell_warnings(forecasts, wet_spells(observations), warning_prob)

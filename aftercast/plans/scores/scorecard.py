@@ -67,7 +67,7 @@ def scorecard(pairs: DataFrame, criteria: Sequence[Criterion]) -> DataFrame:
     )
 
 
-def custom_metric_scorecard(spark: SparkSession, data_dir: str, definition: str | None = None) -> DataFrame:
+def custom_metric_scorecard(spark: SparkSession, data_dir: str, *, definition: str | None = None) -> DataFrame:
     """The services scored by the tolerances and weights in the JSON file ``definition``."""
     criteria = read_criteria(definition)
     measures = [criterion.measure for criterion in criteria]

@@ -1,7 +1,8 @@
--- uses: located_reports, nws_corners, zone_edges
--- The zones that contain each station position, owm point and first corner of an nws cell, by ray casting.
+-- uses: located_reports, metno_forecast_load, nws_corners, zone_edges
+-- The zones that contain each station position, owm or metno point and first corner of an nws cell, by ray casting.
 WITH points AS (
-    SELECT lon, lat FROM located_reports UNION SELECT lon, lat FROM raw_owm UNION SELECT lon, lat FROM nws_corners
+    SELECT lon, lat FROM located_reports UNION SELECT lon, lat FROM raw_owm
+    UNION SELECT lon, lat FROM metno_forecast_load UNION SELECT lon, lat FROM nws_corners
 ), rings AS (
     SELECT lon, lat, zone_id, polygon, ring,
            count(*) FILTER ((y1 > lat) <> (y2 > lat) AND lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)) % 2 = 1 AS inside,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import present, sums
 from aftercast.functions.times import HOUR, truncate
 from aftercast.functions.values import settled
+from aftercast.functions.weather import bearing
 from aftercast.operators.averaging import Averaging
 from aftercast.plans.verification.pairs import distinct_reports
 from aftercast.schemas import MEASURES
@@ -21,7 +22,7 @@ def _with_hour(reports: DataFrame) -> DataFrame:
 def hourly_means(observations: DataFrame) -> DataFrame:
     """The mean of each measure per zone and hour, with the numbers of reports and stations behind it."""
     averaging = Averaging(MEASURES)
-    tallies = averaging.tally(_with_hour(distinct_reports(observations)), *_ZONE_HOUR)
+    tallies = averaging.tally(_with_hour(distinct_reports(observations, MEASURES)), *_ZONE_HOUR)
     means = averaging.means(tallies.groupBy(*_ZONE_HOUR, *averaging.labels).agg(*sums(*averaging.totals)))
     stations = (
         _with_hour(observations.where(present("zone_id")))
@@ -30,7 +31,7 @@ def hourly_means(observations: DataFrame) -> DataFrame:
     )
     return (
         means.join(stations, _ZONE_HOUR)
-        .withColumn("wind_dir_deg", settled("wind_dir_deg") % 360)
+        .withColumn("wind_dir_deg", bearing(F.col("wind_dir_deg")))
         .select(*_ZONE_HOUR, "reports", "stations", *MEASURES)
     )
 
@@ -43,8 +44,9 @@ def deviating_stations(observations: DataFrame, limit_c: float = 3.0, min_statio
     peers = Window.partitionBy(*_ZONE_HOUR)
     value, stations = F.col("station_temp_c"), F.col("stations")
     in_middle = F.abs(2 * F.col("position") - stations - 1) <= 1
+    reading = ["station_id", "temp_c"]
     return (
-        _with_hour(distinct_reports(observations, "station_id", "temp_c"))
+        _with_hour(distinct_reports(observations, reading, needed=reading))
         .groupBy(*_ZONE_HOUR, "station_id")
         .agg(F.avg("temp_c").alias("station_temp_c"))
         .withColumn("position", F.row_number().over(peers.orderBy(value)))
@@ -62,6 +64,6 @@ def zone_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_means(read_table(spark, data_dir, "observations"))
 
 
-def station_buddy_check(spark: SparkSession, data_dir: str, limit_c: float = 3.0) -> DataFrame:
+def station_buddy_check(spark: SparkSession, data_dir: str, *, limit_c: float = 3.0) -> DataFrame:
     """Station temperatures that disagree with the rest of their zone."""
     return deviating_stations(read_table(spark, data_dir, "observations"), limit_c)

@@ -7,7 +7,7 @@ from aftercast.functions.columns import maxima, named, present, sums
 from aftercast.functions.times import lead_hours, utc_day
 from aftercast.operators.rows import greatest_record, union_all
 from aftercast.sources.inputs import read_table
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import table_path
 from aftercast.sources.tables import store
 
 SERIES = ["service_id", "place_id", "target_start", "target_finish"]
@@ -25,7 +25,8 @@ def forecasts_as_of(forecasts: DataFrame, notice_hours: int = 24) -> DataFrame:
     """For each service, place and target, the last whole forecast issued at least ``notice_hours`` before."""
     values = ["temp_c", "precipitation_mm", "precipitation_prob", "wind_speed_ms"]
     issues = F.count_distinct("issued_at").alias("issues")
-    latest = greatest_record(forecasts.where(lead_hours() >= notice_hours), SERIES, ["issued_at", *values, "zone_id"], issues)
+    early = forecasts.where(lead_hours() >= notice_hours)
+    latest = greatest_record(early, SERIES, ["issued_at", *values, "zone_id"], issues)
     return latest.select(*SERIES, "issued_at", lead_hours().alias("lead_hours"), "issues", "zone_id", *values)
 
 
@@ -66,7 +67,7 @@ def estimate_coverage(sketches: DataFrame, *groups: str) -> DataFrame:
     return sketches.groupBy(*groups).agg(*sums("row_count"), *named(**estimates))
 
 
-def day_ahead_as_of(spark: SparkSession, data_dir: str, notice_hours: int = 24) -> DataFrame:
+def day_ahead_as_of(spark: SparkSession, data_dir: str, *, notice_hours: int = 24) -> DataFrame:
     """What each service was saying a day before each target, whatever its issuing schedule."""
     return forecasts_as_of(read_table(spark, data_dir, "forecasts"), notice_hours)
 
@@ -76,7 +77,8 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions(read_table(spark, data_dir, "forecasts"))
 
 
-def coverage_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_distinct(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Estimated places, issues and targets per service and day, and overall, from stored daily sketches."""
-    sketches = store(daily_sketches(read_table(spark, data_dir, "forecasts")), scratch_folder(spark))
-    return union_all([estimate_coverage(sketches, "service_id", "issue_day"), estimate_coverage(sketches, "service_id")])
+    path = table_path(spark, warehouse, "coverage_sketches")
+    sketches = store(daily_sketches(read_table(spark, data_dir, "forecasts")), path)
+    return union_all(estimate_coverage(sketches, "service_id", *days) for days in (["issue_day"], []))

@@ -14,8 +14,9 @@ from aftercast.functions.columns import named, present
 from aftercast.functions.times import lead_hours, utc_day
 from aftercast.operators.averaging import Averaging
 from aftercast.operators.intervals import interval_totals
+from aftercast.operators.rows import distinct_rows, lookup
 from aftercast.sources.inputs import read_tables
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import table_path
 from aftercast.sources.tables import store
 
 TARGET = ["target_start", "target_finish"]
@@ -25,13 +26,22 @@ FORECAST_KEY = ["zone_id", "service_id", "place_id", "issued_at", *TARGET]
 
 def verifiable(forecasts: DataFrame) -> DataFrame:
     """The forecasts that have a zone and were issued no later than the start of a real interval."""
-    start = F.col("target_start")
-    return forecasts.where(present("zone_id") & (F.col("issued_at") <= start) & (start < F.col("target_finish")))
+    return forecasts.where("zone_id IS NOT NULL AND issued_at <= target_start AND target_start < target_finish")
 
 
-def distinct_reports(observations: DataFrame, *needed: str) -> DataFrame:
-    """The reports that have a zone and the ``needed`` columns; identical rows count once."""
-    return observations.where(present("zone_id", *needed)).distinct()
+def distinct_forecasts(forecasts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Ids, times and the given ``measures`` of the forecasts; rows identical in all columns count once."""
+    return distinct_rows(forecasts, [*FORECAST_KEY, *measures])
+
+
+def distinct_reports(observations: DataFrame, columns: Sequence[str], needed: Sequence[str] = ()) -> DataFrame:
+    """Zone, time and ``columns`` of the reports that have a zone and all ``needed``; identical rows count once."""
+    return distinct_rows(observations.where(present("zone_id", *needed)), ["zone_id", "observed_at", *columns])
+
+
+def temperature_reports(observations: DataFrame) -> DataFrame:
+    """Zone, time and temperature of the distinct reports that have them."""
+    return distinct_reports(observations, ["temp_c"], needed=["temp_c"])
 
 
 def observed_means(
@@ -43,22 +53,13 @@ def observed_means(
     return averaging.means(interval_totals(tallies, intervals, keys, averaging.totals, averaging.labels), "obs_")
 
 
-def join_means(forecasts: DataFrame, means: DataFrame, on: Sequence[str] = INTERVAL, how: str = "inner") -> DataFrame:
-    """Look up each forecast's interval.
-
-    The means have one narrow row per key and spread evenly, so they are hashed and the far more numerous
-    forecasts pass through unsorted.
-    """
-    return forecasts.join(means.hint("shuffle_hash"), list(on), how)
-
-
 def with_observed(
     forecasts: DataFrame, reports: DataFrame, measures: Sequence[str], keys: Sequence[str] = ("zone_id",)
 ) -> DataFrame:
     """Each forecast row for which something was reported, with the observed means; no row is merged."""
     interval = [*keys, *TARGET]
     means = observed_means(reports, forecasts.select(*interval).distinct(), measures, keys)
-    return join_means(forecasts, means, interval)
+    return lookup(forecasts, means, interval)
 
 
 def pair_forecasts(
@@ -66,7 +67,8 @@ def pair_forecasts(
 ) -> DataFrame:
     """Pair the distinct verifiable forecasts, using only rows of either table that have the ``needed`` columns."""
     usable = verifiable(forecasts).where(present("zone_id", *needed))
-    return with_observed(usable.distinct(), distinct_reports(observations, *needed), measures)
+    reports = distinct_reports(observations, measures, needed)
+    return with_observed(distinct_forecasts(usable, measures), reports, measures)
 
 
 def temperature_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ def temperature_errors(forecasts: DataFrame, observations: DataFrame) -> DataFra
 
 def rain_cases(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """The forecasts of a precipitation probability that can be checked, with ``wet``: 1 if any fell, else 0."""
-    stated = verifiable(forecasts).where(F.col("precipitation_prob").between(0, 1)).distinct()
+    usable = verifiable(forecasts).where(F.col("precipitation_prob").between(0, 1))
+    stated = distinct_forecasts(usable, ["precipitation_prob"])
     # A repeated report cannot change whether any was wet, so the reports need no deduplication.
     gauges = observations.where(present("zone_id", "precipitation_mm"))
     gauges = gauges.withColumn("wetness", (F.col("precipitation_mm") > 0).cast("double"))
@@ -108,17 +111,17 @@ def coverage(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     observed = observed_means(observations, verifiable(forecasts).select(*INTERVAL).distinct(), [])
     day_total = F.sum("forecast_count").over(Window.partitionBy("service_id", "target_day"))
     return (
-        join_means(forecasts.distinct(), observed, how="left")
+        lookup(distinct_forecasts(forecasts, []), observed, INTERVAL, "left")
         .groupBy("service_id", *named(target_day=utc_day(start), status=status))
         .agg(*named(forecast_count=F.count("*"), places=F.count_distinct("place_id")))
         .withColumn("share", F.col("forecast_count") / day_total)
     )
 
 
-def forecast_obs_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_obs_pairs(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The stored long table of every verified forecast beside its observed means."""
     measures = ["temp_c", "precipitation_mm", "wind_speed_ms"]
-    pairs = pair_forecasts(*read_history(spark, data_dir), measures).select(
+    pairs = pair_forecasts(*read_history(spark, data_dir), [*measures, "precipitation_prob"]).select(
         *FORECAST_KEY,
         lead_hours().alias("forecast_before_hr"),
         "reports",
@@ -126,7 +129,7 @@ def forecast_obs_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         "precipitation_prob",
         *[f"obs_{measure}" for measure in measures],
     )
-    return store(pairs, scratch_folder(spark))
+    return store(pairs, table_path(spark, warehouse, "forecast_obs_pairs"))
 
 
 def verification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

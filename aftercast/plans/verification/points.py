@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present, unnest
-from aftercast.functions.times import HOUR, shift, utc_day
+from aftercast.functions.times import HOUR, from_epoch, shift, utc_day
 from aftercast.functions.weather import kelvin_to_celsius
 from aftercast.operators.nearest import nearest_sites
+from aftercast.operators.rows import distinct_rows, lookup
 from aftercast.plans.standard.places import station_positions
 from aftercast.plans.verification.pairs import with_observed
 from aftercast.sources.inputs import read_table, read_tables
@@ -17,13 +18,13 @@ POINT = ["lat", "lon"]
 
 def hours_ahead(raw_owm: DataFrame, *fields: str) -> DataFrame:
     """The distinct hourly entries that had not begun when issued: point, times and the given ``fields``."""
-    start = F.timestamp_seconds("dt")
-    times = named(issued_at=F.timestamp_seconds("current_dt"), target_start=start, target_finish=shift(start, HOUR))
+    start = from_epoch(F.col("dt"))
+    times = named(issued_at=from_epoch(F.col("current_dt")), target_start=start, target_finish=shift(start, HOUR))
     return (
         raw_owm.where(present(*POINT))
         .select(*POINT, "current_dt", unnest("hourly", "dt", *fields))
-        .where(F.col("current_dt") <= F.col("dt"))
         .select(*POINT, *times, *fields)
+        .where(F.col("issued_at") <= F.col("target_start"))
         .distinct()
     )
 
@@ -33,7 +34,9 @@ def errors_at_nearest_station(raw_owm: DataFrame, observations: DataFrame, radiu
     points = raw_owm.select(*POINT).where(present(*POINT)).distinct()
     nearest = materialise(nearest_sites(points, station_positions(observations), "station_id", radius_km))
     forecasts = hours_ahead(raw_owm, "temp").where(present("temp")).join(nearest, POINT)
-    reports = observations.where(present("temp_c")).join(nearest, "station_id", "left_semi").distinct()
+    stations = nearest.select("station_id").distinct()
+    chosen = lookup(observations.where(present("temp_c")), stations, ["station_id"], "left_semi")
+    reports = distinct_rows(chosen, ["station_id", "observed_at", "temp_c"])
     error = kelvin_to_celsius(F.col("temp")) - F.col("obs_temp_c")
     scores = (
         with_observed(forecasts, reports, ["temp_c"], keys=["station_id"])
@@ -47,13 +50,14 @@ def daily_extreme_errors(raw_owm: DataFrame) -> DataFrame:
     """Errors of the forecast low and high per point, local day and number of days ahead."""
 
     def local_day(seconds: str) -> Column:
-        return utc_day(F.timestamp_seconds(F.col(seconds) + F.col("timezone_offset")))
+        return utc_day(from_epoch(F.try_add(seconds, "timezone_offset")))
 
     responses = raw_owm.where(present(*POINT, "current_dt", "timezone_offset"))
+    kelvin = F.col("current_temp")
     observed = (
-        responses.where(present("current_temp"))
+        responses.where(kelvin.isNotNull())
         .groupBy(*POINT, local_day("current_dt").alias("local_day"))
-        .agg(*named(readings=F.count_distinct("current_dt"), lowest=F.min("current_temp"), highest=F.max("current_temp")))
+        .agg(*named(readings=F.count_distinct("current_dt"), lowest=F.min(kelvin), highest=F.max(kelvin)))
     )
     day = named(local_day=local_day("dt"), days_ahead=F.datediff(local_day("dt"), local_day("current_dt")))
     forecasts = (
@@ -78,7 +82,7 @@ def daily_extreme_errors(raw_owm: DataFrame) -> DataFrame:
     )
 
 
-def nearest_station_verification(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+def nearest_station_verification(spark: SparkSession, data_dir: str, *, radius_km: float = 50.0) -> DataFrame:
     """owm's hourly temperatures checked against the nearest station instead of a zone mean."""
     return errors_at_nearest_station(*read_tables(spark, data_dir, "raw_owm", "observations"), radius_km)
 

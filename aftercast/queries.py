@@ -59,7 +59,7 @@ from aftercast.plans.standard.places import nws_cell_zone_overlap, station_zone_
 from aftercast.plans.standard.services import service_dimension_upsert
 from aftercast.plans.verification.ground_truth import station_buddy_check, zone_hourly_mean
 from aftercast.plans.verification.issues import coverage_distinct, day_ahead_as_of, forecast_revisions
-from aftercast.plans.verification.nested import forecast_vs_obs_rescore
+from aftercast.plans.verification.nested import forecast_vs_obs_build, forecast_vs_obs_rescore
 from aftercast.plans.verification.pairs import forecast_obs_pairs, verification_coverage
 from aftercast.plans.verification.points import daily_extremes, nearest_station_verification
 from aftercast.streaming.forecasts import stream_daily_quality, stream_latest_forecast
@@ -107,6 +107,7 @@ QUERIES = {
         day_ahead_as_of,
         forecast_revisions,
         coverage_distinct,
+        forecast_vs_obs_build,
         forecast_vs_obs_rescore,
         forecast_obs_pairs,
         verification_coverage,

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the sorting of forecasts wherever the measured partitions of the other side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Most reports share the matching stages; a larger cache compiles them once per session.
@@ -37,6 +40,11 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, so that it drops every union and join with it."""
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost partitions are recomputed."""

@@ -1,16 +1,29 @@
 """The input tables: ``<name>.parquet`` in a data folder, each a Parquet file or a folder of them."""
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aftercast.schemas import INPUT_TABLES
+from aftercast.session import no_rows
 from aftercast.sources.filesystem import Location
 
 BATCH_BYTES = 64 * 2**30
 
+# Spark gives a scan task at least this many bytes of Parquet, however much work they unpack to.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def _path(data_dir: str, name: str) -> str:
+    if not data_dir:
+        raise ValueError(f"this job reads the table {name}, so it needs a data folder")
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, against its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -18,10 +31,33 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths of an input table's Parquet files."""
+    return [unquote(uri) for uri in read_table(spark, data_dir, name).inputFiles()]
+
+
+def read_table_files(spark: SparkSession, name: str, paths: Collection[str]) -> DataFrame:
+    """The rows in some of an input table's files."""
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """An input table as a stream of its files; a backlog is worked off ``batch_bytes`` at a time."""
-    path = f"{data_dir}/{name}.parquet"
+    path = _path(data_dir, name)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def over_all_cores(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:
+    """Spread the rows of a table by ``key`` if it is so small on disk that its scan would leave most cores idle.
+
+    JSON shrinks some twenty times in Parquet, so a small file can hold much parsing. A large table is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    has_few_files = 2 * len(table_files(spark, data_dir, name)) <= cores
+    is_small = has_few_files and 2 * Location(spark, _path(data_dir, name)).size() <= cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows

@@ -1,25 +1,29 @@
 """The landing area: one file per captured response.
 
 Jobs see it as rows of ``file_path`` (below the landing root), ``landed_at`` and ``body``, whether the
-rows come from a real folder, as here, or from the ``landing_files`` table that packs many small files.
+rows come from a real folder or from the ``landing_files`` table, which packs many small files.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aftercast.functions.columns import named
 from aftercast.functions.paths import directly_in
 from aftercast.operators.rows import union_all
-from aftercast.schemas import LANDING_FILES
+from aftercast.schemas import LANDING_FILES, STRING, record
+from aftercast.session import local_rows
 from aftercast.sources.filesystem import Location
+from aftercast.sources.inputs import over_all_cores, read_table, stream_table
 
 FILES_PER_BATCH = 200_000
 
@@ -38,12 +42,15 @@ class Feed:
     parse: Callable[[DataFrame], DataFrame]
     schema: StructType
     partition: str | None = None
-    cluster_by: str | None = None
+    cluster_by: Sequence[str] = ()
+
+    def is_pending(self) -> Column:
+        """Whether a file lies in the feed's folder itself, and not in done/, invalid/ or anywhere else."""
+        return directly_in(F.col("file_path"), self.folder)
 
     def pending(self, files: DataFrame) -> DataFrame:
-        """The files that lie in the feed's folder itself, labelled with their ``provider``."""
-        own = files.where(directly_in(F.col("file_path"), self.folder))
-        return own.withColumn("provider", F.lit(self.provider))
+        """The feed's pending files, labelled with their ``provider``."""
+        return files.where(self.is_pending()).withColumn("provider", F.lit(self.provider))
 
     def read(self, files: DataFrame) -> DataFrame:
         """The table rows in the feed's pending files, without storing anything."""
@@ -54,54 +61,70 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", Location(spark, folder).qualified()).removeprefix("file:")
 
 
-def _as_landing_rows(spark: SparkSession, root: str, whole_files: DataFrame) -> DataFrame:
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
+def _prefix(spark: SparkSession, root: str) -> str:
+    return Location(spark, root).qualified().rstrip("/") + "/"
+
+
+def _as_landing_rows(whole_files: DataFrame, root: str) -> DataFrame:
     return whole_files.select(
         *named(
-            file_path=F.substr("path", F.lit(len(prefix) + 1)),
+            file_path=F.substr("path", F.lit(len(_prefix(whole_files.sparkSession, root)) + 1)),
             landed_at="modificationTime",
             body=F.col("content").cast("string"),
         )
     )
 
 
-def _empty_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The files of zero bytes, which file scans pass over although they are failed captures."""
-    uri = _arrow_uri(spark, root)
+def _feed_folders(spark: SparkSession, root: str, feeds: Sequence[Feed]) -> list[str]:
+    """The existing folders of the feeds, relative to ``root``; without feeds, the root itself."""
+    prefix = _prefix(spark, root)
+    patterns = [feed.folder for feed in feeds] or [""]
+    found = {match for pattern in patterns for match in Location(spark, prefix + pattern).matches()}
+    return sorted(match[len(prefix) :] for match in found if not Location(spark, match).is_file())
 
-    @F.udtf(returnType=LANDING_FILES)
-    class ListEmpty:
-        def eval(self, folder: str):
-            system, base = arrow_fs.FileSystem.from_uri(uri)
-            for entry in system.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
-                if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_")):
-                    yield f"{folder}/{entry.base_name}".lstrip("/"), entry.mtime, ""
 
-    listed = spark.createDataFrame([(folder,) for folder in folders], "folder string")
-    return listed.lateralJoin(ListEmpty(F.col("folder").outer())).drop("folder")
+def empty_files(spark: SparkSession, root: str, feeds: Sequence[Feed] = ()) -> DataFrame:
+    """The files of zero bytes, which file scans pass over although they are failed captures."""
+    uri, recursive, schema = _arrow_uri(spark, root), not feeds, to_arrow_schema(LANDING_FILES)
+
+    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_fs.FileSystem.from_uri(uri)
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            rows = [
+                {"file_path": entry.path[len(base) :].lstrip("/"), "landed_at": entry.mtime, "body": ""}
+                for entry in system.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+                if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
+    folders = local_rows(spark, zip(_feed_folders(spark, root, feeds)), record(folder=STRING))
+    return folders.mapInArrow(list_empty, LANDING_FILES)
 
-def read_landing(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """Read whole the files that lie directly in ``folders`` below ``root``; ``*`` matches a folder name."""
-    base = Location(spark, root).qualified().rstrip("/")
-    found = sorted({match for folder in folders for match in Location(spark, f"{base}/{folder}").matches()})
-    found = [match for match in found if not Location(spark, match).is_file()]
-    files = _as_landing_rows(spark, root, spark.read.format("binaryFile").load(found))
-    return files.unionByName(_empty_files(spark, root, [match[len(base) + 1 :] for match in found]))
 
+def read_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed) -> DataFrame:
+    """The landed files, read whole: from the folder ``landing`` if one is given, else from the packed table.
 
-def stream_landing(
-    spark: SparkSession, root: str, folders: Sequence[str], files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The files that appear directly in ``folders``, as one stream. Files of zero bytes give no row."""
+    Of a real folder, only the subfolders of ``feeds`` are listed; without feeds, all are.
+    """
+    if landing is None:
+        return over_all_cores(read_table(spark, data_dir, "landing_files"), data_dir, "landing_files", "file_path")
+    if not Location(spark, landing).matches():
+        raise FileNotFoundError(f"there is no landing folder {landing}")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", not feeds)
+    files = reader.load([f"{landing}/{folder}" for folder in _feed_folders(spark, landing, feeds)])
+    return _as_landing_rows(files, landing).unionByName(empty_files(spark, landing, feeds))
+
+
+def stream_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed) -> DataFrame:
+    """The landed files as a stream. From a real folder, files of zero bytes give no row; see ``empty_files``."""
+    if landing is None:
+        return over_all_cores(stream_table(spark, data_dir, "landing_files"), data_dir, "landing_files", "file_path")
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
     # Without an age limit, a file that lands with an old modification time is still picked up.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    streams = []
-    for folder in folders:
-        Location(spark, f"{root}/{folder.split('*')[0]}").make_folder()
-        streams.append(_as_landing_rows(spark, root, reader.load(f"{root}/{folder}")))
-    return union_all(streams)
+    reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+    for feed in feeds:
+        Location(spark, f"{landing}/{feed.folder.split('*')[0]}").make_folder()
+    return union_all(_as_landing_rows(reader.load(f"{landing}/{feed.folder}"), landing) for feed in feeds)
 
 
 def land_files(files: DataFrame, folder: str) -> None:

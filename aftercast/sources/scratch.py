@@ -26,6 +26,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def warehouse_folder(spark: SparkSession, warehouse: str | None) -> str:
+    """The folder for a job's tables: ``warehouse`` to keep them between runs, else a scratch folder."""
+    return warehouse.rstrip("/") if warehouse else scratch_folder(spark)
+
+
+def table_path(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    """The path of the table ``name`` in ``warehouse``, or in a scratch folder."""
+    return f"{warehouse_folder(spark, warehouse)}/{name}"
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back: lineage is cut, and later joins see their true size."""
     spark = rows.sparkSession

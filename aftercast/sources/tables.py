@@ -1,15 +1,18 @@
 """Parquet tables that jobs can append to, merge into and rerun safely.
 
-Every write goes to a folder of its own and counts once its marker exists::
+A table is an ordinary partitioned Parquet folder whose last partition column names the write. A write
+counts once its marker exists::
 
-    <table>/write=00000007_<batch>/<partition>=<value>/part-*.parquet
-    <table>/write=00000007_<batch>/_FINISHED
+    <table>/<partition>=<value>/write=00000007-3fa1c9d2/part-*.parquet
+    <table>/_finished/00000007-3fa1c9d2.<batch>
 
-Nothing is overwritten or removed. A job that stops midway leaves the table as it was, readers never
-see half a write, and a batch that is offered again is recognised by its name. A table has one
-writer at a time.
+Spark's own partition overwrite deletes the old files before it moves the new ones in, so a job that stops
+in between loses them. Here nothing is overwritten or removed: such a job leaves the table as it was,
+readers never see half a write, and a batch that is offered again is recognised by its name. A table has
+one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -18,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aftercast.operators.rows import rows_not_in
+from aftercast.schemas import STRING, fields_of, record
+from aftercast.session import no_rows
 from aftercast.sources.filesystem import Location
 
-_MARKER = "_FINISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,21 +34,39 @@ def new_batch() -> str:
     return uuid.uuid4().hex
 
 
-def _folder_value(folder: str) -> str:
+def _finished_writes(spark: SparkSession, path: str) -> dict[str, str]:
+    """The batch name of each finished write, oldest first."""
+    markers = Location(spark, f"{path}/_finished/*").matches()
+    return dict(marker.rsplit("/", 1)[1].split(".") for marker in markers)
+
+
+def next_run(spark: SparkSession, *final_tables: str) -> str:
+    """A batch name for a job that ends by writing these tables; it stays the same until all have it."""
+    return f"run{1 + min(len(_finished_writes(spark, path)) for path in final_tables):08d}"
+
+
+def runs_after(runs: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """Those of a source table's ``runs`` that came after the last one ``taken`` by a table built from it."""
+    last = max(taken, default="")
+    return [run for run in runs if run > last]
+
+
+def _write_of(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
 
 
-def _batch_of(write: str) -> str:
-    return _folder_value(write).split("_", 1)[1]
+def _partition_of(folder: str) -> str:
+    return folder.split("/")[-2].split("=")[-1]
 
 
 @dataclass(frozen=True)
 class _StoredTable:
     """Location and layout of a table.
 
-    With ``gather``, each partition's rows are brought together first, so that it gets few files; Spark
-    splits a large partition over several tasks. Without it, rows are written by the tasks that hold
-    them. ``cluster_by`` gives each file its own range of a column, so that filters can skip files.
+    ``partition`` is a date or number column, and ``parent`` a coarser one whose folders hold those of
+    ``partition``. With ``gather``, each partition's rows are brought together first, so that it gets few
+    files; Spark splits a large partition over several tasks. ``cluster_by`` gives each file its own range
+    of some columns, so that filters can skip files.
     """
 
     spark: SparkSession
@@ -51,60 +74,60 @@ class _StoredTable:
     schema: StructType
     partition: str | None = None
     gather: bool = True
-    cluster_by: str | None = None
+    cluster_by: Sequence[str] = ()
+    parent: str | None = None
 
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
-        return [_batch_of(write) for write in self._finished_writes()]
+        return list(_finished_writes(self.spark, self.path).values())
 
-    def partitions(self) -> list[str]:
-        """The stored partition values, as text."""
-        return sorted({_folder_value(folder) for folder in self._partition_folders(self._finished_writes())})
+    def partitions(self, batches: Collection[str] | None = None) -> list[str]:
+        """The stored partition values as text, optionally only those that some batches wrote."""
+        return sorted(set(map(_partition_of, self._folders(batches=batches))))
 
-    def touched_by(self, rows: DataFrame) -> list[str] | None:
-        """The partitions to read in order to merge ``rows`` in; None stands for the whole table."""
-        if self.partition is None or not self._finished_writes():
-            return None
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The partitions to read in order to merge ``rows`` in: a list of days at most."""
+        if self.partition is None or not self.batches():
+            return []
         values = rows.select(self.partition).distinct()
         as_text = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
         return [value for (value,) in values.select(as_text).collect()]
 
-    def _matches(self, pattern: str) -> list[str]:
-        return Location(self.spark, f"{self.path}/{pattern}").matches()
-
-    def _finished_writes(self) -> list[str]:
-        return [marker.removesuffix(f"/{_MARKER}") for marker in self._matches(f"write=*/{_MARKER}")]
-
-    def _partition_folders(self, writes: Sequence[str], values: Collection | None = None) -> list[str]:
-        parents = set(writes)
-        wanted = None if values is None else set(map(str, values))
-        return [
-            folder
-            for folder in self._matches(f"write=*/{self.partition}=*")
-            if folder.rsplit("/", 1)[0] in parents and (wanted is None or _folder_value(folder) in wanted)
-        ]
+    def _folders(self, partitions: Collection | None = None, batches: Collection[str] | None = None) -> list[str]:
+        """The data folders of finished writes, oldest first. Partitions not asked for are not even listed."""
+        levels = [f"{self.parent}=*"] if self.parent else []
+        if self.partition:
+            values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+            levels.append(f"{self.partition}={values}")
+        writes = _finished_writes(self.spark, self.path)
+        wanted = set(writes.values() if batches is None else batches)
+        found = Location(self.spark, "/".join([self.path, *levels, "write=*"])).matches() if wanted else []
+        return sorted((folder for folder in found if writes.get(_write_of(folder)) in wanted), key=_write_of)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(self.schema)))).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(record(**fields_of(self.schema), write=STRING)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, batch: str) -> str:
-        if not batch.replace("-", "").replace("_", "").isalnum():
+        if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch name takes letters, digits, - and _ only: {batch!r}")
-        numbers = [int(_folder_value(write).split("_")[0]) for write in self._matches("write=*")]
-        folder = f"{self.path}/write={max(numbers, default=0) + 1:08d}_{batch}"
+        write = f"{len(self.batches()) + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(self.schema)
         if self.cluster_by:
-            rows = rows.repartitionByRange(self.cluster_by).sortWithinPartitions(self.cluster_by)
+            rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         elif self.partition and self.gather:
             rows = rows.hint("rebalance", self.partition)
-        rows.write.parquet(folder, partitionBy=self.partition)
-        return folder
+        if self.partition:
+            levels = [name for name in (self.parent, self.partition, "write") if name]
+            rows.withColumn("write", F.lit(write)).write.parquet(self.path, mode="append", partitionBy=levels)
+        else:
+            rows.write.parquet(f"{self.path}/write={write}")
+        return write
 
-    def _finish(self, folder: str) -> None:
-        Location(self.spark, f"{folder}/{_MARKER}").make_marker()
+    def _finish(self, write: str, batch: str) -> None:
+        Location(self.spark, f"{self.path}/_finished/{write}.{batch}").make_marker()
 
 
 class AppendTable(_StoredTable):
@@ -112,16 +135,12 @@ class AppendTable(_StoredTable):
 
     def read(self, batches: Collection[str] | None = None, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, optionally only those of some batches or partitions."""
-        writes = self._finished_writes()
-        if batches is not None:
-            wanted = set(batches)
-            writes = [write for write in writes if _batch_of(write) in wanted]
-        return self._scan(writes if partitions is None else self._partition_folders(writes, partitions))
+        return self._scan(self._folders(partitions, batches))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name has been added."""
         if batch not in self.batches():
-            self._finish(self._write(rows, batch))
+            self._finish(self._write(rows, batch), batch)
 
     def append_unseen(self, rows: DataFrame, batch: str, keys: Sequence[str] | None = None) -> DataFrame:
         """Add the rows that no earlier batch brought, and return them, also when the batch is replayed.
@@ -132,7 +151,7 @@ class AppendTable(_StoredTable):
         if batch not in self.batches():
             rows = rows.to(self.schema)
             seen = self.read(partitions=self.touched_by(rows))
-            self.append(rows.join(seen, list(keys), "left_anti") if keys else rows.subtract(seen), batch)
+            self.append(rows.join(seen, list(keys), "left_anti") if keys else rows_not_in(rows, seen), batch)
         return self.read([batch])
 
 
@@ -144,9 +163,9 @@ class Table(_StoredTable):
         """The table at ``path`` that has the columns of ``rows``."""
         return cls(rows.sparkSession, path, rows.schema.toNullable(), partition, gather)
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The current rows, optionally only those of some partitions."""
-        return self._scan(self._current_folders(partitions))
+    def read(self, partitions: Collection | None = None, batches: Collection[str] | None = None) -> DataFrame:
+        """The current rows, optionally only of some partitions, or as if only some batches had been written."""
+        return self._scan(self._newest(self._folders(partitions, batches)))
 
     def replace(
         self,
@@ -160,35 +179,31 @@ class Table(_StoredTable):
         Partitions listed in ``covering`` are replaced even if that leaves them empty. ``check`` is
         given the written rows before they count, and keeps the old ones in place by raising.
         """
-        if batch is not None and batch in self.batches():
+        batch = batch or new_batch()
+        if batch in self.batches():
             return
-        folder = self._write(rows, batch or new_batch())
-        for value in covering:
-            Location(self.spark, f"{folder}/{self.partition}={value}").make_folder()
+        write = self._write(rows, batch)
+        for folder in self._newest(self._folders(covering)) if covering else ():
+            Location(self.spark, f"{folder.rsplit('/', 1)[0]}/write={write}").make_folder()
         if check:
-            check(self._scan([folder]))
-        self._finish(folder)
+            levels = "*/" * (bool(self.parent) + bool(self.partition))
+            check(self._scan(Location(self.spark, f"{self.path}/{levels}write={write}").matches()))
+        self._finish(write, batch)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Upsert: ``combine`` reduces stored and new rows of the touched partitions to one row per key."""
-        if batch is None or batch not in self.batches():
+        if batch not in self.batches():
             stored = self.read(self.touched_by(changes))
             self.replace(combine(stored.unionByName(changes.to(self.schema))), batch)
 
     def superseded(self) -> list[str]:
         """The data folders that newer writes have replaced, for a retention policy to expire."""
-        writes = self._finished_writes()
-        folders = self._partition_folders(writes) if self.partition else writes
-        return sorted(set(folders) - set(self._current_folders()))
-
-    def _current_folders(self, partitions: Collection | None = None) -> list[str]:
-        writes = self._finished_writes()
-        if self.partition is None:
-            return writes[-1:]
-        newest = {_folder_value(folder): folder for folder in self._partition_folders(writes, partitions)}
-        return list(newest.values())
+        folders = self._folders()
+        return sorted(set(folders) - set(self._newest(folders)))
+
+    @staticmethod
+    def _newest(folders: Sequence[str]) -> list[str]:
+        return list({_partition_of(folder): folder for folder in folders}.values())
 
 
 def store(

@@ -1,28 +1,42 @@
 """Streams over forecasts: the newest one for every target, and scores that follow the observations."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import present, sums
+from aftercast.functions.columns import named, present, sums
 from aftercast.functions.times import utc_day
-from aftercast.operators.rows import greatest_record, union_all
-from aftercast.plans.scores.daily import DAY_SPANS, ZONE_DAY, DailyQuality, Scope, spans_reached_by, widest_spans
+from aftercast.operators.rows import FINGERPRINT, fingerprinted, greatest_record, union_all
+from aftercast.plans.scores.daily import (
+    DAY_SPANS,
+    ZONE_DAY,
+    DailyQuality,
+    Scope,
+    days_within,
+    spans_reached_by,
+    widest_spans,
+)
 from aftercast.plans.scores.totals import TOTALS, bias, mae, rmse, target_day
 from aftercast.plans.verification.issues import SERIES
-from aftercast.plans.verification.pairs import verifiable
-from aftercast.schemas import DATE, FORECASTS, LONG, STRING, TIMESTAMP, doubles, fields_of, record
-from aftercast.session import cached, run_together
+from aftercast.plans.verification.pairs import FORECAST_KEY, verifiable
+from aftercast.schemas import DATE, DOUBLE, FORECASTS, LONG, STRING, TIMESTAMP, doubles, record
+from aftercast.session import run_together
 from aftercast.sources.inputs import stream_table
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import materialise, warehouse_folder
 from aftercast.sources.tables import AppendTable, Table
-from aftercast.streaming.observations import DATED_OBSERVATIONS
 from aftercast.streaming.runner import run_stream
 
 _VALUES = {**doubles("temp_c", "precipitation_mm", "precipitation_prob", "wind_speed_ms"), "main_desc": STRING}
 
-DATED_FORECASTS = record(**fields_of(FORECASTS), target_day=DATE)
+SCORING_INPUTS = record(
+    **{name: FORECASTS[name].dataType for name in FORECAST_KEY},
+    observed_at=TIMESTAMP,
+    temp_c=DOUBLE,
+    **FINGERPRINT,
+    day=DATE,
+)
 LATEST_FORECASTS = record(
     service_id=LONG,
     place_id=LONG,
@@ -45,7 +59,7 @@ class LatestForecasts:
 
     def apply(self, forecasts: DataFrame, batch: str) -> None:
         """Upsert one batch into the target days that it touches."""
-        issued = forecasts.where(present("issued_at")).select("*", F.col("issued_at").alias("first_issued_at"), target_day())
+        issued = forecasts.where(present("issued_at")).select("*", *named(first_issued_at="issued_at"), target_day())
         run_together(
             self.table.spark,
             lambda: self.table.merge(issued, self._latest, batch),
@@ -63,10 +77,14 @@ class LatestForecasts:
 
 
 def interleave(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
-    """One stream whose rows each hold a ``forecast`` or an ``observation``, so both share a checkpoint."""
-    return union_all(
-        [forecasts.select(F.struct("*").alias("forecast")), observations.select(F.struct("*").alias("observation"))]
-    )
+    """What scoring needs of both streams, as one, so that they share a checkpoint. Reports have ``observed_at``."""
+    stated = fingerprinted(verifiable(forecasts).where(present("temp_c")), [*FORECAST_KEY, "temp_c"])
+    reports = fingerprinted(observations.where(present("zone_id", "temp_c")), ["zone_id", "observed_at", "temp_c"])
+    return union_all([stated, reports]).withColumn("day", utc_day(F.coalesce("observed_at", "target_start")))
+
+
+def _apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(present("target_start")), rows.where(present("observed_at"))
 
 
 class LiveQuality:
@@ -77,49 +95,51 @@ class LiveQuality:
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.quality = DailyQuality(spark, f"{warehouse}/daily_quality")
+        self.quality = DailyQuality(spark, f"{warehouse}/live_quality")
         self._spark = spark
-        self._forecasts = AppendTable(spark, f"{warehouse}/scored_forecasts", DATED_FORECASTS, "target_day")
-        self._reports = AppendTable(spark, f"{warehouse}/scoring_reports", DATED_OBSERVATIONS, "observed_day")
-        self._spans = Table(spark, f"{warehouse}/day_spans", DAY_SPANS)
+        self._inputs = AppendTable(spark, f"{warehouse}/live_quality_inputs", SCORING_INPUTS, "day")
+        self._spans = Table(spark, f"{warehouse}/live_quality_spans", DAY_SPANS)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Keep the batch's forecasts and reports, and bring the scores that they affect up to date."""
-        forecasts = verifiable(rows.select("forecast.*")).where(present("temp_c")).select("*", target_day())
-        reports = rows.select("observation.*").where(present("zone_id", "temp_c"))
-        run_together(
-            self._spark,
-            lambda: self._forecasts.append(forecasts, batch),
-            lambda: self._reports.append(reports.withColumn("observed_day", utc_day("observed_at")), batch),
-        )
-        new_spans = widest_spans(self._forecasts.read([batch]))
-        self._spans.merge(new_spans, widest_spans, batch)
-        spans = self._spans.read()
-        changed = spans.join(new_spans, ZONE_DAY, "left_semi")
-        with cached(changed.unionByName(spans_reached_by(self._reports.read([batch]), spans))) as affected:
-            scope = Scope.of(affected)
-            observed_days = [day for day in self._reports.partitions() if scope.needs(date.fromisoformat(day))]
-            known = self._forecasts.read(partitions=scope.last_days), self._reports.read(partitions=observed_days)
-            self.quality.revise(*known, scope, batch)
+        self._inputs.append(rows, batch)
+        forecasts, reports = _apart(self._inputs.read([batch]))
+        new_spans = widest_spans(forecasts)
+        widen_spans = partial(self._spans.merge, new_spans, widest_spans, batch)
+        if self._inputs.batches() == [batch]:
+            run_together(self._spark, widen_spans, partial(self.quality.build, forecasts, reports, batch))
+        else:
+            widen_spans()
+            spans = self._spans.read()
+            changed = spans.join(new_spans, ZONE_DAY, "left_semi")
+            self._revise(Scope.of(materialise(changed.unionByName(spans_reached_by(reports, spans)))), batch)
 
     def read(self) -> DataFrame:
         """The scores per service and target day, over all zones."""
         totals = self.quality.table.read().groupBy("service_id", "target_day").agg(*sums(*TOTALS))
         return totals.select("service_id", "target_day", "errors", bias(), mae(), rmse())
 
+    def _revise(self, scope: Scope, batch: str) -> None:
+        days = days_within(scope.last_days, map(date.fromisoformat, self._inputs.partitions()))
+        self.quality.revise(*_apart(self._inputs.read(partitions=days)), scope, batch)
+
 
-def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_forecast(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each service's newest forecast for every place and target, after streaming all issues."""
-    warehouse = scratch_folder(spark)
-    latest = LatestForecasts(spark, warehouse)
-    run_stream(stream_table(spark, data_dir, "forecasts"), latest.apply, f"{warehouse}/checkpoint")
+    folder = warehouse_folder(spark, warehouse)
+    latest = LatestForecasts(spark, folder)
+    run_stream(stream_table(spark, data_dir, "forecasts"), latest.apply, f"{folder}/checkpoints/latest_issues", every)
     return latest.read()
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each service's daily temperature scores, after streaming all forecasts and observations."""
-    warehouse = scratch_folder(spark)
-    quality = LiveQuality(spark, warehouse)
+    folder = warehouse_folder(spark, warehouse)
+    quality = LiveQuality(spark, folder)
     rows = interleave(stream_table(spark, data_dir, "forecasts"), stream_table(spark, data_dir, "observations"))
-    run_stream(rows, quality.apply, f"{warehouse}/checkpoint")
+    run_stream(rows, quality.apply, f"{folder}/checkpoints/live_quality", every)
     return quality.read()

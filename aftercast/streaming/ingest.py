@@ -13,7 +13,8 @@ from aftercast.plans.raw.wide import WideTable
 from aftercast.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
 from aftercast.session import cached, run_together
 from aftercast.sources.inputs import stream_table
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.landing import empty_files, stream_landed
+from aftercast.sources.scratch import warehouse_folder
 from aftercast.sources.tables import AppendTable, Table
 from aftercast.streaming.runner import run_stream
 
@@ -33,8 +34,8 @@ def ingest_stream(files: DataFrame, loader: Loader, checkpoint: str, every: str
     """Load each file of a stream once, passing over those that a batch load has already handled."""
 
     def handle(batch_files: DataFrame, batch: str) -> None:
-        with cached(loader.ledger.unhandled(batch_files)) as new_files:
-            loader.load_batch(new_files, batch)
+        with cached(batch_files):
+            loader.load_batch(loader.ledger.unhandled(batch_files, loader.feeds), batch)
 
     run_stream(files, handle, checkpoint, every)
 
@@ -79,25 +80,39 @@ class VersionTracker:
         )
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    warehouse: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """The ledger after streaming the landed kma, nws and owm files into their raw tables or the quarantine."""
-    warehouse = scratch_folder(spark)
-    loader = Loader(spark, warehouse, RAW_FEEDS)
-    ingest_stream(stream_table(spark, data_dir, "landing_files"), loader, f"{warehouse}/checkpoint")
+    folder = warehouse_folder(spark, warehouse)
+    loader = Loader(spark, folder, RAW_FEEDS)
+    files = stream_landed(spark, data_dir, landing, *RAW_FEEDS)
+    if landing:
+        loader.load(empty_files(spark, landing, RAW_FEEDS))
+    ingest_stream(files, loader, f"{folder}/checkpoints/landing_ingest", every)
     return loader.ledger.entries().select("file_path", "provider", "reason", "rows_loaded")
 
 
-def stream_kma_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kma_wide(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """The wide kma table after taking in the raw rows as a stream."""
-    warehouse = scratch_folder(spark)
-    wide = WideTable(spark, f"{warehouse}/wide_kma")
-    run_stream(stream_table(spark, data_dir, "raw_kma"), wide.merge, f"{warehouse}/checkpoint")
+    folder = warehouse_folder(spark, warehouse)
+    wide = WideTable(spark, folder)
+    run_stream(stream_table(spark, data_dir, "raw_kma"), wide.merge, f"{folder}/checkpoints/wide_kma", every)
     return wide.read().drop("origin")
 
 
-def stream_metno_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metno_versions(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each metno point's polls, failures and newest forecast version, after streaming the polls."""
-    warehouse = scratch_folder(spark)
-    tracker = VersionTracker(spark, warehouse)
-    run_stream(stream_table(spark, data_dir, "metno_polls"), tracker.apply, f"{warehouse}/checkpoint")
+    folder = warehouse_folder(spark, warehouse)
+    tracker = VersionTracker(spark, folder)
+    run_stream(stream_table(spark, data_dir, "metno_polls"), tracker.apply, f"{folder}/checkpoints/metno_points", every)
     return tracker.points.read()

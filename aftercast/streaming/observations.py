@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import named, present, sums
 from aftercast.functions.times import HOUR, MINUTE, elapsed, first_day, shift, truncate, utc_day
 from aftercast.operators.averaging import Averaging
-from aftercast.operators.rows import merge_spans
-from aftercast.schemas import DATE, DOUBLE, LONG, OBSERVATIONS, TIMESTAMP, fields_of, record
+from aftercast.operators.rows import FINGERPRINT, fingerprinted, merge_spans
+from aftercast.schemas import DATE, DOUBLE, LONG, TIMESTAMP, doubles, record
 from aftercast.sources.inputs import stream_table
-from aftercast.sources.scratch import scratch_folder
+from aftercast.sources.scratch import warehouse_folder
 from aftercast.sources.tables import AppendTable, Table
 from aftercast.streaming.runner import run_stream
 
 _AVERAGING = Averaging(["temp_c", "precipitation_mm", "wind_speed_ms"])
 _WINDOW = {"zone_id": LONG, "window_start": TIMESTAMP, "window_end": TIMESTAMP}
+_REPORT = {"zone_id": LONG, "observed_at": TIMESTAMP, "received_at": TIMESTAMP, **doubles(*_AVERAGING.measures)}
 
-DATED_OBSERVATIONS = record(**fields_of(OBSERVATIONS), observed_day=DATE)
+SEEN_REPORTS = record(**_REPORT, **FINGERPRINT, observed_day=DATE)
 WINDOW_TOTALS = record(
     **_WINDOW,
     **{name: DOUBLE if name.endswith("_sum") else LONG for name in _AVERAGING.totals},
@@ -24,7 +25,7 @@ WINDOW_TOTALS = record(
     window_day=DATE,
 )
 REPORT_TIMES = record(station_id=LONG, observed_at=TIMESTAMP, observed_day=DATE)
-PERIODS = record(station_id=LONG, period_start=TIMESTAMP, period_end=TIMESTAMP, report_times=LONG, end_month=DATE)
+UPTIMES = record(station_id=LONG, period_start=TIMESTAMP, period_end=TIMESTAMP, report_times=LONG, end_month=DATE)
 
 
 class SlidingMeans:
@@ -32,13 +33,14 @@ class SlidingMeans:
 
     def __init__(self, spark: SparkSession, warehouse: str, hours: int = 3):
         self.table = Table(spark, f"{warehouse}/zone_windows", WINDOW_TOTALS, "window_day")
-        self._seen = AppendTable(spark, f"{warehouse}/zone_window_reports", DATED_OBSERVATIONS, "observed_day")
+        self._seen = AppendTable(spark, f"{warehouse}/zone_window_reports", SEEN_REPORTS, "observed_day")
         self._hours = hours
 
     def apply(self, reports: DataFrame, batch: str) -> None:
         """Add the reports not seen before to the totals of their windows, however old those are."""
-        dated = reports.where(present("zone_id")).withColumn("observed_day", utc_day("observed_at"))
-        tallies = _AVERAGING.tally(self._seen.append_unseen(dated, batch), "zone_id", "observed_at", "received_at")
+        zoned = fingerprinted(reports.where(present("zone_id")), list(_REPORT))
+        unseen = self._seen.append_unseen(zoned.withColumn("observed_day", utc_day("observed_at")), batch)
+        tallies = _AVERAGING.tally(unseen, "zone_id", "observed_at", "received_at")
         starts = F.array(*[shift(truncate("observed_at", HOUR), -back * HOUR) for back in range(self._hours)])
         changes = (
             tallies.withColumn("window_start", F.explode(starts))
@@ -65,7 +67,7 @@ class Uptime:
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, max_silence_hours: int = 3):
-        self.table = Table(spark, f"{warehouse}/station_periods", PERIODS, "end_month")
+        self.table = Table(spark, f"{warehouse}/station_periods", UPTIMES, "end_month")
         self._seen = AppendTable(spark, f"{warehouse}/station_report_times", REPORT_TIMES, "observed_day")
         self._silence = max_silence_hours * HOUR
 
@@ -73,7 +75,7 @@ class Uptime:
         """Extend, join or start periods with the report times not seen before."""
         dated = reports.where(present("station_id")).withColumn("observed_day", utc_day("observed_at"))
         times = self._seen.append_unseen(dated, batch)
-        (first_month,) = times.agg(first_day(shift(F.min("observed_at"), -self._silence), "month")).first()
+        (first_month,) = times.agg(first_day(utc_day(shift(F.min("observed_at"), -self._silence)), "month")).first()
         if first_month is None:
             return
         months = [month for month in self.table.partitions() if month >= str(first_month)]
@@ -83,7 +85,8 @@ class Uptime:
         )
         spans = spans.drop("slot").unionByName(self.table.read(months).drop("end_month"))
         periods = merge_spans(spans, ["station_id"], "period_start", "period_end", self._silence, *sums("report_times"))
-        self.table.replace(periods.withColumn("end_month", first_day("period_end", "month")), batch, covering=months)
+        periods = periods.withColumn("end_month", first_day(utc_day("period_end"), "month"))
+        self.table.replace(periods, batch, covering=months)
 
     def read(self) -> DataFrame:
         """The periods, each with the length of the outage before it."""
@@ -92,17 +95,21 @@ class Uptime:
         return periods.withColumn("outage_before_minutes", elapsed(previous_end, "period_start", MINUTE))
 
 
-def stream_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_means(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Three-hour mean observations per zone, after streaming all reports."""
-    warehouse = scratch_folder(spark)
-    means = SlidingMeans(spark, warehouse)
-    run_stream(stream_table(spark, data_dir, "observations"), means.apply, f"{warehouse}/checkpoint")
+    folder = warehouse_folder(spark, warehouse)
+    means = SlidingMeans(spark, folder)
+    run_stream(stream_table(spark, data_dir, "observations"), means.apply, f"{folder}/checkpoints/zone_windows", every)
     return means.read()
 
 
-def stream_station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_uptime(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each station's unbroken periods of reporting and the outages between them, after streaming all reports."""
-    warehouse = scratch_folder(spark)
-    uptime = Uptime(spark, warehouse)
-    run_stream(stream_table(spark, data_dir, "observations"), uptime.apply, f"{warehouse}/checkpoint")
+    folder = warehouse_folder(spark, warehouse)
+    uptime = Uptime(spark, folder)
+    run_stream(stream_table(spark, data_dir, "observations"), uptime.apply, f"{folder}/checkpoints/uptime", every)
     return uptime.read()

@@ -74,3 +74,8 @@ def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     expected = by_definition(name, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been fetched, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
