@@ -15,7 +15,7 @@ from aftercast.functions.columns import named
 from aftercast.operators.rows import union_all
 from aftercast.schemas import DOUBLE, LONG, STRING, record
 from aftercast.sources.scratch import materialise
-from aftercast.sources.tables import Table
+from aftercast.sources.tables import Table, saved_model
 
 _OVERALL = "overall"
 
@@ -61,10 +61,8 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the saved model's ``prediction`` to rows that have its features."""
-        effects = self.table.read()
+        effects = saved_model(rows.sparkSession, self.table.path, self.table.schema)
         overall = effects.where(F.col("term") == _OVERALL).first()
-        if overall is None:
-            raise FileNotFoundError(f"no model has been saved at {self.table.path}")
         rows = rows.withColumn("prediction", F.lit(overall.effect))
         for term in self._terms:
             rows = _add_effects(rows, term, effects.where(F.col("term") == term.name))

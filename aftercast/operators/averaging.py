@@ -95,5 +95,7 @@ class Averaging:
         if measure == _DIRECTION:
             east, north = f"{measure}_east", f"{measure}_north"
             length = F.try_divide(F.hypot(east, north), f"{measure}_count")
-            return F.when(length >= _SHORTEST_VECTOR, F.pmod(F.degrees(F.atan2(east, north)), F.lit(360.0)))
+            angle = F.degrees(F.atan2(east, north))
+            # Rounding noise just west of north must not turn 0 into 360.
+            return F.when(length >= _SHORTEST_VECTOR, F.when(angle < -1e-10, angle + 360).otherwise(F.abs(angle)))
         return F.try_divide(f"{measure}_sum", f"{measure}_count")

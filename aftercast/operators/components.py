@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
+from aftercast.operators.rows import lookup
 from aftercast.sources.scratch import materialise
 
 # A graph of up to this many edges fits comfortably in one task.
@@ -59,7 +60,7 @@ def _by_star_contraction(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
         return links.groupBy(*hub).agg(F.min(F.least(node, peer)).alias("root"))
 
     def attach_peers(links: DataFrame, targets: DataFrame) -> DataFrame:
-        return links.join(targets, hub).where(peer != root).select(*groups, *named(node=peer, peer=root))
+        return lookup(links, targets, hub).where(peer != root).select(*groups, *named(node=peer, peer=root))
 
     links = materialise(edges.select(*hub, "peer"))
     while True:

@@ -48,15 +48,21 @@ def _pieces(intervals: DataFrame) -> DataFrame:
     )
 
 
+def _in_cut_hour(pieces: DataFrame, time: str) -> Column:
+    """Whether ``time`` is at an hour of the day that some interval cuts, as a local midnight on a half hour does."""
+    cut_hours = pieces.where(f"grain = {_PER_INSTANT}").selectExpr(f"collect_set({_hour_of_day('slot')})")
+    return F.array_contains(cut_hours.scalar(), F.expr(_hour_of_day(f"unix_micros({time})")))
+
+
 def _slot_totals(
-    readings: DataFrame, groups: Sequence[str], time: str, totals: Sequence[str], cut_hours: Column
+    readings: DataFrame, groups: Sequence[str], time: str, totals: Sequence[str], may_be_cut: Column
 ) -> DataFrame:
-    """The sums at all three grains. Instants are told apart only in the hours of the day that some interval cuts."""
+    """The sums at all three grains. Instants are told apart only for readings whose hour ``may_be_cut``."""
     instant = f"unix_micros({time})"
     slots = {
         "block": F.expr(_slot(instant, _BLOCK)),
         "hour": F.expr(_slot(instant, HOUR)),
-        "instant": F.when(F.array_contains(cut_hours, F.expr(_hour_of_day(instant))), F.expr(instant)),
+        "instant": F.when(may_be_cut, F.expr(instant)),
     }
     finest = [*groups, *slots]
     return (
@@ -83,11 +89,11 @@ def interval_totals(
     readings gives no row.
     """
     pieces = _pieces(intervals)
-    # At most 24 numbers, and in practice only the local midnights that fall on a half hour.
-    cut_hours = pieces.where(f"grain = {_PER_INSTANT}").selectExpr(f"collect_set({_hour_of_day('slot')})").scalar()
+    # Sums split by further columns hardly shrink per instant, which makes it worth a small job to rule most out.
+    may_be_cut = _in_cut_hour(pieces, time) if by else F.lit(True)
     return (
-        _slot_totals(readings, [*keys, *by], time, totals, cut_hours)
-        .join(pieces, ["slot", *keys, "grain"])
+        _slot_totals(readings, [*keys, *by], time, totals, may_be_cut)
+        .join(pieces.hint("merge"), ["slot", *keys, "grain"])
         .where("instant IS NULL OR instant BETWEEN unix_micros(target_start) AND unix_micros(target_finish) - 1")
         .groupBy(*intervals.columns, *by)
         .agg(*sums(*totals))

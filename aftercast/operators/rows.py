@@ -52,15 +52,15 @@ def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` with a ``table`` of few rows per key, so that a hot key can be split over tasks.
+    """Join ``rows`` with a ``table`` of few rows per key, where both grow with the data and a key may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-    after it relies on its partitioning. A leading hash of the key ensures both, even next to an aggregation
-    by the same key, and it decides most comparisons of the sort on its own.
+    It is always a sort-merge join, which can spill. Left to itself, Catalyst goes by compressed file sizes and
+    would broadcast millions of forecasts. Adaptive execution splits a hot key only if both sides come straight
+    from a shuffle and nothing later relies on the join's partitioning. A leading hash of the key ensures both,
+    even next to an aggregation by the same key, and it decides most comparisons of the sort on its own.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("key_hash", key_hash).join(table.withColumn("key_hash", key_hash), ["key_hash", *on], how)
-    return joined.drop("key_hash")
+    rows, table = (side.withColumn("key_hash", F.hash(*on)) for side in (rows, table))
+    return rows.join(table.hint("merge"), ["key_hash", *on], how).drop("key_hash")
 
 
 def greatest_record(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], *others: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def with_earlier_max(
     )
     earlier_rows = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(*before)
     return (
-        rows.join(carried, stretch)
+        rows.join(carried.hint("merge"), stretch)
         .withColumn("earlier_max", F.greatest("carried_max", F.max(value).over(earlier_rows)))
         .drop("series_block", "carried_max")
     )

@@ -6,18 +6,20 @@ one pass over the cases; their size depends only on the number of services.
 """
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
 from aftercast.operators.linear import collect_terms, solve
+from aftercast.plans.models.training import DEFAULT_CUTOFF, issued_since, settled_by
 from aftercast.plans.scores.comparison import ensembles, verified_ensembles
 from aftercast.plans.verification.pairs import INTERVAL, read_history
 from aftercast.schemas import LONG, doubles, record
 from aftercast.session import local_rows
 from aftercast.sources.scratch import table_path
-from aftercast.sources.tables import Table
+from aftercast.sources.tables import Table, saved_model
 
 BLEND = record(service_id=LONG, cases=LONG, **doubles("weight", "offset_c", "blend_rmse", "mean_rmse"))
 
@@ -75,18 +77,37 @@ def fit_blend(cases: DataFrame, path: str, penalty: float = 1.0) -> DataFrame:
 
 
 def apply_blend(forecasts: DataFrame, path: str) -> DataFrame:
-    """``blend_temp_c`` for each case that two or more services forecast; unknown services get no say."""
-    weights = Table(forecasts.sparkSession, path, BLEND).read()
+    """The plain mean and the blend for each case of two or more services; an unknown one counts only in the mean."""
+    weights, mean = saved_model(forecasts.sparkSession, path, BLEND), F.first("consensus")
     adjustment = F.col("weight") * (F.col("temp_c") - F.col("consensus")) + F.col("offset_c")
     return (
         ensembles(forecasts)
         .select(*INTERVAL, "place_id", "consensus", F.inline("members"))
         .join(weights, "service_id", "left")
         .groupBy(*INTERVAL, "place_id")
-        .agg((F.first("consensus") + F.coalesce(F.sum(adjustment), F.lit(0.0))).alias("blend_temp_c"))
+        .agg(*named(mean_temp_c=mean, blend_temp_c=mean + F.coalesce(F.sum(adjustment), F.lit(0.0))))
     )
 
 
 def service_blend_weights(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """How to weigh the services against each other, and what the blend gains over their mean."""
     return fit_blend(verified_ensembles(*read_history(spark, data_dir)), table_path(spark, warehouse, "models/blend"))
+
+
+def blended_temperature_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    train: bool = True,
+) -> DataFrame:
+    """One temperature per place and interval from the issues since ``cutoff``, weighted as earlier cases suggest.
+
+    Without ``train``, the weights saved in the warehouse are applied as they are.
+    """
+    history, path = read_history(spark, data_dir), table_path(spark, warehouse, "models/blend")
+    if train:
+        fit_blend(verified_ensembles(*settled_by(*history, cutoff)), path)
+    later, _ = issued_since(*history, cutoff)
+    return apply_blend(later, path)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
 from aftercast.operators.isotonic import isotonic_fit
-from aftercast.operators.rows import union_all
+from aftercast.operators.rows import lookup, union_all
 from aftercast.operators.series import with_earlier_max
-from aftercast.plans.models.training import DEFAULT_CUTOFF, settled_by
+from aftercast.plans.models.training import DEFAULT_CUTOFF, issued_since, settled_by
 from aftercast.plans.scores.rain import outcomes_by_probability
-from aftercast.plans.verification.pairs import rain_cases, read_history
+from aftercast.plans.verification.pairs import distinct_forecasts, rain_cases, read_history
 from aftercast.schemas import DOUBLE, LONG, record
 from aftercast.sources.scratch import table_path
-from aftercast.sources.tables import Table
+from aftercast.sources.tables import Table, saved_model
 
 CALIBRATION = record(service_id=LONG, precipitation_prob=DOUBLE, cases=LONG, wet_share=DOUBLE, calibrated_prob=DOUBLE)
 
@@ -36,7 +36,7 @@ def apply_calibration(forecasts: DataFrame, path: str) -> DataFrame:
     A probability not seen in training takes the value of the next lower one that was, or else the
     service's lowest. A service without a mapping keeps its own probabilities.
     """
-    mapping = Table(forecasts.sparkSession, path, CALIBRATION).read().select(*_STATED, "calibrated_prob")
+    mapping = saved_model(forecasts.sparkSession, path, CALIBRATION).select(*_STATED, "calibrated_prob")
     lowest = mapping.groupBy("service_id").agg(F.min("calibrated_prob").alias("lowest"))
     probability = F.col("precipitation_prob")
     steps = (
@@ -46,8 +46,8 @@ def apply_calibration(forecasts: DataFrame, path: str) -> DataFrame:
     )
     filled = with_earlier_max(steps, ["service_id"], [probability], F.floor(probability * _PROBABILITY_RANGES), "own")
     calibrated = F.coalesce("own", "earlier_max", "lowest", probability).alias("calibrated_prob")
-    lookup = filled.join(lowest, "service_id", "left").select(*_STATED, calibrated)
-    return forecasts.join(lookup, _STATED, "left").select(*forecasts.columns, "calibrated_prob")
+    by_probability = filled.join(lowest, "service_id", "left").select(*_STATED, calibrated)
+    return lookup(forecasts, by_probability, _STATED, "left").select(*forecasts.columns, "calibrated_prob")
 
 
 def rain_probability_calibration(
@@ -56,3 +56,23 @@ def rain_probability_calibration(
     """Each service's calibration curve, learnt from the cases that were over at ``cutoff``."""
     cases = rain_cases(*settled_by(*read_history(spark, data_dir), cutoff))
     return fit_calibration(cases, table_path(spark, warehouse, "models/rain_calibration"))
+
+
+def calibrated_rain_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    train: bool = True,
+) -> DataFrame:
+    """The precipitation probabilities issued since ``cutoff``, each beside the frequency that it stands for.
+
+    Without ``train``, the mapping saved in the warehouse is applied as it is.
+    """
+    history, path = read_history(spark, data_dir), table_path(spark, warehouse, "models/rain_calibration")
+    if train:
+        fit_calibration(rain_cases(*settled_by(*history, cutoff)), path)
+    later, _ = issued_since(*history, cutoff)
+    stated = later.where(F.col("precipitation_prob").between(0, 1))
+    return apply_calibration(distinct_forecasts(stated, ["precipitation_prob"]), path)

@@ -58,7 +58,7 @@ def update_freshness(raw_nws: DataFrame) -> DataFrame:
         .agg(F.count_if("is_beyond").alias("periods_beyond"))
     )
     previous = F.lag("update_time").over(Window.partitionBy("geometry_json").orderBy("update_time"))
-    return updates.join(beyond, update).select(
+    return updates.join(beyond.hint("merge"), update).select(
         *update,
         "responses",
         "max_age_minutes",

@@ -14,6 +14,7 @@ from aftercast.functions.columns import named, present, squared
 from aftercast.functions.times import lead_hours
 from aftercast.functions.values import as_decimal
 from aftercast.functions.weather import kelvin_to_celsius
+from aftercast.operators.rows import lookup
 from aftercast.plans.ingest.loading import Loader
 from aftercast.plans.scores.totals import bias, error_totals, lead_day, mae
 from aftercast.plans.standard.forecasts import conform_kma, conform_nws, conform_owm_hourly
@@ -103,11 +104,12 @@ def score_kma_files(files: DataFrame, warehouse: str) -> DataFrame:
         ),
         kma_readings=_largest_values(loader.rows(kma.OBSERVATIONS), "obsr_value", observed_at="observed_at"),
     )
-    errors = (
-        forecasts.where(F.col("issued_at") <= F.col("target_start"))
-        .join(readings.withColumnRenamed("observed_at", "target_start"), ["nx", "ny", "category", "target_start"])
-        .withColumn("error", F.col("fcst_value") - F.col("obsr_value"))
+    pairs = lookup(
+        forecasts.where(F.col("issued_at") <= F.col("target_start")),
+        readings.withColumnRenamed("observed_at", "target_start"),
+        ["nx", "ny", "category", "target_start"],
     )
+    errors = pairs.withColumn("error", F.col("fcst_value") - F.col("obsr_value"))
     quality = error_totals(errors, "category", lead_hours().alias("forecast_before_hr")).select(
         "category", "forecast_before_hr", F.col("errors").alias("pairs"), bias(), mae()
     )

@@ -1,13 +1,13 @@
-"""The observations that forecasts are judged against: hourly zone means, and stations that distort them."""
+"""The observations that forecasts are judged against: zone means, and what distorts or delays them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import present, sums
-from aftercast.functions.times import HOUR, truncate
+from aftercast.functions.columns import named, present, sums
+from aftercast.functions.times import HOUR, truncate, utc_day
 from aftercast.functions.values import settled
-from aftercast.functions.weather import bearing
 from aftercast.operators.averaging import Averaging
+from aftercast.operators.rows import distinct_rows, lookup
 from aftercast.plans.verification.pairs import distinct_reports
 from aftercast.schemas import MEASURES
 from aftercast.sources.inputs import read_table
@@ -30,32 +30,77 @@ def hourly_means(observations: DataFrame) -> DataFrame:
         .agg(F.count_distinct("station_id").alias("stations"))
     )
     return (
-        means.join(stations, _ZONE_HOUR)
-        .withColumn("wind_dir_deg", bearing(F.col("wind_dir_deg")))
+        means.join(stations.hint("merge"), _ZONE_HOUR)
+        .withColumn("wind_dir_deg", settled("wind_dir_deg") % 360)
         .select(*_ZONE_HOUR, "reports", "stations", *MEASURES)
     )
 
 
-def deviating_stations(observations: DataFrame, limit_c: float = 3.0, min_stations: int = 3) -> DataFrame:
-    """The station-hours whose mean temperature is more than ``limit_c`` from the zone's exact median.
+def _zone_medians(station_hours: DataFrame) -> DataFrame:
+    """The number of ``stations`` and their exact ``zone_median`` per zone and hour.
 
-    The median is read off a sort of one value per station, which can spill, not from a list in memory.
+    Stations are first counted by value. Thermometers read in tenths of a degree, so however many stations a
+    zone has, only a short list of distinct values is left to sort.
     """
-    peers = Window.partitionBy(*_ZONE_HOUR)
-    value, stations = F.col("station_temp_c"), F.col("stations")
-    in_middle = F.abs(2 * F.col("position") - stations - 1) <= 1
-    reading = ["station_id", "temp_c"]
+    rising = Window.partitionBy(*_ZONE_HOUR).orderBy("station_temp_c")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
+        station_hours.groupBy(*_ZONE_HOUR, "station_temp_c")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(rising), "stations": F.sum("count").over(whole)})
+        .where("stations BETWEEN 2 * (up_to - count) AND 2 * up_to")
+        .groupBy(*_ZONE_HOUR, "stations")
+        .agg(F.avg("station_temp_c").alias("zone_median"))
+    )
+
+
+def deviating_stations(observations: DataFrame, limit_c: float = 3.0, min_stations: int = 3) -> DataFrame:
+    """The station-hours whose mean temperature is more than ``limit_c`` from the median of their zone."""
+    reading = ["station_id", "temp_c"]
+    station_hours = (
         _with_hour(distinct_reports(observations, reading, needed=reading))
         .groupBy(*_ZONE_HOUR, "station_id")
         .agg(F.avg("temp_c").alias("station_temp_c"))
-        .withColumn("position", F.row_number().over(peers.orderBy(value)))
-        .withColumn("stations", F.count("*").over(peers))
-        .where(stations >= min_stations)
-        .withColumn("zone_median", F.avg(F.when(in_middle, value)).over(peers))
-        .withColumn("deviation", value - F.col("zone_median"))
+    )
+    medians = _zone_medians(station_hours).where(F.col("stations") >= min_stations)
+    return (
+        lookup(station_hours, medians, _ZONE_HOUR)
+        .withColumn("deviation", F.col("station_temp_c") - F.col("zone_median"))
         .where(settled(F.abs("deviation")) > limit_c)
-        .select(*_ZONE_HOUR, "station_id", stations, value, "zone_median", "deviation")
+        .select(*_ZONE_HOUR, "station_id", "stations", "station_temp_c", "zone_median", "deviation")
+    )
+
+
+def stuck_spells(observations: DataFrame, min_hours: int = 6) -> DataFrame:
+    """The runs of at least ``min_hours`` reporting hours in which a station gave one and the same temperature.
+
+    Hours without a report neither count nor end a run. Reports are reduced to hours first, so the calendar
+    bounds what one task sorts for a station.
+    """
+    in_order = Window.partitionBy("station_id").orderBy("hour_start")
+    steady = F.when(F.min("temp_c") == F.max("temp_c"), F.min("temp_c"))
+    return (
+        _with_hour(observations.where(present("station_id", "temp_c")))
+        .groupBy("station_id", "hour_start")
+        .agg(*named(temp_c=steady, first_seen=F.min("observed_at"), last_seen=F.max("observed_at")))
+        .withColumn("changed", ~F.lag("temp_c").over(in_order).eqNullSafe(F.col("temp_c")))
+        .withColumn("run", F.count_if("changed").over(in_order))
+        .where(present("temp_c"))
+        .groupBy("station_id", "run", "temp_c")
+        .agg(*named(first_seen=F.min("first_seen"), last_seen=F.max("last_seen"), report_hours=F.count("*")))
+        .where(F.col("report_hours") >= min_hours)
+        .drop("run")
+    )
+
+
+def arrival_delays(observations: DataFrame) -> DataFrame:
+    """Per network and observed day, the share of its distinct reports that had come in after 1, 6 and 24 hours."""
+    delay = F.unix_micros("received_at") - F.unix_micros("observed_at")
+    shares = {f"within_{hours}_hr": F.avg((delay <= hours * HOUR).cast("double")) for hours in (1, 6, 24)}
+    return (
+        distinct_rows(observations, ["service_id", "observed_at", "received_at"])
+        .groupBy("service_id", utc_day("observed_at").alias("observed_day"))
+        .agg(*named(reports=F.count("*"), **shares, complete_at=F.max("received_at")))
     )
 
 
@@ -67,3 +112,13 @@ def zone_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_buddy_check(spark: SparkSession, data_dir: str, *, limit_c: float = 3.0) -> DataFrame:
     """Station temperatures that disagree with the rest of their zone."""
     return deviating_stations(read_table(spark, data_dir, "observations"), limit_c)
+
+
+def stuck_thermometers(spark: SparkSession, data_dir: str, *, min_hours: int = 6) -> DataFrame:
+    """Stations that kept reporting one temperature, which a comparison cannot show in a zone of one or two."""
+    return stuck_spells(read_table(spark, data_dir, "observations"), min_hours)
+
+
+def observation_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each network's reports arrive, and so how long a day's scores stay provisional."""
+    return arrival_delays(read_table(spark, data_dir, "observations"))

@@ -32,7 +32,7 @@ def forecasts_as_of(forecasts: DataFrame, notice_hours: int = 24) -> DataFrame:
 
 def revisions(forecasts: DataFrame) -> DataFrame:
     """Per service and place, how much a target's temperature changes between issues, and how often it turns."""
-    in_order = Window.partitionBy(*SERIES).orderBy("issued_at")
+    in_order = Window.partitionBy(*reversed(SERIES)).orderBy("issued_at")
     change, previous_change = F.col("change"), F.col("previous_change")
     return (
         forecasts.where(present("temp_c") & (F.col("issued_at") <= F.col("target_start")))

@@ -33,9 +33,8 @@ def errors_at_nearest_station(raw_owm: DataFrame, observations: DataFrame, radiu
     """Each owm point with its nearest station, if one is in reach, and its temperature errors there."""
     points = raw_owm.select(*POINT).where(present(*POINT)).distinct()
     nearest = materialise(nearest_sites(points, station_positions(observations), "station_id", radius_km))
-    forecasts = hours_ahead(raw_owm, "temp").where(present("temp")).join(nearest, POINT)
-    stations = nearest.select("station_id").distinct()
-    chosen = lookup(observations.where(present("temp_c")), stations, ["station_id"], "left_semi")
+    forecasts = hours_ahead(raw_owm, "temp").where(present("temp")).join(nearest.drop("distance_km"), POINT)
+    chosen = observations.where(present("temp_c")).join(nearest, "station_id", "left_semi")
     reports = distinct_rows(chosen, ["station_id", "observed_at", "temp_c"])
     error = kelvin_to_celsius(F.col("temp")) - F.col("obs_temp_c")
     scores = (
@@ -67,7 +66,7 @@ def daily_extreme_errors(raw_owm: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        forecasts.join(observed, [*POINT, "local_day"])
+        lookup(forecasts, observed, [*POINT, "local_day"])
         .groupBy(*POINT, "local_day", "days_ahead")
         .agg(
             *named(

@@ -21,7 +21,7 @@ WITH by_service AS (
 SELECT zone_id, target_start, target_finish, 0::BIGINT AS part, forecast_zone,
        struct_pack(precipitation_mm := obs_precipitation_mm, main_desc := obs_main_desc, sub_desc := obs_sub_desc,
                    temp_c := obs_temp_c, wind_speed_ms := obs_wind_speed_ms,
-                   wind_dir_deg := (round(obs_wind_dir_deg, 6) + 360) % 360,
+                   wind_dir_deg := (round(obs_wind_dir_deg, 10) + 360) % 360,
                    precipitation_prob := obs_precipitation_prob, uv_index := obs_uv_index,
                    extra_conditions := obs_extra_conditions) AS observation_mean,
        forecasts

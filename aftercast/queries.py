@@ -18,8 +18,8 @@ from aftercast.plans.ingest.loading import (
     nws_forecast_load,
     owm_response_load,
 )
-from aftercast.plans.models.blending import service_blend_weights
-from aftercast.plans.models.calibration import rain_probability_calibration
+from aftercast.plans.models.blending import blended_temperature_forecast, service_blend_weights
+from aftercast.plans.models.calibration import calibrated_rain_forecast, rain_probability_calibration
 from aftercast.plans.models.temperature import large_miss_risk, running_bias_correction, temperature_correction_model
 from aftercast.plans.models.zones import service_zone_effects, zone_error_clusters
 from aftercast.plans.raw.history import nws_issue_freshness, owm_alert_history
@@ -57,7 +57,12 @@ from aftercast.plans.standard.forecasts import (
 from aftercast.plans.standard.observations import observation_upsert, standard_observation_build
 from aftercast.plans.standard.places import nws_cell_zone_overlap, station_zone_assignment
 from aftercast.plans.standard.services import service_dimension_upsert
-from aftercast.plans.verification.ground_truth import station_buddy_check, zone_hourly_mean
+from aftercast.plans.verification.ground_truth import (
+    observation_latency,
+    station_buddy_check,
+    stuck_thermometers,
+    zone_hourly_mean,
+)
 from aftercast.plans.verification.issues import coverage_distinct, day_ahead_as_of, forecast_revisions
 from aftercast.plans.verification.nested import forecast_vs_obs_build, forecast_vs_obs_rescore
 from aftercast.plans.verification.pairs import forecast_obs_pairs, verification_coverage
@@ -104,6 +109,8 @@ QUERIES = {
         service_dimension_upsert,
         zone_hourly_mean,
         station_buddy_check,
+        stuck_thermometers,
+        observation_latency,
         day_ahead_as_of,
         forecast_revisions,
         coverage_distinct,
@@ -139,7 +146,9 @@ QUERIES = {
         rain_spell_warnings,
         custom_metric_scorecard,
         service_blend_weights,
+        blended_temperature_forecast,
         rain_probability_calibration,
+        calibrated_rain_forecast,
         temperature_correction_model,
         large_miss_risk,
         running_bias_correction,

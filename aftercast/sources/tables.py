@@ -213,3 +213,11 @@ def store(
     table = Table.like(rows, path, partition, gather)
     table.replace(rows, batch)
     return table.read()
+
+
+def saved_model(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table of a fitted model. Unlike other tables, it is an error if it has never been written."""
+    table = Table(spark, path, schema)
+    if not table.batches():
+        raise FileNotFoundError(f"no model has been saved at {path}")
+    return table.read()

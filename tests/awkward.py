@@ -95,6 +95,7 @@ def _observations(random: Random) -> list[dict]:
         }
         rows.append(report(hours, obs_service=service, **origin, **_measures(random)))
     rows += [{**row, "obs_service": {"website": row["obs_service"]["name"]}} for row in rows[:100]]
+    rows += [report(hours, station_id=6, temp_c=2.0 + (hours == 16)) for hours in range(0, 40, 2)]
     return _with_repeats(random, rows)
 
 

@@ -26,7 +26,7 @@ def test_boundaries_count_as_inside_and_holes_do_not(spark):
     shapes = {1: polygon(rectangle(0, 0, 4, 4), rectangle(1, 1, 3, 3)), 2: polygon([(4, 2), (6, 4), (8, 2), (6, 0)])}
     inside = [(0.0, 0.0, 1), (0.5, 1.0, 1), (1.0, 2.0, 1), (3.0, 3.0, 1), (4.0, 2.0, 1), (4.0, 2.0, 2), (5.0, 3.0, 2)]
     outside = [(2.0, 2.0), (-1.0, 4.0), (4.5, 4.0), (9.0, 2.0), (1e300, 0.0), (None, 1.0)]
-    points = local_rows(spark, [row[:2] for row in inside] + outside, POINTS)
+    points = local_rows(spark, {row[:2] for row in inside + outside}, POINTS)
     assert_same_rows(containing_zones(points, zone_table(spark, shapes)), inside)
 
 

@@ -97,7 +97,7 @@ def test_upsert_resumes_after_a_stop_and_takes_in_a_week_that_has_grown(spark, h
     observation_upsert(spark, data_dir, warehouse=warehouse)
     assert current.table.batches() == applied
     rejected = frame(spark, "observations", [row for row in reports if row["station_id"] is None])
-    assert_same_rows(current.quarantine.read(), rejected.distinct())
+    assert_same_rows(current.quarantine.read().drop("received_week"), rejected.distinct())
 
 
 def test_standard_observations_are_added_once_and_untimed_ones_counted(spark, awkward_dir, warehouse):
