@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import sums
 from aftercast.functions.times import DAY, HOUR
+from aftercast.operators.rows import shuffled
 
 _BLOCK = 32 * DAY
+_FEW_TOTALS = 16
 
 # The grains, numbered as grouping_id() numbers them: one bit for each finer column that is summed away.
 _PER_INSTANT, _PER_HOUR, _PER_BLOCK = 0b00, 0b01, 0b11
@@ -89,11 +91,11 @@ def interval_totals(
     readings gives no row.
     """
     pieces = _pieces(intervals)
-    # Sums split by further columns hardly shrink per instant, which makes it worth a small job to rule most out.
-    may_be_cut = _in_cut_hour(pieces, time) if by else F.lit(True)
+    # Where the sums per instant are many or wide, it is worth a small job to rule most of them out.
+    may_be_cut = _in_cut_hour(pieces, time) if by or len(totals) > _FEW_TOTALS else F.lit(True)
     return (
-        _slot_totals(readings, [*keys, *by], time, totals, may_be_cut)
-        .join(pieces.hint("merge"), ["slot", *keys, "grain"])
+        shuffled(_slot_totals(readings, [*keys, *by], time, totals, may_be_cut))
+        .join(pieces, ["slot", *keys, "grain"])
         .where("instant IS NULL OR instant BETWEEN unix_micros(target_start) AND unix_micros(target_finish) - 1")
         .groupBy(*intervals.columns, *by)
         .agg(*sums(*totals))

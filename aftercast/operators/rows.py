@@ -9,10 +9,14 @@ from pyspark.sql.types import StructField, StructType
 
 from aftercast.functions.columns import maxima
 from aftercast.schemas import INT, LONG
+from aftercast.session import input_bytes
 from aftercast.sources.scratch import materialise
 
 FINGERPRINT = {"long_hash": LONG, "short_hash": INT}
 
+# Compressed input per task whose summary is sure to fit in memory, even if it unpacks to fifty times its size.
+HASHED_INPUT_BYTES = 8 * 2**20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
@@ -51,16 +55,25 @@ def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     return both.groupBy(*rows.columns).agg(*maxima("is_known")).where("NOT is_known").drop("is_known")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a summary as one side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Left to itself, Catalyst goes by compressed sizes and would broadcast millions of forecasts. The summary is
+    hashed if all its input comes to little per task. Otherwise both sides are sorted, which is slower but can spill.
+    """
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash" if input_bytes(table) <= tasks * HASHED_INPUT_BYTES else "merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a ``table`` of few rows per key, where both grow with the data and a key may be hot.
+    """Join ``rows`` with a ``table`` of one row per key, where both grow with the data and a key may be hot.
 
-    It is always a sort-merge join, which can spill. Left to itself, Catalyst goes by compressed file sizes and
-    would broadcast millions of forecasts. Adaptive execution splits a hot key only if both sides come straight
-    from a shuffle and nothing later relies on the join's partitioning. A leading hash of the key ensures both,
-    even next to an aggregation by the same key, and it decides most comparisons of the sort on its own.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing later relies
+    on the join's partitioning. A leading hash of the key ensures both, even next to an aggregation by the same
+    key, and it decides most comparisons of a sort on its own.
     """
     rows, table = (side.withColumn("key_hash", F.hash(*on)) for side in (rows, table))
-    return rows.join(table.hint("merge"), ["key_hash", *on], how).drop("key_hash")
+    return rows.join(shuffled(table), ["key_hash", *on], how).drop("key_hash")
 
 
 def greatest_record(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], *others: Column) -> DataFrame:

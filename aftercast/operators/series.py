@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import ColumnOrName
+from aftercast.operators.rows import shuffled
 
 _BLOCK_ROWS = 64
 
@@ -28,7 +29,7 @@ def with_earlier_max(
     )
     earlier_rows = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(*before)
     return (
-        rows.join(carried.hint("merge"), stretch)
+        rows.join(shuffled(carried), stretch)
         .withColumn("earlier_max", F.greatest("carried_max", F.max(value).over(earlier_rows)))
         .drop("series_block", "carried_max")
     )

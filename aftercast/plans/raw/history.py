@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present
 from aftercast.functions.times import MINUTE, elapsed, from_epoch, parse_iso_duration, parse_iso_instant, shift
+from aftercast.operators.rows import shuffled
 from aftercast.sources.inputs import read_table
 
 
@@ -58,7 +59,7 @@ def update_freshness(raw_nws: DataFrame) -> DataFrame:
         .agg(F.count_if("is_beyond").alias("periods_beyond"))
     )
     previous = F.lag("update_time").over(Window.partitionBy("geometry_json").orderBy("update_time"))
-    return updates.join(beyond.hint("merge"), update).select(
+    return updates.join(shuffled(beyond), update).select(
         *update,
         "responses",
         "max_age_minutes",

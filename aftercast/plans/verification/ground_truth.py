@@ -7,7 +7,7 @@ from aftercast.functions.columns import named, present, sums
 from aftercast.functions.times import HOUR, truncate, utc_day
 from aftercast.functions.values import settled
 from aftercast.operators.averaging import Averaging
-from aftercast.operators.rows import distinct_rows, lookup
+from aftercast.operators.rows import distinct_rows, lookup, shuffled
 from aftercast.plans.verification.pairs import distinct_reports
 from aftercast.schemas import MEASURES
 from aftercast.sources.inputs import read_table
@@ -21,8 +21,9 @@ def _with_hour(reports: DataFrame) -> DataFrame:
 
 def hourly_means(observations: DataFrame) -> DataFrame:
     """The mean of each measure per zone and hour, with the numbers of reports and stations behind it."""
-    averaging = Averaging(MEASURES)
-    tallies = averaging.tally(_with_hour(distinct_reports(observations, MEASURES)), *_ZONE_HOUR)
+    reports = _with_hour(distinct_reports(observations, MEASURES))
+    averaging = Averaging.of(reports, MEASURES)
+    tallies = averaging.tally(reports, *_ZONE_HOUR)
     means = averaging.means(tallies.groupBy(*_ZONE_HOUR, *averaging.labels).agg(*sums(*averaging.totals)))
     stations = (
         _with_hour(observations.where(present("zone_id")))
@@ -30,7 +31,7 @@ def hourly_means(observations: DataFrame) -> DataFrame:
         .agg(F.count_distinct("station_id").alias("stations"))
     )
     return (
-        means.join(stations.hint("merge"), _ZONE_HOUR)
+        means.join(shuffled(stations), _ZONE_HOUR)
         .withColumn("wind_dir_deg", settled("wind_dir_deg") % 360)
         .select(*_ZONE_HOUR, "reports", "stations", *MEASURES)
     )

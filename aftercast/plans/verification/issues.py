@@ -31,7 +31,11 @@ def forecasts_as_of(forecasts: DataFrame, notice_hours: int = 24) -> DataFrame:
 
 
 def revisions(forecasts: DataFrame) -> DataFrame:
-    """Per service and place, how much a target's temperature changes between issues, and how often it turns."""
+    """Per service and place, how much a target's temperature changes between issues, and how often it turns.
+
+    A series is reduced to one value per issue time before it is sorted, so the clock bounds its length: even an
+    issue every second for a week makes only 600,000 rows.
+    """
     in_order = Window.partitionBy(*reversed(SERIES)).orderBy("issued_at")
     change, previous_change = F.col("change"), F.col("previous_change")
     return (

@@ -48,7 +48,7 @@ def observed_means(
     reports: DataFrame, intervals: DataFrame, measures: Sequence[str], keys: Sequence[str] = ("zone_id",)
 ) -> DataFrame:
     """Each of the distinct ``intervals`` that has reports, with their number and ``obs_<measure>`` means."""
-    averaging = Averaging(measures)
+    averaging = Averaging.of(reports, measures)
     tallies = averaging.tally(reports, *keys, "observed_at")
     return averaging.means(interval_totals(tallies, intervals, keys, averaging.totals, averaging.labels), "obs_")
 

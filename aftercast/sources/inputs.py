@@ -11,6 +11,9 @@ from aftercast.sources.filesystem import Location
 
 BATCH_BYTES = 64 * 2**30
 
+# By default a file stream passes over a new file whose modification time is a week behind the others'.
+ANY_FILE_AGE = "36500d"
+
 # Spark gives a scan task at least this many bytes of Parquet, however much work they unpack to.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -36,10 +39,10 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [unquote(uri) for uri in read_table(spark, data_dir, name).inputFiles()]
 
 
-def read_table_files(spark: SparkSession, name: str, paths: Collection[str]) -> DataFrame:
+def read_table_files(spark: SparkSession, data_dir: str, name: str, paths: Collection[str]) -> DataFrame:
     """The rows in some of an input table's files."""
     schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", data_dir).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -48,7 +51,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def over_all_cores(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:

@@ -23,7 +23,7 @@ from aftercast.operators.rows import union_all
 from aftercast.schemas import LANDING_FILES, STRING, record
 from aftercast.session import local_rows
 from aftercast.sources.filesystem import Location
-from aftercast.sources.inputs import over_all_cores, read_table, stream_table
+from aftercast.sources.inputs import ANY_FILE_AGE, over_all_cores, read_table, stream_table
 
 FILES_PER_BATCH = 200_000
 
@@ -120,8 +120,7 @@ def stream_landed(spark: SparkSession, data_dir: str, landing: str | None, *feed
     if landing is None:
         return over_all_cores(stream_table(spark, data_dir, "landing_files"), data_dir, "landing_files", "file_path")
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-    # Without an age limit, a file that lands with an old modification time is still picked up.
-    reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+    reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
     for feed in feeds:
         Location(spark, f"{landing}/{feed.folder.split('*')[0]}").make_folder()
     return union_all(_as_landing_rows(reader.load(f"{landing}/{feed.folder}"), landing) for feed in feeds)

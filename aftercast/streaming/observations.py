@@ -111,5 +111,7 @@ def stream_station_uptime(
     """Each station's unbroken periods of reporting and the outages between them, after streaming all reports."""
     folder = warehouse_folder(spark, warehouse)
     uptime = Uptime(spark, folder)
-    run_stream(stream_table(spark, data_dir, "observations"), uptime.apply, f"{folder}/checkpoints/uptime", every)
+    # Columns must be chosen on the stream: what a batch handler selects no longer reaches the scan.
+    times = stream_table(spark, data_dir, "observations").select("station_id", "observed_at")
+    run_stream(times, uptime.apply, f"{folder}/checkpoints/uptime", every)
     return uptime.read()

@@ -15,9 +15,11 @@ from aftercast.operators.intervals import interval_totals
 from aftercast.operators.isotonic import isotonic_fit
 from aftercast.operators.rows import distinct_rows, greatest_record, merge_spans, with_rank
 from aftercast.operators.series import with_decayed_mean, with_earlier_max
-from aftercast.plans.verification.ground_truth import hourly_means
+from aftercast.plans.scores.measures import condition_confusion
+from aftercast.plans.scores.quality import quality_by_lead
+from aftercast.plans.verification.ground_truth import hourly_means, zone_hourly_mean
 from aftercast.plans.verification.nested import nest, rmse_by_interval_length, unnest_pairs
-from aftercast.plans.verification.pairs import INTERVAL, distinct_reports, pair_forecasts, read_history
+from aftercast.plans.verification.pairs import INTERVAL, distinct_reports, pair_forecasts, read_errors, read_history
 from aftercast.schemas import DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, record
 from aftercast.session import local_rows
 from aftercast.sources.scratch import materialise
@@ -73,14 +75,35 @@ def test_distinct_rows_tell_apart_what_plain_distinct_does(spark):
     assert distinct_rows(table, ["key"]).count() == table.distinct().count() == 15
 
 
-@pytest.mark.parametrize("measures", [["temp_c"], MEASURES])
-def test_interval_with_a_third_of_all_forecasts_is_split_over_tasks(skew_sensitive, random, measures):
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Takes the ways meant for inputs that are too large to hash and have too many wordings for a column each."""
+    monkeypatch.setattr("aftercast.operators.rows.HASHED_INPUT_BYTES", 0)
+    monkeypatch.setattr("aftercast.operators.averaging.MOST_WORDINGS", 0)
+
+
+@pytest.mark.parametrize("join", ["ShuffledHashJoin", "SortMergeJoin"])
+def test_interval_with_a_third_of_all_forecasts_is_split_over_tasks(request, skew_sensitive, random, join):
+    if join == "SortMergeJoin":
+        request.getfixturevalue("as_if_large")
     starts = [0 if number % 3 == 0 else number % 500 for number in range(30_000)]
     stated = [forecast(start, start + 1, place_id=random.getrandbits(62), temp_c=random.random()) for start in starts]
-    reports = frame(skew_sensitive, "observations", [report(hours, temp_c=1.0) for hours in range(500)])
-    pairs = pair_forecasts(frame(skew_sensitive, "forecasts", stated), reports, measures)
+    reports = frame(skew_sensitive, "observations", [report(hours, main_desc="Rain") for hours in range(500)])
+    pairs = pair_forecasts(frame(skew_sensitive, "forecasts", stated), reports, MEASURES)
     assert pairs.toArrow().num_rows == len(stated)
-    assert "SortMergeJoin(skew=true) [key_hash" in plan_of(pairs)
+    assert f"{join}(skew=true) [key_hash" in plan_of(pairs)
+
+
+@pytest.mark.parametrize("query", [quality_by_lead, zone_hourly_mean, condition_confusion])
+def test_ways_for_large_inputs_give_the_same_results(spark, awkward_dir, as_if_large, query):
+    assert_as_defined(query(spark, awkward_dir), query.__name__, awkward_dir)
+
+
+def test_matching_never_broadcasts_and_pushes_its_filters_to_the_scans(spark, sample_dir):
+    errors = read_errors(spark, sample_dir)
+    errors.toArrow()
+    assert "Broadcast" not in plan_of(errors)
+    assert "PushedFilters: []" not in plan_of(errors)
 
 
 def test_greatest_record_never_mixes_rows(spark):
