@@ -1,7 +1,7 @@
 """Loading landed files into raw tables, each file exactly once."""
 
 from collections.abc import Collection, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,13 @@ from aftercast.functions.values import as_decimal
 from aftercast.operators.rows import union_all
 from aftercast.plans.ingest.ledger import Ledger, examine
 from aftercast.schemas import DATE, LONG, TIMESTAMP, doubles, record
-from aftercast.session import cached
+from aftercast.session import cached, input_bytes
 from aftercast.sources import kma, metno, nws, owm
-from aftercast.sources.landing import Feed, read_landed
+from aftercast.sources.inputs import BATCH_BYTES
+from aftercast.sources.landing import Feed, empty_files, read_landed, stream_landed
 from aftercast.sources.scratch import materialise, table_path, warehouse_folder
 from aftercast.sources.tables import AppendTable, Table, new_batch
+from aftercast.streaming.runner import run_stream
 
 # The categories of a kma observation and the columns they fill.
 OBSERVED_CATEGORIES = {
@@ -49,15 +51,31 @@ class Loader:
         self._spark = spark
         self._warehouse = warehouse
 
-    def load(self, files: DataFrame) -> "Loader":
-        """Load those of ``files`` that are pending and not yet in the ledger."""
-        self.load_batch(self.ledger.unhandled(files, self.feeds), new_batch())
-        return self
-
-    def load_batch(self, files: DataFrame, batch: str) -> None:
-        """Load files known to be new, unless this batch is committed. An empty batch writes nothing."""
-        if batch in self.ledger.batches():
-            return
+    def load_landed(self, data_dir: str, landing: str | None) -> None:
+        """Load what is new in a landing folder or table: at once, or as a stream if it is too large for one batch."""
+        files = read_landed(self._spark, data_dir, landing, *self.feeds)
+        if input_bytes(files) <= BATCH_BYTES:
+            self.load(files)
+        else:
+            self.follow(data_dir, landing)
+
+    def follow(self, data_dir: str, landing: str | None, every: str | None = None) -> None:
+        """Load the landed files as a stream, in batches of bounded size that are committed one by one."""
+
+        def load_batch(files: DataFrame, _: str) -> None:
+            # Each feed scans the batch, which is cheap for Parquet but not for many small files.
+            with cached(files) if landing else nullcontext():
+                self.load(files)
+
+        arriving = stream_landed(self._spark, data_dir, landing, *self.feeds)
+        if landing:
+            self.load(empty_files(self._spark, landing, self.feeds))
+        source = "_".join(["folder" if landing else "table", *[feed.provider for feed in self.feeds]])
+        run_stream(arriving, load_batch, f"{self._warehouse}/checkpoints/landing_{source}", every)
+
+    def load(self, files: DataFrame) -> None:
+        """Load as one batch those of ``files`` that are pending and not in the ledger; if none is, write nothing."""
+        files, batch = self.ledger.unhandled(files, self.feeds), new_batch()
         with ExitStack() as caches:
             parsed = [caches.enter_context(cached(examine(files, feed))) for feed in self.feeds]
             outcomes = union_all(part.drop("rows") for part in parsed)
@@ -140,7 +158,8 @@ def replay_lost_items(files: DataFrame, warehouse: str) -> DataFrame:
 def load_feeds(spark: SparkSession, data_dir: str, landing: str | None, warehouse: str | None, *feeds: Feed) -> Loader:
     """Load the new files of ``feeds`` into a warehouse, and return the loader that reads its tables."""
     loader = Loader(spark, warehouse_folder(spark, warehouse), feeds)
-    return loader.load(read_landed(spark, data_dir, landing, *feeds))
+    loader.load_landed(data_dir, landing)
+    return loader
 
 
 def kma_forecast_load(

@@ -11,9 +11,10 @@ from aftercast.schemas import INT, LONG, RAW_KMA, fields_of, record
 from aftercast.session import run_together
 from aftercast.sources.inputs import read_table
 from aftercast.sources.scratch import table_path
-from aftercast.sources.tables import Table, store
+from aftercast.sources.tables import Table
 
-COMPACT_KMA = record(**fields_of(RAW_KMA), fcst_year=INT, copies=LONG)
+YEARLY_KMA = record(**fields_of(RAW_KMA), fcst_year=INT)
+COMPACT_KMA = record(**fields_of(YEARLY_KMA), copies=LONG)
 
 
 def compact(raw: DataFrame, path: str) -> DataFrame:
@@ -60,8 +61,13 @@ def kma_target_range_read(
     warehouse: str | None = None,
     start: datetime = datetime(2022, 1, 1, tzinfo=timezone.utc),
     end: datetime = datetime(2022, 1, 2, tzinfo=timezone.utc),
+    rebuild: bool = True,
 ) -> DataFrame:
-    """The raw kma rows for a range of target times, served from a copy stored by target year."""
-    raw = read_table(spark, data_dir, "raw_kma").withColumn("fcst_year", utc_year("fcst_timestamp"))
-    stored = store(raw, table_path(spark, warehouse, "kma_by_target_year"), "fcst_year", gather=False)
-    return between_targets(stored, start, end)
+    """The raw kma rows for a range of target times, served from a copy stored by target year.
+
+    Without ``rebuild``, the copy in the warehouse is read as it is.
+    """
+    table = Table(spark, table_path(spark, warehouse, "kma_by_target_year"), YEARLY_KMA, "fcst_year", gather=False)
+    if rebuild:
+        table.replace(read_table(spark, data_dir, "raw_kma").withColumn("fcst_year", utc_year("fcst_timestamp")))
+    return between_targets(table.read(), start, end)

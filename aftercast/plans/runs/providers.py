@@ -15,7 +15,7 @@ from aftercast.functions.times import lead_hours
 from aftercast.functions.values import as_decimal
 from aftercast.functions.weather import kelvin_to_celsius
 from aftercast.operators.rows import lookup
-from aftercast.plans.ingest.loading import Loader
+from aftercast.plans.ingest.loading import Loader, load_feeds
 from aftercast.plans.scores.totals import bias, error_totals, lead_day, mae
 from aftercast.plans.standard.forecasts import conform_kma, conform_nws, conform_owm_hourly
 from aftercast.plans.standard.observations import owm_readings
@@ -26,7 +26,6 @@ from aftercast.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from aftercast.session import run_together
 from aftercast.sources import kma, owm
 from aftercast.sources.inputs import read_table, read_tables
-from aftercast.sources.landing import read_landed
 from aftercast.sources.scratch import warehouse_folder
 from aftercast.sources.tables import Table, next_run, store
 
@@ -54,9 +53,8 @@ def _run_name(loader: Loader) -> str:
     return (["empty"] + loader.ledger.batches())[-1]
 
 
-def score_owm_files(files: DataFrame, warehouse: str) -> DataFrame:
-    """Load owm files and score each hourly forecast against what later responses measured at its point."""
-    loader = Loader(files.sparkSession, warehouse, [owm.RESPONSES]).load(files)
+def score_owm_files(loader: Loader, warehouse: str) -> DataFrame:
+    """Score each hourly forecast of the loaded owm files against what later responses measured at its point."""
     raw, run = loader.rows(owm.RESPONSES), _run_name(loader)
     measured = owm_readings(raw).select(*POINT, "observed_at", "temp_c", "wind_speed_ms", "precipitation_mm")
     stated = (
@@ -92,9 +90,8 @@ def _largest_values(items: DataFrame, text: str, **times: str) -> DataFrame:
     )
 
 
-def score_kma_files(files: DataFrame, warehouse: str) -> DataFrame:
-    """Load kma files and score each forecast against the observation of its grid cell at its target time."""
-    loader = Loader(files.sparkSession, warehouse, [kma.FORECASTS, kma.OBSERVATIONS]).load(files)
+def score_kma_files(loader: Loader, warehouse: str) -> DataFrame:
+    """Score each forecast of the loaded kma files against the observation of its grid cell at its target time."""
     run = _run_name(loader)
     forecasts, readings = _store_together(
         warehouse,
@@ -151,15 +148,16 @@ def owm_landing_to_quality(
     spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """From landed owm files to scores by hours of lead."""
-    return score_owm_files(read_landed(spark, data_dir, landing, owm.RESPONSES), warehouse_folder(spark, warehouse))
+    folder = warehouse_folder(spark, warehouse)
+    return score_owm_files(load_feeds(spark, data_dir, landing, folder, owm.RESPONSES), folder)
 
 
 def kma_landing_to_quality(
     spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """From landed kma files to scores by category and hours of lead."""
-    files = read_landed(spark, data_dir, landing, kma.FORECASTS, kma.OBSERVATIONS)
-    return score_kma_files(files, warehouse_folder(spark, warehouse))
+    folder = warehouse_folder(spark, warehouse)
+    return score_kma_files(load_feeds(spark, data_dir, landing, folder, kma.FORECASTS, kma.OBSERVATIONS), folder)
 
 
 def raw_to_quality(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

@@ -14,9 +14,6 @@ BATCH_BYTES = 64 * 2**30
 # By default a file stream passes over a new file whose modification time is a week behind the others'.
 ANY_FILE_AGE = "36500d"
 
-# Spark gives a scan task at least this many bytes of Parquet, however much work they unpack to.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def _path(data_dir: str, name: str) -> str:
     if not data_dir:
@@ -45,23 +42,11 @@ def read_table_files(spark: SparkSession, data_dir: str, name: str, paths: Colle
     return spark.read.schema(schema).option("basePath", data_dir).parquet(*paths) if paths else no_rows(spark, schema)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream of its files; a backlog is worked off ``batch_bytes`` at a time."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files; a backlog is worked off ``BATCH_BYTES`` at a time."""
     path = _path(data_dir, name)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(path)
-
-
-def over_all_cores(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:
-    """Spread the rows of a table by ``key`` if it is so small on disk that its scan would leave most cores idle.
-
-    JSON shrinks some twenty times in Parquet, so a small file can hold much parsing. A large table is not shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    has_few_files = 2 * len(table_files(spark, data_dir, name)) <= cores
-    is_small = has_few_files and 2 * Location(spark, _path(data_dir, name)).size() <= cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, key) if is_small else rows
+    return reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE).parquet(path)

@@ -21,12 +21,15 @@ from aftercast.functions.columns import named
 from aftercast.functions.paths import directly_in
 from aftercast.operators.rows import union_all
 from aftercast.schemas import LANDING_FILES, STRING, record
-from aftercast.session import local_rows
+from aftercast.session import input_bytes, local_rows
 from aftercast.sources.filesystem import Location
-from aftercast.sources.inputs import ANY_FILE_AGE, over_all_cores, read_table, stream_table
+from aftercast.sources.inputs import ANY_FILE_AGE, read_table, stream_table
 
 FILES_PER_BATCH = 200_000
 
+# Spark gives a scan task at least this many bytes of Parquet, however much work they unpack to.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -101,13 +104,23 @@ def empty_files(spark: SparkSession, root: str, feeds: Sequence[Feed] = ()) -> D
     return folders.mapInArrow(list_empty, LANDING_FILES)
 
 
+def _over_all_cores(files: DataFrame, data_dir: str) -> DataFrame:
+    """Spread the packed table's rows if it is so small on disk that its scan would leave most cores idle.
+
+    JSON shrinks some twenty times in Parquet, so a small file can hold much parsing. A large table is not shuffled.
+    """
+    spark = files.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, input_bytes(read_table(spark, data_dir, "landing_files"))
+    return files.repartition(cores, "file_path") if 2 * size <= cores * _SMALLEST_SPLIT_BYTES else files
+
+
 def read_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed) -> DataFrame:
     """The landed files, read whole: from the folder ``landing`` if one is given, else from the packed table.
 
     Of a real folder, only the subfolders of ``feeds`` are listed; without feeds, all are.
     """
     if landing is None:
-        return over_all_cores(read_table(spark, data_dir, "landing_files"), data_dir, "landing_files", "file_path")
+        return _over_all_cores(read_table(spark, data_dir, "landing_files"), data_dir)
     if not Location(spark, landing).matches():
         raise FileNotFoundError(f"there is no landing folder {landing}")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", not feeds)
@@ -118,7 +131,7 @@ def read_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds:
 def stream_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed) -> DataFrame:
     """The landed files as a stream. From a real folder, files of zero bytes give no row; see ``empty_files``."""
     if landing is None:
-        return over_all_cores(stream_table(spark, data_dir, "landing_files"), data_dir, "landing_files", "file_path")
+        return _over_all_cores(stream_table(spark, data_dir, "landing_files"), data_dir)
     reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
     reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
     for feed in feeds:

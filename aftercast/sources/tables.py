@@ -113,7 +113,8 @@ class _StoredTable:
     def _write(self, rows: DataFrame, batch: str) -> str:
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch name takes letters, digits, - and _ only: {batch!r}")
-        write = f"{len(self.batches()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        last_number = int(max(_finished_writes(self.spark, self.path), default="0").split("-")[0])
+        write = f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(self.schema)
         if self.cluster_by:
             rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
@@ -206,11 +207,9 @@ class Table(_StoredTable):
         return list({_partition_of(folder): folder for folder in folders}.values())
 
 
-def store(
-    rows: DataFrame, path: str, partition: str | None = None, batch: str | None = None, gather: bool = True
-) -> DataFrame:
-    """Write ``rows`` to the table at ``path`` and return the table; a finished ``batch`` is only read."""
-    table = Table.like(rows, path, partition, gather)
+def store(rows: DataFrame, path: str, batch: str | None = None) -> DataFrame:
+    """Make ``rows`` the whole table at ``path`` and return the table; a finished ``batch`` is only read."""
+    table = Table.like(rows, path)
     table.replace(rows, batch)
     return table.read()
 

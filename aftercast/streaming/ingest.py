@@ -13,7 +13,6 @@ from aftercast.plans.raw.wide import WideTable
 from aftercast.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
 from aftercast.session import cached, run_together
 from aftercast.sources.inputs import stream_table
-from aftercast.sources.landing import empty_files, stream_landed
 from aftercast.sources.scratch import warehouse_folder
 from aftercast.sources.tables import AppendTable, Table
 from aftercast.streaming.runner import run_stream
@@ -30,16 +29,6 @@ POINTS = record(
 )
 
 
-def ingest_stream(files: DataFrame, loader: Loader, checkpoint: str, every: str | None = None) -> None:
-    """Load each file of a stream once, passing over those that a batch load has already handled."""
-
-    def handle(batch_files: DataFrame, batch: str) -> None:
-        with cached(batch_files):
-            loader.load_batch(loader.ledger.unhandled(batch_files, loader.feeds), batch)
-
-    run_stream(files, handle, checkpoint, every)
-
-
 class VersionTracker:
     """Follows metno polls. ``versions`` passes on each forecast once, and ``points`` sums up each point."""
 
@@ -89,12 +78,8 @@ def stream_landing_ingest(
     every: str | None = None,
 ) -> DataFrame:
     """The ledger after streaming the landed kma, nws and owm files into their raw tables or the quarantine."""
-    folder = warehouse_folder(spark, warehouse)
-    loader = Loader(spark, folder, RAW_FEEDS)
-    files = stream_landed(spark, data_dir, landing, *RAW_FEEDS)
-    if landing:
-        loader.load(empty_files(spark, landing, RAW_FEEDS))
-    ingest_stream(files, loader, f"{folder}/checkpoints/landing_ingest", every)
+    loader = Loader(spark, warehouse_folder(spark, warehouse), RAW_FEEDS)
+    loader.follow(data_dir, landing, every)
     return loader.ledger.entries().select("file_path", "provider", "reason", "rows_loaded")
 
 

@@ -89,6 +89,15 @@ def test_stopped_load_loses_and_doubles_nothing(spark, places, warehouse, table)
     assert Ledger(spark, warehouse).quarantine().count() == 2
 
 
+def test_backlog_too_large_for_one_batch_is_committed_in_several(spark, places, warehouse, monkeypatch):
+    monkeypatch.setattr("aftercast.plans.ingest.loading.BATCH_BYTES", 0)
+    monkeypatch.setattr("aftercast.sources.landing.FILES_PER_BATCH", 1)
+    assert kma_forecast_load(spark, None, **places).count() == 3
+    assert len(Ledger(spark, warehouse).batches()) == 3
+    write_landing(Path(places["landing"]), {"kma/obs/60_127/a.json": kma_response(kma_item(obsrValue="9"))})
+    assert rows_of(kma_observation_load(spark, None, **places), "temp_c") == [(9.0,)]
+
+
 def test_missing_landing_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         kma_forecast_load(spark, None, landing=str(tmp_path / "misspelt"))
@@ -134,7 +143,9 @@ def test_kma_observations_of_later_loads_merge_into_their_rows(spark, tmp_path,
 
 def test_owm_files_are_stored_in_order_of_measuring_time(spark, warehouse):
     files = landed(spark, {f"{hours * 7 % 40}.json": owm_response(hours) for hours in reversed(range(40))})
-    stored = Loader(spark, warehouse, [owm.RESPONSES]).load(files).rows(owm.RESPONSES)
+    loader = Loader(spark, warehouse, [owm.RESPONSES])
+    loader.load(files)
+    stored = loader.rows(owm.RESPONSES)
     times = [time for file in sorted(stored.inputFiles()) for time in pq.read_table(file)["current_dt"].to_pylist()]
     assert times == list(map(epoch, range(40)))
 

@@ -4,12 +4,14 @@ import json
 
 import pytest
 
+from aftercast.plans.raw.layout import kma_target_range_read
 from aftercast.plans.runs.providers import kma_landing_to_quality, owm_landing_to_quality, raw_to_quality
 from aftercast.plans.scores.daily import DailyQuality, quality_late_data_merge
 from aftercast.plans.scores.quality import BY_PERIOD, quality_by_lead, quality_by_period, quality_by_region
 from aftercast.plans.scores.scorecard import custom_metric_scorecard, read_criteria
 from aftercast.plans.standard.observations import CurrentReports, observation_upsert, standard_observation_build
 from aftercast.plans.standard.services import service_dimension_upsert
+from aftercast.plans.verification.nested import forecast_vs_obs_rescore
 from aftercast.schemas import LONG, STRING, record
 from aftercast.sources.tables import Table
 from tests.awkward import awkward_tables
@@ -109,6 +111,12 @@ def test_standard_observations_are_added_once_and_untimed_ones_counted(spark, aw
     assert rows_of(rejected.read()) == [("owm", untimed), ("stations", 0)]
 
 
+@pytest.mark.parametrize("query", [forecast_vs_obs_rescore, kma_target_range_read])
+def test_stored_table_serves_again_without_its_sources(spark, awkward_dir, warehouse, query):
+    query(spark, awkward_dir, warehouse=warehouse)
+    assert_as_defined(query(spark, None, warehouse=warehouse, rebuild=False), query.__name__, awkward_dir)
+
+
 def test_merging_services_again_keeps_every_row(spark, awkward_dir, warehouse):
     first, second = (service_dimension_upsert(spark, awkward_dir, warehouse=warehouse) for _ in range(2))
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
