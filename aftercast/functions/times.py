@@ -48,9 +48,14 @@ def lead_hours() -> Column:
     return elapsed("issued_at", "target_start", HOUR)
 
 
-def lead_days() -> Column:
-    """Whole days by which a forecast's issue precedes its target."""
-    return elapsed("issued_at", "target_start", DAY)
+def lead_day() -> Column:
+    """Whole days of lead, as a named grouping column."""
+    return elapsed("issued_at", "target_start", DAY).alias("lead_day")
+
+
+def target_day() -> Column:
+    """The UTC day on which a forecast's target begins, as a named grouping column."""
+    return utc_day("target_start").alias("target_day")
 
 
 def shift(instant: ColumnOrName, duration: Column | int) -> Column:

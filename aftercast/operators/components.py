@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
-from aftercast.operators.rows import lookup
+from aftercast.operators.joins import lookup
 from aftercast.sources.scratch import materialise
 
 # A graph of up to this many edges fits comfortably in one task.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import sums
 from aftercast.functions.times import DAY, HOUR
-from aftercast.operators.rows import shuffled
+from aftercast.operators.joins import shuffled
 
 _BLOCK = 32 * DAY
 _FEW_TOTALS = 16

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import ColumnOrName
-from aftercast.operators.rows import shuffled
+from aftercast.operators.joins import shuffled
 
 _BLOCK_ROWS = 64
 

@@ -7,7 +7,7 @@ from aftercast.functions.columns import named, once, present
 from aftercast.functions.paths import KMA_FORECAST_NAME, NWS_NAME, OWM_NAME, describe_name, file_state
 from aftercast.functions.times import HOUR, KST, SECOND, elapsed, format_clock, shift, truncate
 from aftercast.functions.values import as_integer
-from aftercast.operators.rows import lookup
+from aftercast.operators.joins import lookup
 from aftercast.sources import kma, nws
 from aftercast.sources.documents import ANY_OBJECT, with_document
 from aftercast.sources.inputs import read_table

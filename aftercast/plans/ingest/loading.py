@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from contextlib import ExitStack, nullcontext
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,9 +100,13 @@ class Loader:
         return self._table(feed).read(self.ledger.batches() if batches is None else batches)
 
     def batches_missing_from(self, table: Table, feed: Feed) -> list[str]:
-        """The committed batches with rows of ``feed`` that a table built from them has yet to take in."""
-        waiting = set(self._table(feed).batches()) - set(table.batches())
-        return [batch for batch in self.ledger.batches() if batch in waiting]
+        """The committed batches with rows of ``feed`` since the last that ``table`` has, newest first.
+
+        The table can take them all in one merge, under the name of the newest.
+        """
+        taken, with_rows = set(table.batches()), set(self._table(feed).batches())
+        newer = takewhile(lambda batch: batch not in taken, reversed(self.ledger.batches()))
+        return [batch for batch in newer if batch in with_rows]
 
     def _table(self, feed: Feed) -> AppendTable:
         path = f"{self._warehouse}/raw_{feed.provider}"
@@ -127,9 +132,9 @@ def update_kma_observations(spark: SparkSession, loader: Loader, path: str) -> D
         return cells.agg(*maxima(*OBSERVED_CATEGORIES.values()), *sums("files"))
 
     table = Table(spark, path, KMA_OBSERVATIONS, "observed_day")
-    for batch in loader.batches_missing_from(table, kma.OBSERVATIONS):
-        observed = widen_observations(loader.rows(kma.OBSERVATIONS, [batch]))
-        table.merge(observed.withColumn("observed_day", utc_day("observed_at")), combine, batch)
+    if batches := loader.batches_missing_from(table, kma.OBSERVATIONS):
+        observed = widen_observations(loader.rows(kma.OBSERVATIONS, batches))
+        table.merge(observed.withColumn("observed_day", utc_day("observed_at")), combine, batches[0])
     return table.read().drop("observed_day")
 
 

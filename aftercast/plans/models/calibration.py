@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
 from aftercast.operators.isotonic import isotonic_fit
-from aftercast.operators.rows import lookup, union_all
+from aftercast.operators.joins import lookup
+from aftercast.operators.rows import union_all
 from aftercast.operators.series import with_earlier_max
 from aftercast.plans.models.training import DEFAULT_CUTOFF, issued_since, settled_by
 from aftercast.plans.scores.rain import outcomes_by_probability

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
-from aftercast.functions.times import floor_to, lead_hours
+from aftercast.functions.times import floor_to, lead_hours, target_day
 from aftercast.functions.values import settled
 from aftercast.operators.additive import AdditiveModel, Term
-from aftercast.operators.rows import lookup
+from aftercast.operators.joins import lookup
 from aftercast.operators.series import with_decayed_mean
 from aftercast.plans.models.training import DEFAULT_CUTOFF, issued_since, settled_by
-from aftercast.plans.scores.totals import bias, error_totals, target_day
+from aftercast.plans.scores.totals import bias, error_totals
 from aftercast.plans.verification.pairs import FORECAST_KEY, read_errors, read_history, temperature_errors
 from aftercast.sources.scratch import materialise, table_path
 

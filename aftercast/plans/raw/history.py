@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present
 from aftercast.functions.times import MINUTE, elapsed, from_epoch, parse_iso_duration, parse_iso_instant, shift
-from aftercast.operators.rows import shuffled
+from aftercast.operators.joins import shuffled
 from aftercast.sources.inputs import read_table
 
 

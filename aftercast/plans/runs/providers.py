@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present, squared
-from aftercast.functions.times import lead_hours
+from aftercast.functions.times import lead_day, lead_hours
 from aftercast.functions.values import as_decimal
 from aftercast.functions.weather import kelvin_to_celsius
-from aftercast.operators.rows import lookup
+from aftercast.operators.joins import lookup
 from aftercast.plans.ingest.loading import Loader, load_feeds
-from aftercast.plans.scores.totals import bias, error_totals, lead_day, mae
+from aftercast.plans.scores.totals import bias, error_totals, mae
 from aftercast.plans.standard.forecasts import conform_kma, conform_nws, conform_owm_hourly
 from aftercast.plans.standard.observations import owm_readings
 from aftercast.plans.standard.places import PLACE, by_place, place_zones

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import list_sum, named, present, squared
-from aftercast.functions.times import DAY, elapsed, shift
+from aftercast.functions.times import DAY, elapsed, lead_day, shift, target_day
 from aftercast.functions.values import settled
-from aftercast.operators.rows import greatest_record, lookup
-from aftercast.plans.scores.totals import error_totals, lead_day, mae, target_day
+from aftercast.operators.joins import lookup
+from aftercast.operators.rows import greatest_record
+from aftercast.plans.scores.totals import error_totals, mae
 from aftercast.plans.verification.pairs import (
     INTERVAL,
     TARGET,

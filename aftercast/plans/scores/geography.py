@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present, sums
-from aftercast.functions.times import lead_hours
+from aftercast.functions.times import lead_hours, target_day
 from aftercast.functions.values import settled
 from aftercast.operators.components import connected_components
 from aftercast.operators.spatial import neighbouring_zones
-from aftercast.plans.scores.totals import TOTALS, bias, error_totals, mae, target_day
+from aftercast.plans.scores.totals import TOTALS, bias, error_totals, mae
 from aftercast.plans.verification.pairs import read_errors, read_history, temperature_errors
 from aftercast.session import run_together
 from aftercast.sources.inputs import read_table

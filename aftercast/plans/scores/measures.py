@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present
+from aftercast.functions.times import lead_day
 from aftercast.functions.values import normalised
 from aftercast.functions.weather import wind_components
-from aftercast.plans.scores.totals import lead_day
 from aftercast.plans.verification.pairs import (
     distinct_forecasts,
     distinct_reports,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, sums
-from aftercast.functions.times import floor_to, lead_hours
+from aftercast.functions.times import floor_to, lead_day, lead_hours, target_day
 from aftercast.functions.values import settled
 from aftercast.operators.bootstrap import ratio_interval
-from aftercast.plans.scores.totals import error_totals, lead_day, mae, target_day
+from aftercast.plans.scores.totals import error_totals, mae
 from aftercast.plans.verification.pairs import read_errors
 from aftercast.sources.inputs import read_table
 from aftercast.sources.scratch import materialise

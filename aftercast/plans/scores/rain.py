@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import ColumnOrName, named, present, sums
-from aftercast.functions.times import HOUR, elapsed, shift, truncate
+from aftercast.functions.times import HOUR, elapsed, lead_day, shift, truncate
 from aftercast.functions.values import settled
 from aftercast.operators.intervals import interval_totals
 from aftercast.operators.rows import merge_spans
-from aftercast.plans.scores.totals import lead_day
 from aftercast.plans.verification.pairs import INTERVAL, pair_forecasts, rain_cases, read_history, verifiable
 
 # Light, moderate and heavy precipitation, in mm per hour.

@@ -4,21 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import ColumnOrName, named
-from aftercast.functions.times import lead_days, utc_day
 
 TOTALS = ("errors", "error_sum", "abs_error_sum", "squared_error_sum")
 
 
-def target_day() -> Column:
-    """The UTC day on which a forecast's target begins, as a named grouping column."""
-    return utc_day("target_start").alias("target_day")
-
-
-def lead_day() -> Column:
-    """Whole days of lead, as a named grouping column."""
-    return lead_days().alias("lead_day")
-
-
 def error_totals(errors: DataFrame, *groups: ColumnOrName) -> DataFrame:
     """The ``TOTALS`` of the ``error`` column per group."""
     error = F.col("error")

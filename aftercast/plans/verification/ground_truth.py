@@ -7,7 +7,8 @@ from aftercast.functions.columns import named, present, sums
 from aftercast.functions.times import HOUR, truncate, utc_day
 from aftercast.functions.values import settled
 from aftercast.operators.averaging import Averaging
-from aftercast.operators.rows import distinct_rows, lookup, shuffled
+from aftercast.operators.joins import lookup, shuffled
+from aftercast.operators.repeats import distinct_rows
 from aftercast.plans.verification.pairs import distinct_reports
 from aftercast.schemas import MEASURES
 from aftercast.sources.inputs import read_table

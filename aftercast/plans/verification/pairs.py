@@ -14,7 +14,8 @@ from aftercast.functions.columns import named, present
 from aftercast.functions.times import lead_hours, utc_day
 from aftercast.operators.averaging import Averaging
 from aftercast.operators.intervals import interval_totals
-from aftercast.operators.rows import distinct_rows, lookup
+from aftercast.operators.joins import lookup
+from aftercast.operators.repeats import distinct_rows
 from aftercast.sources.inputs import read_tables
 from aftercast.sources.scratch import table_path
 from aftercast.sources.tables import store

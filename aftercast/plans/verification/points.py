@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import named, present, unnest
 from aftercast.functions.times import HOUR, from_epoch, shift, utc_day
 from aftercast.functions.weather import kelvin_to_celsius
+from aftercast.operators.joins import lookup
 from aftercast.operators.nearest import nearest_sites
-from aftercast.operators.rows import distinct_rows, lookup
+from aftercast.operators.repeats import distinct_rows
 from aftercast.plans.standard.places import station_positions
 from aftercast.plans.verification.pairs import with_observed
 from aftercast.sources.inputs import read_table, read_tables

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aftercast.operators.rows import rows_not_in
+from aftercast.operators.repeats import rows_not_in
 from aftercast.schemas import STRING, fields_of, record
 from aftercast.session import no_rows
 from aftercast.sources.filesystem import Location

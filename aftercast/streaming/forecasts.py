@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present, sums
-from aftercast.functions.times import utc_day
-from aftercast.operators.rows import FINGERPRINT, fingerprinted, greatest_record, union_all
+from aftercast.functions.times import target_day, utc_day
+from aftercast.operators.repeats import FINGERPRINT, fingerprinted
+from aftercast.operators.rows import greatest_record, union_all
 from aftercast.plans.scores.daily import (
     DAY_SPANS,
     ZONE_DAY,
@@ -18,7 +19,7 @@ from aftercast.plans.scores.daily import (
     spans_reached_by,
     widest_spans,
 )
-from aftercast.plans.scores.totals import TOTALS, bias, mae, rmse, target_day
+from aftercast.plans.scores.totals import TOTALS, bias, mae, rmse
 from aftercast.plans.verification.issues import SERIES
 from aftercast.plans.verification.pairs import FORECAST_KEY, verifiable
 from aftercast.schemas import DATE, DOUBLE, FORECASTS, LONG, STRING, TIMESTAMP, doubles, record

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import named, present, sums
 from aftercast.functions.times import HOUR, MINUTE, elapsed, first_day, shift, truncate, utc_day
 from aftercast.operators.averaging import Averaging
-from aftercast.operators.rows import FINGERPRINT, fingerprinted, merge_spans
+from aftercast.operators.repeats import FINGERPRINT, fingerprinted
+from aftercast.operators.rows import merge_spans
 from aftercast.schemas import DATE, DOUBLE, LONG, TIMESTAMP, doubles, record
 from aftercast.sources.inputs import stream_table
 from aftercast.sources.scratch import warehouse_folder

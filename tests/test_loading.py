@@ -137,8 +137,8 @@ def test_kma_observations_of_later_loads_merge_into_their_rows(spark, tmp_path,
     with stopping_before("kma_observations"):
         load("second", kma_item(obsrValue="10"))
     for _ in range(2):
-        rows = load("second", kma_item(obsrValue="10"))
-        assert rows_of(rows, "temp_c", "humidity_pct", "files") == [(10.0, 55.0, 2)]
+        rows = load("third", kma_item(obsrValue="8"))
+        assert rows_of(rows, "temp_c", "humidity_pct", "files") == [(10.0, 55.0, 3)]
 
 
 def test_owm_files_are_stored_in_order_of_measuring_time(spark, warehouse):

@@ -13,7 +13,8 @@ from aftercast.operators.clustering import k_means
 from aftercast.operators.components import connected_components
 from aftercast.operators.intervals import interval_totals
 from aftercast.operators.isotonic import isotonic_fit
-from aftercast.operators.rows import distinct_rows, greatest_record, merge_spans, with_rank
+from aftercast.operators.repeats import distinct_rows
+from aftercast.operators.rows import greatest_record, merge_spans, with_rank
 from aftercast.operators.series import with_decayed_mean, with_earlier_max
 from aftercast.plans.scores.measures import condition_confusion
 from aftercast.plans.scores.quality import quality_by_lead
@@ -78,7 +79,7 @@ def test_distinct_rows_tell_apart_what_plain_distinct_does(spark):
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Takes the ways meant for inputs that are too large to hash and have too many wordings for a column each."""
-    monkeypatch.setattr("aftercast.operators.rows.HASHED_INPUT_BYTES", 0)
+    monkeypatch.setattr("aftercast.operators.joins.HASHED_INPUT_BYTES", 0)
     monkeypatch.setattr("aftercast.operators.averaging.MOST_WORDINGS", 0)
 
 
