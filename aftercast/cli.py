@@ -2,14 +2,18 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aftercast.functions.times import PERIODS
 from aftercast.plans.runs.warehouse import Warehouse
+from aftercast.plans.scores.quality import METRICS
 from aftercast.queries import QUERIES
 from aftercast.session import build_session
+from aftercast.sources.kma import BAD_ITEM_POLICIES
 
 
 def _instant(text: str) -> datetime:
@@ -18,6 +22,7 @@ def _instant(text: str) -> datetime:
 
 
 _CONVERTERS = {int: int, float: float, datetime: _instant}
+_CHOICES = {"period": PERIODS, "metric": tuple(METRICS), "on_bad_item": BAD_ITEM_POLICIES}
 _HELP = {
     "landing": "root folder of the landed files; without it, the landing_files table stands in",
     "warehouse": "folder in which the job keeps its tables between runs; without it, nothing is kept",
@@ -31,7 +36,7 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
             if parameter.annotation is bool:
                 reading = {"action": argparse.BooleanOptionalAction}
             else:
-                reading = {"type": _CONVERTERS.get(parameter.annotation, str)}
+                reading = {"type": _CONVERTERS.get(parameter.annotation, str), "choices": _CHOICES.get(name)}
             hint = _HELP.get(name, "default: %(default)s")
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=hint, **reading)
 
@@ -53,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[result], help="Run a Spark SQL statement over a warehouse's tables.")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
-    sql.add_argument("--metric", default="mae", help="the metric whose quality tables to read")
+    sql.add_argument("--metric", default="mae", choices=METRICS, help="the metric whose quality tables to read")
     return parser
 
 
@@ -68,6 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one with the recommended settings."""
     options = vars(build_parser().parse_args(arguments))
     command, output, shown = (options.pop(name) for name in ("command", "output", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("aftercast").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = {**QUERIES, "sql": query_warehouse}[command](spark, **options)
     if output:

@@ -1,5 +1,6 @@
 """Loading landed files into raw tables, each file exactly once."""
 
+import logging
 from collections.abc import Collection, Sequence
 from contextlib import ExitStack, nullcontext
 from functools import partial
@@ -23,6 +24,8 @@ from aftercast.sources.scratch import materialise, table_path, warehouse_folder
 from aftercast.sources.tables import AppendTable, Table, new_batch
 from aftercast.streaming.runner import run_stream
 
+_log = logging.getLogger(__name__)
+
 # The categories of a kma observation and the columns they fill.
 OBSERVED_CATEGORIES = {
     "T1H": "temp_c",
@@ -80,14 +83,17 @@ class Loader:
         with ExitStack() as caches:
             parsed = [caches.enter_context(cached(examine(files, feed))) for feed in self.feeds]
             outcomes = union_all(part.drop("rows") for part in parsed)
-            row_counts = dict(outcomes.groupBy("provider").sum("rows_loaded").collect())
+            tallies = named(files=F.count("*"), invalid=F.count("reason"), rows=F.sum("rows_loaded"))
+            report = outcomes.groupBy("provider").agg(*tallies).collect()
             appends = [
                 partial(self._table(feed).append, part.select("file_path", F.inline("rows")), batch)
                 for feed, part in zip(self.feeds, parsed)
-                if row_counts.get(feed.provider)
+                if any(line.rows for line in report if line.provider == feed.provider)
             ]
-            if row_counts:
+            if report:
                 self.ledger.commit(outcomes, batch, *appends)
+        for line in report:
+            _log.info("%s: %d files handled, %d of them quarantined, %d rows loaded", *line)
 
     def add_rows(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Commit rows recovered from known files as a batch of their own, and return them as stored."""

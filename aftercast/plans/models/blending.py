@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named
 from aftercast.operators.linear import collect_terms, solve
+from aftercast.operators.pairwise import pair_totals
 from aftercast.plans.models.training import DEFAULT_CUTOFF, issued_since, settled_by
 from aftercast.plans.scores.comparison import ensembles, verified_ensembles
 from aftercast.plans.verification.pairs import INTERVAL, read_history
@@ -26,25 +27,16 @@ BLEND = record(service_id=LONG, cases=LONG, **doubles("weight", "offset_c", "ble
 
 def _normal_terms(cases: DataFrame) -> DataFrame:
     """The sums of products for every two services that share a case, each service with itself included."""
-    consensus, residual, share = F.col("consensus"), F.col("residual"), 1 / F.size("members")
-    own, other = F.col("own.temp_c") - consensus, F.col("other.temp_c") - consensus
-    return (
-        cases.withColumn("residual", F.col("obs_temp_c") - consensus)
-        .withColumn("own", F.explode("members"))
-        .withColumn("other", F.explode("members"))
-        .groupBy(*named(service="own.service_id", partner="other.service_id"))
-        .agg(
-            *named(
-                cases=F.count("*"),
-                departure=F.sum(own),
-                departure_product=F.sum(own * other),
-                residual=F.sum(residual),
-                departure_residual=F.sum(own * residual),
-                # Each member carries its share of the case, so these add up to totals over cases.
-                case_share=F.sum(share),
-                squared_residual_share=F.sum(share * residual * residual),
-            )
-        )
+    numbers = named(residual=F.col("obs_temp_c") - F.col("consensus"), share=1 / F.size("members"))
+    return pair_totals(
+        cases.select("members", "consensus", *numbers),
+        departure=lambda own, _, case: own.temp_c - case.consensus,
+        departure_product=lambda own, other, case: (own.temp_c - case.consensus) * (other.temp_c - case.consensus),
+        residual=lambda own, _, case: case.residual,
+        departure_residual=lambda own, _, case: (own.temp_c - case.consensus) * case.residual,
+        # Each member carries its share of the case, so these add up to totals over cases.
+        case_share=lambda own, _, case: case.share,
+        squared_residual_share=lambda own, _, case: case.share * case.residual**2,
     )
 
 

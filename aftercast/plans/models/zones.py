@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import named, sums
 from aftercast.operators.clustering import k_means
 from aftercast.operators.linear import collect_terms, solve
+from aftercast.operators.pairwise import pair_totals
 from aftercast.plans.scores.totals import error_totals, mae
 from aftercast.plans.verification.pairs import read_errors
 from aftercast.schemas import DOUBLE, LONG, record
@@ -17,23 +18,14 @@ from aftercast.sources.scratch import materialise
 
 def _service_terms(cells: DataFrame) -> DataFrame:
     """What is left of the normal equations once the zone effects are eliminated, per two linked services."""
-    zones = cells.groupBy("zone_id").agg(
-        *sums("errors", "abs_error_sum"),
-        F.collect_list(F.struct("service_id", "errors", "abs_error_sum")).alias("cells"),
-    )
-    share = F.col("own.errors") / F.col("errors")
-    return (
-        zones.withColumn("own", F.explode("cells"))
-        .withColumn("other", F.explode("cells"))
-        .groupBy(*named(service="own.service_id", partner="other.service_id"))
-        .agg(
-            *named(
-                overlap=F.sum(share * F.col("other.errors")),
-                errors=F.sum("own.errors"),
-                total=F.sum("own.abs_error_sum"),
-                expected=F.sum(share * F.col("abs_error_sum")),
-            )
-        )
+    members = F.collect_list(F.struct("service_id", "errors", "abs_error_sum")).alias("members")
+    zones = cells.groupBy("zone_id").agg(*sums("errors", "abs_error_sum"), members)
+    return pair_totals(
+        zones.drop("zone_id"),
+        overlap=lambda own, other, zone: own.errors / zone.errors * other.errors,
+        errors=lambda own, _, zone: own.errors,
+        total=lambda own, _, zone: own.abs_error_sum,
+        expected=lambda own, _, zone: own.errors / zone.errors * zone.abs_error_sum,
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.columns import list_sum, named, present, squared
 from aftercast.functions.times import DAY, elapsed, lead_day, shift, target_day
-from aftercast.functions.values import settled
 from aftercast.operators.joins import lookup
+from aftercast.operators.pairwise import pair_totals
 from aftercast.operators.rows import greatest_record
 from aftercast.plans.scores.totals import error_totals, mae
 from aftercast.plans.verification.pairs import (
@@ -24,7 +24,7 @@ from aftercast.plans.verification.pairs import (
     verifiable,
 )
 
-_CASE = [*INTERVAL, "place_id"]
+_CASE = [*TARGET, "place_id", "zone_id"]
 
 
 def persistence_skill(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
@@ -52,25 +52,26 @@ def persistence_skill(forecasts: DataFrame, observations: DataFrame) -> DataFram
 
 def head_to_head(errors: DataFrame) -> DataFrame:
     """For every two services, who missed by less on the places, intervals and lead days that both forecast."""
-    misses = F.sort_array(F.collect_list(F.struct("service_id", mae())))
-    margin = F.col("margin")
-    return (
-        error_totals(errors, *_CASE, lead_day(), "service_id")
-        .groupBy(*_CASE, "lead_day")
-        .agg(misses.alias("misses"))
-        .select("misses", F.posexplode("misses").alias("position", "a"))
-        .select("a", F.explode(F.slice("misses", F.col("position") + 2, F.size("misses"))).alias("b"))
-        .withColumn("margin", settled(F.col("a.mae") - F.col("b.mae")))
-        .groupBy(*named(service_a="a.service_id", service_b="b.service_id"))
-        .agg(
-            *named(
-                cases=F.count("*"),
-                wins_a=F.count_if(margin < 0),
-                wins_b=F.count_if(margin > 0),
-                ties=F.count_if(margin == 0),
-                mae_a=F.avg("a.mae"),
-                mae_b=F.avg("b.mae"),
-            )
+    misses = error_totals(errors, *_CASE, lead_day(), "service_id")
+    cases = misses.groupBy(*_CASE, "lead_day").agg(F.collect_list(F.struct("service_id", mae())).alias("members"))
+    totals = pair_totals(
+        cases.select("members"),
+        wins_a=lambda a, b, _: (a.mae - b.mae).round(6) < 0,
+        wins_b=lambda a, b, _: (a.mae - b.mae).round(6) > 0,
+        misses_a=lambda a, b, _: a.mae,
+        misses_b=lambda a, b, _: b.mae,
+    )
+    count, wins_a, wins_b = (F.col(name).cast("bigint") for name in ("cases", "wins_a", "wins_b"))
+    return totals.where("service < partner").select(
+        *named(
+            service_a="service",
+            service_b="partner",
+            cases=count,
+            wins_a=wins_a,
+            wins_b=wins_b,
+            ties=count - wins_a - wins_b,
+            mae_a=F.col("misses_a") / count,
+            mae_b=F.col("misses_b") / count,
         )
     )
 

@@ -12,6 +12,7 @@ readers never see half a write, and a batch that is offered again is recognised
 one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -26,6 +27,8 @@ from aftercast.schemas import STRING, fields_of, record
 from aftercast.session import no_rows
 from aftercast.sources.filesystem import Location
 
+_log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -129,6 +132,7 @@ class _StoredTable:
 
     def _finish(self, write: str, batch: str) -> None:
         Location(self.spark, f"{self.path}/_finished/{write}.{batch}").make_marker()
+        _log.info("%s: finished batch %s", self.path, batch)
 
 
 class AppendTable(_StoredTable):

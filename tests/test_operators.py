@@ -1,7 +1,7 @@
 """The general operators against brute force, on small random inputs with ties, gaps and one hot key."""
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 from random import Random
 
 import numpy as np
@@ -13,6 +13,7 @@ from aftercast.operators.clustering import k_means
 from aftercast.operators.components import connected_components
 from aftercast.operators.intervals import interval_totals
 from aftercast.operators.isotonic import isotonic_fit
+from aftercast.operators.pairwise import pair_totals
 from aftercast.operators.repeats import distinct_rows
 from aftercast.operators.rows import greatest_record, merge_spans, with_rank
 from aftercast.operators.series import with_decayed_mean, with_earlier_max
@@ -21,7 +22,7 @@ from aftercast.plans.scores.quality import quality_by_lead
 from aftercast.plans.verification.ground_truth import hourly_means, zone_hourly_mean
 from aftercast.plans.verification.nested import nest, rmse_by_interval_length, unnest_pairs
 from aftercast.plans.verification.pairs import INTERVAL, distinct_reports, pair_forecasts, read_errors, read_history
-from aftercast.schemas import DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, record
+from aftercast.schemas import DOUBLE, LONG, MEASURES, STRING, TIMESTAMP, record, records
 from aftercast.session import local_rows
 from aftercast.sources.scratch import materialise
 from tests.building import at, forecast, frame, report
@@ -107,6 +108,23 @@ def test_matching_never_broadcasts_and_pushes_its_filters_to_the_scans(spark, sa
     assert "PushedFilters: []" not in plan_of(errors)
 
 
+def test_pair_totals_equal_a_loop_over_all_pairs_whatever_services_a_batch_holds(spark, random):
+    def members():
+        return [(service, random.random()) for service in random.sample([*range(20), 2**62], random.randrange(4))]
+
+    cases = [(members(), random.randrange(5)) for _ in range(200)]
+    counts, products = Counter(), Counter()
+    for listed, weight in cases:
+        for (service, own), (partner, other) in product(listed, repeat=2):
+            counts[service, partner] += 1
+            products[service, partner] += weight * own * other
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    table = local_rows(session, cases, record(members=records(service_id=LONG, value=DOUBLE), weight=LONG))
+    totals = pair_totals(table, total=lambda own, other, case: case.weight * own.value * other.value)
+    assert_same_rows(totals, [(*pair, count, products[pair]) for pair, count in counts.items()])
+
+
 def test_greatest_record_never_mixes_rows(spark):
     rows = [(1, 5, None), (1, 4, 9), (1, None, 99), (2, None, None), (2, None, 1)]
     table = local_rows(spark, rows, record(key=LONG, first=LONG, second=LONG))
