@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from aftercast.functions.columns import sums
 from aftercast.functions.times import DAY, HOUR
 from aftercast.operators.joins import shuffled
+from aftercast.session import input_bytes
+
+# From this many bytes of readings, times the number of totals, it is worth a small job to rule out most instants.
+MANY_SUMS = 64 * 2**20
 
 _BLOCK = 32 * DAY
-_FEW_TOTALS = 16
 
 # The grains, numbered as grouping_id() numbers them: one bit for each finer column that is summed away.
 _PER_INSTANT, _PER_HOUR, _PER_BLOCK = 0b00, 0b01, 0b11
@@ -91,8 +94,7 @@ def interval_totals(
     readings gives no row.
     """
     pieces = _pieces(intervals)
-    # Where the sums per instant are many or wide, it is worth a small job to rule most of them out.
-    may_be_cut = _in_cut_hour(pieces, time) if by or len(totals) > _FEW_TOTALS else F.lit(True)
+    may_be_cut = _in_cut_hour(pieces, time) if input_bytes(readings) * len(totals) >= MANY_SUMS else F.lit(True)
     return (
         shuffled(_slot_totals(readings, [*keys, *by], time, totals, may_be_cut))
         .join(pieces, ["slot", *keys, "grain"])

@@ -4,7 +4,8 @@ WITH captured AS (
     FROM landing_name_catalog
     WHERE layout IN ('kma_usfc', 'nws', 'owm')
 )
-SELECT provider, place, lag(gap_end) OVER (PARTITION BY provider, place ORDER BY gap_end) + INTERVAL 1 HOUR AS gap_start,
+SELECT provider, place,
+       lag(gap_end) OVER (PARTITION BY provider, place ORDER BY gap_end) + INTERVAL 1 HOUR AS gap_start,
        gap_end, date_diff('hour', gap_start, gap_end) AS missing_hours
 FROM captured
 QUALIFY missing_hours > 0

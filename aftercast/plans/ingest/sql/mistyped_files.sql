@@ -20,7 +20,8 @@ WITH declared (provider, kind, pattern) AS (
 ), nodes AS (
     SELECT file_path, provider, regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g').replace('"', '') AS location,
            node.type AS found, node.atom ->> '$' AS text
-    FROM (SELECT file_path, provider, doc FROM landed_documents WHERE provider IN ('nws', 'owm')), json_tree(doc) AS node
+    FROM (SELECT file_path, provider, doc FROM landed_documents WHERE provider IN ('nws', 'owm')),
+         json_tree(doc) AS node
     WHERE node.type <> 'NULL'
 ), kinds AS (
     SELECT provider, location, kind

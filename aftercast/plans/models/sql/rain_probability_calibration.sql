@@ -10,7 +10,8 @@ WITH points AS (
 ), stretches AS (
     SELECT service_id, high.precipitation_prob, high.cases, high.hits,
            min((high.hits_so_far - low.hits_so_far + low.hits) / (high.cases_so_far - low.cases_so_far + low.cases))
-               OVER (PARTITION BY service_id, low.precipitation_prob ORDER BY high.precipitation_prob DESC) AS least_mean
+               OVER (PARTITION BY service_id, low.precipitation_prob ORDER BY high.precipitation_prob DESC)
+               AS least_mean
     FROM points AS low JOIN points AS high USING (service_id)
     WHERE low.precipitation_prob <= high.precipitation_prob
 )

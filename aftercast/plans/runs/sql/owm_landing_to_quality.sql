@@ -7,7 +7,8 @@ WITH responses AS (
 ), readings AS (
     SELECT DISTINCT lat, lon, current_dt AS read_at, (doc ->> '$.current.temp')::DOUBLE AS read_kelvin,
            (doc ->> '$.current.wind_speed')::DOUBLE AS read_wind,
-           coalesce((doc ->> '$.current.rain.1h')::DOUBLE, 0) + coalesce((doc ->> '$.current.snow.1h')::DOUBLE, 0) AS fall
+           coalesce((doc ->> '$.current.rain.1h')::DOUBLE, 0) + coalesce((doc ->> '$.current.snow.1h')::DOUBLE, 0)
+               AS fall
     FROM responses
 ), stated AS (
     SELECT DISTINCT lat, lon, current_dt, (entry ->> 'dt')::BIGINT AS dt, (entry ->> 'temp')::DOUBLE AS kelvin,

@@ -5,7 +5,9 @@ WITH RECURSIVE biased AS (
     GROUP BY target_day, zone_id
     HAVING abs(round(bias, 6)) > 0.5
 ), boxes AS (
-    SELECT zone_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM zone_edges GROUP BY zone_id
+    SELECT zone_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+    FROM zone_edges
+    GROUP BY zone_id
 ), placed AS (
     SELECT * FROM biased JOIN boxes USING (zone_id)
 ), links AS (

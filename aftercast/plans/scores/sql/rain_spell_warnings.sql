@@ -13,7 +13,8 @@ WITH wet_hours AS (
 )
 SELECT spells.*, count(DISTINCT service_id) AS services_covering,
        count(DISTINCT service_id) FILTER (precipitation_prob >= 0.5) AS services_warning,
-       max(floor(epoch(spell_start - issued_at) / 3600)::BIGINT) FILTER (precipitation_prob >= 0.5) AS earliest_warning_hr
+       max(floor(epoch(spell_start - issued_at) / 3600)::BIGINT) FILTER (precipitation_prob >= 0.5)
+           AS earliest_warning_hr
 FROM spells LEFT JOIN distinct_forecasts AS stated
   ON stated.zone_id = spells.zone_id AND precipitation_prob IS NOT NULL AND issued_at <= target_start
  AND target_start <= spell_start AND spell_start < target_finish

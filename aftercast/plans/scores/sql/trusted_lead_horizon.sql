@@ -12,5 +12,6 @@ WITH bands AS (
     GROUP BY ALL
 )
 SELECT service_id, zone_id, len(counted) AS bands, first_failing_hr, failing_mae,
-       coalesce(6 + list_max([band FOR band IN counted IF (band >= first_failing_hr) IS NOT TRUE]), 0) AS trusted_until_hr
+       coalesce(6 + list_max([band FOR band IN counted IF (band >= first_failing_hr) IS NOT TRUE]), 0)
+           AS trusted_until_hr
 FROM series

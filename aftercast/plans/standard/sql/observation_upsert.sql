@@ -7,5 +7,6 @@ WHERE station_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY station_id, observed_at
     ORDER BY received_at DESC, temp_c DESC, precipitation_mm DESC, wind_speed_ms DESC, wind_dir_deg DESC, uv_index DESC,
-             precipitation_prob DESC, main_desc DESC, sub_desc DESC, extra_conditions DESC, zone_id DESC, service_id DESC
+             precipitation_prob DESC, main_desc DESC, sub_desc DESC, extra_conditions DESC,
+             zone_id DESC, service_id DESC
 ) = 1

@@ -5,7 +5,8 @@ WITH points AS (
     UNION SELECT lon, lat FROM metno_forecast_load UNION SELECT lon, lat FROM nws_corners
 ), rings AS (
     SELECT lon, lat, zone_id, polygon, ring,
-           count(*) FILTER ((y1 > lat) <> (y2 > lat) AND lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)) % 2 = 1 AS inside,
+           count(*) FILTER ((y1 > lat) <> (y2 > lat) AND lon < x1 + (x2 - x1) * (lat - y1) / (y2 - y1)) % 2 = 1
+               AS inside,
            bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1) AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))
                AS on_border
     FROM points JOIN zone_edges ON lat BETWEEN least(y1, y2) AND greatest(y1, y2)

@@ -1,7 +1,8 @@
 WITH candidates AS (
     SELECT service_id, service_name, website, is_closed, not_changed_since, true AS is_listed FROM services
     UNION ALL
-    SELECT service_id, obs_service.name, obs_service.website, obs_service.is_closed, obs_service.not_changed_since, false
+    SELECT service_id, obs_service.name, obs_service.website, obs_service.is_closed,
+           obs_service.not_changed_since, false
     FROM observations
     WHERE service_id IS NOT NULL
 )

@@ -9,7 +9,8 @@ WITH station_hours AS (
                   - row_number() OVER (PARTITION BY station_id, steady ORDER BY first_seen) AS run
     FROM station_hours
 )
-SELECT station_id, steady AS temp_c, min(first_seen) AS first_seen, max(last_seen) AS last_seen, count(*) AS report_hours
+SELECT station_id, steady AS temp_c, min(first_seen) AS first_seen, max(last_seen) AS last_seen,
+       count(*) AS report_hours
 FROM runs
 WHERE steady IS NOT NULL
 GROUP BY station_id, steady, run

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from aftercast.operators.repeats import rows_not_in
 from aftercast.schemas import STRING, fields_of, record
@@ -31,6 +31,9 @@ _log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Readers decode thousands of rows of a row group at once, which for rows with long lists could take gigabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
+
 
 def new_batch() -> str:
     """A batch name that no table has seen."""
@@ -123,11 +126,12 @@ class _StoredTable:
             rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         elif self.partition and self.gather:
             rows = rows.hint("rebalance", self.partition)
+        options = _SMALL_ROW_GROUPS if any(isinstance(field.dataType, ArrayType) for field in self.schema) else {}
         if self.partition:
             levels = [name for name in (self.parent, self.partition, "write") if name]
-            rows.withColumn("write", F.lit(write)).write.parquet(self.path, mode="append", partitionBy=levels)
+            rows.withColumn("write", F.lit(write)).write.options(**options).parquet(self.path, "append", levels)
         else:
-            rows.write.parquet(f"{self.path}/write={write}")
+            rows.write.options(**options).parquet(f"{self.path}/write={write}")
         return write
 
     def _finish(self, write: str, batch: str) -> None:

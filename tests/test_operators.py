@@ -1,5 +1,6 @@
 """The general operators against brute force, on small random inputs with ties, gaps and one hot key."""
 
+import math
 from collections import Counter
 from itertools import accumulate, product
 from random import Random
@@ -17,8 +18,9 @@ from aftercast.operators.pairwise import pair_totals
 from aftercast.operators.repeats import distinct_rows
 from aftercast.operators.rows import greatest_record, merge_spans, with_rank
 from aftercast.operators.series import with_decayed_mean, with_earlier_max
-from aftercast.plans.scores.measures import condition_confusion
+from aftercast.plans.scores.comparison import skill_vs_persistence
 from aftercast.plans.scores.quality import quality_by_lead
+from aftercast.plans.scores.rain import rain_spell_warnings
 from aftercast.plans.verification.ground_truth import hourly_means, zone_hourly_mean
 from aftercast.plans.verification.nested import nest, rmse_by_interval_length, unnest_pairs
 from aftercast.plans.verification.pairs import INTERVAL, distinct_reports, pair_forecasts, read_errors, read_history
@@ -41,7 +43,6 @@ def skew_sensitive(spark):
     settings = {
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.forceOptimizeSkewedJoin": "false",
-        "adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "adaptive.skewJoin.skewedPartitionFactor": "2",
         "adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -52,7 +53,9 @@ def skew_sensitive(spark):
     return session
 
 
-def test_interval_totals_equal_a_scan_of_every_interval(spark, random):
+@pytest.mark.parametrize("many_sums", [0, math.inf])
+def test_interval_totals_equal_a_scan_of_every_interval(spark, random, monkeypatch, many_sums):
+    monkeypatch.setattr("aftercast.operators.intervals.MANY_SUMS", many_sums)
     micro = 1 / 3.6e9
     hours = [-9000, -768, -1, -micro, 0, micro, 0.25, 0.5, 1 - micro, 1, 2.5, 24, 767.5, 768, 2000]
     readings = [(random.choice([1, 1, 2, None]), at(random.choice(hours)), random.randrange(99)) for _ in range(300)]
@@ -81,6 +84,7 @@ def test_distinct_rows_tell_apart_what_plain_distinct_does(spark):
 def as_if_large(monkeypatch):
     """Takes the ways meant for inputs that are too large to hash and have too many wordings for a column each."""
     monkeypatch.setattr("aftercast.operators.joins.HASHED_INPUT_BYTES", 0)
+    monkeypatch.setattr("aftercast.operators.intervals.MANY_SUMS", 0)
     monkeypatch.setattr("aftercast.operators.averaging.MOST_WORDINGS", 0)
 
 
@@ -96,7 +100,7 @@ def test_interval_with_a_third_of_all_forecasts_is_split_over_tasks(request, ske
     assert f"{join}(skew=true) [key_hash" in plan_of(pairs)
 
 
-@pytest.mark.parametrize("query", [quality_by_lead, zone_hourly_mean, condition_confusion])
+@pytest.mark.parametrize("query", [quality_by_lead, zone_hourly_mean, skill_vs_persistence, rain_spell_warnings])
 def test_ways_for_large_inputs_give_the_same_results(spark, awkward_dir, as_if_large, query):
     assert_as_defined(query(spark, awkward_dir), query.__name__, awkward_dir)
 
