@@ -1,6 +1,6 @@
 -- uses: landed_documents
 -- The pending nws and owm files with a value that cannot take its declared type. Text takes any value.
-WITH declared (provider, kind, pattern) AS (
+WITH RECURSIVE declared (provider, kind, pattern) AS (
     VALUES
     ('nws', 'OBJECT', 'properties\.(elevation|periods\[\])'),
     ('nws', 'ARRAY', 'properties\.periods'),
@@ -17,12 +17,19 @@ WITH declared (provider, kind, pattern) AS (
     ('owm', 'number', '(current|hourly\[\]|daily\[\])\.(pressure|humidity|dew_point|uvi|clouds|wind_(speed|deg|gust))'),
     ('owm', 'number', 'hourly\[\]\.pop|daily\[\]\.(pop|rain|snow|moon_phase|temp\.(min|max))'),
     ('owm', 'number', 'daily\[\]\.(temp|feels_like)\.(morn|day|eve|night)')
+), tree (file_path, provider, location, node) AS (
+    SELECT file_path, provider, '', doc FROM landed_documents WHERE provider IN ('nws', 'owm')
+    UNION
+    SELECT file_path, provider, location || coalesce('.' || member, '[]'), child
+    FROM (
+        SELECT file_path, provider, location, unnest(json_keys(node)) AS member,
+               unnest(json_extract(node, '$.*') || json_extract(node, '$[*]')) AS child
+        FROM tree
+    )
 ), nodes AS (
-    SELECT file_path, provider, regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g').replace('"', '') AS location,
-           node.type AS found, node.atom ->> '$' AS text
-    FROM (SELECT file_path, provider, doc FROM landed_documents WHERE provider IN ('nws', 'owm')),
-         json_tree(doc) AS node
-    WHERE node.type <> 'NULL'
+    SELECT file_path, provider, location[2:] AS location, json_type(node) AS found, node ->> '$' AS text
+    FROM tree
+    WHERE json_type(node) <> 'NULL'
 ), kinds AS (
     SELECT provider, location, kind
     FROM (SELECT DISTINCT provider, location FROM nodes) JOIN declared USING (provider)
