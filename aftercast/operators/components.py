@@ -1,12 +1,7 @@
-"""Connected components of many graphs at once, one graph per value of the group columns.
-
-Edges are rows of the group columns, ``node`` and ``peer``. The result gives each node that has an edge
-the smallest node of its component as ``root``.
-"""
+"""Connected components of one graph, or of many at once with one graph per value of the group columns."""
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,47 +9,19 @@ from aftercast.functions.columns import named
 from aftercast.operators.joins import lookup
 from aftercast.sources.scratch import materialise
 
-# A graph of up to this many edges fits comfortably in one task.
-EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, groups: Sequence[str], most_edges: int | None = None) -> DataFrame:
-    """Label the nodes. ``most_edges`` is a known bound on the edges of any one group, if there is one.
+def connected_components(edges: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Give each ``node`` that has an edge to another ``peer`` the smallest node of its component as ``root``.
 
-    Graphs known to be small are solved one per task in a single pass; any others by repeated joins.
+    The large-star and small-star steps of Kiveris et al. (2014) alternate until only stars are left. Each pass is
+    stored, and a node with very many edges is split like any other hot join key.
     """
-    if most_edges is not None and most_edges <= EDGES_PER_TASK:
-        return _by_union_find(edges, groups)
-    return _by_star_contraction(edges, groups)
-
-
-def _by_union_find(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
-    def label(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for ends in zip(graph["node"], graph["peer"]):
-            low, high = sorted(map(root, ends))
-            parent[high] = low
-        nodes = list(parent)
-        return pd.DataFrame({**dict(zip(groups, key)), "node": nodes, "root": list(map(root, nodes))})
-
-    schema = edges.select(*groups, "node", F.col("peer").alias("root")).schema
-    return edges.groupBy(*groups).applyInPandas(label, schema)
-
-
-def _by_star_contraction(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Alternate the large-star and small-star steps of Kiveris et al. (2014) until only stars are left."""
     node, peer, root = F.col("node"), F.col("peer"), F.col("root")
     hub = [*groups, "node"]
 
     def both_ways(links: DataFrame) -> DataFrame:
-        return links.unionByName(links.select(*groups, *named(node=peer, peer=node)))
+        ends = F.array(F.struct(node, peer), F.struct(*named(node=peer, peer=node)))
+        return links.select(*groups, F.inline(ends))
 
     def roots(links: DataFrame) -> DataFrame:
         return links.groupBy(*hub).agg(F.min(F.least(node, peer)).alias("root"))
@@ -62,13 +29,16 @@ def _by_star_contraction(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
     def attach_peers(links: DataFrame, targets: DataFrame) -> DataFrame:
         return lookup(links, targets, hub).where(peer != root).select(*groups, *named(node=peer, peer=root))
 
-    links = materialise(edges.select(*hub, "peer"))
-    while True:
+    def only_stars(links: DataFrame) -> bool:
+        """In a star, a node with a smaller neighbour has no other."""
+        is_inner = (F.bool_or(peer < node) & (F.count("*") > 1)).alias("is_inner")
+        return both_ways(links).groupBy(*hub).agg(is_inner).where("is_inner").count() == 0
+
+    downward = named(node=F.greatest(node, peer), peer=F.least(node, peer))
+    links = materialise(edges.where(node != peer).select(*groups, *downward).distinct())
+    while not only_stars(links):
         around = both_ways(links)
-        downward = attach_peers(around.where(peer > node), roots(around)).distinct()
-        lowest = roots(downward)
-        links = materialise(attach_peers(downward, lowest).union(lowest).distinct())
-        # In a star, a node with a smaller neighbour has no other.
-        is_inner = (F.min(peer) < node) & (F.count("*") > 1)
-        if both_ways(links).groupBy(*hub).agg(is_inner.alias("is_inner")).where("is_inner").isEmpty():
-            return roots(both_ways(links))
+        lowered = attach_peers(around.where(peer > node), roots(around)).distinct()
+        lowest = roots(lowered)
+        links = materialise(attach_peers(lowered, lowest).union(lowest).distinct())
+    return links.withColumnRenamed("peer", "root").union(links.select(*groups, peer, peer.alias("root")).distinct())

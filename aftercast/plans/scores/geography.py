@@ -76,7 +76,7 @@ def regions(biased: DataFrame, zones: DataFrame) -> DataFrame:
         .join(neighbours, "node")
         .join(biased.select(*graph, F.col("zone_id").alias("peer")), [*graph, "peer"], "left_semi")
     )
-    roots = connected_components(edges, graph, most_edges=neighbours.count()).withColumnRenamed("node", "zone_id")
+    roots = connected_components(edges, graph).withColumnRenamed("node", "zone_id")
     return (
         biased.join(roots, [*graph, "zone_id"], "left")
         .select(*biased.columns, F.coalesce("root", "zone_id").alias("region_id"))

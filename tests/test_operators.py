@@ -168,15 +168,14 @@ def test_decayed_mean_follows_its_recurrence_over_a_long_series(spark, random, w
     assert_same_rows(result.select("step", "decayed_mean"), zip(range(len(values)), means))
 
 
-@pytest.mark.parametrize("most_edges", [None, 100])
-def test_components_of_long_chains_and_random_graphs(spark, random, most_edges):
+def test_components_of_long_chains_and_random_graphs(spark, random):
     chain = random.sample(range(40), 40)
     edges = [(1, *ends) for ends in zip(chain, chain[1:])] + [(2, *random.sample(range(60), 2)) for _ in range(35)]
     roots = {(graph, node): node for graph, *ends in edges for node in ends}
     for graph, node, peer in edges * len(edges):
         roots[graph, node] = roots[graph, peer] = min(roots[graph, node], roots[graph, peer])
     table = local_rows(spark, edges, record(graph=LONG, node=LONG, peer=LONG))
-    assert_same_rows(connected_components(table, ["graph"], most_edges), [(*key, root) for key, root in roots.items()])
+    assert_same_rows(connected_components(table, ["graph"]), [(*key, root) for key, root in roots.items()])
 
 
 def test_isotonic_fit_equals_the_min_max_formula_across_ranges(skew_sensitive, random):
