@@ -60,13 +60,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def by_definition(name: str, data_dir: str) -> pa.Table:
-    """The result of a SQL definition over the tables of a data folder."""
+def by_sql(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        return connection.sql(definition(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def by_definition(name: str, data_dir: str) -> pa.Table:
+    """The result of a query's SQL definition."""
+    return by_sql(definition(name), data_dir)
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
