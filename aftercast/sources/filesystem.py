@@ -7,7 +7,8 @@ class Location:
     """A path or glob pattern, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def matches(self) -> list[str]:
@@ -34,6 +35,12 @@ class Location:
         """Create an empty file; fails if one is there."""
         self._system.create(self._path, False).close()
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give a file that this job has written the ending of its format."""
+        target = self._as_path(self._path.getParent(), self._path.getName().removesuffix(old) + new)
+        if not self._system.rename(self._path, target):
+            raise OSError(f"cannot rename {self.qualified()}")
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist and have it removed when the application ends."""
         if self._system.exists(self._path):
