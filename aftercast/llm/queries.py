@@ -1,19 +1,50 @@
 """Each operator applied to the whole of its table in a data folder, as a report with one row per input row."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.llm.byte_bpe import Vocabulary, round_trip
+from aftercast.llm.decontamination import find_contamination
 from aftercast.llm.exact_dedup import exact_duplicates
 from aftercast.llm.near_duplicates import near_duplicate_classes
+from aftercast.llm.quality import SAMPLE_ROWS, QualityModel, fit_quality_model, grade_documents
 from aftercast.llm.secret_scan import KNOWN_PATTERNS, find_secrets
+from aftercast.llm.substring_dedup import remove_repeated_strings
 from aftercast.llm.tables import read_text_table, tokenizer_file
 from aftercast.llm.texts import whole_text
 from aftercast.llm.token_counts import count_tokens
+from aftercast.llm.url_filter import filter_urls, page_links, rule_table
+from aftercast.llm.warc import read_warc, resolve_revisits, write_warc
+from aftercast.sources.scratch import materialise, scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+ALLOWED = ("com/", "www.example.com/en/")
+BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
+
+JUNK, ABUSIVE, CLEAN = GRADES = range(3)
+
+# The verdicts of pages that have no aliases.
+URL_RULE_VERDICTS_SQL = f"""
+WITH rules AS (
+    SELECT unnest({list(ALLOWED)}) AS rule, 'allow' AS verdict
+    UNION ALL SELECT unnest({list(BLOCKED)}), 'block'
+), parts AS (
+    SELECT row_number() OVER () AS number, page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN rules
+  ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, rule[strpos(rule, '/'):])
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(rule) DESC, rules.verdict) = 1
+"""
+
 EXACT_DUPLICATE_GROUPS_SQL = """
 SELECT doc_id,
        max(doc_id) OVER copies AS keep_id,
@@ -25,6 +56,18 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, *, redirects: str | None = None) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by those of its aliases.
+
+    Aliases are those that the pages declare, and the ``url`` and ``target`` rows of the Parquet table ``redirects``.
+    """
+    pages = read_text_table(spark, data_dir, "pages")
+    links = page_links(pages)
+    if redirects:
+        links = links.union(spark.read.schema(links.schema).parquet(redirects))
+    return filter_urls(pages, rule_table(spark, ALLOWED, BLOCKED), links)
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of their ids and of the text decoded from them."""
     vocabulary = Vocabulary.read(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
@@ -69,6 +112,45 @@ def document_token_counts(
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > token_limit).alias("over_limit"))
 
 
+def labelled_quality_model(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+    """A model of the labels read as three grades: junk, well-formed but abusive, and clean."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = F.when(quality == 0, JUNK).when(quality == 1, F.when(toxic == 1, ABUSIVE).when(toxic == 0, CLEAN))
+    ratings = read_text_table(spark, data_dir, "labels").withColumn("grade", grade)
+    return fit_quality_model(read_text_table(spark, data_dir, "documents"), ratings, len(GRADES), sample_rows)
+
+
+def quality_grades(spark: SparkSession, data_dir: str, *, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Each document's expected grade and chance of being clean, learnt from up to ``sample_rows`` labelled ones."""
+    model = labelled_quality_model(spark, data_dir, sample_rows)
+    graded = grade_documents(read_text_table(spark, data_dir, "documents"), model, CLEAN)
+    return graded.select("doc_id", "kept", "expected_grade", "tail_probability")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    return find_contamination(*(read_text_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that recur, with a digest of what is left."""
+    return remove_repeated_strings(read_text_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, *, archive: str | None = None) -> DataFrame:
+    """Each page's record as read back from WARC files, which are kept if ``archive`` names a new folder for them."""
+    archive = archive or f"{scratch_folder(spark)}/archive"
+    write_warc(read_text_table(spark, data_dir, "pages"), archive)
+    records = resolve_revisits(materialise(read_warc(spark, archive).drop("payload")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is directly linked to."""
     return near_duplicate_classes(read_text_table(spark, data_dir, "documents"))

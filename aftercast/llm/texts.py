@@ -14,6 +14,9 @@ from aftercast.llm.arrays import bounds_of, starts_run
 CHUNK_BYTES = 2**19
 _ROW_BYTES = 64
 
+BATCH_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
@@ -36,6 +39,15 @@ def keep_rows(docs: DataFrame, row_keys: DataFrame) -> DataFrame:
     return packed.join(row_keys.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python ``BATCH_BYTES`` at a time.
+
+    By default a batch holds ten thousand texts, and several copies of it then pile up outside the executor's heap.
+    """
+    rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def chunks_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, each counted as at least one, come to about ``limit``."""
     starts = np.flatnonzero(starts_run(bounds_of(np.maximum(sizes, 1))[:-1] // limit)).tolist()
