@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, count_values, mix, owners, starts_run
-from aftercast.llm.texts import keep_rows, over_texts, row_key, struct_array, text_chunks, whole_text
+from aftercast.llm.texts import in_small_batches, keep_rows, over_texts, row_key, struct_array, text_chunks, whole_text
 from aftercast.llm.words import Words
 from aftercast.operators.components import connected_components
 from aftercast.operators.joins import lookup
@@ -87,8 +87,8 @@ def _signatures(docs: DataFrame, join: JaccardJoin) -> DataFrame:
                 buckets=pa.array(list(_buckets(sets, bands, rows))),
             )
 
-    signed = docs.select(row_key().alias("row_key"), over_texts(sign, _SIGNATURE).alias("signature"))
-    return signed.select("row_key", "signature.*")
+    signature = over_texts(sign, _SIGNATURE).alias("signature")
+    return in_small_batches(docs).select(row_key().alias("row_key"), signature).select("row_key", "signature.*")
 
 
 def _nodes(signatures: DataFrame) -> DataFrame:
