@@ -1,5 +1,7 @@
 """Time arithmetic in UTC, whatever the session's time zone. Durations are in microseconds."""
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ DAY = 24 * HOUR
 UTC = "+00:00"
 KST = "+09:00"
 
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
+
 PERIODS = ("day", "week", "month", "quarter", "year")
 _PERIOD_DAYS = {"day": 1, "week": 7}
 _PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
@@ -95,6 +99,22 @@ def next_first_day(day: ColumnOrName, period: str) -> Column:
     return F.add_months(day, _PERIOD_MONTHS[period])
 
 
+def whole_periods(start: datetime | None, end: datetime | None, period: str) -> tuple[date, date]:
+    """The first date of the first period that overlaps ``[start, end)``, and the date after the last such period."""
+    if any(bound and bound.tzinfo is None for bound in (start, end)) or (start and end and start >= end):
+        raise ValueError("a window needs time zones, and a start before its end")
+
+    def boundary(instant: datetime, periods_later: int) -> date:
+        day = instant.astimezone(timezone.utc).date()
+        if length := _PERIOD_DAYS.get(period):
+            return day + timedelta(periods_later * length - day.weekday() % length)
+        length = _PERIOD_MONTHS[period]
+        years, month = divmod(((day.month - 1) // length + periods_later) * length, 12)
+        return date(day.year + years, month + 1, 1)
+
+    return boundary(start, 0) if start else date.min, boundary(end - timedelta.resolution, 1) if end else date.max
+
+
 def parse_clock(text: Column, pattern: str, offset: str) -> Column:
     """Wall-clock text at a fixed offset as an instant; null if there is no such time."""
     return F.try_to_timestamp(F.concat(text, F.lit(offset)), F.lit(f"{pattern}XXX"))
@@ -107,7 +127,7 @@ def format_clock(instant: ColumnOrName, pattern: str, offset: str) -> Column:
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO 8601 text with an offset or Z as an instant, else null."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"))
+    return F.try_to_timestamp(text, F.lit(ISO_INSTANT))
 
 
 def parse_iso_duration(text: Column) -> Column:

@@ -11,7 +11,7 @@ from aftercast.operators.joins import lookup
 from aftercast.sources import kma, nws
 from aftercast.sources.documents import ANY_OBJECT, with_document
 from aftercast.sources.inputs import read_table
-from aftercast.sources.landing import read_landed
+from aftercast.sources.landing import AND_BELOW, read_landed
 from aftercast.sources.scratch import materialise, table_path
 from aftercast.sources.tables import store
 
@@ -152,4 +152,4 @@ def kma_issue_slot_audit(spark: SparkSession, data_dir: str, *, landing: str | N
 
 def nws_misfiled_payloads(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """nws responses filed under several places, as when a failed request stores the previous reply."""
-    return misfiled_payloads(read_landed(spark, data_dir, landing))
+    return misfiled_payloads(read_landed(spark, data_dir, landing, folders=[nws.FORECASTS.folder + AND_BELOW]))

@@ -61,7 +61,7 @@ def capture_changes(polls: DataFrame, landing_root: str, warehouse: str) -> Data
     newest = Table(spark, f"{warehouse}/metno_newest_versions", NEWEST_VERSIONS)
     captures.append(changed_replies(polls, newest.read()), batch)
     changed = captures.read([batch])
-    # Names go by the minute; of two versions polled within one, the newer gets the file.
+    # Names go by the minute; of two versions polled within one, the newer gets the file, in this run or a later one.
     files = greatest_record(changed, ["file_path"], ["modified_at", "body"])
     land_files(files.withColumn("file_name", file_name(F.col("file_path"))), f"{landing_root}/{metno.FORECASTS.folder}")
     newest.merge(changed, lambda rows: rows.groupBy("point_key").agg(*maxima("modified_at")), batch)

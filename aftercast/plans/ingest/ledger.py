@@ -1,32 +1,44 @@
 """The record of what became of each landed file.
 
 Landed files are never moved or deleted. The ledger says which have been handled and where each
-belongs, done/ or invalid/, and the quarantine keeps a copy of every file that had a fault.
+belongs, done/ or invalid/, and the quarantine keeps a copy of every file that had a fault, with its faults.
+A sound file is handled once, even if it is rewritten. A faulty one is pending again whenever it lands again.
+
+Entries are stored by landing day, beside a checksum of each day's listing. A load reads only the entries of the
+days whose listing has changed, so its cost does not grow with history.
 """
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from aftercast.functions.columns import named
+from aftercast.functions.columns import named, present
 from aftercast.functions.paths import in_subfolder
 from aftercast.functions.times import utc_day
-from aftercast.operators.rows import union_all
-from aftercast.schemas import LONG, STRING, TIMESTAMP, record
-from aftercast.session import cached, run_together
+from aftercast.operators.rows import greatest_record, union_all
+from aftercast.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
+from aftercast.session import cached, local_rows, no_rows, run_together
 from aftercast.sources import kma, nws, owm
-from aftercast.sources.landing import Feed, read_landed
-from aftercast.sources.scratch import materialise, warehouse_folder
-from aftercast.sources.tables import AppendTable, new_batch, store
+from aftercast.sources.faults import FAULTS
+from aftercast.sources.landing import Feed, list_landed, read_landed, with_bodies
+from aftercast.sources.scratch import materialise, table_path, warehouse_folder
+from aftercast.sources.tables import AppendTable, Table, new_batch, store
 
 RAW_FEEDS = (kma.FORECASTS, nws.FORECASTS, owm.RESPONSES)
 
-_FILE = {"file_path": STRING, "provider": STRING, "landed_at": TIMESTAMP, "reason": STRING}
-LEDGER = record(**_FILE, body_bytes=LONG, rows_loaded=LONG, new_path=STRING)
-QUARANTINE = record(**_FILE, body=STRING)
+_FILE = {"file_path": STRING, "load_number": LONG, "provider": STRING, "landed_at": TIMESTAMP, "reason": STRING}
+# ``stored_items`` lists the items that a faulty file has given so far, which a further attempt must not repeat.
+_ATTEMPTS = {"attempts": INT, "first_reason": STRING, "stored_items": ArrayType(INT)}
+LEDGER = record(
+    **_FILE, body_bytes=LONG, rows_loaded=LONG, new_path=STRING, **_ATTEMPTS, listed_at=TIMESTAMP, listed_day=DATE
+)
+QUARANTINE = record(**_FILE, body=STRING, faults=FAULTS)
+_LISTINGS = record(provider=STRING, listed_day=DATE, files=LONG, checksum=LONG)
 
 
 def examine(files: DataFrame, feed: Feed) -> DataFrame:
@@ -40,7 +52,6 @@ def examine(files: DataFrame, feed: Feed) -> DataFrame:
         {
             "body_bytes": F.octet_length("body").cast("bigint"),
             "body": F.when(faulty, F.col("body")),
-            "rows_loaded": F.coalesce(F.array_size("rows"), F.lit(0)).cast("bigint"),
             "new_path": in_subfolder(F.col("file_path"), state),
         }
     )
@@ -51,62 +62,123 @@ def file_outcomes(files: DataFrame, feeds: Sequence[Feed] = RAW_FEEDS) -> DataFr
     return union_all(examine(files, feed).drop("rows") for feed in feeds)
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """What one look at the landing area found.
+
+    ``files`` are due, each with its ``earlier`` entry if it has one. ``rewritten`` are the entries of sound files
+    under their new landing time, and ``listings`` the checksums to compare the next look with.
+    """
+
+    files: DataFrame
+    rewritten: DataFrame
+    listings: DataFrame
+
+    def attempt(self, feed: Feed) -> DataFrame:
+        """Examine a feed's files. ``rows`` leaves out the items that earlier attempts stored."""
+        parsed = examine(self.files, feed)
+        stored = "coalesce(earlier.stored_items, array())"
+        has_items = "item_index" in feed.schema.names
+        if has_items:
+            parsed = parsed.withColumn("rows", F.expr(f"filter(rows, r -> NOT array_contains({stored}, r.item_index))"))
+        so_far = f"concat({stored}, coalesce(rows.item_index, array()))" if has_items else stored
+        columns = {
+            "attempts": "coalesce(earlier.attempts, 0) + 1",
+            "first_reason": "coalesce(earlier.first_reason, reason)",
+            "rows_loaded": f"size({stored}) + coalesce(array_size(rows), 0)",
+            "stored_items": f"if(reason IS NULL, NULL, {so_far})",
+            "listed_at": "landed_at",
+        }
+        return parsed.withColumns({name: F.expr(value) for name, value in columns.items()}).drop("earlier")
+
+
 class Ledger:
     """The ledger and quarantine tables in ``folder``. Writing a batch to the ledger commits it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._entries = AppendTable(spark, f"{folder}/ledger", LEDGER)
+        self._entries = AppendTable(spark, f"{folder}/ledger", LEDGER, "listed_day")
         self._quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE)
+        self._listings = Table(spark, f"{folder}/ledger_listings", _LISTINGS)
 
     def batches(self) -> list[str]:
         """The committed batches, oldest first."""
         return self._entries.batches()
 
-    def entries(self) -> DataFrame:
-        """One row per handled file."""
-        return self._entries.read()
+    def entries(self, days: Collection | None = None) -> DataFrame:
+        """The latest entry of each handled file, optionally only among those listed on some days."""
+        rows = self._entries.read(partitions=days)
+        return greatest_record(rows, ["file_path"], LEDGER.names[1:]) if len(self.batches()) > 1 else rows
+
+    def attempts_in(self, batches: Collection[str]) -> DataFrame:
+        """The entries of the files that some batches examined."""
+        return self._entries.read(batches).where("listed_at = landed_at")
 
     def quarantine(self) -> DataFrame:
-        """Path, reason and body of each handled file that had a fault."""
-        return self._quarantine.read(self.batches())
+        """Path, reason, faults and body of each file whose latest attempt failed."""
+        failing = self.entries().where(present("reason"))
+        return self._quarantine.read(self.batches()).join(failing, ["file_path", "load_number"], "left_semi")
 
-    def unhandled(self, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-        """The feeds' pending files that have no entry yet.
+    def arrivals(self, files: DataFrame, feeds: Sequence[Feed], landing: str | None, whole_listing: bool) -> Arrivals:
+        """The feeds' pending files that are due. ``files`` lists all that has landed, or else only a new delivery.
 
-        They are found by name alone. Their earliest landing time then reaches the scan of the bodies, so
-        the files handled long ago are not read again.
+        They are found by name and landing time alone, so no body that was handled before is read again.
         """
-        pending = files.where(reduce(operator.or_, [feed.is_pending() for feed in feeds]))
+        provider = F.coalesce(*[F.when(feed.is_pending(), feed.provider) for feed in feeds]).alias("provider")
+        names = files.select("file_path", provider, *named(listed_at="landed_at", listed_day=utc_day("landed_at")))
+        names = names.where(present("provider"))
+        figures = named(files=F.count("*"), checksum=F.bit_xor(F.xxhash64("file_path", "listed_at")))
+        listings = names.groupBy("provider", "listed_day").agg(*figures)
         if not self.batches():
-            return pending
-        names = materialise(pending.select("file_path", "landed_at").join(self.entries(), "file_path", "left_anti"))
-        (earliest,) = names.agg(F.min(F.unix_millis("landed_at"))).first()
-        recent = pending.where(F.col("landed_at") >= F.timestamp_millis(F.lit(earliest).cast("bigint")))
-        return recent.join(names, "file_path", "left_semi")
+            unseen = files.withColumn("earlier", F.lit(None).cast(LEDGER))
+            return Arrivals(with_bodies(unseen, landing), no_rows(self._spark, LEDGER), listings)
+
+        days, listings = self._changed_days(listings, [feed.provider for feed in feeds if whole_listing])
+        earlier = self.entries(days).select("file_path", F.struct(*LEDGER.names).alias("earlier"))
+        recent = names.where(F.col("listed_day").isin(days)).join(earlier, "file_path", "left")
+        changed = materialise(recent.where("listed_at IS DISTINCT FROM earlier.listed_at"))
+        was_sound = F.expr("earlier IS NOT NULL AND earlier.reason IS NULL")
+        due = changed.where(~was_sound)
+        (earliest,) = due.agg(F.min(F.unix_micros("listed_at"))).first()
+        # The bound on time reaches a table's scan, which then skips the bodies that landed earlier.
+        since = files.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast(LONG)))
+        bodies = with_bodies(since.join(due.select("file_path", "earlier"), "file_path"), landing)
+        relisted = F.col("earlier").withField("listed_at", F.col("listed_at")).alias("entry")
+        return Arrivals(bodies, changed.where(was_sound).select(relisted).select("entry.*"), listings)
+
+    def _changed_days(self, listings: DataFrame, wholly_listed: Collection[str]) -> tuple[list[date], DataFrame]:
+        """The days on which files have come or gone since the last batch, and the checksums of all days now."""
+        stored = self._listings.read(batches=self.batches())
+        before, now = ({row[:2]: row[2:] for row in rows.collect()} for rows in (stored, listings))
+        now = {key: figures for key, figures in before.items() if key[0] not in wholly_listed} | now
+        days = sorted({day for (_, day), _ in now.items() ^ before.items()})
+        return days, local_rows(self._spark, [key + figures for key, figures in now.items()], _LISTINGS).coalesce(1)
 
     def blocked(self, files: DataFrame) -> DataFrame:
         """The handled files that cannot take their new path, because one of ``files`` already has it."""
         taken = files.select(F.col("file_path").alias("new_path"))
         return self.entries().join(taken, "new_path", "left_semi").select("file_path", "new_path")
 
-    def commit(self, outcomes: DataFrame | None, batch: str, *writes: Callable[[], None]) -> None:
+    def commit(self, arrivals: Arrivals, attempts: DataFrame, batch: str, *writes: Callable[[], None]) -> None:
         """Run the batch's ``writes`` and fill the quarantine; only if all succeed, enter the files."""
-        if outcomes is None:
-            outcomes = self._entries.read(batches=())
-        else:
-            faulty = outcomes.where(F.col("reason").isNotNull())
-            writes += (lambda: self._quarantine.append(faulty, batch),)
-        run_together(self._spark, *writes)
-        self._entries.append(outcomes, batch)
+        stamps = {"load_number": F.lit(len(self.batches()) + 1), "listed_day": utc_day("listed_at")}
+        entries = union_all([attempts, arrivals.rewritten]).withColumns(stamps)
+        quarantine = partial(self._quarantine.append, entries.where(present("reason")), batch)
+        run_together(self._spark, *writes, quarantine, partial(self._listings.replace, arrivals.listings, batch))
+        self._entries.append(entries, batch)
 
+    def commit_without_files(self, batch: str) -> None:
+        """Commit a batch of rows that were recovered from known files."""
+        self._entries.append(no_rows(self._spark, LEDGER), batch)
 
-def route_files(files: DataFrame, folder: str, feeds: Sequence[Feed] = RAW_FEEDS) -> Ledger:
+
+def route_files(files: DataFrame, landing: str | None, folder: str, feeds: Sequence[Feed] = RAW_FEEDS) -> Ledger:
     """Record the new state of each pending file once, without loading it, and report blocked moves."""
     ledger = Ledger(files.sparkSession, f"{folder}/routing")
-    new_files = ledger.unhandled(files, feeds)
-    with cached(file_outcomes(new_files, feeds).withColumn("rows_loaded", F.lit(0))) as outcomes:
-        ledger.commit(outcomes, new_batch())
+    arrivals = ledger.arrivals(files, feeds, landing, whole_listing=True)
+    attempts = union_all(arrivals.attempt(feed).drop("rows", "stored_items") for feed in feeds)
+    with cached(attempts.withColumn("rows_loaded", F.lit(0))) as outcomes:
+        ledger.commit(arrivals, outcomes, new_batch())
     store(ledger.blocked(files), f"{folder}/routing/blocked_moves")
     return ledger
 
@@ -119,14 +191,30 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def listed_faults(quarantine: DataFrame) -> DataFrame:
+    """One row per fault of the quarantined files."""
+    faults = quarantine.select("file_path", "provider", F.inline("faults"))
+    return faults.select("file_path", "json_path", "provider", "reason", "found", "message")
+
+
 def landing_file_routing(
     spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Whether each pending kma, nws and owm file belongs in done/ or invalid/, and why."""
-    ledger = route_files(read_landed(spark, data_dir, landing), warehouse_folder(spark, warehouse))
+    destinations = [f"{feed.folder}/{state}".lstrip("/") for feed in RAW_FEEDS for state in ("done", "invalid")]
+    files = list_landed(spark, data_dir, landing, *RAW_FEEDS, folders=destinations)
+    ledger = route_files(files, landing, warehouse_folder(spark, warehouse))
     return ledger.entries().select("file_path", "provider", "reason", "new_path")
 
 
 def landing_batch_report(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """How much arrived per provider and day, and how much of it failed for which reason."""
     return daily_outcomes(file_outcomes(read_landed(spark, data_dir, landing, *RAW_FEEDS)))
+
+
+def landing_fault_diagnosis(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Every failing field or item of the pending kma, nws and owm files, stored with their bodies but not loaded."""
+    faulty = file_outcomes(read_landed(spark, data_dir, landing, *RAW_FEEDS)).where(present("reason"))
+    return listed_faults(store(faulty, table_path(spark, warehouse, "diagnosis/quarantine")))

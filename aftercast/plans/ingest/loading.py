@@ -1,8 +1,8 @@
-"""Loading landed files into raw tables, each file exactly once."""
+"""Loading landed files into raw tables, each row exactly once."""
 
 import logging
 from collections.abc import Collection, Sequence
-from contextlib import ExitStack, nullcontext
+from contextlib import ExitStack
 from functools import partial
 from itertools import takewhile
 
@@ -14,18 +14,20 @@ from aftercast.functions.paths import directly_in
 from aftercast.functions.times import utc_day, utc_year
 from aftercast.functions.values import as_decimal
 from aftercast.operators.rows import union_all
-from aftercast.plans.ingest.ledger import Ledger, examine
-from aftercast.schemas import DATE, LONG, TIMESTAMP, doubles, record
-from aftercast.session import cached, input_bytes
+from aftercast.plans.ingest.ledger import Ledger
+from aftercast.schemas import DATE, LONG, RAW_KMA, TIMESTAMP, doubles, record
+from aftercast.session import cached
 from aftercast.sources import kma, metno, nws, owm
-from aftercast.sources.inputs import BATCH_BYTES
-from aftercast.sources.landing import Feed, empty_files, read_landed, stream_landed
-from aftercast.sources.scratch import materialise, table_path, warehouse_folder
+from aftercast.sources.landing import Feed, list_landed, read_landed, stream_landed
+from aftercast.sources.scratch import materialise, scratch_folder, table_path, warehouse_folder
 from aftercast.sources.tables import AppendTable, Table, new_batch
 from aftercast.streaming.runner import run_stream
 
 _log = logging.getLogger(__name__)
 
+_RECOVERY = "recovered-"
+_ITEM = ["file_path", "item_index"]
+
 # The categories of a kma observation and the columns they fill.
 OBSERVED_CATEGORIES = {
     "T1H": "temp_c",
@@ -56,55 +58,67 @@ class Loader:
         self._warehouse = warehouse
 
     def load_landed(self, data_dir: str, landing: str | None) -> None:
-        """Load what is new in a landing folder or table: at once, or as a stream if it is too large for one batch."""
-        files = read_landed(self._spark, data_dir, landing, *self.feeds)
-        if input_bytes(files) <= BATCH_BYTES:
-            self.load(files)
-        else:
-            self.follow(data_dir, landing)
+        """Load what is new in a landing folder or table, as one batch."""
+        self.load(list_landed(self._spark, data_dir, landing, *self.feeds), landing)
 
     def follow(self, data_dir: str, landing: str | None, every: str | None = None) -> None:
-        """Load the landed files as a stream, in batches of bounded size that are committed one by one."""
-
-        def load_batch(files: DataFrame, _: str) -> None:
-            # Each feed scans the batch, which is cheap for Parquet but not for many small files.
-            with cached(files) if landing else nullcontext():
-                self.load(files)
-
-        arriving = stream_landed(self._spark, data_dir, landing, *self.feeds)
-        if landing:
-            self.load(empty_files(self._spark, landing, self.feeds))
-        source = "_".join(["folder" if landing else "table", *[feed.provider for feed in self.feeds]])
-        run_stream(arriving, load_batch, f"{self._warehouse}/checkpoints/landing_{source}", every)
-
-    def load(self, files: DataFrame) -> None:
-        """Load as one batch those of ``files`` that are pending and not in the ledger; if none is, write nothing."""
-        files, batch = self.ledger.unhandled(files, self.feeds), new_batch()
+        """Load the landed files as they come. A table is streamed in bounded batches, and a folder listed anew."""
+        if not landing:
+            checkpoint = "_".join([f"{self._warehouse}/checkpoints/landing_table", *[f.provider for f in self.feeds]])
+            arriving = stream_landed(self._spark, data_dir)
+            run_stream(arriving, lambda files, _: self.load(files, whole_listing=False), checkpoint, every)
+        elif every:
+            # The ledger knows how far loading has come, so the clock's checkpoint need not be kept.
+            ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            run_stream(ticks, lambda *_: self.load_landed(data_dir, landing), scratch_folder(self._spark), every)
+        else:
+            self.load_landed(data_dir, landing)
+
+    def load(self, files: DataFrame, landing: str | None = None, whole_listing: bool = True) -> None:
+        """Load as one batch those of ``files`` that are due; if none is, write nothing.
+
+        ``files`` lists all that has landed, or without ``whole_listing`` a delivery of paths that are new. Their
+        bodies are in the folder ``landing``, or else in the rows themselves.
+        """
+        arrivals, batch = self.ledger.arrivals(files, self.feeds, landing, whole_listing), new_batch()
         with ExitStack() as caches:
-            parsed = [caches.enter_context(cached(examine(files, feed))) for feed in self.feeds]
+            parsed = [caches.enter_context(cached(arrivals.attempt(feed))) for feed in self.feeds]
             outcomes = union_all(part.drop("rows") for part in parsed)
             tallies = named(files=F.count("*"), invalid=F.count("reason"), rows=F.sum("rows_loaded"))
             report = outcomes.groupBy("provider").agg(*tallies).collect()
             appends = [
-                partial(self._table(feed).append, part.select("file_path", F.inline("rows")), batch)
+                partial(self._append, feed, part.select("file_path", F.inline("rows")), batch)
                 for feed, part in zip(self.feeds, parsed)
                 if any(line.rows for line in report if line.provider == feed.provider)
             ]
             if report:
-                self.ledger.commit(outcomes, batch, *appends)
+                self.ledger.commit(arrivals, outcomes, batch, *appends)
         for line in report:
             _log.info("%s: %d files handled, %d of them quarantined, %d rows loaded", *line)
 
-    def add_rows(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Commit rows recovered from known files as a batch of their own, and return them as stored."""
-        batch = new_batch()
-        self.ledger.commit(None, batch, partial(self._table(feed).append, rows, batch))
-        return self.rows(feed, [batch])
+    def _append(self, feed: Feed, rows: DataFrame, batch: str) -> None:
+        recoveries = [name for name in self.ledger.batches() if name.startswith(_RECOVERY)]
+        if recoveries and set(_ITEM) <= set(rows.columns):
+            rows = rows.join(self.rows(feed, recoveries), _ITEM, "left_anti")
+        self._table(feed).append(rows, batch)
+
+    def recover(self, feed: Feed, items: DataFrame) -> None:
+        """Commit those of ``items`` that are not yet stored. A later load of their files passes them over."""
+        batch = _RECOVERY + new_batch()
+        self._table(feed).append(items.join(self.rows(feed), _ITEM, "left_anti"), batch)
+        self.ledger.commit_without_files(batch)
 
     def rows(self, feed: Feed, batches: Collection[str] | None = None) -> DataFrame:
         """A feed's committed rows, or only those of some batches."""
         return self._table(feed).read(self.ledger.batches() if batches is None else batches)
 
+    def file_states(self) -> DataFrame:
+        """Each handled file's attempts, its first and latest reason, and the rows that the raw tables hold of it."""
+        paths = union_all(self.rows(feed).select("file_path") for feed in self.feeds)
+        states = self.ledger.entries().join(paths.groupBy("file_path").count(), "file_path", "left")
+        stored = F.coalesce("count", F.lit(0)).alias("rows_stored")
+        return states.select("file_path", "provider", "first_reason", "attempts", "reason", stored)
+
     def batches_missing_from(self, table: Table, feed: Feed) -> list[str]:
         """The committed batches with rows of ``feed`` since the last that ``table`` has, newest first.
 
@@ -147,11 +161,9 @@ def update_kma_observations(spark: SparkSession, loader: Loader, path: str) -> D
 def replay_lost_items(files: DataFrame, warehouse: str) -> DataFrame:
     """Append the good kma items that follow a bad one in their file, and quarantine the bad ones.
 
-    Returns the rows that this call recovered; items that the raw table already has are passed over.
+    Returns all such items, whether this call stored them or the raw table already had them.
     """
-    spark, path, position = files.sparkSession, F.col("file_path"), ["file_path", "item_index"]
-    loader = Loader(spark, warehouse, [kma.FORECASTS])
-    folder = kma.FORECASTS.folder
+    spark, path, folder = files.sparkSession, F.col("file_path"), kma.FORECASTS.folder
     damaged = kma.with_typed_items(files.where(directly_in(path, folder) | directly_in(path, f"{folder}/done")))
     tails = materialise(
         damaged.where(F.col("first_bad_index").isNotNull())
@@ -159,11 +171,11 @@ def replay_lost_items(files: DataFrame, warehouse: str) -> DataFrame:
         .select(path, "first_bad_index", "items.*", *named(good=kma.is_timed(F.col("items")), sent="entries"))
         .where(F.col("item_index") >= F.col("first_bad_index"))
     )
-    bad = tails.where(~F.col("good")).select(*position, F.to_json("sent").alias("item"))
-    AppendTable(spark, f"{warehouse}/quarantined_items", bad.schema).append_unseen(bad, new_batch(), position)
-    lost = tails.where("good").join(loader.rows(kma.FORECASTS), position, "left_anti")
-    recovered = loader.add_rows(kma.FORECASTS, lost.withColumn("fcst_year", utc_year("fcst_timestamp")))
-    return tails.select(*position, "first_bad_index").join(recovered.drop("fcst_year"), position)
+    bad = tails.where(~F.col("good")).select(*_ITEM, F.to_json("sent").alias("item"))
+    AppendTable(spark, f"{warehouse}/quarantined_items", bad.schema).append_unseen(bad, new_batch(), _ITEM)
+    lost = tails.where("good").select(*_ITEM, "first_bad_index", *RAW_KMA.names)
+    Loader(spark, warehouse, []).recover(kma.FORECASTS, lost.withColumn("fcst_year", utc_year("fcst_timestamp")))
+    return lost
 
 
 def load_feeds(spark: SparkSession, data_dir: str, landing: str | None, warehouse: str | None, *feeds: Feed) -> Loader:
@@ -219,4 +231,5 @@ def kma_lost_item_replay(
     spark: SparkSession, data_dir: str, *, landing: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """The good kma items that a plain load loses because a bad item precedes them."""
-    return replay_lost_items(read_landed(spark, data_dir, landing), warehouse_folder(spark, warehouse))
+    files = read_landed(spark, data_dir, landing, kma.FORECASTS, folders=[f"{kma.FORECASTS.folder}/done"])
+    return replay_lost_items(files, warehouse_folder(spark, warehouse))

@@ -1,24 +1,22 @@
 """Strict parsing of whole JSON documents against a declared schema.
 
 ``from_json`` stops at the end of the first value, and reports broken syntax and a value of the wrong
-type in the same way. So the text is parsed inside a frame, ``{"values": [text], "closed": true}``: it is
-complete JSON exactly if the frame holds one value and is read to its end. A sound document is parsed
-once; only those that fail are looked at again, to find out why.
+type in the same way. So the text is parsed inside a frame, ``{"seal": [text, {"seal": ""}]}``, where the key is
+one that no document can know: the text is complete JSON exactly if the list holds one value and then the seal.
+A sound document is parsed once; only those in doubt are looked at again, to find out what is wrong.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aftercast.functions.columns import once
-from aftercast.schemas import BOOLEAN, STRING, record
-
-NOT_JSON = "not_json"
-MISSING_KEY = "missing_key"
-BAD_ITEM = "bad_item"
-BAD_TYPE = "bad_type"
+from aftercast.functions.times import ISO_INSTANT
+from aftercast.schemas import DOUBLE, LONG, STRING, TIMESTAMP, fields_of, record
+from aftercast.sources.faults import broken_syntax, misfits, missing_members
 
 ANY_ARRAY = T.ArrayType(STRING)
 ANY_OBJECT = T.MapType(STRING, STRING)
@@ -30,14 +28,23 @@ _OPTIONS = {
     "timeZone": "UTC",
 }
 
+_SEAL_KEY = f"seal_{uuid.uuid4().hex}"
+_SEAL = f'{{"{_SEAL_KEY}":""}}'
+
+# A string that begins like an object or a list, and so would pass for one when read as text.
+_LOOKALIKE = r'"(?:[{\[]|\\u00[57][bB])'
+
 
 def _parse_framed(text: Column, schema: T.DataType) -> Column:
-    frame = record(values=T.ArrayType(schema), closed=BOOLEAN, rejected=STRING)
-    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), frame, _OPTIONS)
+    value = record(**fields_of(schema), **{_SEAL_KEY: STRING}) if isinstance(schema, T.StructType) else schema
+    frame = record(**{_SEAL_KEY: T.ArrayType(value)}, rejected=STRING)
+    return F.from_json(F.concat(F.lit(f'{{"{_SEAL_KEY}":['), text, F.lit(f",{_SEAL}]}}")), frame, _OPTIONS)
 
 
-def _is_complete(frame: Column) -> Column:
-    return (frame["closed"] & (F.size(frame["values"]) == 1)).eqNullSafe(True)
+def _is_complete(frame: Column, schema: T.DataType = STRING) -> Column:
+    last = F.get(frame[_SEAL_KEY], 1)
+    sealed = last == _SEAL if schema == STRING else last[_SEAL_KEY].isNotNull()
+    return (frame["rejected"].isNull() & sealed).eqNullSafe(True)
 
 
 def rename_fields(kind: T.DataType, rename: Callable[[str], str]) -> T.DataType:
@@ -49,23 +56,36 @@ def rename_fields(kind: T.DataType, rename: Callable[[str], str]) -> T.DataType:
     return kind
 
 
-def _with_text_leaves(kind: T.DataType) -> T.DataType:
+def _as_text(kind: T.DataType, *leaves: T.DataType) -> T.DataType:
+    """The same type with text in place of the given types, at every depth."""
     if isinstance(kind, T.StructType):
-        return record(**{field.name: _with_text_leaves(field.dataType) for field in kind})
+        return record(**{field.name: _as_text(field.dataType, *leaves) for field in kind})
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_text_leaves(kind.elementType))
-    return STRING
+        return T.ArrayType(_as_text(kind.elementType, *leaves))
+    return STRING if kind in leaves else kind
 
 
-def _outline(schema: T.StructType) -> T.StructType:
-    """The top level of ``schema``, with objects and arrays that take any content."""
-    loose = {T.StructType: ANY_OBJECT, T.ArrayType: ANY_ARRAY}
-    return record(**{field.name: loose.get(type(field.dataType), STRING) for field in schema})
+def _with_instants(value: str, kind: T.DataType, depth: int = 0) -> str:
+    """SQL that converts the times inside a value from text, strictly; Spark's own reading takes "12:30" too."""
+    if kind == TIMESTAMP:
+        return "try_to_timestamp({}, '{}')".format(value, ISO_INSTANT.replace("'", "\\'"))
+    if _as_text(kind, TIMESTAMP) == kind:
+        return value
+    if isinstance(kind, T.ArrayType):
+        return f"transform({value}, item{depth} -> {_with_instants(f'item{depth}', kind.elementType, depth + 1)})"
+    fields = (f"{_with_instants(f'{value}.`{one.name}`', one.dataType, depth)} AS `{one.name}`" for one in kind)
+    return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
 
 
-def _filled_fields(value: Column) -> Column:
-    """A count that falls whenever a field at any depth turns null, as ``to_json`` leaves those out."""
-    return F.regexp_count(F.to_json(value), F.lit('":'))
+def _in_doubt(value: str, kind: T.DataType, depth: int = 0) -> str:
+    """SQL that is true if a typed parse may have let a wrong value through anywhere inside a value."""
+    if isinstance(kind, T.StructType):
+        return " OR ".join(_in_doubt(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return f"exists({value}, item{depth} -> {_in_doubt(f'item{depth}', kind.elementType, depth + 1)})"
+    if kind == TIMESTAMP:
+        return f"({value} IS NOT NULL AND {_with_instants(value, kind)} IS NULL)"
+    return {STRING: f"left({value}, 1) IN ('{{', '[')", DOUBLE: f"abs({value}) = double('inf')"}.get(kind, "false")
 
 
 def with_document(rows: DataFrame, text: str, schema: T.DataType) -> DataFrame:
@@ -75,11 +95,13 @@ def with_document(rows: DataFrame, text: str, schema: T.DataType) -> DataFrame:
     """
     frame = F.col("frame")
     accepted = frame["rejected"].isNull()
-    complete_as_text = F.exists(F.array(_parse_framed(F.col(text), STRING)), _is_complete)
+    complete_as_text = F.exists(F.array(_parse_framed(F.col(text), STRING)), lambda again: _is_complete(again))
+    doc = F.get(frame[_SEAL_KEY], 0)
+    doc = doc.dropFields(_SEAL_KEY) if isinstance(schema, T.StructType) else doc
     return (
         rows.withColumn("frame", once(_parse_framed(F.col(text), schema)))
-        .withColumn("is_json", F.when(accepted, _is_complete(frame)).otherwise(complete_as_text))
-        .withColumns({"doc": F.when(F.col("is_json"), F.get(frame["values"], 0)), "fits": accepted})
+        .withColumn("is_json", F.when(accepted, _is_complete(frame, schema)).otherwise(complete_as_text))
+        .withColumns({"doc": F.when(F.col("is_json"), doc), "fits": accepted})
         .drop("frame")
     )
 
@@ -102,26 +124,31 @@ def with_entries(
     return with_document(files, "body", envelope(entry)).withColumn("entries", entries)
 
 
-def with_typed_document(
-    files: DataFrame, schema: T.StructType, has_keys: Callable[[Column], Column]
-) -> DataFrame:
-    """Parse bodies that are loaded whole or not at all into ``doc``, or give the ``reason`` why not.
+def with_typed_document(files: DataFrame, schema: T.StructType, required: Mapping[str, str]) -> DataFrame:
+    """Parse bodies that are loaded whole or not at all into ``doc``, or give their ``faults`` and the ``reason``.
 
-    ``has_keys`` tests a document's top level for what it must have. A value of another JSON type is
-    accepted if it converts, such as a number sent as text.
+    ``required`` names the top-level keys that must hold an "object" or an "array". One of them that ``schema``
+    declares as text is an object that is kept as JSON. A number may be sent as text.
     """
-    body, fits = F.col("body"), F.col("fits")
-    as_text = F.get(F.col("retry.values"), 0)
-    converted = as_text.try_cast(schema)
-    converts = F.col("retry.rejected").isNull() & (_filled_fields(converted) == _filled_fields(as_text))
-    keys_present = F.when(fits, has_keys(F.col("doc"))).otherwise(has_keys(F.from_json(body, _outline(schema))))
-    reason = (
-        F.when(~F.col("is_json"), NOT_JSON)
-        .when(~keys_present.eqNullSafe(True), MISSING_KEY)
-        .when(~fits & ~converts, BAD_TYPE)
+    verbatim = [key for key in required if schema[key].dataType == STRING]
+    declared = record(**{name: kind for name, kind in fields_of(schema).items() if name not in verbatim})
+    has_keys = " AND ".join(f"doc.{key} " + ("LIKE '{%'" if key in verbatim else "IS NOT NULL") for key in required)
+    is_plain = F.expr(f"fits AND {has_keys} AND ({_in_doubt('doc', declared)}) IS NOT TRUE")
+    missing = missing_members(required)
+    faults = (
+        F.when(~F.col("is_json"), broken_syntax())
+        .when(is_plain & ~F.col("body").rlike(_LOOKALIKE), None)
+        .when(F.size(missing) > 0, missing)
+        .otherwise(misfits(declared))
     )
+    untimed = _as_text(schema, TIMESTAMP)
+    from_text = F.from_json("body", _as_text(untimed, LONG, DOUBLE)).try_cast(untimed)
+    values = F.when(F.isnull("reason"), F.when(F.col("fits"), F.col("doc")).otherwise(from_text))
     return (
-        with_document(files, "body", schema)
-        .withColumn("retry", once(F.when(~fits, _parse_framed(body, _with_text_leaves(schema)))))
-        .select(*files.columns, reason.alias("reason"), F.when(fits, F.col("doc")).otherwise(converted).alias("doc"))
+        with_document(files, "body", untimed)
+        .withColumn("doc", once(F.col("doc")))
+        .withColumn("faults", once(faults))
+        .withColumn("reason", F.get("faults", 0)["reason"])
+        .withColumn("doc", once(values))
+        .selectExpr(*files.columns, "reason", "faults", f"{_with_instants('doc', schema)} AS doc")
     )

@@ -10,7 +10,8 @@ from aftercast.functions.columns import named, once
 from aftercast.functions.times import KST, parse_clock, utc_year
 from aftercast.functions.values import as_integer
 from aftercast.schemas import INT, LONG, RAW_KMA, STRING, TIMESTAMP, fields_of, record
-from aftercast.sources.documents import BAD_ITEM, MISSING_KEY, NOT_JSON, with_entries
+from aftercast.sources.documents import with_entries
+from aftercast.sources.faults import BAD_ITEM, MISSING_KEY, NOT_JSON, bad_items, broken_syntax, missing_members
 from aftercast.sources.landing import Feed
 
 # The keys of an item. All are read as text, because numbers arrive both quoted and bare.
@@ -22,6 +23,8 @@ OBSERVATION_ITEM = record(**dict.fromkeys(OBSERVATION_KEYS, STRING))
 
 BAD_ITEM_POLICIES = ("keep_prefix", "drop_item", "reject_file")
 
+_ITEMS = "response.body.items.item"
+
 
 def envelope(item: T.DataType) -> T.StructType:
     """The schema of a response whose items have the given type."""
@@ -37,6 +40,10 @@ def _envelope_reason() -> Column:
     return F.when(~F.col("is_json"), NOT_JSON).when(F.col("entries").isNull(), MISSING_KEY)
 
 
+def _envelope_faults() -> Column:
+    return F.when(~F.col("is_json"), broken_syntax()).when(F.isnull("entries"), missing_members({_ITEMS: "array"}))
+
+
 def with_items(files: DataFrame, item: T.DataType = FORECAST_ITEM) -> DataFrame:
     """Add the envelope as ``doc`` and its items, as sent, as ``entries`` (null if it has no list)."""
     return with_entries(files, envelope, lambda doc: doc["response"]["body"]["items"]["item"], item)
@@ -86,7 +93,10 @@ def parse_forecasts(files: DataFrame, on_bad_item: str = "keep_prefix") -> DataF
     kept = F.when(first_bad.isNull(), F.col("items")).otherwise(salvaged)
     rows = F.transform(kept, lambda item: item.withField("fcst_year", utc_year(item["fcst_timestamp"])))
     reason = _envelope_reason().when(first_bad.isNotNull(), BAD_ITEM)
-    return with_typed_items(files).select(*files.columns, *named(reason=reason, rows=rows))
+    expected = "baseDate with baseTime and fcstDate with fcstTime, each a real yyyyMMddHHmm time"
+    untimed = bad_items(_ITEMS, lambda index: is_timed(F.get("items", index)), expected)
+    faults = _envelope_faults().when(first_bad.isNotNull(), untimed)
+    return with_typed_items(files).select(*files.columns, *named(reason=reason, faults=faults, rows=rows))
 
 
 def parse_observations(files: DataFrame) -> DataFrame:
@@ -108,7 +118,7 @@ def parse_observations(files: DataFrame) -> DataFrame:
 
     rows = once(F.filter(F.transform("entries", typed), is_placed))
     parsed = with_items(files, OBSERVATION_ITEM)
-    return parsed.select(*files.columns, *named(reason=_envelope_reason(), rows=rows))
+    return parsed.select(*files.columns, *named(reason=_envelope_reason(), faults=_envelope_faults(), rows=rows))
 
 
 def forecast_feed(on_bad_item: str = "keep_prefix") -> Feed:

@@ -2,6 +2,10 @@
 
 Jobs see it as rows of ``file_path`` (below the landing root), ``landed_at`` and ``body``, whether the
 rows come from a real folder or from the ``landing_files`` table, which packs many small files.
+
+Spark's file sources pass over empty files and names that begin with a dot or an underscore, which here are
+failed or misnamed captures that must be accounted for. So a real folder is listed once, on the executors, and
+a body is read only for those rows of that list that are left after a job's filters.
 """
 
 import re
@@ -17,27 +21,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aftercast.functions.columns import named
 from aftercast.functions.paths import directly_in
-from aftercast.operators.rows import union_all
-from aftercast.schemas import LANDING_FILES, STRING, record
+from aftercast.schemas import BOOLEAN, STRING, TIMESTAMP, record
 from aftercast.session import input_bytes, local_rows
 from aftercast.sources.filesystem import Location
-from aftercast.sources.inputs import ANY_FILE_AGE, read_table, stream_table
+from aftercast.sources.inputs import read_table, stream_table
+from aftercast.sources.scratch import materialise
 
-FILES_PER_BATCH = 200_000
+# Ends the name of a folder that is to be listed with all its subfolders.
+AND_BELOW = "/**"
 
 # Spark gives a scan task at least this many bytes of Parquet, however much work they unpack to.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = record(file_path=STRING, landed_at=TIMESTAMP)
+_DRAFT_PREFIX = ".aftercast-draft-"
+_BODIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class Feed:
     """One kind of landed response: where it lands, how it is parsed, and how its table is laid out.
 
-    ``parse`` adds to each file the ``reason`` why it is invalid, if it is, and the list of its ``rows``.
+    ``parse`` adds to each file the ``reason`` why it is invalid and its ``faults``, if any, and its ``rows``.
     """
 
     provider: str
@@ -64,44 +70,55 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", Location(spark, folder).qualified()).removeprefix("file:")
 
 
-def _prefix(spark: SparkSession, root: str) -> str:
-    return Location(spark, root).qualified().rstrip("/") + "/"
+def _existing_folders(spark: SparkSession, root: str, patterns: Sequence[str]) -> Iterator[tuple[str, bool]]:
+    """The folders that the patterns match, relative to ``root``, and whether their subfolders count."""
+    prefix = Location(spark, root).qualified().rstrip("/") + "/"
+    for pattern in dict.fromkeys(patterns):
+        for match in Location(spark, prefix + pattern.removesuffix(AND_BELOW)).matches():
+            if not Location(spark, match).is_file():
+                yield match[len(prefix) :], pattern.endswith(AND_BELOW)
 
 
-def _as_landing_rows(whole_files: DataFrame, root: str) -> DataFrame:
-    return whole_files.select(
-        *named(
-            file_path=F.substr("path", F.lit(len(_prefix(whole_files.sparkSession, root)) + 1)),
-            landed_at="modificationTime",
-            body=F.col("content").cast("string"),
-        )
-    )
+def _list_files(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    uri, schema, drafts = _arrow_uri(spark, root), to_arrow_schema(_LISTING), _DRAFT_PREFIX
 
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_fs.FileSystem.from_uri(uri)
+        for wanted in (row for batch in batches for row in batch.to_pylist()):
+            selector = arrow_fs.FileSelector(f"{base}/{wanted['folder']}", recursive=wanted["recursive"])
+            rows = [
+                {"file_path": entry.path[len(base) :].lstrip("/"), "landed_at": entry.mtime}
+                for entry in system.get_file_info(selector)
+                if entry.is_file and not entry.base_name.startswith(drafts)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-def _feed_folders(spark: SparkSession, root: str, feeds: Sequence[Feed]) -> list[str]:
-    """The existing folders of the feeds, relative to ``root``; without feeds, the root itself."""
-    prefix = _prefix(spark, root)
-    patterns = [feed.folder for feed in feeds] or [""]
-    found = {match for pattern in patterns for match in Location(spark, prefix + pattern).matches()}
-    return sorted(match[len(prefix) :] for match in found if not Location(spark, match).is_file())
+    folders = local_rows(spark, _existing_folders(spark, root, patterns), record(folder=STRING, recursive=BOOLEAN))
+    return folders.mapInArrow(list_folders, _LISTING)
 
 
-def empty_files(spark: SparkSession, root: str, feeds: Sequence[Feed] = ()) -> DataFrame:
-    """The files of zero bytes, which file scans pass over although they are failed captures."""
-    uri, recursive, schema = _arrow_uri(spark, root), not feeds, to_arrow_schema(LANDING_FILES)
+def with_bodies(listing: DataFrame, landing: str | None) -> DataFrame:
+    """Add the ``body`` of each listed file of the folder ``landing``; rows of the packed table bring their own."""
+    if landing is None:
+        return listing
+    spark = listing.sparkSession
+    uri, at_once = _arrow_uri(spark, landing), _BODIES_AT_ONCE
 
-    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, base = arrow_fs.FileSystem.from_uri(uri)
-        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            rows = [
-                {"file_path": entry.path[len(base) :].lstrip("/"), "landed_at": entry.mtime, "body": ""}
-                for entry in system.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    folders = local_rows(spark, zip(_feed_folders(spark, root, feeds)), record(folder=STRING))
-    return folders.mapInArrow(list_empty, LANDING_FILES)
+        def read(path: str) -> bytes:
+            with system.open_input_stream(f"{base}/{path}", compression=None) as source:
+                return source.readall()
+
+        for paths in batches:
+            for first in range(0, len(paths), at_once):
+                yield pa.array(map(read, paths[first : first + at_once].to_pylist()), pa.binary())
+
+    # Names are small beside their files, so the number of tasks is not left to adaptive execution.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    body = F.arrow_udf(read_files, "binary")("file_path").cast("string")
+    return listing.repartition(tasks, "file_path").withColumn("body", body)
 
 
 def _over_all_cores(files: DataFrame, data_dir: str) -> DataFrame:
@@ -114,48 +131,53 @@ def _over_all_cores(files: DataFrame, data_dir: str) -> DataFrame:
     return files.repartition(cores, "file_path") if 2 * size <= cores * _SMALLEST_SPLIT_BYTES else files
 
 
-def read_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed) -> DataFrame:
-    """The landed files, read whole: from the folder ``landing`` if one is given, else from the packed table.
+def list_landed(
+    spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed, folders: Sequence[str] = ()
+) -> DataFrame:
+    """The landed files, not yet opened: from the folder ``landing`` if one is given, else from the packed table.
 
-    Of a real folder, only the subfolders of ``feeds`` are listed; without feeds, all are.
+    Of a real folder, only the subfolders of ``feeds`` and any further ``folders`` are listed; without either, all are.
     """
     if landing is None:
         return _over_all_cores(read_table(spark, data_dir, "landing_files"), data_dir)
     if not Location(spark, landing).matches():
         raise FileNotFoundError(f"there is no landing folder {landing}")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", not feeds)
-    files = reader.load([f"{landing}/{folder}" for folder in _feed_folders(spark, landing, feeds)])
-    return _as_landing_rows(files, landing).unionByName(empty_files(spark, landing, feeds))
+    patterns = [*(feed.folder for feed in feeds), *folders] or [AND_BELOW]
+    return materialise(_list_files(spark, landing, patterns))
 
 
-def stream_landed(spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed) -> DataFrame:
-    """The landed files as a stream. From a real folder, files of zero bytes give no row; see ``empty_files``."""
-    if landing is None:
-        return _over_all_cores(stream_table(spark, data_dir, "landing_files"), data_dir)
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-    reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
-    for feed in feeds:
-        Location(spark, f"{landing}/{feed.folder.split('*')[0]}").make_folder()
-    return union_all(_as_landing_rows(reader.load(f"{landing}/{feed.folder}"), landing) for feed in feeds)
+def read_landed(
+    spark: SparkSession, data_dir: str, landing: str | None, *feeds: Feed, folders: Sequence[str] = ()
+) -> DataFrame:
+    """The files of ``list_landed``, read whole."""
+    return with_bodies(list_landed(spark, data_dir, landing, *feeds, folders=folders), landing)
+
+
+def stream_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed table of landed files as a stream."""
+    return _over_all_cores(stream_table(spark, data_dir, "landing_files"), data_dir)
 
 
 def land_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``body`` to ``folder`` under its ``file_name``, from the executors.
 
-    A file appears whole or not at all, and one that exists is left alone, so tasks can be retried.
+    A file gets its body whole or not at all, and one that already has it is left alone, so tasks can be retried.
     """
     Location(files.sparkSession, folder).make_folder()
-    uri = _arrow_uri(files.sparkSession, folder)
+    uri, drafts = _arrow_uri(files.sparkSession, folder), _DRAFT_PREFIX
 
     def land(rows: Iterable[Row]) -> None:
         system, base = arrow_fs.FileSystem.from_uri(uri)
         for name, body in rows:
             # Quoting keeps a slash in the data from leading out of the folder.
             target = f"{base}/{quote(name, safe='')}"
-            if system.get_file_info(target).type == arrow_fs.FileType.NotFound:
-                draft = f"{base}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as sink:
-                    sink.write(body)
-                system.move(draft, target)
+            if system.get_file_info(target).is_file:
+                with system.open_input_stream(target, compression=None) as source:
+                    if source.readall() == body:
+                        continue
+            draft = f"{base}/{drafts}{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, compression=None) as sink:
+                sink.write(body)
+            system.move(draft, target)
 
     files.select("file_name", F.col("body").cast("binary")).foreachPartition(land)

@@ -199,6 +199,12 @@ class Table(_StoredTable):
             check(self._scan(Location(self.spark, f"{self.path}/{levels}write={write}").matches()))
         self._finish(write, batch)
 
+    def rebuild(
+        self, rows: DataFrame, batch: str | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, so that no partition outlives the rows it was made from."""
+        self.replace(rows, batch, self.partitions() if self.partition else (), check)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Upsert: ``combine`` reduces stored and new rows of the touched partitions to one row per key."""
         if batch not in self.batches():

@@ -11,11 +11,12 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aftercast.schemas import INPUT_TABLES
 from aftercast.sources.filesystem import Location
+from tests.comparing import plan_of
 
 NEW_YEAR = datetime(2022, 1, 1)
 
@@ -127,6 +128,32 @@ def owm_response(hours: float = 0, **current) -> dict:
     }
 
 
+@contextmanager
+def recording_reads(table: str) -> Iterator[set[str]]:
+    """Gather the partitions of a stored table that the enclosed job reads."""
+    read, partitions = DataFrameReader.parquet, set()
+
+    def record_and_read(reader: DataFrameReader, *paths: str) -> DataFrame:
+        partitions.update(Path(path).parent.name for path in paths if f"/{table}/" in path)
+        return read(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", record_and_read):
+        yield partitions
+
+
+@contextmanager
+def recording_writes() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that the enclosed jobs write as Parquet."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def record_and_write(writer: DataFrameWriter, *arguments) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 @contextmanager
 def stopping_before(table: str) -> Iterator[None]:
     """Expect the enclosed job to stop after it has written the files of ``table``, but before they count."""

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Clearing the default pages of 64 MB would take longer than most of these small tasks.
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -8,8 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from aftercast.plans.ingest.audits import capture_gaps, landing_name_catalog, nws_misfiled_payloads
 from aftercast.plans.ingest.capture import capture_changes
-from aftercast.plans.ingest.ledger import Ledger, landing_file_routing
+from aftercast.plans.ingest.ledger import Ledger, landing_file_routing, listed_faults
 from aftercast.plans.ingest.loading import (
     Loader,
     kma_forecast_load,
@@ -33,6 +34,7 @@ from tests.building import (
     kma_response,
     landed,
     owm_response,
+    recording_reads,
     stopping_before,
     write_landing,
     write_tables,
@@ -72,12 +74,64 @@ def test_rerun_takes_only_new_files_however_old_they_look(spark, places, warehou
     assert kma_forecast_load(spark, None, **places).count() == 4
 
 
+def make_unreadable(path: str) -> None:
+    """Grow a file, sparsely and keeping its landing time, beyond what a row can hold, so that reading it fails."""
+    times = os.stat(path)
+    os.truncate(path, 2**31 + 1)
+    os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+
 def test_rerun_does_not_read_the_bodies_of_earlier_files(spark, places):
-    loader = load_feeds(spark, None, places["landing"], places["warehouse"], kma.FORECASTS)
-    write_landing(Path(places["landing"]), {"kma/ultrashort/new.json": kma_response()})
-    new = loader.ledger.unhandled(read_landed(spark, None, places["landing"], kma.FORECASTS), loader.feeds)
-    assert "GreaterThanOrEqual(modificationTime" in plan_of(new)
-    assert rows_of(new, "file_path") == [("kma/ultrashort/new.json",)]
+    kma_forecast_load(spark, None, **places)
+    make_unreadable(f"{places['landing']}/kma/ultrashort/sound.json")
+    write_landing(Path(places["landing"]), {"kma/ultrashort/new.json": kma_response(kma_item())})
+    os.utime(f"{places['landing']}/kma/ultrashort/new.json", (1000, 1000))
+    assert kma_forecast_load(spark, None, **places).count() == 4
+
+
+@pytest.mark.parametrize(
+    "job, rows", [(landing_file_routing, 3), (kma_lost_item_replay, 1), (nws_misfiled_payloads, 0), (capture_gaps, 0)]
+)
+def test_job_opens_no_unrelated_body(spark, places, job, rows):
+    for path in ("metno/hourly/a.json", "kma/ultrashort/invalid/a.json", "done/a.json"):
+        make_unreadable(f"{write_landing(Path(places['landing']), {path: ''})}/{path}")
+    assert len(job(spark, None, landing=places["landing"]).collect()) == rows
+
+
+def test_files_count_whatever_their_name(spark, tmp_path):
+    names = ["a.json", "_b.json", ".c.json", "d [1] *%20.json.gz", ".aftercast-draft-1"]
+    landing = write_landing(tmp_path, {f"kma/ultrashort/{name}": kma_response(kma_item()) for name in names})
+    expected = [(f"kma/ultrashort/{name}",) for name in names[:-1]]
+    for job in (kma_forecast_load, landing_name_catalog):
+        assert_same_rows(job(spark, None, landing=landing).select("file_path"), expected)
+
+
+def test_repaired_file_is_loaded_again_without_repeating_an_item(spark, tmp_path, warehouse):
+    def land(day, name, *items):
+        landing = write_landing(tmp_path / "landing", {f"kma/ultrashort/{name}": kma_response(*items)})
+        os.utime(f"{landing}/kma/ultrashort/{name}", (epoch(24 * day),) * 2)
+        rows = kma_forecast_load(spark, None, landing=landing, warehouse=warehouse)
+        return [index for (index,) in rows_of(rows.where("file_path LIKE '%/a'"), "item_index")]
+
+    ledger, good = Ledger(spark, warehouse), kma_item()
+    assert land(0, "a", good, BAD, good, good) == [0]
+    assert land(1, "a", good, good, BAD, good) == [0, 1]
+    assert rows_of(listed_faults(ledger.quarantine()), "json_path") == [("$.response.body.items.item[2]",)]
+    assert land(2, "a", *[good] * 4) == [0, 1, 2, 3]
+    assert ledger.quarantine().count() == 0
+    assert land(3, "a", *[good] * 5) == land(3, "b") == land(3, "c") == [0, 1, 2, 3]
+    state = ledger.entries().where("file_path LIKE '%/a'")
+    assert rows_of(state, "first_reason", "attempts", "reason", "rows_loaded") == [("bad_item", 3, None, 4)]
+
+
+def test_load_after_200_days_reads_one_day_of_the_ledger(spark, warehouse):
+    files = [{"file_path": f"kma/ultrashort/{n}", "landed_at": at(24 * min(n, 199)), "body": ""} for n in range(202)]
+    loader = Loader(spark, warehouse, [kma.FORECASTS])
+    for landed_so_far in (200, 201, 202):
+        with recording_reads("ledger") as days:
+            loader.load(frame(spark, "landing_files", files[:landed_so_far]))
+    assert days == {f"listed_day={at(24 * 199).date()}"}
+    assert loader.ledger.entries().count() == 202
 
 
 @pytest.mark.parametrize("table", ["raw_kma", "quarantine", "ledger"])
@@ -89,13 +143,10 @@ def test_stopped_load_loses_and_doubles_nothing(spark, places, warehouse, table)
     assert Ledger(spark, warehouse).quarantine().count() == 2
 
 
-def test_backlog_too_large_for_one_batch_is_committed_in_several(spark, places, warehouse, monkeypatch):
-    monkeypatch.setattr("aftercast.plans.ingest.loading.BATCH_BYTES", 0)
-    monkeypatch.setattr("aftercast.sources.landing.FILES_PER_BATCH", 1)
-    assert kma_forecast_load(spark, None, **places).count() == 3
-    assert len(Ledger(spark, warehouse).batches()) == 3
-    write_landing(Path(places["landing"]), {"kma/obs/60_127/a.json": kma_response(kma_item(obsrValue="9"))})
-    assert rows_of(kma_observation_load(spark, None, **places), "temp_c") == [(9.0,)]
+def test_loading_creates_nothing_in_the_landing_area(spark, places):
+    before = set(Path(places["landing"]).rglob("*"))
+    load_feeds(spark, None, places["landing"], places["warehouse"], kma.FORECASTS, kma.OBSERVATIONS)
+    assert set(Path(places["landing"]).rglob("*")) == before
 
 
 def test_missing_landing_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
@@ -121,13 +172,19 @@ def test_routing_records_each_file_once_and_reports_a_taken_destination(spark, p
 
 def test_replay_adds_the_lost_items_once_and_quarantines_the_bad_one(spark, places, warehouse):
     kma_forecast_load(spark, None, **places)
-    assert rows_of(kma_lost_item_replay(spark, None, **places), "item_index", "category") == [(2, "SKY")]
-    assert kma_lost_item_replay(spark, None, **places).count() == 0
+    for _ in range(2):
+        assert rows_of(kma_lost_item_replay(spark, None, **places), "item_index", "category") == [(2, "SKY")]
     assert kma_forecast_load(spark, None, **places).count() == 4
     bad = AppendTable(spark, f"{warehouse}/quarantined_items", record(file_path=STRING, item_index=INT))
     assert rows_of(bad.read()) == [("kma/ultrashort/bad item.json", 1)]
 
 
+def test_load_after_a_replay_stores_no_item_twice(spark, places):
+    kma_lost_item_replay(spark, None, **places)
+    rows = rows_of(kma_forecast_load(spark, None, on_bad_item="drop_item", **places), "file_path", "item_index")
+    assert len(rows) == len(set(rows)) == 4
+
+
 def test_kma_observations_of_later_loads_merge_into_their_rows(spark, tmp_path, warehouse):
     def load(name, *items):
         landing = write_landing(tmp_path / "landing", {f"kma/obs/60_127/{name}.json": kma_response(*items)})
@@ -168,6 +225,8 @@ def test_capture_lands_each_version_once_and_resumes_from_the_stored_dates(spark
         f"metno_hr_fc_1_2_2022-01-01_{hour:02}-00.json": f"version {version}"
         for hour, version in [(1, 0), (3, 2), (6, 5)]
     }
+    capture(poll(6.01, 6))
+    assert (tmp_path / "metno/hourly/metno_hr_fc_1_2_2022-01-01_06-00.json").read_text() == "version 6"
 
 
 def narrow(category, value, target=6):
