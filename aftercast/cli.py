@@ -21,11 +21,12 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-_CONVERTERS = {int: int, float: float, datetime: _instant}
+_CONVERTERS = {int: int, float: float, datetime: _instant, datetime | None: _instant}
 _CHOICES = {"period": PERIODS, "metric": tuple(METRICS), "on_bad_item": BAD_ITEM_POLICIES}
 _HELP = {
     "landing": "root folder of the landed files; without it, the landing_files table stands in",
     "warehouse": "folder in which the job keeps its tables between runs; without it, nothing is kept",
+    "reuse_pairs": "score the pairs that forecast_obs_pairs stored in the warehouse instead of matching again",
     "every": 'keep running and look for new data this often, such as "10 minutes"',
 }
 

@@ -4,22 +4,19 @@ A number is averaged, a direction is the angle of the mean unit vector, and a de
 commonest one. Reports are first turned into tallies that only ever need adding up, so any grouping,
 be it by hour, by interval or by stream batch, can reduce them before it shuffles.
 
-Descriptions are counted in one of two exact ways. Where the reports use few wordings, each gets a column
-of its own. Otherwise each gets a row, so that no group has to collect a list, however many there are.
+Each wording of a description is counted in a row of its own, so no group has to collect a list of them.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import named, present
+from aftercast.functions.columns import present
 from aftercast.functions.values import normalised
 from aftercast.schemas import TEXT_MEASURES
 
-MOST_WORDINGS = 48
-
 _DIRECTION = "wind_dir_deg"
 
 # Directions whose mean unit vector is shorter than this cancel out and have no mean.
@@ -35,30 +32,14 @@ def _mean_direction() -> Column:
 
 @dataclass(frozen=True)
 class Averaging:
-    """How to average the given ``measures``: ``tally``, sum ``totals`` by ``labels``, then ``means``.
-
-    ``wordings`` lists, in rising order, all values of the text measures that are counted in columns.
-    """
+    """How to average the given ``measures``: ``tally``, sum ``totals`` by ``labels``, then ``means``."""
 
     measures: Sequence[str]
-    wordings: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, reports: DataFrame, measures: Sequence[str]) -> "Averaging":
-        """The way that suits these reports. If any measure is a text, a small job looks at its wordings."""
-        texts = [measure for measure in measures if measure in TEXT_MEASURES]
-        if not texts:
-            return cls(measures)
-        # So few wordings, with null, cannot make more combinations than this; one more proves that they are many.
-        most_rows = (MOST_WORDINGS // len(texts) + 2) ** len(texts)
-        found = reports.select(*map(normalised, texts)).distinct().limit(most_rows + 1).collect()
-        wordings = {measure: sorted({row[index] for row in found} - {None}) for index, measure in enumerate(texts)}
-        return cls(measures, wordings if sum(map(len, wordings.values())) <= MOST_WORDINGS else {})
 
     @property
     def labels(self) -> list[str]:
         """The tally columns to group by."""
-        return ["text_measure", "text"] if self._in_rows else []
+        return ["text_measure", "text"] if self._texts else []
 
     @property
     def totals(self) -> list[str]:
@@ -66,40 +47,29 @@ class Averaging:
         return ["reports", *self._amounts()]
 
     def tally(self, reports: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` columns with labels and totals: a row per report, and one more per text counted in rows."""
-        positions = {name: F.array_position(self._listed(name), normalised(name)) for name in self.wordings}
+        """The ``keep`` columns with labels and totals: a row per report, and one more per description."""
         amounts = [f"{amount} AS {name}" for name, amount in self._amounts().items()]
-        tallies = reports.withColumns(positions).selectExpr(*keep, *self._in_rows, "1L AS reports", *amounts)
-        if not self._in_rows:
+        tallies = reports.selectExpr(*keep, *self._texts, "1L AS reports", *amounts)
+        if not self._texts:
             return tallies
-        texts = F.posexplode(F.array(F.lit(""), *map(normalised, self._in_rows))).alias(*self.labels)
+        texts = F.posexplode(F.array(F.lit(""), *map(normalised, self._texts))).alias(*self.labels)
         first_only = [f"if(text_measure = 0, {name}, NULL) AS {name}" for name in self._amounts()]
         return tallies.select("*", texts).where(present("text")).selectExpr(*keep, *self.labels, "reports", *first_only)
 
     def means(self, summed: DataFrame, prefix: str = "") -> DataFrame:
         """One row per group of summed tallies, with its totals and each measure's mean under ``prefix``."""
-        if self._in_rows:
+        if self._texts:
             summed = self._pick_commonest(summed)
         return summed.withColumns({prefix + measure: self._mean(measure) for measure in self.measures})
 
     @property
-    def _in_rows(self) -> list[str]:
-        return [measure for measure in self.measures if measure in TEXT_MEASURES and measure not in self.wordings]
-
-    def _listed(self, measure: str) -> Column:
-        return F.lit(list(self.wordings[measure])).cast("array<string>")
-
-    def _votes(self, measure: str) -> dict[str, str]:
-        numbers = range(1, len(self.wordings.get(measure, ())) + 1)
-        return {f"{measure}_{number}": f"bigint({measure} <=> {number})" for number in numbers}
+    def _texts(self) -> list[str]:
+        return [measure for measure in self.measures if measure in TEXT_MEASURES]
 
     def _amounts(self) -> dict[str, str]:
-        """What one report adds to each total, as SQL over its numbers and the positions of its wordings."""
+        """What one report adds to each total, as SQL over its numbers."""
         amounts = {}
-        for measure in self.measures:
-            if measure in TEXT_MEASURES:
-                amounts |= self._votes(measure)
-                continue
+        for measure in (measure for measure in self.measures if measure not in TEXT_MEASURES):
             amounts[f"{measure}_count"] = f"bigint({measure} IS NOT NULL)"
             if measure == _DIRECTION:
                 amounts[f"{measure}_east"] = f"sin(radians({measure}))"
@@ -110,21 +80,14 @@ class Averaging:
 
     def _pick_commonest(self, summed: DataFrame) -> DataFrame:
         keys = [name for name in summed.columns if name not in self.labels + self.totals]
-        label = F.col("text_measure")
-        rank = F.struct(*named(rarity=-F.col("reports"), text="text"))
-        return summed.groupBy(*keys).agg(
-            *[F.sum(F.when(label == 0, F.col(name))).alias(name) for name in self.totals],
-            *[
-                F.min(F.when(label == number, rank))["text"].alias(f"{measure}_commonest")
-                for number, measure in enumerate(self._in_rows, start=1)
-            ],
-        )
+        totals = [f"sum(if(text_measure = 0, {name}, NULL)) AS {name}" for name in self.totals]
+        commonest = [
+            f"min(if(text_measure = {number}, struct(-reports AS rarity, text), NULL)).text AS {measure}_commonest"
+            for number, measure in enumerate(self._texts, start=1)
+        ]
+        return summed.groupBy(*keys).agg(*map(F.expr, totals + commonest))
 
     def _mean(self, measure: str) -> Column:
-        if measure in self.wordings:
-            votes = F.expr(f"cast(array({', '.join(self._votes(measure))}) AS array<bigint>)")
-            winner = F.array_position(votes, F.greatest(F.array_max(votes), F.lit(1)))
-            return F.get(self._listed(measure), (winner - 1).cast("int"))
         if measure in TEXT_MEASURES:
             return F.col(f"{measure}_commonest")
         return _mean_direction() if measure == _DIRECTION else F.try_divide(f"{measure}_sum", f"{measure}_count")

@@ -38,6 +38,12 @@ def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return fingerprinted(rows, keep).distinct().selectExpr(*dict.fromkeys(keep))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A name for a bag of rows that does not depend on their order or files. It costs a scan, but no shuffle."""
+    sums = [f"sum(cast({name} AS decimal(28)))" for name in FINGERPRINT]
+    return "_".join(map(str, fingerprinted(rows, []).selectExpr("count(*)", *sums).first()))
+
+
 def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``known`` lacks. Unlike ``subtract``, this shuffles once, after dropping copies."""
     both = rows.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))

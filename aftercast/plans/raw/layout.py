@@ -33,7 +33,7 @@ def compact(raw: DataFrame, path: str) -> DataFrame:
 
     table = Table(raw.sparkSession, path, COMPACT_KMA, "fcst_year")
     distinct = raw.groupBy(*RAW_KMA.names).agg(*sums("copies"))
-    table.replace(distinct.withColumn("fcst_year", utc_year("fcst_timestamp")), check=check_counts)
+    table.rebuild(distinct.withColumn("fcst_year", utc_year("fcst_timestamp")), check=check_counts)
     return table.read()
 
 
@@ -69,5 +69,5 @@ def kma_target_range_read(
     """
     table = Table(spark, table_path(spark, warehouse, "kma_by_target_year"), YEARLY_KMA, "fcst_year", gather=False)
     if rebuild:
-        table.replace(read_table(spark, data_dir, "raw_kma").withColumn("fcst_year", utc_year("fcst_timestamp")))
+        table.rebuild(read_table(spark, data_dir, "raw_kma").withColumn("fcst_year", utc_year("fcst_timestamp")))
     return between_targets(table.read(), start, end)

@@ -23,7 +23,7 @@ def _with_hour(reports: DataFrame) -> DataFrame:
 def hourly_means(observations: DataFrame) -> DataFrame:
     """The mean of each measure per zone and hour, with the numbers of reports and stations behind it."""
     reports = _with_hour(distinct_reports(observations, MEASURES))
-    averaging = Averaging.of(reports, MEASURES)
+    averaging = Averaging(MEASURES)
     tallies = averaging.tally(reports, *_ZONE_HOUR)
     means = averaging.means(tallies.groupBy(*_ZONE_HOUR, *averaging.labels).agg(*sums(*averaging.totals)))
     stations = (
@@ -41,8 +41,8 @@ def hourly_means(observations: DataFrame) -> DataFrame:
 def _zone_medians(station_hours: DataFrame) -> DataFrame:
     """The number of ``stations`` and their exact ``zone_median`` per zone and hour.
 
-    Stations are first counted by value. Thermometers read in tenths of a degree, so however many stations a
-    zone has, only a short list of distinct values is left to sort.
+    Stations are first counted by value. One task then sorts a zone-hour's distinct means, of which there are
+    at most as many as the zone has stations, however often they report.
     """
     rising = Window.partitionBy(*_ZONE_HOUR).orderBy("station_temp_c")
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -56,14 +56,12 @@ def _zone_medians(station_hours: DataFrame) -> DataFrame:
     )
 
 
-def deviating_stations(observations: DataFrame, limit_c: float = 3.0, min_stations: int = 3) -> DataFrame:
-    """The station-hours whose mean temperature is more than ``limit_c`` from the median of their zone."""
-    reading = ["station_id", "temp_c"]
-    station_hours = (
-        _with_hour(distinct_reports(observations, reading, needed=reading))
-        .groupBy(*_ZONE_HOUR, "station_id")
-        .agg(F.avg("temp_c").alias("station_temp_c"))
-    )
+def deviating_stations(reports: DataFrame, limit_c: float = 3.0, min_stations: int = 3) -> DataFrame:
+    """The station-hours whose mean temperature is more than ``limit_c`` from the median of their zone.
+
+    ``reports`` are distinct and have a station, a zone and a temperature.
+    """
+    station_hours = _with_hour(reports).groupBy(*_ZONE_HOUR, "station_id").agg(F.avg("temp_c").alias("station_temp_c"))
     medians = _zone_medians(station_hours).where(F.col("stations") >= min_stations)
     return (
         lookup(station_hours, medians, _ZONE_HOUR)
@@ -113,7 +111,8 @@ def zone_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_buddy_check(spark: SparkSession, data_dir: str, *, limit_c: float = 3.0) -> DataFrame:
     """Station temperatures that disagree with the rest of their zone."""
-    return deviating_stations(read_table(spark, data_dir, "observations"), limit_c)
+    reading = ["station_id", "temp_c"]
+    return deviating_stations(distinct_reports(read_table(spark, data_dir, "observations"), reading, reading), limit_c)
 
 
 def stuck_thermometers(spark: SparkSession, data_dir: str, *, min_hours: int = 6) -> DataFrame:

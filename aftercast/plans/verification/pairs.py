@@ -11,19 +11,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.columns import named, present
-from aftercast.functions.times import lead_hours, utc_day
+from aftercast.functions.times import lead_hours, target_day, utc_day
 from aftercast.operators.averaging import Averaging
 from aftercast.operators.intervals import interval_totals
 from aftercast.operators.joins import lookup
 from aftercast.operators.repeats import distinct_rows
+from aftercast.schemas import DATE, FORECASTS, LONG, MEASURE_FIELDS, MEASURES, fields_of, record
 from aftercast.sources.inputs import read_tables
 from aftercast.sources.scratch import table_path
-from aftercast.sources.tables import store
+from aftercast.sources.tables import Table
 
 TARGET = ["target_start", "target_finish"]
 INTERVAL = ["zone_id", *TARGET]
 FORECAST_KEY = ["zone_id", "service_id", "place_id", "issued_at", *TARGET]
 
+PAIRS = record(
+    **fields_of(FORECASTS),
+    forecast_before_hr=LONG,
+    reports=LONG,
+    **{f"obs_{name}": kind for name, kind in MEASURE_FIELDS.items()},
+    target_day=DATE,
+)
+
 
 def verifiable(forecasts: DataFrame) -> DataFrame:
     """The forecasts that have a zone and were issued no later than the start of a real interval."""
@@ -49,7 +58,7 @@ def observed_means(
     reports: DataFrame, intervals: DataFrame, measures: Sequence[str], keys: Sequence[str] = ("zone_id",)
 ) -> DataFrame:
     """Each of the distinct ``intervals`` that has reports, with their number and ``obs_<measure>`` means."""
-    averaging = Averaging.of(reports, measures)
+    averaging = Averaging(measures)
     tallies = averaging.tally(reports, *keys, "observed_at")
     return averaging.means(interval_totals(tallies, intervals, keys, averaging.totals, averaging.labels), "obs_")
 
@@ -72,6 +81,17 @@ def pair_forecasts(
     return with_observed(distinct_forecasts(usable, measures), reports, measures)
 
 
+def full_pairs(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    """The pairs on all nine measures, with their lead and target day."""
+    lead = lead_hours().alias("forecast_before_hr")
+    return pair_forecasts(forecasts, observations, MEASURES).select("*", lead, target_day())
+
+
+def stored_pairs(spark: SparkSession, warehouse: str | None) -> Table:
+    """The table of full pairs by target day, from which a range can be scored without matching again."""
+    return Table(spark, table_path(spark, warehouse, "forecast_obs_pairs"), PAIRS, "target_day")
+
+
 def temperature_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """The pairs that have both temperatures, with ``error``: forecast minus observed."""
     pairs = pair_forecasts(forecasts, observations, ["temp_c"], needed=["temp_c"])
@@ -121,16 +141,10 @@ def coverage(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
 
 def forecast_obs_pairs(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The stored long table of every verified forecast beside its observed means."""
-    measures = ["temp_c", "precipitation_mm", "wind_speed_ms"]
-    pairs = pair_forecasts(*read_history(spark, data_dir), [*measures, "precipitation_prob"]).select(
-        *FORECAST_KEY,
-        lead_hours().alias("forecast_before_hr"),
-        "reports",
-        *measures,
-        "precipitation_prob",
-        *[f"obs_{measure}" for measure in measures],
-    )
-    return store(pairs, table_path(spark, warehouse, "forecast_obs_pairs"))
+    table, measures = stored_pairs(spark, warehouse), ["temp_c", "precipitation_mm", "wind_speed_ms"]
+    table.rebuild(full_pairs(*read_history(spark, data_dir)))
+    values = [*measures, "precipitation_prob", *[f"obs_{measure}" for measure in measures]]
+    return table.read().select(*FORECAST_KEY, "forecast_before_hr", "reports", *values)
 
 
 def verification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ WITH by_service AS (
 ), described AS (
     SELECT zone_id, struct_pack(id := zone_id, continent, country, cities, geography_json) AS forecast_zone FROM zones
 )
-SELECT zone_id, target_start, target_finish, 0::BIGINT AS part, forecast_zone,
+SELECT zone_id, target_start, target_finish, forecast_zone,
        struct_pack(precipitation_mm := obs_precipitation_mm, main_desc := obs_main_desc, sub_desc := obs_sub_desc,
                    temp_c := obs_temp_c, wind_speed_ms := obs_wind_speed_ms,
                    wind_dir_deg := (round(obs_wind_dir_deg, 10) + 360) % 360,

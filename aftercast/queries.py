@@ -9,7 +9,7 @@ from aftercast.plans.ingest.audits import (
 )
 from aftercast.plans.ingest.capture import metno_changed_capture
 from aftercast.plans.ingest.drift import payload_schema_drift
-from aftercast.plans.ingest.ledger import landing_batch_report, landing_file_routing
+from aftercast.plans.ingest.ledger import landing_batch_report, landing_fault_diagnosis, landing_file_routing
 from aftercast.plans.ingest.loading import (
     kma_forecast_load,
     kma_lost_item_replay,
@@ -25,8 +25,10 @@ from aftercast.plans.models.zones import service_zone_effects, zone_error_cluste
 from aftercast.plans.raw.history import nws_issue_freshness, owm_alert_history
 from aftercast.plans.raw.layout import kma_raw_compaction, kma_target_range_read
 from aftercast.plans.raw.wide import kma_cast_failures, kma_conflicting_values, kma_wide_refresh, kma_wide_view
+from aftercast.plans.runs.cycle import incremental_load_cycle, load_cycle_run
 from aftercast.plans.runs.providers import kma_landing_to_quality, owm_landing_to_quality, raw_to_quality
 from aftercast.plans.runs.scheduled import all_sources_scheduled_run
+from aftercast.plans.runs.screening import screened_observations_to_quality
 from aftercast.plans.scores.comparison import ensemble_crps, service_head_to_head, skill_vs_persistence
 from aftercast.plans.scores.daily import quality_late_data_merge
 from aftercast.plans.scores.geography import miss_regions, quality_by_city, quality_geo_rollup, zone_leaderboard
@@ -38,7 +40,12 @@ from aftercast.plans.scores.monitoring import (
     trusted_lead_horizon,
     worst_misses,
 )
-from aftercast.plans.scores.quality import quality_by_lead, quality_by_period, quality_by_region
+from aftercast.plans.scores.quality import (
+    quality_by_lead,
+    quality_by_period,
+    quality_by_region,
+    quality_window_backfill,
+)
 from aftercast.plans.scores.rain import (
     rain_brier,
     rain_contingency,
@@ -83,6 +90,7 @@ QUERIES = {
         payload_schema_drift,
         landing_file_routing,
         landing_batch_report,
+        landing_fault_diagnosis,
         kma_forecast_load,
         nws_forecast_load,
         owm_response_load,
@@ -139,6 +147,7 @@ QUERIES = {
         quality_by_period,
         quality_by_lead,
         quality_by_region,
+        quality_window_backfill,
         rain_brier,
         rain_reliability,
         rain_roc_area,
@@ -157,6 +166,9 @@ QUERIES = {
         owm_landing_to_quality,
         kma_landing_to_quality,
         raw_to_quality,
+        screened_observations_to_quality,
+        load_cycle_run,
+        incremental_load_cycle,
         all_sources_scheduled_run,
         stream_latest_forecast,
         stream_daily_quality,

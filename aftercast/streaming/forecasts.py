@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import named, present, sums
+from aftercast.functions.columns import maxima, named, present, sums
 from aftercast.functions.times import target_day, utc_day
 from aftercast.operators.repeats import FINGERPRINT, fingerprinted
 from aftercast.operators.rows import greatest_record, union_all
@@ -16,6 +16,7 @@ from aftercast.plans.scores.daily import (
     DailyQuality,
     Scope,
     days_within,
+    last_days,
     spans_reached_by,
     widest_spans,
 )
@@ -23,9 +24,9 @@ from aftercast.plans.scores.totals import TOTALS, bias, mae, rmse
 from aftercast.plans.verification.issues import SERIES
 from aftercast.plans.verification.pairs import FORECAST_KEY, verifiable
 from aftercast.schemas import DATE, DOUBLE, FORECASTS, LONG, STRING, TIMESTAMP, doubles, record
-from aftercast.session import run_together
+from aftercast.session import cached, local_rows, run_together
 from aftercast.sources.inputs import stream_table
-from aftercast.sources.scratch import materialise, warehouse_folder
+from aftercast.sources.scratch import warehouse_folder
 from aftercast.sources.tables import AppendTable, Table
 from aftercast.streaming.runner import run_stream
 
@@ -99,21 +100,33 @@ class LiveQuality:
         self.quality = DailyQuality(spark, f"{warehouse}/live_quality")
         self._spark = spark
         self._inputs = AppendTable(spark, f"{warehouse}/live_quality_inputs", SCORING_INPUTS, "day")
-        self._spans = Table(spark, f"{warehouse}/live_quality_spans", DAY_SPANS)
+        self._spans = Table(spark, f"{warehouse}/live_quality_spans", DAY_SPANS, "target_day")
+        self._reach = Table(spark, f"{warehouse}/live_quality_reach", record(target_day=DATE, last_day=DATE))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Keep the batch's forecasts and reports, and bring the scores that they affect up to date."""
         self._inputs.append(rows, batch)
         forecasts, reports = _apart(self._inputs.read([batch]))
         new_spans = widest_spans(forecasts)
-        widen_spans = partial(self._spans.merge, new_spans, widest_spans, batch)
+        widen_spans = partial(self._widen_spans, new_spans, batch)
         if self._inputs.batches() == [batch]:
             run_together(self._spark, widen_spans, partial(self.quality.build, forecasts, reports, batch))
-        else:
-            widen_spans()
-            spans = self._spans.read()
-            changed = spans.join(new_spans, ZONE_DAY, "left_semi")
-            self._revise(Scope.of(materialise(changed.unionByName(spans_reached_by(reports, spans)))), batch)
+            return
+        widen_spans()
+        days = list(map(date.fromisoformat, self._inputs.partitions([batch])))
+        spans = self._spans.read([day for day, last in self._reach.read().collect() if days_within({day: last}, days)])
+        changed = spans.join(new_spans, ZONE_DAY, "left_semi")
+        with cached(changed.unionByName(spans_reached_by(reports, spans))) as affected:
+            self._revise(Scope.of(affected), batch)
+
+    def _widen_spans(self, spans: DataFrame, batch: str) -> None:
+        """Merge the spans into their days, and note for each day how far they reach, so that few need be read."""
+        reach = local_rows(self._spark, last_days(spans).items(), self._reach.schema)
+        run_together(
+            self._spark,
+            lambda: self._spans.merge(spans, widest_spans, batch),
+            lambda: self._reach.merge(reach, lambda rows: rows.groupBy("target_day").agg(*maxima("last_day")), batch),
+        )
 
     def read(self) -> DataFrame:
         """The scores per service and target day, over all zones."""

@@ -1,14 +1,14 @@
 """Every query against its SQL definition, on realistic, awkward and empty tables; and the plans that they run."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from aftercast.definitions import has_definition
 from aftercast.queries import QUERIES
 from aftercast.schemas import INPUT_TABLES
-from tests.building import write_tables
+from tests.building import recording_writes, write_tables
 from tests.comparing import assert_same_rows, by_definition, plan_of
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -21,7 +21,13 @@ def folders(sample_dir, awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def written_plans():
+    with recording_writes() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, written_plans):
     """Rows and final plan of each selected query. Small jobs leave most cores idle, so several run at once."""
     foreign = spark.newSession()
     foreign.conf.set("spark.sql.session.timeZone", "America/St_Johns")
@@ -31,7 +37,8 @@ def results(request, spark, folders):
         result = QUERIES[name](foreign if tables == "awkward" else spark, folders[tables])
         return result.toArrow(), plan_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own if hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys((one["name"], one["tables"]) for one in selected)}
     pool.shutdown(cancel_futures=True)
@@ -59,3 +66,8 @@ def test_plan_needs_no_broadcast_no_product_and_no_python_per_row(results, table
 def test_empty_tables_give_an_empty_result(results, tables, name):
     rows, _ = results[name, tables].result()
     assert rows.num_rows == 0
+
+
+def test_nothing_that_the_queries_stored_needs_a_product_or_python_per_row(results, written_plans):
+    wait(results.values())
+    assert not [plan for plan in written_plans if re.search("NestedLoop|CartesianProduct|BatchEvalPython", plan)]

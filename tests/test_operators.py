@@ -82,10 +82,9 @@ def test_distinct_rows_tell_apart_what_plain_distinct_does(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Takes the ways meant for inputs that are too large to hash and have too many wordings for a column each."""
+    """Takes the ways meant for inputs that are too large to hash."""
     monkeypatch.setattr("aftercast.operators.joins.HASHED_INPUT_BYTES", 0)
     monkeypatch.setattr("aftercast.operators.intervals.MANY_SUMS", 0)
-    monkeypatch.setattr("aftercast.operators.averaging.MOST_WORDINGS", 0)
 
 
 @pytest.mark.parametrize("join", ["ShuffledHashJoin", "SortMergeJoin"])
@@ -217,11 +216,11 @@ def test_mean_direction_and_commonest_text(spark):
     assert_same_rows(means.select("reports", "wind_dir_deg", "main_desc"), expected)
 
 
-def test_nesting_in_parts_loses_and_adds_no_pair(spark, awkward_dir):
+def test_nesting_loses_and_adds_no_pair(spark, awkward_dir):
     forecasts, observations = read_history(spark, awkward_dir)
-    nested = materialise(nest(forecasts, distinct_reports(observations, MEASURES), part_size=5))
+    nested = materialise(nest(forecasts, distinct_reports(observations, MEASURES)))
     unnested = unnest_pairs(nested).drop("obs_wind_dir_deg")
     pairs = pair_forecasts(forecasts, observations, MEASURES).withColumn("forecast_before_hr", lead_hours())
     assert_same_rows(unnested, pairs.select(*unnested.columns))
-    assert max(Counter(rows_of(nested, *INTERVAL)).values()) > 3
+    assert max(Counter(rows_of(nested, *INTERVAL)).values()) == 1
     assert_as_defined(rmse_by_interval_length(nested), "forecast_vs_obs_rescore", awkward_dir)

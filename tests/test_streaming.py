@@ -1,8 +1,11 @@
 """Streams fed in several deliveries, out of order, with repeats across deliveries and a stop in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from aftercast.plans.ingest.ledger import RAW_FEEDS
+from aftercast.plans.ingest.ledger import RAW_FEEDS, Ledger
 from aftercast.plans.ingest.loading import Loader
 from aftercast.queries import QUERIES
 from aftercast.schemas import INPUT_TABLES
@@ -10,7 +13,7 @@ from aftercast.streaming.forecasts import LatestForecasts, LiveQuality, interlea
 from aftercast.streaming.ingest import VersionTracker, stream_landing_ingest
 from aftercast.streaming.observations import Uptime
 from tests.awkward import awkward_tables
-from tests.building import at, forecast, frame, report, stopping_before, write_landing, write_tables
+from tests.building import at, forecast, frame, recording_reads, report, stopping_before, write_landing, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, by_definition, rows_of
 
 # Each stream's inputs, and the last table that one of its batches writes.
@@ -53,6 +56,37 @@ def test_real_landing_folder_is_streamed_into_the_three_raw_tables(spark, tmp_pa
     assert_same_rows(loader.ledger.quarantine().select("file_path"), ledger.dropna().select("file_path"))
 
 
+def test_empty_file_that_lands_while_the_stream_runs_gets_its_entry(spark, tmp_path, warehouse):
+    session, ledger = spark.newSession(), Ledger(spark, warehouse)
+    places = {"landing": write_landing(tmp_path / "landing", {"first.json": "{}"}), "warehouse": warehouse}
+
+    def wait_for(batches):
+        deadline = time.monotonic() + 120
+        while len(ledger.batches()) < batches and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_landing_ingest, session, None, every="1 second", **places)
+        wait_for(1)
+        write_landing(tmp_path / "landing", {"nws/hourly/_empty.json": ""})
+        wait_for(2)
+        for stream in session.streams.active:
+            stream.stop()
+    assert rows_of(ledger.entries(), "reason") == [("missing_key",), ("not_json",)]
+
+
+def test_batch_after_200_days_reads_only_the_spans_that_it_can_reach(spark, warehouse):
+    def batch(forecasts=(), reports=()):
+        return interleave(frame(spark, "forecasts", forecasts), frame(spark, "observations", reports))
+
+    quality = LiveQuality(spark, warehouse)
+    quality.apply(batch([forecast(24 * day + 12, 24 * day + 36, temp_c=1.0) for day in range(200)]), "history")
+    with recording_reads("live_quality_spans") as days:
+        quality.apply(batch(reports=[report(24 * 9 + 3, temp_c=0.0)]), "next")
+    assert days == {"target_day=2022-01-09", "target_day=2022-01-10"}
+    assert rows_of(quality.read(), "target_day", "mae") == [(at(24 * 8).date(), 1.0)]
+
+
 def test_each_version_is_passed_on_once(spark, warehouse, awkward_dir):
     tracker, polls = VersionTracker(spark, warehouse), awkward_tables()["metno_polls"]
     for number, part in enumerate((polls[::2], polls)):

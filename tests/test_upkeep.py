@@ -1,21 +1,34 @@
 """Jobs that keep tables between runs: parameters, reruns, late data and stops."""
 
 import json
+from datetime import timezone
+from pathlib import Path
 
 import pytest
 
-from aftercast.plans.raw.layout import kma_target_range_read
+from aftercast.plans.raw.layout import kma_raw_compaction, kma_target_range_read
+from aftercast.plans.raw.wide import WideTable
+from aftercast.plans.runs.cycle import incremental_load_cycle, load_cycle_run
 from aftercast.plans.runs.providers import kma_landing_to_quality, owm_landing_to_quality, raw_to_quality
+from aftercast.plans.runs.screening import SET_ASIDE_REPORTS, screened_observations_to_quality
 from aftercast.plans.scores.daily import DailyQuality, quality_late_data_merge
-from aftercast.plans.scores.quality import BY_PERIOD, quality_by_lead, quality_by_period, quality_by_region
+from aftercast.plans.scores.quality import (
+    BY_PERIOD,
+    quality_by_lead,
+    quality_by_period,
+    quality_by_region,
+    quality_window_backfill,
+)
 from aftercast.plans.scores.scorecard import custom_metric_scorecard, read_criteria
+from aftercast.plans.standard.forecasts import standard_forecast_build
 from aftercast.plans.standard.observations import CurrentReports, observation_upsert, standard_observation_build
 from aftercast.plans.standard.services import service_dimension_upsert
-from aftercast.plans.verification.nested import forecast_vs_obs_rescore
-from aftercast.schemas import LONG, STRING, record
+from aftercast.plans.verification.nested import forecast_vs_obs_build, forecast_vs_obs_rescore
+from aftercast.plans.verification.pairs import forecast_obs_pairs
+from aftercast.schemas import INPUT_TABLES, LONG, STRING, record
 from aftercast.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.building import at, forecast, frame, report, stopping_before, write_tables
+from tests.building import at, forecast, frame, recording_writes, report, stopping_before, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 
 
@@ -86,6 +99,90 @@ def test_late_reports_rewrite_only_the_days_that_they_bear_on(spark, history, wa
     assert table.partitions(table.batches()[1:]) == ["2021-12-29"]
 
 
+def test_late_data_merge_takes_in_forecasts_added_since_its_first_run(spark, history, warehouse):
+    data_dir = history(forecasts=[forecast(-9, -8, -20, temp_c=1.0)], observations=[report(-9, temp_c=0.0)])
+    quality_late_data_merge(spark, data_dir, warehouse=warehouse)
+    history(forecasts=[forecast(-9, -8, -20, temp_c=2.0, service_id=12)])
+    merged = quality_late_data_merge(spark, data_dir, warehouse=warehouse)
+    assert rows_of(merged, "service_id", "mae", "first_errors") == [(11, 1.0, 1), (12, 2.0, 1)]
+    earlier = quality_late_data_merge(spark, data_dir, warehouse=warehouse, first_run_at=instant(-10))
+    assert rows_of(earlier, "service_id", "mae", "first_errors") == [(11, 1.0, 0), (12, 2.0, 0)]
+
+
+def instant(hours):
+    return at(hours).replace(tzinfo=timezone.utc)
+
+
+def test_window_replaces_its_whole_periods_and_no_others(spark, tmp_path, warehouse):
+    def folder(name, temp_c, starts):
+        stated = [forecast(start, start + 6, -900, temp_c=temp_c) for start in starts]
+        reports = [report(start + 5, temp_c=0.0) for start in starts]
+        return write_tables(tmp_path / name, dict(forecasts=stated, observations=reports, services=(), zones=()))
+
+    # Weeks begin 120 hours before the year and 48 and 216 hours into it.
+    quality_by_period(spark, folder("old", 1.0, [-121, -120, 47, 48, 216]), warehouse=warehouse)
+    window = {"warehouse": warehouse, "start": instant(0), "end": instant(216)}
+    data_dir = folder("new", 2.0, [-121, -120, 47, 216])
+    with stopping_before("month_mae"):
+        quality_window_backfill(spark, data_dir, **window)
+    quality_window_backfill(spark, data_dir, **window)
+    stored = BY_PERIOD.stored(spark, warehouse).read().selectExpr("period_start", "inline(performance)")
+    expected = [(at(-288), 1, 1.0), (at(-120), 2, 2.0), (at(216), 1, 1.0)]
+    assert_same_rows(stored.select("period_start", "pairs", "temp_c"), expected)
+
+    with recording_writes() as plans:
+        assert rows_of(quality_by_period(spark, data_dir, **window), "period_start") == [(at(-120),)]
+    for column in ("target_start", "observed_at"):
+        assert all(f"{bound}({column}," in plans[-1] for bound in ("GreaterThanOrEqual", "LessThan"))
+
+
+def test_stored_pairs_are_scored_without_their_sources(spark, awkward_dir, history, warehouse):
+    with pytest.raises(FileNotFoundError, match="no pairs"):
+        quality_by_lead(spark, history(), warehouse=warehouse, reuse_pairs=True)
+    forecast_obs_pairs(spark, awkward_dir, warehouse=warehouse)
+    for query in (quality_by_lead, quality_window_backfill):
+        assert_as_defined(query(spark, history(), warehouse=warehouse, reuse_pairs=True), query.__name__, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [kma_raw_compaction, kma_target_range_read, standard_forecast_build, forecast_vs_obs_build, forecast_obs_pairs],
+)
+def test_rebuild_keeps_nothing_that_its_input_has_lost(spark, awkward_dir, tmp_path, warehouse, query):
+    assert query(spark, awkward_dir, warehouse=warehouse).count() > 0
+    assert query(spark, write_tables(tmp_path, dict.fromkeys(INPUT_TABLES, ())), warehouse=warehouse).count() == 0
+
+
+def test_crowded_interval_is_one_record_and_shapes_join_after_the_last_shuffle(spark, history):
+    stated = [forecast(0, 1, place_id=place, temp_c=1.0) for place in range(25_000)]
+    with recording_writes() as plans:
+        nested = forecast_vs_obs_build(spark, history(forecasts=stated * 2, observations=[report(0, temp_c=0.0)]))
+    assert rows_of(nested.selectExpr("size(forecasts[0].forecast_data)")) == [(25_000,)]
+    assert plans[-1].index("BroadcastHashJoin") < plans[-1].index("Exchange")
+
+
+def test_load_cycle_survives_stops_and_then_changes_nothing(spark, awkward_dir, warehouse):
+    for table in ("ledger", "wide_kma", "load_cycle_runs"):
+        with stopping_before(table):
+            incremental_load_cycle(spark, awkward_dir, warehouse=warehouse)
+    incremental_load_cycle(spark, awkward_dir, warehouse=warehouse)
+    stored = set(Path(warehouse).rglob("*"))
+    assert_as_defined(load_cycle_run(spark, awkward_dir, warehouse=warehouse), "incremental_load_cycle", awkward_dir)
+    assert set(Path(warehouse).rglob("*")) == stored
+    assert_as_defined(WideTable(spark, warehouse).read(), "kma_wide_refresh", awkward_dir)
+
+
+def test_screening_accounts_for_every_report(spark, history, warehouse):
+    reports = [report(0, station_id=station, temp_c=temp_c) for station, temp_c in [(1, 0.0), (2, 50.0), (3, 9.0)]]
+    reports += [report(0, station_id=2, temp_c=2.0, received_at=at(1)), report(0, station_id=None, temp_c=4.0)]
+    reports += [report(0, station_id=4), report(0, station_id=5, zone_id=None, temp_c=1.0)]
+    data_dir = history(forecasts=[forecast(0, 1, temp_c=3.0)], observations=reports * 2)
+    assert rows_of(screened_observations_to_quality(spark, data_dir, warehouse=warehouse)) == [(11, 1, 1, 10.0, 1, 2.0)]
+    set_aside = Table(spark, f"{warehouse}/set_aside_observations", SET_ASIDE_REPORTS, "observed_day").read()
+    reasons = {2: "superseded", 3: "outlier", None: "no_station", 4: "no_temperature", 5: "no_zone"}
+    assert_same_rows(set_aside.select("station_id", "reason"), reasons.items())
+
+
 def test_upsert_resumes_after_a_stop_and_takes_in_a_week_that_has_grown(spark, history, warehouse):
     reports = awkward_tables()["observations"]
     data_dir = history(observations=reports[::2])
@@ -123,6 +220,14 @@ def test_merging_services_again_keeps_every_row(spark, awkward_dir, warehouse):
     assert set(rows_of(second, "outcome")) == {("kept",)}
 
 
+def test_merging_services_takes_in_renamed_and_new_ones(spark, tmp_path, warehouse):
+    for names in (["old", "dropped"], ["renamed", None, "added"]):
+        services = [{"service_id": key, "service_name": name} for key, name in enumerate(names) if name]
+        data_dir = write_tables(tmp_path / names[0], {"services": services, "observations": ()})
+        merged = service_dimension_upsert(spark, data_dir, warehouse=warehouse)
+    assert rows_of(merged, "service_id", "service_name") == [(0, "renamed"), (1, "dropped"), (2, "added")]
+
+
 def test_scorecard_follows_the_users_definition(spark, history, tmp_path):
     criteria = [
         {"measure": "temp_c", "tolerance": 0.3, "weight": 3},
@@ -150,6 +255,7 @@ def test_faulty_scorecard_definition_is_refused(tmp_path, fault):
         (owm_landing_to_quality, ["ledger", "owm_readings", "owm_quality"]),
         (kma_landing_to_quality, ["ledger", "kma_forecasts", "kma_quality"]),
         (raw_to_quality, ["hourly_temperatures", "places_without_zone"]),
+        (screened_observations_to_quality, ["clean_observations", "screened_quality"]),
     ],
 )
 def test_run_that_stops_at_each_stage_in_turn_ends_with_the_same_result(spark, awkward_dir, warehouse, query, stages):
