@@ -5,7 +5,7 @@ above ``j`` is ``sigmoid(score - thresholds[j])``. The model is fitted on a boun
 applied to all of them in one pass without a shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.llm.arrays import bounds_of, count_values, flat_bytes, mix, owners
+from aftercast.llm.arrays import bounds_of, count_values, flat_bytes, mix, owners, starts_run
 from aftercast.llm.texts import in_small_batches, over_texts, struct_array, whole_text
 from aftercast.llm.words import Words
 
 SAMPLE_ROWS = 10_000
 
 _BUCKET_BITS = 22
+_STEM_BYTES = 5
+# A text has hundreds of words but few marks of layout, which the penalty would otherwise hold too close to zero.
+_LAYOUT_SCALE = 8.0
 _SHARE_STEPS = np.arange(1, 10) / 10
 _ITERATIONS, _LEARNING_RATE = 250, 0.25
 
@@ -42,21 +45,21 @@ def _counted(hashes: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.n
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, bucket and value of every feature that is not zero.
 
-    These are the words that occur, the shares of the separators between them, and in tenths the shares of capitals
-    and of repeated word pairs.
+    These are the words and stems that occur, the shares of the separators between words, and in tenths the shares of
+    capitals and of repeated word pairs.
     """
     words = Words(texts)
-    text, bucket, _ = _counted(words.hashes, words.counts)
+    text, bucket, _ = _counted(np.column_stack([words.hashes, words.stems(_STEM_BYTES)]).ravel(), 2 * words.counts)
     features = [(text, bucket, np.ones(len(text)))]
     text, bucket, counts = _counted(words.separators(), words.counts)
-    features.append((text, bucket, np.sqrt(counts / words.counts[text])))
+    features.append((text, bucket, _LAYOUT_SCALE * counts / words.counts[text]))
 
     pairs, n_pairs = words.ngrams(2)
     repeated = (n_pairs - np.bincount(_counted(pairs, n_pairs)[0], minlength=len(texts))) / np.maximum(n_pairs, 1)
     data, bounds = flat_bytes(texts)
     capitals = np.diff(np.flatnonzero(data - ord("A") < 26).searchsorted(bounds)) / np.maximum(np.diff(bounds), 1)
     text, step = np.nonzero(np.hstack([share[:, None] >= _SHARE_STEPS for share in (repeated, capitals)]))
-    features.append((text, (mix(step + 1) >> 64 - _BUCKET_BITS).view(np.int64), np.ones(len(text))))
+    features.append((text, (mix(step + 1) >> 64 - _BUCKET_BITS).view(np.int64), np.full(len(text), _LAYOUT_SCALE)))
     return tuple(np.concatenate(column) for column in zip(*features))
 
 
@@ -88,6 +91,15 @@ def likelihood_gradients(scores: np.ndarray, grades: np.ndarray, free: np.ndarra
     return (reaches + exceeds - 1) / len(scores), by_free / len(scores)
 
 
+def _sparse_product(row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int) -> Callable:
+    """Multiplication of a vector by the sparse matrix with these cells."""
+    order = np.argsort(row, stable=True)
+    row, column, value = row[order], column[order], value[order]
+    firsts = np.flatnonzero(starts_run(row))
+    filled = row[firsts]
+    return lambda vector: np.bincount(filled, np.add.reduceat(np.float32(vector).take(column) * value, firsts), rows)
+
+
 def _fit(features: pa.ListArray, grades: np.ndarray, n_grades: int, sparsity: float) -> QualityModel:
     """Minimise the negative log-likelihood with a lasso penalty, by proximal Adam steps over the whole sample."""
     row, penalty = features.value_parent_indices().to_numpy(), sparsity / np.sqrt(len(grades))
@@ -97,12 +109,14 @@ def _fit(features: pa.ListArray, grades: np.ndarray, n_grades: int, sparsity: fl
     used = is_frequent[bucket]
     row, column, value = row[used], (np.cumsum(is_frequent) - 1)[bucket[used]], value[used]
     buckets = np.flatnonzero(is_frequent)
+    scores_of = _sparse_product(row, column, value, len(grades))
+    sums_by_feature = _sparse_product(column, row, value, len(buckets))
 
     parameters, mean, square = np.zeros((3, len(buckets) + n_grades - 1))
     weights, free = parameters[: len(buckets)], parameters[len(buckets) :]
     for iteration in range(1, _ITERATIONS + 1):
-        by_score, by_free = likelihood_gradients(np.bincount(row, weights[column] * value, len(grades)), grades, free)
-        gradient = np.concatenate([np.bincount(column, by_score[row] * value, len(buckets)), by_free])
+        by_score, by_free = likelihood_gradients(scores_of(weights), grades, free)
+        gradient = np.concatenate([sums_by_feature(by_score), by_free])
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         steps = _LEARNING_RATE * (1 - iteration / _ITERATIONS) / (np.sqrt(square / (1 - 0.99**iteration)) + penalty)

@@ -39,6 +39,10 @@ class Words:
         hashes[long] += np.add.reduceat(tails, bounds_of(extra)[:-1])
         return hashes
 
+    def stems(self, size: int) -> np.ndarray:
+        """For each word, a hash of its first ``size`` bytes, which its inflected forms share."""
+        return self._hash(self._starts, np.minimum(self._ends - self._starts, size))
+
     def separators(self) -> np.ndarray:
         """For each word, a hash of the spaces and punctuation that follow it in its text."""
         following = np.append(self._starts[1:], self._text_bounds[-1])[: len(self._starts)]
