@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, flat_bytes, mix, ranges, starts_run
-from aftercast.llm.suffix_arrays import common_prefixes, shared_windows, suffix_array
+from aftercast.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from aftercast.llm.texts import in_small_batches, text_chunks, text_key, whole_text
 from aftercast.operators.joins import lookup
 from aftercast.sources.scratch import materialise
@@ -64,7 +64,16 @@ class _Passages:
         moved = windows + (bounds[:-1] - firsts)[firsts.searchsorted(windows, "right") - 1]
         return _Passages(self.data[ranges(firsts, sizes)], self.text_keys[source], origins, bounds), moved
 
-    def places(self) -> dict:
+    def places_of(self, windows: np.ndarray, length: int) -> dict:
+        """A row that says where in their texts the windows lie."""
+        return self.covering(windows, length)[0]._places()
+
+    def sorted_run(self, windows: np.ndarray, length: int) -> dict:
+        """A row that carries the windows, in the order given, with just the bytes that they cover."""
+        excerpt, moved = self.covering(windows, length)
+        return excerpt._places() | {"data": excerpt.data.tobytes(), "windows": moved.astype(np.int32).tobytes()}
+
+    def _places(self) -> dict:
         return {"text_keys": self.text_keys, "origins": self.origins, "sizes": np.diff(self.bounds)}
 
 
@@ -169,7 +178,7 @@ def _search_shard(shard: pa.Table, length: int, merges: int) -> pa.Table:
     segment_at[starts] = np.repeat(np.arange(len(count)), count)
     is_window = segment_at[order] >= 0
     windows, opens = order[is_window], starts_run(content[is_window])
-    rows = [passages.covering(windows[~(opens & np.roll(opens, -1))], length)[0].places()]
+    rows = [passages.places_of(windows[~(opens & np.roll(opens, -1))], length)]
 
     leaving = windows[opens & (lanes[segment_at[windows]] > 0)]
     segment = segment_at[leaving]
@@ -177,19 +186,23 @@ def _search_shard(shard: pa.Table, length: int, merges: int) -> pa.Table:
     merge = mix(anchor[segment] + lane) % merges
     by_merge = np.argsort(merge, stable=True)
     for run in np.split(by_merge, np.flatnonzero(starts_run(merge[by_merge])))[1:]:
-        excerpt, moved = passages.covering(leaving[run], length)
-        payload = {"data": excerpt.data.tobytes(), "windows": moved.astype(np.int32).tobytes()}
-        rows.append({"merge": int(merge[run[0]]), **excerpt.places(), **payload})
+        rows.append({"merge": int(merge[run[0]]), **passages.sorted_run(leaving[run], length)})
     return _passage_rows(rows)
 
 
-def _merge_runs(runs: pa.Table, length: int) -> pa.Table:
-    data, offsets = flat_bytes(runs["data"].combine_chunks())
-    lists = (runs[name].combine_chunks() for name in ("text_keys", "origins", "sizes"))
-    text_keys, origins, sizes = (values.flatten().to_numpy(zero_copy_only=False) for values in lists)
-    windows = (np.frombuffer(run, np.int32) + offset for run, offset in zip(runs["windows"].to_pylist(), offsets))
-    passages = _Passages(data, text_keys, origins, bounds_of(sizes))
-    return _passage_rows([passages.covering(shared_windows(data, windows, length), length)[0].places()])
+def _search_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Merge a batch of runs at a time into the distinct windows so far, however many shards hold each of them."""
+    so_far = []
+    for batch in batches:
+        runs = pa.concat_tables([_passage_rows(so_far), pa.table(batch)], promote_options="permissive")
+        data, offsets = flat_bytes(runs["data"].combine_chunks())
+        lists = (runs[name].combine_chunks() for name in ("text_keys", "origins", "sizes"))
+        text_keys, origins, sizes = (values.flatten().to_numpy(zero_copy_only=False) for values in lists)
+        passages = _Passages(data, text_keys, origins, bounds_of(sizes))
+        windows = (np.frombuffer(run, np.int32) + offset for run, offset in zip(runs["windows"].to_pylist(), offsets))
+        merged, shared = merge_runs(data, windows, length)
+        so_far = [passages.sorted_run(merged, length)]
+        yield from _passage_rows([passages.places_of(shared, length)]).to_batches()
 
 
 def _repeated_places(texts: DataFrame, dedup: SubstringDedup) -> DataFrame:
@@ -208,8 +221,10 @@ def _repeated_places(texts: DataFrame, dedup: SubstringDedup) -> DataFrame:
     shards = pieces.withColumn("copy", copy).where("copy <= 2").join(wanted, _PIECE).groupBy("shard")
     found = materialise(shards.applyInArrow(lambda shard: _search_shard(shard, length, merges), _PASSAGES))
 
-    runs = found.where(F.col("merge").isNotNull()).groupBy("merge")
-    merged = runs.applyInArrow(lambda group: _merge_runs(group, length), _PASSAGES)
+    def search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_runs(batches, length)
+
+    merged = found.where(F.col("merge").isNotNull()).groupBy("merge").applyInArrow(search_runs, _PASSAGES)
     places = found.where(F.col("merge").isNull()).union(merged)
     each = places.select(F.inline(F.arrays_zip("text_keys", "origins", "sizes"))).toDF("text_key", "start", "size")
     return each.select("text_key", "start", (F.col("start") + F.col("size")).alias("end"))
@@ -246,4 +261,6 @@ def remove_repeated_strings(docs: DataFrame, dedup: SubstringDedup = SubstringDe
         F.concat("spans.start", F.array(n_bytes)),
         lambda start, end: F.substring("data", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
     )
-    return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", F.concat_ws("", between).cast("binary").alias("kept"))
+    # The casts to text and back leave the bytes as they are, valid UTF-8 or not.
+    kept = F.concat_ws("", between).cast("binary")
+    return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))

@@ -70,10 +70,11 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     return (np.repeat(match_ends, np.diff(fresh, append=size)) - np.arange(size))[order]
 
 
-def shared_windows(data: np.ndarray, runs: Iterable[np.ndarray], length: int) -> np.ndarray:
-    """The starts whose ``length`` bytes occur in more than one run. Each run lists distinct strings in byte order.
+def merge_runs(data: np.ndarray, runs: Iterable[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs merged into one, and the starts whose ``length`` bytes occur in more than one of them.
 
-    Runs are merged two at a time, by a binary search in the longer for each string of the shorter.
+    A run lists the starts of distinct strings in byte order. Runs are merged two at a time, by a binary search in
+    the longer for each string of the shorter.
     """
     strings = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
     waiting, shared = deque(runs), [np.empty(0, np.int64)]
@@ -84,4 +85,4 @@ def shared_windows(data: np.ndarray, runs: Iterable[np.ndarray], length: int) ->
         found = known.take(places, mode="clip") == sought
         shared += [shorter[found], longer[places[found]]]
         waiting.append(np.insert(longer, places[~found], shorter[~found]))
-    return np.concatenate(shared)
+    return waiting[0], np.concatenate(shared)

@@ -10,7 +10,7 @@ import pytest
 
 from aftercast.llm.queries import repeated_string_removal
 from aftercast.llm.substring_dedup import SubstringDedup, remove_repeated_strings
-from aftercast.llm.suffix_arrays import common_prefixes, shared_windows, suffix_array
+from aftercast.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from aftercast.llm.tables import read_text_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -46,12 +46,14 @@ def test_merging_finds_the_windows_of_several_runs():
     runs = [{text[at : at + 6]: at for at in range(first, first + 80)} for first in range(0, 560, 80)]
     counts = Counter(window for run in runs for window in run)
     in_order = [np.array([run[window] for window in sorted(run)]) for run in runs]
-    found = shared_windows(np.frombuffer(text, np.uint8), in_order, 6)
+    merged, found = merge_runs(np.frombuffer(text, np.uint8), in_order, 6)
+    assert [text[at : at + 6] for at in merged] == sorted(counts)
     assert set(found) == {at for run in runs for window, at in run.items() if counts[window] > 1}
 
 
 @pytest.mark.parametrize("length", [1, 12])
-def test_repeats_across_many_tiny_pieces_shards_and_merges(spark, length):
+def test_repeats_across_many_tiny_pieces_shards_and_merges(spark, monkeypatch, length):
+    monkeypatch.setattr("aftercast.llm.texts.BATCH_BYTES", 300)
     random = Random(3)
     passage = prose(random, 12)
     texts = [
