@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from aftercast.queries import QUERIES
 from aftercast.session import build_session
 from aftercast.sources.kma import BAD_ITEM_POLICIES
 
+Queries = Mapping[str, Callable[..., DataFrame]]
+
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
@@ -42,15 +44,15 @@ def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFram
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=hint, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Queries = QUERIES) -> argparse.ArgumentParser:
     """The parser for all commands."""
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to write the result to, as Parquet")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if there is no --output")
 
-    parser = argparse.ArgumentParser(prog="aftercast", description="Load, match and score weather forecasts.")
+    parser = argparse.ArgumentParser(prog="aftercast", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         about = inspect.getdoc(query).replace("``", "")
         command = commands.add_parser(name, parents=[result], help=about.partition("\n")[0], description=about)
         command.add_argument("--data", dest="data_dir", help="folder of the input tables")
@@ -70,14 +72,14 @@ def query_warehouse(spark: SparkSession, statement: str, warehouse: str, metric:
     return spark.sql(statement)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Queries = QUERIES) -> None:
     """Run one command in the active session, or in a new one with the recommended settings."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     command, output, shown = (options.pop(name) for name in ("command", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aftercast").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = {**QUERIES, "sql": query_warehouse}[command](spark, **options)
+    result = {**queries, "sql": query_warehouse}[command](spark, **options)
     if output:
         result.write.parquet(output)
     elif shown:
