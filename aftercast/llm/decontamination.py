@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, owners, ranges
 from aftercast.llm.latent import Terms, randomised_svd, sum_rows, unit_rows, weigh_terms, word_matrix
-from aftercast.llm.texts import in_small_batches, over_texts, whole_text
+from aftercast.llm.texts import in_small_batches, over_texts, readable_text
 from aftercast.llm.words import Words
 from aftercast.sources.scratch import materialise
 
@@ -77,8 +77,8 @@ def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame
                 rows += [item | {"words": padded[start : start + 2 * _STRIDE]} for start in starts]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
+    answer = readable_text("answer") if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text"), answer.alias("answer"))
     passages = in_small_batches(items).mapInArrow(cut, "item_id long, words array<long>, answer binary")
     return passages.groupBy("words", "answer").agg(F.min("item_id").alias("item_id"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import count_values, owners
-from aftercast.llm.texts import text_chunks, whole_text
+from aftercast.llm.texts import readable_text, text_chunks
 from aftercast.llm.words import Words
 
 TERM_BITS = 17
@@ -71,8 +71,8 @@ def weigh_terms(passages: DataFrame, docs: DataFrame) -> Terms:
                 holders += np.bincount(cells & (2**TERM_BITS - 1), minlength=len(buckets))
         yield pa.record_batch({"term": np.flatnonzero(holders), "n": holders[holders > 0]})
 
-    counted = docs.select(whole_text().alias("text")).mapInArrow(count, "term long, n long").groupBy("term").sum("n")
-    term, n = (column.to_numpy() for column in counted.toArrow().columns)
+    counted = docs.select(readable_text().alias("text")).mapInArrow(count, "term long, n long")
+    term, n = (column.to_numpy() for column in counted.groupBy("term").sum("n").toArrow().columns)
     holders = np.bincount(term, n, len(buckets))
     idf = np.log((holders[0] + 2) / (holders + 1)).astype(np.float32)
     idf[0] = 0

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, count_values, mix, owners, starts_run
-from aftercast.llm.texts import in_small_batches, keep_rows, over_texts, row_key, struct_array, text_chunks, whole_text
+from aftercast.llm.texts import (
+    in_small_batches,
+    keep_rows,
+    over_texts,
+    readable_text,
+    row_key,
+    struct_array,
+    text_chunks,
+)
 from aftercast.llm.words import Words
 from aftercast.operators.components import connected_components
 from aftercast.operators.joins import lookup
@@ -164,7 +172,7 @@ def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:
 
 
 def _forests(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    texts = docs.select(row_key().alias("row_key"), whole_text().alias("text")).dropDuplicates(["row_key"])
+    texts = docs.select(row_key().alias("row_key"), readable_text().alias("text")).dropDuplicates(["row_key"])
     visits = _tiles(nodes, join.block_ngrams).join(nodes, "node").join(texts, "row_key")
     home, visited = F.col("home"), F.struct("anchor", "block")
     # Within one block all nodes are on side 0; between two blocks the sides are 1 and -1.

@@ -154,3 +154,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str, *, archive: str | None =
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is directly linked to."""
     return near_duplicate_classes(read_text_table(spark, data_dir, "documents"))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_verdicts,
+        byte_pair_round_trip,
+        exact_duplicate_groups,
+        secret_findings,
+        document_token_counts,
+        quality_grades,
+        benchmark_leaks,
+        repeated_string_removal,
+        warc_round_trip,
+        near_duplicate_links,
+    )
+}

@@ -23,6 +23,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def readable_text(column: str = "text") -> Column:
+    """The whole text for Python to read, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def text_key(sha256: Column | None = None) -> Column:
     """128 bits of the text's SHA-256, which stand for the text in joins. Pass the hex digest if it is known."""
     return F.unhex(F.substring(F.sha2(whole_text(), 256) if sha256 is None else sha256, 1, 32))
@@ -68,7 +73,7 @@ def over_texts(
         yield from compute(texts[bounds] for texts in batches for bounds in text_chunks(texts, chunk_bytes))
 
     # The mark keeps Catalyst from evaluating the column once for a filter and again for the result.
-    return F.arrow_udf(run, result_type).asNondeterministic()(whole_text())
+    return F.arrow_udf(run, result_type).asNondeterministic()(readable_text())
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:

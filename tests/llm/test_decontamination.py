@@ -74,7 +74,8 @@ def test_copies_and_rewordings_are_found_among_more_items_than_dimensions(spark)
 def test_odd_rows_long_texts_and_the_answer_check(spark, index_words):
     random = Random(3)
     question, passage = prose(random, 45), prose(random, 40)
-    items = [(7, question, "forty two"), (8, question, "forty two"), (None, passage, None), (1, None, ""), (2, "word", "")]
+    items = [(7, question, "forty two"), (8, question, "forty two"), (None, passage, None)]
+    items += [(1, None, ""), (2, "word", "")]
     texts = [f"{prose(random, 150_000)} {question}", "clean", f"{reworded(random, question)} Forty-two!"]
     rows = with_odd_rows([*texts, f"{reworded(random, question)} forty one", passage])
     docs, benchmark = documents(spark, rows), with_clashing_columns(table(spark, items * 2, ITEMS))

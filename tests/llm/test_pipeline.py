@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aftercast.llm.byte_bpe import Vocabulary, decode
 from aftercast.llm.queries import BYTE_VOCABULARY
@@ -49,3 +50,11 @@ def test_run_encodes_each_surviving_document_once(spark, corpus):
 @pytest.mark.parametrize("stage", dict(STAGES))
 def test_empty_input_gives_an_empty_output(spark, corpus, stage):
     assert dict(STAGES)[stage](spark, documents(spark, []), corpus[0]).collect() == []
+
+
+@pytest.mark.parametrize("stage", dict(STAGES))
+def test_bytes_that_are_not_utf8_and_unusual_columns_pass(spark, corpus, stage):
+    folder, rows, _ = corpus
+    broken = F.concat(F.col("text").cast("binary"), F.lit(b" \xc3")).cast("string")
+    columns = {"text": broken, "a.b": F.create_map(F.lit(1), F.lit(2)), "doc_id": F.col("doc_id").cast("int")}
+    assert dict(STAGES)[stage](spark, documents(spark, rows[:3]).withColumns(columns), folder).count() == 3

@@ -5,7 +5,8 @@ from base64 import b32encode
 from hashlib import sha1
 from random import Random
 
-from aftercast.llm.queries import warc_round_trip
+from aftercast.cli import main
+from aftercast.llm.queries import QUERIES
 from aftercast.llm.tables import read_text_table
 from aftercast.llm.warc import WarcLayout, read_warc, resolve_revisits, write_warc
 from aftercast.llm.warc_format import http_payload
@@ -32,7 +33,8 @@ def record(block, **headers):
 
 
 def test_chunked_framing():
-    assert http_payload(CHUNKED + b"2;note=1\r\n\r\n\r\nA \r\n0123456789\r\n0\r\nTrailer: x\r\n\r\n") == b"\r\n0123456789"
+    chunks = b"2;note=1\r\n\r\n\r\nA \r\n0123456789\r\n0\r\nTrailer: x\r\n\r\n"
+    assert http_payload(CHUNKED + chunks) == b"\r\n0123456789"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n3\r\nabc") == b"3\r\nabc"
     for broken in (b"3\r\nabc\r\n", b"4\r\nabc\r\n0\r\n\r\n", b"xyz\r\n", b"f" * 30 + b"\r\n"):
         assert http_payload(CHUNKED + broken) is None
@@ -44,7 +46,8 @@ def test_round_trip_with_segments_spread_over_files(spark, tmp_path):
     texts = [prose(random, 300), "日本" * 500, lookalike * 20, prose(random, 9000), "ab", "ab", *[prose(random, 99)] * 40]
     rows, urls = with_odd_rows(texts), [None, "", "http://a.test/é x\r\nWARC-Type: revisit", "http://b.test/"]
     pages = with_clashing_columns(table(spark, [(key, urls[(key or 0) % 4], html) for key, html in rows], PAGES))
-    write_warc(pages, f"{tmp_path}/out", WarcLayout(segment_bytes=101, chunk_bytes=7, records_per_file=50, revisit_bytes=3))
+    layout = WarcLayout(segment_bytes=101, chunk_bytes=7, records_per_file=50, revisit_bytes=3)
+    write_warc(pages, f"{tmp_path}/out", layout)
     files = list(tmp_path.glob("out/part-*.warc.gz"))
     assert len(files) > 20 and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem", "payload"]
@@ -84,6 +87,8 @@ def test_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert resolve_revisits(read_warc(spark, f"{tmp_path}/out")).collect() == []
 
 
-def test_report_on_the_sample(spark, sample_dir):
+def test_command_keeps_the_archive_and_reports_on_the_sample(spark, sample_dir, tmp_path):
+    main(["warc_round_trip", "--data", sample_dir, "--archive", f"{tmp_path}/a", "--output", f"{tmp_path}/b"], QUERIES)
+    assert list(tmp_path.glob("a/*.warc.gz"))
     rows = rows_of(read_text_table(spark, sample_dir, "pages"), "page_id", "html")
-    assert_same_rows(warc_round_trip(spark, sample_dir), [row[:-1] for row in expected_records(rows)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/b"), [row[:-1] for row in expected_records(rows)])
