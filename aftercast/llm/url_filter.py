@@ -74,15 +74,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     winners = materialise(_winning_rules(known, rules))
 
     strongest = F.max(F.struct(F.col("verdict") == ALLOW, F.length("rule"), "rule", "verdict"))
-    ruled_members = known.join(classes, "node").join(winners, ["host", "path"])
+    ruled_members = lookup(lookup(known, classes, ["node"]), winners, ["host", "path"])
     inherited = lookup(classes, ruled_members.groupBy("root").agg(strongest.alias("inherited")), ["root"], "left")
-    return (
-        pages.join(winners, ["host", "path"], "left")
-        .join(inherited, "node", "left")
-        .select(
-            *("page_id", "host", "path", "rule"),
-            F.coalesce("verdict", "inherited.verdict", F.lit(ALLOW)).alias("verdict"),
-            F.col("root").alias("alias_class"),
-            F.when(F.col("rule").isNull(), F.col("inherited.rule")).alias("alias_rule"),
-        )
+    return lookup(lookup(pages, winners, ["host", "path"], "left"), inherited, ["node"], "left").select(
+        *("page_id", "host", "path", "rule"),
+        F.coalesce("verdict", "inherited.verdict", F.lit(ALLOW)).alias("verdict"),
+        F.col("root").alias("alias_class"),
+        F.when(F.col("rule").isNull(), F.col("inherited.rule")).alias("alias_rule"),
     )
