@@ -5,7 +5,7 @@ above ``j`` is ``sigmoid(score - thresholds[j])``. The model is fitted on a boun
 applied to all of them in one pass without a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.llm.arrays import bounds_of, count_values, flat_bytes, mix, owners, starts_run
+from aftercast.llm.arrays import bounds_of, count_values, flat_bytes, mix, owners
 from aftercast.llm.texts import in_small_batches, over_texts, struct_array, whole_text
 from aftercast.llm.words import Words
+from aftercast.sources.scratch import materialise
 
 SAMPLE_ROWS = 10_000
 
@@ -25,6 +26,7 @@ _STEM_BYTES = 5
 _LAYOUT_SCALE = 8.0
 _SHARE_STEPS = np.arange(1, 10) / 10
 _ITERATIONS, _LEARNING_RATE = 250, 0.25
+_BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -91,32 +93,52 @@ def likelihood_gradients(scores: np.ndarray, grades: np.ndarray, free: np.ndarra
     return (reaches + exceeds - 1) / len(scores), by_free / len(scores)
 
 
-def _sparse_product(row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int) -> Callable:
-    """Multiplication of a vector by the sparse matrix with these cells."""
-    order = np.argsort(row, stable=True)
-    row, column, value = row[order], column[order], value[order]
-    firsts = np.flatnonzero(starts_run(row))
-    filled = row[firsts]
-    return lambda vector: np.bincount(filled, np.add.reduceat(np.float32(vector).take(column) * value, firsts), rows)
-
-
-def _fit(features: pa.ListArray, grades: np.ndarray, n_grades: int, sparsity: float) -> QualityModel:
+class _SampleMatrix:
+    """The sample's features whose mean value exceeds ``least_mean``, held in blocks of rows to spare memory."""
+
+    def __init__(self, features: pa.ChunkedArray, least_mean: float):
+        blocks = [features[first : first + _BLOCK_ROWS] for first in range(0, len(features), _BLOCK_ROWS)]
+        totals = np.zeros(2**_BUCKET_BITS, np.float32)
+        for _, bucket, value in map(self._cells, blocks):
+            np.add.at(totals, bucket, value)
+        is_used = totals > least_mean * len(features)
+        self.buckets, self._blocks = np.flatnonzero(is_used), []
+        for block in blocks:
+            row, bucket, value = self._cells(block)
+            used = is_used[bucket]
+            column = self.buckets.searchsorted(bucket[used]).astype(np.int32)
+            self._blocks.append((np.bincount(row[used], minlength=len(block)), column, value[used]))
+
+    @staticmethod
+    def _cells(block: pa.ChunkedArray) -> list[np.ndarray]:
+        lists = block.combine_chunks()
+        return [field.to_numpy() for field in (lists.value_parent_indices(), *lists.flatten().flatten())]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        sums = [
+            np.add.reduceat(np.append(weights.take(column) * value, 0), bounds_of(counts)[:-1]) * (counts > 0)
+            for counts, column, value in self._blocks
+        ]
+        return np.concatenate(sums)
+
+    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        return sum(
+            np.bincount(column, np.repeat(by_row[first : first + _BLOCK_ROWS], counts) * value, len(self.buckets))
+            for first, (counts, column, value) in zip(range(0, len(by_row), _BLOCK_ROWS), self._blocks)
+        )
+
+
+def _fit(features: pa.ChunkedArray, grades: np.ndarray, n_grades: int, sparsity: float) -> QualityModel:
     """Minimise the negative log-likelihood with a lasso penalty, by proximal Adam steps over the whole sample."""
-    row, penalty = features.value_parent_indices().to_numpy(), sparsity / np.sqrt(len(grades))
-    bucket, value = (field.to_numpy() for field in features.flatten().flatten())
+    penalty = sparsity / np.sqrt(len(grades))
     # A feature's gradient never exceeds its mean value, so the penalty would hold the rarer ones at zero.
-    is_frequent = np.bincount(bucket, value) / len(grades) > penalty
-    used = is_frequent[bucket]
-    row, column, value = row[used], (np.cumsum(is_frequent) - 1)[bucket[used]], value[used]
-    buckets = np.flatnonzero(is_frequent)
-    scores_of = _sparse_product(row, column, value, len(grades))
-    sums_by_feature = _sparse_product(column, row, value, len(buckets))
-
+    matrix = _SampleMatrix(features, least_mean=penalty)
+    buckets = matrix.buckets
     parameters, mean, square = np.zeros((3, len(buckets) + n_grades - 1))
     weights, free = parameters[: len(buckets)], parameters[len(buckets) :]
     for iteration in range(1, _ITERATIONS + 1):
-        by_score, by_free = likelihood_gradients(scores_of(weights), grades, free)
-        gradient = np.concatenate([sums_by_feature(by_score), by_free])
+        by_score, by_free = likelihood_gradients(matrix.times(weights), grades, free)
+        gradient = np.concatenate([matrix.transposed_times(by_score), by_free])
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         steps = _LEARNING_RATE * (1 - iteration / _ITERATIONS) / (np.sqrt(square / (1 - 0.99**iteration)) + penalty)
@@ -139,11 +161,11 @@ def fit_quality_model(
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     texts = in_small_batches(docs).select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade")
     features = over_texts(_feature_lists, "array<struct<bucket: int, value: float>>").alias("features")
-    sample = texts.agg(F.max(whole_text()).alias("text")).select("doc_id", "grade", features).toArrow()
+    in_order = materialise(texts.agg(F.max(whole_text()).alias("text"))).orderBy("doc_id")
+    sample = in_order.select("grade", features).toArrow()
     if not len(sample):
         return QualityModel(np.empty(0, np.int64), np.empty(0), np.full(n_grades - 1, -np.inf))
-    sample = sample.sort_by("doc_id")
-    return _fit(sample["features"].combine_chunks(), sample["grade"].to_numpy(), n_grades, sparsity)
+    return _fit(sample["features"], sample["grade"].to_numpy(), n_grades, sparsity)
 
 
 def _score(model: QualityModel) -> Column:
