@@ -2,7 +2,7 @@
 
 1. One pass gives every document its band hashes. Documents with equal n-gram sets become one weighted node.
 2. A shuffle on the band hashes finds the buckets that hold several nodes.
-3. Each node lives with the lowest node of its buckets, its anchor, in blocks of bounded size. A tile is a pair of
+3. Each node lives in its most crowded bucket, its anchor, which is cut into bounded blocks. A tile is a pair of
    blocks, and a text travels only to the tiles where it may meet a bucket-mate. Every candidate pair thus lies in
    exactly one tile, however many bands it shares, and a crowded bucket is spread over many tasks.
 4. A tile verifies its candidates on the full n-gram sets. It returns link counts and a spanning forest, not pairs.
@@ -116,9 +116,10 @@ def _nodes(signatures: DataFrame) -> DataFrame:
 def _tiles(nodes: DataFrame, block_ngrams: int) -> DataFrame:
     """Per node that shares a bucket: its own block ``home``, and in a row each the anchors that it must visit."""
     banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    crowds = banded.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("n")).where("n > 1")
-    members = materialise(lookup(banded, crowds.drop("n"), ["bucket"]))
-    anchors = materialise(members.groupBy("node", "size").agg(F.min("lowest").alias("anchor")))
+    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    members = materialise(lookup(banded, crowds, ["bucket"]))
+    most_crowded = F.max(F.struct("crowd", "bucket"))["bucket"]
+    anchors = materialise(members.groupBy("node", "size").agg(most_crowded.alias("anchor")))
 
     share = F.least(F.greatest(F.col("size") / block_ngrams, F.lit(1 / _BLOCK_NODES)), F.lit(1.0))
     blocks = materialise(anchors.groupBy("anchor").agg(F.ceil(F.sum(share)).alias("blocks")))
