@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, flat_bytes, owners, ranges
 from aftercast.llm.merging import merge_pairs
-from aftercast.llm.texts import chunks_by_size, over_texts, struct_array
+from aftercast.llm.texts import chunks_by_size, in_small_batches, over_texts, struct_array
 
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -172,7 +172,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         with closing(_Codec(vocabulary)) as codec:
             yield from map(codec.encode, chunks)
 
-    return docs.withColumn("ids", over_texts(run, "array<int>", _ENCODED_BYTES))
+    return in_small_batches(docs).withColumn("ids", over_texts(run, "array<int>", _ENCODED_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -182,7 +182,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         with closing(_Codec(vocabulary)) as codec:
             yield from map(codec.decode, batches)
 
-    return rows.withColumn("decoded", F.arrow_udf(run, "binary")(F.col("ids").cast("array<int>")))
+    return in_small_batches(rows).withColumn("decoded", F.arrow_udf(run, "binary")(F.col("ids").cast("array<int>")))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -194,4 +194,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield struct_array(ids=ids, decoded=codec.decode(ids))
 
     coded = over_texts(run, "struct<ids: array<int>, decoded: binary>", _ENCODED_BYTES)
-    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return in_small_batches(docs).select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
