@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from aftercast.llm.merging import merge_pairs
-from aftercast.llm.texts import over_texts
+from aftercast.llm.texts import in_small_batches, over_texts
 
 # Normalised text has this mark for a space. No piece holds it after another character, so merges stay inside words.
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
@@ -69,4 +69,4 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
             words = (_WORD.findall(normalise(text)) for text in texts.to_pylist())
             yield pa.array([sum(map(tokens_in, found)) for found in words], pa.int64())
 
-    return docs.withColumn("n_tokens", over_texts(count, "long"))
+    return in_small_batches(docs).withColumn("n_tokens", over_texts(count, "long"))
