@@ -5,8 +5,11 @@
 3. Each node lives in its most crowded bucket, its anchor, which is cut into bounded blocks. A tile is a pair of
    blocks, and a text travels only to the tiles where it may meet a bucket-mate. Every candidate pair thus lies in
    exactly one tile, however many bands it shares, and a crowded bucket is spread over many tasks.
-4. A tile verifies its candidates on the full n-gram sets. It returns link counts and a spanning forest, not pairs.
+4. A tile verifies all that meet in it on their full n-gram sets, and returns link counts and a spanning forest.
 5. The connected components of the forests are the classes.
+
+Tiles grow with the square of a crowd. So a crowd's nodes are first compared with its most typical one, the pivot.
+Those very close to it, the core, are provably all linked to each other, and the tiles among them are never formed.
 """
 
 import math
@@ -16,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, count_values, mix, owners, starts_run
@@ -50,7 +53,7 @@ class JaccardJoin:
 
     ngram_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 0.99999
     most_hashes: int = 256
     block_ngrams: int = 2**19
 
@@ -113,22 +116,84 @@ def _nodes(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, block_ngrams: int) -> DataFrame:
-    """Per node that shares a bucket: its own block ``home``, and in a row each the anchors that it must visit."""
-    banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    members = materialise(lookup(banded, crowds, ["bucket"]))
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each node in each of its buckets that holds others too, with the size of that ``crowd``."""
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+    return lookup(banded, banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), ["bucket"])
+
+
+def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their text, their ``anchor`` and their number of bucket ``mates``."""
+    texts = docs.select(row_key().alias("row_key"), readable_text().alias("text")).dropDuplicates(["row_key"])
     most_crowded = F.max(F.struct("crowd", "bucket"))["bucket"]
-    anchors = materialise(members.groupBy("node", "size").agg(most_crowded.alias("anchor")))
+    anchors = members.groupBy("node").agg(most_crowded.alias("anchor"), F.sum("crowd").alias("mates"))
+    return nodes.join(anchors, "node").join(texts, "row_key").drop("row_key", "fingerprint", "buckets")
+
+
+def _blocks_needed(join: JaccardJoin) -> Column:
+    share = F.greatest(F.col("size") / join.block_ngrams, F.lit(1 / _BLOCK_NODES))
+    # Whole numbers add up alike in any order, so every evaluation cuts an anchor into the same blocks.
+    return F.ceil(F.sum(F.ceil(F.least(share, F.lit(1.0)) * _BLOCK_NODES)) / _BLOCK_NODES).alias("blocks")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks")
 
-    share = F.least(F.greatest(F.col("size") / block_ngrams, F.lit(1 / _BLOCK_NODES)), F.lit(1.0))
-    blocks = materialise(anchors.groupBy("anchor").agg(F.ceil(F.sum(share)).alias("blocks")))
-    home = F.struct("anchor", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    homes = anchors.join(blocks, "anchor").select("node", home.alias("home"))
 
-    present = members.join(anchors, "node").select("bucket", "anchor").distinct()
-    visits = lookup(members, present, ["bucket"]).select("node", "anchor").distinct()
-    return visits.join(blocks, "anchor").join(homes, "node")
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
+
+
+def _sets_of(rows: pa.Table, join: JaccardJoin) -> list[np.ndarray]:
+    texts = rows["text"].combine_chunks()
+    return [ngrams for bounds in text_chunks(texts) for ngrams in _ngram_sets(texts[bounds], join.ngram_words)]
+
+
+def _close_to_pivot(block: pa.Table, join: JaccardJoin) -> pa.Table:
+    """The nodes that use less than half of the slack between the pivot and the threshold.
+
+    If two sets lack l and m of the pivot's p n-grams and add a and b, their similarity is at least
+    (p - l - m) / (p + a + b). That reaches the threshold t whenever (l + t a) + (m + t b) <= (1 - t) p.
+    """
+    sets = _sets_of(block, join)
+    pivot = sets[block["node"].index(block["pivot"][0]).as_py()]
+    shared = np.array([len(np.intersect1d(ngrams, pivot, assume_unique=True)) for ngrams in sets])
+    used = len(pivot) - shared + join.threshold * (np.array(list(map(len, sets))) - shared)
+    is_close = 2 * used < (1 - join.threshold) * len(pivot) - 1e-6
+    return block.filter(is_close & block["at_home"].to_numpy()).select(["node", "pivot", "copies"])
+
+
+def _cores(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The nodes in the core of an anchor of several blocks, each with the core's ``pivot``."""
+    pivot = F.max(F.struct("mates", "copies", "node"))["node"].alias("pivot")
+    crowds = candidates.groupBy("anchor").agg(_blocks_needed(join), pivot).where("blocks > 1")
+    blocks = F.when(F.col("node") == F.col("pivot"), _all_blocks()).otherwise(F.array(_own_block()))
+    dealt = lookup(candidates, crowds, ["anchor"]).withColumn("block", F.explode(blocks))
+    rows = dealt.select("pivot", "block", "node", "copies", "text", (F.col("block") == _own_block()).alias("at_home"))
+    schema = "node long, pivot long, copies long"
+    return rows.groupBy("pivot", "block").applyInArrow(lambda block: _close_to_pivot(block, join), schema)
+
+
+def _tiles(candidates: DataFrame, members: DataFrame, cores: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each candidate once for every tile, from block ``lower`` to ``upper``, in which it may have to meet another."""
+    # A core counts as an anchor of its own.
+    anchor = F.struct(F.col("anchor").alias("bucket"), F.col("pivot").isNotNull().alias("is_core")).alias("anchor")
+    anchors = candidates.join(cores, "node", "left").select("node", "size", anchor)
+    anchors = materialise(lookup(anchors, anchors.groupBy("anchor").agg(_blocks_needed(join)), ["anchor"]))
+    homes = anchors.select("node", F.struct("anchor", _own_block().alias("block")).alias("home"))
+
+    present = members.join(anchors, "node").select("bucket", "anchor", "blocks").distinct()
+    visits = lookup(members, present, ["bucket"]).select("node", "anchor", "blocks").distinct().join(homes, "node")
+    visits = visits.where("NOT (anchor.is_core AND anchor = home.anchor)").join(candidates.drop("anchor"), "node")
+    home, visited = F.col("home"), F.struct("anchor", "block")
+    # Within one block all nodes are on side 0; between two blocks the sides are 1 and -1.
+    side = F.when(home < visited, 1).when(home > visited, -1).otherwise(0)
+    return visits.withColumn("block", F.explode(_all_blocks())).select(
+        F.least(home, visited).alias("lower"),
+        F.greatest(home, visited).alias("upper"),
+        side.alias("side"),
+        *("node", "copies", "text"),
+    )
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -159,13 +224,9 @@ def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:
     """Per node of a tile with links: the documents it is linked to, and the lowest node that it reaches."""
     tile = tile.sort_by("node")
     node, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-    linked = np.zeros((len(tile), len(tile)), bool)
-    for band in tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
-        linked |= band == band[:, None]
-    linked &= (side == -side[:, None]) & (node != node[:, None])
+    linked = (side == -side[:, None]) & (node != node[:, None])
     if linked.any():
-        texts = tile["text"].combine_chunks()
-        sets = [ngrams for bounds in text_chunks(texts) for ngrams in _ngram_sets(texts[bounds], join.ngram_words)]
+        sets = _sets_of(tile, join)
         sizes, overlaps = np.array(list(map(len, sets))), _overlaps(sets)
         linked &= overlaps / (sizes + sizes[:, None] - overlaps) >= join.threshold
     found = pa.table({"node": node, "peer": node[_lowest_linked(linked)], "links": linked @ copies})
@@ -173,19 +234,14 @@ def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:
 
 
 def _forests(docs: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    texts = docs.select(row_key().alias("row_key"), readable_text().alias("text")).dropDuplicates(["row_key"])
-    visits = _tiles(nodes, join.block_ngrams).join(nodes, "node").join(texts, "row_key")
-    home, visited = F.col("home"), F.struct("anchor", "block")
-    # Within one block all nodes are on side 0; between two blocks the sides are 1 and -1.
-    side = F.when(home < visited, 1).when(home > visited, -1).otherwise(0)
-    dealt = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.least(home, visited).alias("lower"),
-        F.greatest(home, visited).alias("upper"),
-        side.alias("side"),
-        *("node", "copies", "buckets", "text"),
-    )
-    tiles = dealt.groupBy("lower", "upper")
-    return tiles.applyInArrow(lambda tile: _verify(tile, join), "node long, peer long, links long")
+    """Edges from ``node`` to ``peer`` that span the classes, with ``links`` that add up to each node's."""
+    members = materialise(_bucket_members(nodes))
+    candidates = materialise(_candidates(docs, nodes, members))
+    cores = materialise(_cores(candidates, join))
+    tiles = _tiles(candidates, members, cores, join).groupBy("lower", "upper")
+    verified = tiles.applyInArrow(lambda tile: _verify(tile, join), "node long, peer long, links long")
+    sized = lookup(cores, cores.groupBy("pivot").agg(F.sum("copies").alias("documents")), ["pivot"])
+    return verified.union(sized.select("node", "pivot", F.col("documents") - F.col("copies")))
 
 
 def _classes(docs: DataFrame, signatures: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -62,4 +62,4 @@ def with_odd_rows(texts: list[str]) -> list[tuple]:
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"(?:[^\W_]|[̀-ͯ])+", (text or "").lower())
+    return re.findall(r"(?:[^\W_]|[\u0300-\u036f])+", (text or "").lower())

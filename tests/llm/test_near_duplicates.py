@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aftercast.llm.near_duplicates import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from aftercast.llm.queries import near_duplicate_links
@@ -40,7 +41,8 @@ def edited(random, text, edits):
 
 
 def test_banding_reaches_the_recall_with_the_most_rows():
-    assert JaccardJoin().banding() == (31, 6)
+    assert JaccardJoin().banding() == (38, 6)
+    assert JaccardJoin(recall=0.9999).banding() == (31, 6)
     assert JaccardJoin(threshold=1.0).banding() == (1, 256)
     with pytest.raises(ValueError):
         JaccardJoin(threshold=0.01, most_hashes=16).banding()
@@ -64,6 +66,15 @@ def test_chains_crowds_and_odd_rows_split_over_many_tiles(spark):
     assert_same_rows(classes, by_brute_force(rows))
 
 
+def test_a_third_of_all_rows_as_variants_of_one_template(spark):
+    """Twenty thousand variants have 200 million links, which must be counted without being visited."""
+    template = F.format_string(prose(Random(2), 60) + " order %d " + prose(Random(3), 60), "id")
+    text = F.when(F.col("id") % 3 == 0, template).otherwise(F.format_string("nothing but number %d", "id"))
+    classes = near_duplicate_classes(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    summary = classes.groupBy("class_size", "n_links").agg(F.count("*"), F.count_distinct("class_id"))
+    assert_same_rows(summary, [(20_000, 19_999, 20_000, 1), (1, 0, 40_000, 40_000)])
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_of_a_class_stays(spark):
     nine, eight, seven = (" ".join("abcdefghi"[:count]) for count in (9, 8, 7))
     docs = documents(spark, [(2, nine), (1, eight), (1, eight), (3, seven), (None, "x"), (4, "X!"), (5, None), (6, "")])
