@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercast.llm.texts import keep_rows, row_key, whole_text
+from aftercast.llm.texts import keep_rows, let, row_key, whole_text
 from aftercast.operators.joins import lookup
 from aftercast.sources.scratch import materialise
 
@@ -35,7 +35,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         "doc_id",
         F.unhex(F.sha2(data, 256)).alias("digest"),
         F.size(starts).alias("n_blocks"),
-        F.transform(starts, lambda start: F.substring(data, start, block_bytes)).alias("blocks"),
+        let(data, lambda whole: F.transform(starts, lambda at: F.substring(whole, at, block_bytes))).alias("blocks"),
     )
     return cut.select(*_DOCUMENT, F.lit(1).alias("repeats"), F.posexplode_outer("blocks").alias("place", "content"))
 

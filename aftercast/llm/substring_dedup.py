@@ -19,12 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, flat_bytes, mix, ranges, starts_run
 from aftercast.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from aftercast.llm.texts import in_small_batches, text_chunks, text_key, whole_text
+from aftercast.llm.texts import in_small_batches, let, text_chunks, text_key, whole_text
 from aftercast.operators.joins import lookup
 from aftercast.sources.scratch import materialise
 
@@ -121,8 +121,12 @@ def _pieces(texts: DataFrame, dedup: SubstringDedup) -> DataFrame:
     """Texts cut so that each window lies in exactly one piece."""
     origins = F.sequence(F.lit(0), F.length("data") - dedup.window_bytes, F.lit(dedup.piece_bytes))
     size = dedup.piece_bytes + dedup.window_bytes - 1
-    cut = F.transform(origins, lambda at: F.struct(at.alias("origin"), F.substring("data", at + 1, size).alias("data")))
-    return texts.select("text_key", F.inline(F.when(F.length("data") >= dedup.window_bytes, cut)))
+
+    def cut(data: Column) -> Column:
+        return F.transform(origins, lambda origin: F.struct(origin, F.substring(data, origin + 1, size)))
+
+    pieces = F.when(F.length("data") >= dedup.window_bytes, let(F.col("data"), cut))
+    return texts.select("text_key", F.inline(pieces)).toDF(*_PIECE, "data")
 
 
 def _segments(pieces: DataFrame, length: int) -> DataFrame:
@@ -244,6 +248,16 @@ def _maximal_spans(places: DataFrame) -> DataFrame:
     )
 
 
+def _outside_spans(data: Column) -> Column:
+    between = F.zip_with(
+        F.concat(F.array(F.lit(0)), "spans.end"),
+        F.concat("spans.start", F.array(F.length(data))),
+        lambda start, end: F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
+    )
+    # The casts to text and back leave the bytes as they are, valid UTF-8 or not.
+    return F.concat_ws("", between).cast("binary")
+
+
 def remove_repeated_strings(docs: DataFrame, dedup: SubstringDedup = SubstringDedup()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
 
@@ -255,12 +269,5 @@ def remove_repeated_strings(docs: DataFrame, dedup: SubstringDedup = SubstringDe
     texts = docs.select("doc_id", text_key().alias("text_key"), whole_text().cast("binary").alias("data"))
     spans = materialise(_maximal_spans(_repeated_places(texts, dedup)))
     rows = texts.join(spans, "text_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    n_bytes = F.length("data").cast("long")
-    between = F.zip_with(
-        F.concat(F.array(F.lit(0)), "spans.end"),
-        F.concat("spans.start", F.array(n_bytes)),
-        lambda start, end: F.substring("data", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
-    )
-    # The casts to text and back leave the bytes as they are, valid UTF-8 or not.
-    kept = F.concat_ws("", between).cast("binary")
-    return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
+    kept = let(F.col("data"), _outside_spans).alias("kept")
+    return rows.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept)

@@ -28,6 +28,14 @@ def readable_text(column: str = "text") -> Column:
     return F.make_valid_utf8(whole_text(column))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is fetched once.
+
+    Inside a lambda, Spark shares no subexpressions, and copies a binary column whole at each mention.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def text_key(sha256: Column | None = None) -> Column:
     """128 bits of the text's SHA-256, which stand for the text in joins. Pass the hex digest if it is known."""
     return F.unhex(F.substring(F.sha2(whole_text(), 256) if sha256 is None else sha256, 1, 32))
