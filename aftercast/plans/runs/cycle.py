@@ -36,10 +36,10 @@ class LoadCycle:
         self._wide = WideTable(spark, warehouse)
         self._figures = AppendTable(spark, f"{warehouse}/load_cycle_runs", RUN_FIGURES)
 
-    def run(self, files: DataFrame, landing: str | None = None, whole_listing: bool = True) -> None:
-        """Take in those of ``files`` that are due. With none, and nothing left unfinished, no table changes."""
+    def run(self, files: DataFrame, landing: str | None = None) -> None:
+        """Take in what is due of all landed ``files``. With none, and nothing unfinished, no table changes."""
         start_wide = partial(self._wide.build, self._history, batch="history")
-        run_together(self._spark, start_wide, partial(self._loader.load, files, landing, whole_listing))
+        run_together(self._spark, start_wide, partial(self._loader.load, files, landing))
         self._wide.refresh(self._loader)
         logged = self._figures.batches()[-1:]
         if batches := list(takewhile(lambda batch: batch not in logged, reversed(self._loader.ledger.batches()))):
@@ -82,6 +82,6 @@ def incremental_load_cycle(
     cycle = LoadCycle(spark, data_dir, warehouse_folder(spark, warehouse))
     files = list_landed(spark, data_dir, landing, *RAW_FEEDS)
     days = union_all(feed.pending(files) for feed in RAW_FEEDS).select(utc_day("landed_at")).distinct()
-    for start in (midnight(F.lit(day)) for (day,) in sorted(days.collect())):
-        cycle.run(files.where(F.col("landed_at").between(start, shift(start, DAY - 1))), landing, whole_listing=False)
+    for (day,) in sorted(days.collect()):
+        cycle.run(files.where(F.col("landed_at") < shift(midnight(F.lit(day)), DAY)), landing)
     return cycle.figures()
