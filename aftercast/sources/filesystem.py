@@ -1,5 +1,7 @@
 """Folder listings and marker files, on any file system that the session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,13 +9,16 @@ class Location:
     """A path or glob pattern, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def matches(self) -> list[str]:
-        """The full paths that the pattern matches, sorted."""
-        return sorted(status.getPath().toString() for status in self._system.globStatus(self._path) or ())
+        """The full paths that the pattern matches, sorted. They come from the JVM in one piece, however many."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.globStatus(self._path))
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(re.split(r",(?=[\w+.-]+:/)", listed)) if listed else []
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as file scans report it."""
