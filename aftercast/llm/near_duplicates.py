@@ -123,11 +123,17 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their text, their ``anchor`` and their number of bucket ``mates``."""
+    """The nodes that share a bucket, with their text, ``anchor``, ``family`` and number of bucket ``mates``.
+
+    Variants of one text spread over a few anchors. The most crowded of these names the family of them all.
+    """
     texts = docs.select(row_key().alias("row_key"), readable_text().alias("text")).dropDuplicates(["row_key"])
-    most_crowded = F.max(F.struct("crowd", "bucket"))["bucket"]
-    anchors = members.groupBy("node").agg(most_crowded.alias("anchor"), F.sum("crowd").alias("mates"))
-    return nodes.join(anchors, "node").join(texts, "row_key").drop("row_key", "fingerprint", "buckets")
+    most_crowded = F.max(F.struct("crowd", "bucket")).alias("most_crowded")
+    anchors = materialise(members.groupBy("node").agg(most_crowded, F.sum("crowd").alias("mates")))
+    family = F.max("most_crowded")["bucket"].alias("family")
+    families = members.join(anchors, "node").groupBy(F.col("bucket").alias("anchor")).agg(family)
+    placed = lookup(anchors.select("node", "mates", F.col("most_crowded.bucket").alias("anchor")), families, ["anchor"])
+    return nodes.join(placed, "node").join(texts, "row_key").drop("row_key", "fingerprint", "buckets")
 
 
 def _blocks_needed(join: JaccardJoin) -> Column:
@@ -164,11 +170,11 @@ def _close_to_pivot(block: pa.Table, join: JaccardJoin) -> pa.Table:
 
 
 def _cores(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The nodes in the core of an anchor of several blocks, each with the core's ``pivot``."""
+    """The nodes in the core of a family of several blocks, each with the core's ``pivot``."""
     pivot = F.max(F.struct("mates", "copies", "node"))["node"].alias("pivot")
-    crowds = candidates.groupBy("anchor").agg(_blocks_needed(join), pivot).where("blocks > 1")
+    crowds = candidates.groupBy("family").agg(_blocks_needed(join), pivot).where("blocks > 1")
     blocks = F.when(F.col("node") == F.col("pivot"), _all_blocks()).otherwise(F.array(_own_block()))
-    dealt = lookup(candidates, crowds, ["anchor"]).withColumn("block", F.explode(blocks))
+    dealt = lookup(candidates, crowds, ["family"]).withColumn("block", F.explode(blocks))
     rows = dealt.select("pivot", "block", "node", "copies", "text", (F.col("block") == _own_block()).alias("at_home"))
     schema = "node long, pivot long, copies long"
     return rows.groupBy("pivot", "block").applyInArrow(lambda block: _close_to_pivot(block, join), schema)
@@ -177,8 +183,8 @@ def _cores(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
 def _tiles(candidates: DataFrame, members: DataFrame, cores: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each candidate once for every tile, from block ``lower`` to ``upper``, in which it may have to meet another."""
     # A core counts as an anchor of its own.
-    anchor = F.struct(F.col("anchor").alias("bucket"), F.col("pivot").isNotNull().alias("is_core")).alias("anchor")
-    anchors = candidates.join(cores, "node", "left").select("node", "size", anchor)
+    anchor = F.struct(F.coalesce("pivot", "anchor").alias("name"), F.col("pivot").isNotNull().alias("is_core"))
+    anchors = candidates.join(cores, "node", "left").select("node", "size", anchor.alias("anchor"))
     anchors = materialise(lookup(anchors, anchors.groupBy("anchor").agg(_blocks_needed(join)), ["anchor"]))
     homes = anchors.select("node", F.struct("anchor", _own_block().alias("block")).alias("home"))
 

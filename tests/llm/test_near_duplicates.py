@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from aftercast.llm import near_duplicates
 from aftercast.llm.near_duplicates import JaccardJoin, drop_near_duplicates, near_duplicate_classes
 from aftercast.llm.queries import near_duplicate_links
 from aftercast.llm.tables import read_text_table
@@ -66,13 +67,16 @@ def test_chains_crowds_and_odd_rows_split_over_many_tiles(spark):
     assert_same_rows(classes, by_brute_force(rows))
 
 
-def test_a_third_of_all_rows_as_variants_of_one_template(spark):
+def test_a_third_of_all_rows_as_variants_of_one_template(spark, monkeypatch):
     """Twenty thousand variants have 200 million links, which must be counted without being visited."""
+    deal, dealt = near_duplicates._tiles, []
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *arguments: dealt.append(deal(*arguments)) or dealt[0])
     template = F.format_string(prose(Random(2), 60) + " order %d " + prose(Random(3), 60), "id")
     text = F.when(F.col("id") % 3 == 0, template).otherwise(F.format_string("nothing but number %d", "id"))
     classes = near_duplicate_classes(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
     summary = classes.groupBy("class_size", "n_links").agg(F.count("*"), F.count_distinct("class_id"))
     assert_same_rows(summary, [(20_000, 19_999, 20_000, 1), (1, 0, 40_000, 40_000)])
+    assert dealt[0].count() < 20_000
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_of_a_class_stays(spark):
