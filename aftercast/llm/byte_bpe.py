@@ -16,6 +16,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,20 @@ from aftercast.llm.texts import chunks_by_size, in_small_batches, over_texts, st
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has gained since version 16. The `regex` module knows them, but tiktoken
+# splits a text as if they were symbols.
+_RECENT_CHARACTERS = (
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 # The query rewrites a word once per merge, which is quadratic. Longer words follow the same rule on a heap.
 _LONGEST_QUERIED_WORD = 1024
 _REMEMBERED_BYTES = 2**22
@@ -91,7 +106,7 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._database = duckdb.connect(config=_DATABASE_SETTINGS)
         ids, spellings = pa.array(vocabulary.ranks.values(), pa.int32()), [token.hex() for token in vocabulary.ranks]
         self._database.from_arrow(pa.table({"token": ids, "spelling": spellings})).create("spellings")
@@ -135,10 +150,17 @@ class _Codec:
         self._counts = np.concatenate([self._counts, np.bincount(word, minlength=len(words))])
         self._bytes += sum(map(len, words))
 
+    def _split(self, text: str, has_recent_characters: bool) -> list[str]:
+        if not has_recent_characters:
+            return self._pattern.findall(text, concurrent=False)
+        with_symbols = regex.sub(_RECENT_CHARACTERS, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[word.start() : word.end()] for word in self._pattern.finditer(with_symbols)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._bytes > _REMEMBERED_BYTES:
             self._forget_words()
-        per_text = [pa.array(self._split(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
+        recent = pc.match_substring_regex(texts, _RECENT_CHARACTERS).to_pylist()
+        per_text = [pa.array(words, pa.binary()) for words in map(self._split, texts.to_pylist(), recent)]
         distinct = pa.concat_arrays(per_text).dictionary_encode()
         numbers = np.fromiter(map(self._numbers.__getitem__, distinct.dictionary.to_numpy(False)), np.int64)
         self._learn(list(islice(self._numbers, len(self._counts), None)))

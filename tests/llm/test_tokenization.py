@@ -4,6 +4,7 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
@@ -57,6 +58,19 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, rows):
     assert_same_rows(decode(encode(docs, vocabulary), vocabulary).select("doc_id", "ids", "decoded"), expected)
 
 
+def test_letters_that_the_library_does_not_know_are_split_as_it_does(spark, vocabulary):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+    known = set(bytes(sieve.encode_ordinary(characters)).decode())
+    disputed = known ^ set(regex.findall(r"[\p{L}\p{N}]", characters))
+    around = sorted({chr(ord(character) + step) for character in {"é", *disputed} for step in (-1, 0, 1)})
+    rows = list(enumerate(f"the{character}'s 1{character}'ll" for character in around))
+    ids_of = library_encoder(vocabulary)
+    encoded = encode(table(spark, rows, "doc_id long, text string"), vocabulary).select("doc_id", "ids")
+    assert_same_rows(encoded, [(doc_id, ids_of(text)) for doc_id, text in rows])
+
+
 def test_ranks_out_of_merge_order_are_followed_as_the_library_does(spark):
     random = Random(3)
     tokens = list(dict.fromkeys(bytes(random.choices(b"abc", k=random.randint(2, 5))) for _ in range(70)))
