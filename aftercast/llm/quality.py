@@ -22,6 +22,9 @@ SAMPLE_ROWS = 10_000
 
 _BUCKET_BITS = 22
 _STEM_BYTES = 5
+# Stems are counted per so many words, of a text taken to be a little longer so that one word cannot decide a short one.
+_DENSITY_WORDS, _PRIOR_WORDS = 200, 100
+_STEM_SCALE = 2.0
 # A text has hundreds of words but few marks of layout, which the penalty would otherwise hold too close to zero.
 _LAYOUT_SCALE = 8.0
 _SHARE_STEPS = np.arange(1, 10) / 10
@@ -47,12 +50,16 @@ def _counted(hashes: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.n
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, bucket and value of every feature that is not zero.
 
-    These are the words and stems that occur, the shares of the separators between words, and in tenths the shares of
-    capitals and of repeated word pairs.
+    These are the words that occur, the densities of their stems on a log scale, the shares of the separators between
+    words, in tenths the shares of capitals and of repeated word pairs, and the lack of any word. Stems go by density
+    because harmless words share them, and a long text holds a few such words by chance.
     """
     words = Words(texts)
-    text, bucket, _ = _counted(np.column_stack([words.hashes, words.stems(_STEM_BYTES)]).ravel(), 2 * words.counts)
+    text, bucket, _ = _counted(words.hashes, words.counts)
     features = [(text, bucket, np.ones(len(text)))]
+    text, bucket, counts = _counted(mix(words.stems(_STEM_BYTES)), words.counts)
+    density = _DENSITY_WORDS * counts / (words.counts[text] + _PRIOR_WORDS)
+    features.append((text, bucket, _STEM_SCALE * np.log1p(density)))
     text, bucket, counts = _counted(words.separators(), words.counts)
     features.append((text, bucket, _LAYOUT_SCALE * counts / words.counts[text]))
 
@@ -60,7 +67,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     repeated = (n_pairs - np.bincount(_counted(pairs, n_pairs)[0], minlength=len(texts))) / np.maximum(n_pairs, 1)
     data, bounds = flat_bytes(texts)
     capitals = np.diff(np.flatnonzero(data - ord("A") < 26).searchsorted(bounds)) / np.maximum(np.diff(bounds), 1)
-    text, step = np.nonzero(np.hstack([share[:, None] >= _SHARE_STEPS for share in (repeated, capitals)]))
+    reached = [share[:, None] >= _SHARE_STEPS for share in (repeated, capitals)]
+    text, step = np.nonzero(np.column_stack([*reached, words.counts == 0]))
     features.append((text, (mix(step + 1) >> 64 - _BUCKET_BITS).view(np.int64), np.full(len(text), _LAYOUT_SCALE)))
     return tuple(np.concatenate(column) for column in zip(*features))
 
@@ -187,7 +195,8 @@ def grade_documents(docs: DataFrame, model: QualityModel, least_grade: int, leas
     """``docs`` with ``score``, ``expected_grade``, ``tail_probability`` and ``kept`` added or replaced.
 
     The tail probability is that of ``least_grade`` or better, and a document is kept if it is ``least_chance`` or
-    more. Every row is graded on its whole text. Texts without words, null and empty among them, score zero.
+    more. Every row is graded on its whole text. Texts without words, null and empty among them, score zero unless
+    the model was given ratings of such texts.
     """
     score, cuts = F.col("score"), [-np.inf, *model.thresholds]
     return (

@@ -25,7 +25,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 ALLOWED = ("com/", "www.example.com/en/")
 BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
 
-JUNK, ABUSIVE, CLEAN = GRADES = range(3)
+# Evidence of abuse adds up without limit, so it needs an end of the scale: a middle grade is a bounded range of scores.
+ABUSIVE, JUNK, CLEAN = GRADES = range(3)
 
 # The verdicts of pages that have no aliases.
 URL_RULE_VERDICTS_SQL = f"""
@@ -113,9 +114,9 @@ def document_token_counts(
 
 
 def labelled_quality_model(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """A model of the labels read as three grades: junk, well-formed but abusive, and clean."""
+    """A model of the labels read as three grades: abusive whatever its quality, harmless junk, and clean."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, JUNK).when(quality == 1, F.when(toxic == 1, ABUSIVE).when(toxic == 0, CLEAN))
+    grade = F.when(toxic == 1, ABUSIVE).when(quality == 0, JUNK).when((quality == 1) & (toxic == 0), CLEAN)
     ratings = read_text_table(spark, data_dir, "labels").withColumn("grade", grade)
     return fit_quality_model(read_text_table(spark, data_dir, "documents"), ratings, len(GRADES), sample_rows)
 

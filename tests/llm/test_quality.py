@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aftercast.llm.quality import drop_low_grades, fit_quality_model, grade_documents, likelihood_gradients
 from aftercast.llm.queries import quality_grades
-from aftercast.llm.tables import read_text_table
+from aftercast.llm.tables import SCHEMAS, read_text_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import documents, prose, table, with_odd_rows
 
@@ -70,6 +70,23 @@ def test_without_ratings_all_is_kept_and_empty_tables_stay_empty(spark, model):
     assert drop_low_grades(documents(spark, []), model, 2).collect() == []
 
 
+def test_mild_abuse_is_rejected_although_the_labels_hold_much_heavier_abuse(spark, tmp_path):
+    random = Random(4)
+    # The insults are made up for the test.
+    insults = [f"{first}{second}rph" for first in "fgjqw" for second in "aeiou"]
+    rows, labels = [], []
+    for number in range(1600):
+        junk, toxic = number % 8 == 0, number % 8 in (1, 2)
+        abuse = random.choices(insults, k=2 if number % 8 == 1 else 30) if toxic else []
+        text = " ".join([prose(random, random.randint(40, 200)), *abuse])
+        rows.append((number, text.replace(" ", "$$ ") if junk else text))
+        labels.append((number, int(not junk), int(toxic)))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, labels[:1200], SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = dict(rows_of(quality_grades(spark, str(tmp_path)), "doc_id", "kept"))
+    assert np.mean([kept[number] == (quality and not toxic) for number, quality, toxic in labels[1200:]]) > 0.995
+
+
 def test_held_out_labels_of_the_sample(spark, sample_dir):
     labels = read_text_table(spark, sample_dir, "labels").orderBy(F.xxhash64("doc_id")).offset(280)
     graded = quality_grades(spark, sample_dir, sample_rows=280).join(labels, "doc_id")
