@@ -15,10 +15,10 @@ from aftercast.functions.times import utc_day, utc_year
 from aftercast.functions.values import as_decimal
 from aftercast.operators.rows import union_all
 from aftercast.plans.ingest.ledger import Ledger
-from aftercast.schemas import DATE, LONG, RAW_KMA, TIMESTAMP, doubles, record
+from aftercast.schemas import DATE, LONG, RAW_KMA, TIMESTAMP, doubles, fields_of, record
 from aftercast.session import cached
 from aftercast.sources import kma, metno, nws, owm
-from aftercast.sources.landing import Feed, list_landed, read_landed, stream_landed
+from aftercast.sources.landing import LANDED_DAY, Feed, list_landed, read_landed, stream_landed
 from aftercast.sources.scratch import materialise, scratch_folder, table_path, warehouse_folder
 from aftercast.sources.tables import AppendTable, Table, new_batch
 from aftercast.streaming.runner import run_stream
@@ -86,8 +86,9 @@ class Loader:
             outcomes = union_all(part.drop("rows") for part in parsed)
             tallies = named(files=F.count("*"), invalid=F.count("reason"), rows=F.sum("rows_loaded"))
             report = outcomes.groupBy("provider").agg(*tallies).collect()
+            landed_day = utc_day("landed_at").alias(LANDED_DAY)
             appends = [
-                partial(self._append, feed, part.select("file_path", F.inline("rows")), batch)
+                partial(self._append, feed, part.select("file_path", landed_day, F.inline("rows")), batch)
                 for feed, part in zip(self.feeds, parsed)
                 if any(line.rows for line in report if line.provider == feed.provider)
             ]
@@ -110,6 +111,10 @@ class Loader:
 
     def rows(self, feed: Feed, batches: Collection[str] | None = None) -> DataFrame:
         """A feed's committed rows, or only those of some batches."""
+        return self.stored_rows(feed, batches).select(*feed.schema.names)
+
+    def stored_rows(self, feed: Feed, batches: Collection[str] | None = None) -> DataFrame:
+        """The same rows with the table's partition column, by which a filter skips whole folders."""
         return self._table(feed).read(self.ledger.batches() if batches is None else batches)
 
     def file_states(self) -> DataFrame:
@@ -130,7 +135,8 @@ class Loader:
 
     def _table(self, feed: Feed) -> AppendTable:
         path = f"{self._warehouse}/raw_{feed.provider}"
-        return AppendTable(self._spark, path, feed.schema, feed.partition, gather=False, cluster_by=feed.cluster_by)
+        schema = record(**fields_of(feed.schema), landed_day=DATE) if feed.partition == LANDED_DAY else feed.schema
+        return AppendTable(self._spark, path, schema, feed.partition, gather=False, cluster_by=feed.cluster_by)
 
 
 def widen_observations(items: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ from aftercast.sources.scratch import materialise
 # Ends the name of a folder that is to be listed with all its subfolders.
 AND_BELOW = "/**"
 
+LANDED_DAY = "landed_day"
+
 # Spark gives a scan task at least this many bytes of Parquet, however much work they unpack to.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -44,13 +46,15 @@ class Feed:
     """One kind of landed response: where it lands, how it is parsed, and how its table is laid out.
 
     ``parse`` adds to each file the ``reason`` why it is invalid and its ``faults``, if any, and its ``rows``.
+    The table is partitioned by a column of the rows, or else by their file's UTC landing day, which no payload can
+    get wrong.
     """
 
     provider: str
     folder: str
     parse: Callable[[DataFrame], DataFrame]
     schema: StructType
-    partition: str | None = None
+    partition: str = LANDED_DAY
     cluster_by: Sequence[str] = ()
 
     def is_pending(self) -> Column:

@@ -100,15 +100,20 @@ class _StoredTable:
         return [value for (value,) in values.select(as_text).collect()]
 
     def _folders(self, partitions: Collection | None = None, batches: Collection[str] | None = None) -> list[str]:
-        """The data folders of finished writes, oldest first. Partitions not asked for are not even listed."""
+        """The data folders of finished writes, oldest first.
+
+        Partitions not asked for are not even listed, and the folders of a single batch are looked up by name.
+        """
         levels = [f"{self.parent}=*"] if self.parent else []
         if self.partition:
             values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
             levels.append(f"{self.partition}={values}")
         writes = _finished_writes(self.spark, self.path)
-        wanted = set(writes.values() if batches is None else batches)
-        found = Location(self.spark, "/".join([self.path, *levels, "write=*"])).matches() if wanted else []
-        return sorted((folder for folder in found if writes.get(_write_of(folder)) in wanted), key=_write_of)
+        names = set(writes.values() if batches is None else batches)
+        wanted = {write for write, batch in writes.items() if batch in names}
+        levels.append(f"write={min(wanted) if len(wanted) == 1 else '*'}")
+        found = Location(self.spark, "/".join([self.path, *levels])).matches() if wanted else []
+        return sorted((folder for folder in found if _write_of(folder) in wanted), key=_write_of)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -122,14 +127,15 @@ class _StoredTable:
         last_number = int(max(_finished_writes(self.spark, self.path), default="0").split("-")[0])
         write = f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(self.schema)
+        levels = [name for name in (self.parent, self.partition) if name]
         if self.cluster_by:
-            rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+            rows = rows.repartitionByRange(*levels, *self.cluster_by).sortWithinPartitions(*levels, *self.cluster_by)
         elif self.partition and self.gather:
             rows = rows.hint("rebalance", self.partition)
         options = _SMALL_ROW_GROUPS if any(isinstance(field.dataType, ArrayType) for field in self.schema) else {}
         if self.partition:
-            levels = [name for name in (self.parent, self.partition, "write") if name]
-            rows.withColumn("write", F.lit(write)).write.options(**options).parquet(self.path, "append", levels)
+            writer = rows.withColumn("write", F.lit(write)).write.options(**options)
+            writer.parquet(self.path, "append", [*levels, "write"])
         else:
             rows.write.options(**options).parquet(f"{self.path}/write={write}")
         return write

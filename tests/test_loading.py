@@ -20,6 +20,7 @@ from aftercast.plans.ingest.loading import (
 )
 from aftercast.plans.raw.layout import compact, kma_target_range_read
 from aftercast.plans.raw.wide import kma_wide_refresh, kma_wide_view, widen
+from aftercast.plans.runs.warehouse import Warehouse
 from aftercast.schemas import INT, STRING, record
 from aftercast.sources import kma, owm
 from aftercast.sources.landing import read_landed
@@ -207,6 +208,20 @@ def test_owm_files_are_stored_in_order_of_measuring_time(spark, warehouse):
     assert times == list(map(epoch, range(40)))
 
 
+def test_raw_view_skips_other_landing_days_and_each_day_stays_in_order(spark, warehouse):
+    files = [
+        {"file_path": f"{hours * 7 % 40}.json", "landed_at": at(hours % 2 * 24), "body": as_text(owm_response(hours))}
+        for hours in reversed(range(40))
+    ]
+    Loader(spark, warehouse, [owm.RESPONSES]).load(frame(spark, "landing_files", files))
+    second_day = Warehouse(spark, warehouse).views()["raw_owm"].where("landed_day = '2022-01-02'")
+    assert "2022-01-02" in plan_of(second_day).split("PartitionFilters")[1].split("]")[0]
+    stored = sorted(Path(warehouse).glob("raw_owm/landed_day=2022-01-02/*/*.parquet"))
+    times = [time for file in stored for time in pq.read_table(file)["current_dt"].to_pylist()]
+    assert times == list(map(epoch, range(1, 40, 2)))
+    assert rows_of(second_day, "current_dt") == [(time,) for time in times]
+
+
 def test_capture_lands_each_version_once_and_resumes_from_the_stored_dates(spark, tmp_path, warehouse):
     def poll(hours, version):
         modified = at(version).strftime("%a, %d %b %Y %H:%M:%S GMT")
