@@ -173,7 +173,11 @@ def fit_quality_model(
     sample = in_order.select("grade", features).toArrow()
     if not len(sample):
         return QualityModel(np.empty(0, np.int64), np.empty(0), np.full(n_grades - 1, -np.inf))
-    return _fit(sample["features"], sample["grade"].to_numpy(), n_grades, sparsity)
+    model = _fit(sample["features"], sample["grade"].to_numpy(), n_grades, sparsity)
+    # Arrow would otherwise keep the sample's memory for the rest of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _score(model: QualityModel) -> Column:
