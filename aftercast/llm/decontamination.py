@@ -1,9 +1,9 @@
-"""Finding benchmark items in a corpus, whether copied or reworded, by latent semantic retrieval.
+"""Finding benchmark items in a corpus, whether copied or reworded.
 
-Items and documents are cut into overlapping passages. The items' passages, weighted by TF-IDF with document
-frequencies from the whole corpus, span a latent space. Every passage of every document is folded into that space and
-compared with all of the items' by cosine. Each candidate pair is then checked on the words themselves: by their
-longest common subsequence, in which a word counts by its rarity, and by whether the document gives the item's answer.
+Items and documents are cut into overlapping passages. An inverted index finds every pair that shares enough words,
+and each is checked by its longest common subsequence, in which a word counts by its rarity, and by whether the document
+gives the item's answer. Scattered words can match by chance, so a pair must also be a verbatim copy, or line up
+closely, or lie close in the latent space that the items' passages span when weighted by TF-IDF.
 
 The corpus is read twice and never shuffled. A benchmark too large for one broadcast is searched a part at a time.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, owners, ranges
 from aftercast.llm.latent import Terms, randomised_svd, sum_rows, unit_rows, weigh_terms, word_matrix
+from aftercast.llm.postings import Postings
 from aftercast.llm.texts import in_small_batches, over_texts, readable_text
 from aftercast.llm.words import Words
 from aftercast.sources.scratch import materialise
@@ -26,7 +27,11 @@ from aftercast.sources.scratch import materialise
 # Passages are two strides long and start at every stride.
 _STRIDE = 24
 _CLOSING_WORDS = 4
-_COMPARED_AT_ONCE = 1024
+_COMPARED_AT_ONCE = 256
+# In a shorter passage, one rare word can make both the cosine and the overlap.
+_FEWEST_WORDS_FOR_COSINE = 12
+# What an alignment pays, in nats, for a word that is kept, one that is replaced, and one put in or left out.
+_KEPT, _REPLACED, _SKIPPED = 1.0, 1.5, 3.0
 _MATCH = "struct<contaminated: boolean, overlap: double, answer_found: boolean, cosine: double, item_id: long>"
 
 
@@ -37,6 +42,9 @@ class Decontamination:
     The overlap is the share of a benchmark passage that a document has in the same order. From ``copied_overlap`` it
     is a leak, and from ``reworded_overlap`` if the document also holds the answer. Items of fewer than
     ``fewest_words`` cannot be told from chance and are ignored. ``index_words`` bounds one broadcast.
+
+    An overlap is put down to chance only if it is not verbatim and reaches neither ``least_alignment``, in nats, nor,
+    for a passage of twelve words or more, ``least_cosine``.
     """
 
     rank: int = 128
@@ -45,6 +53,7 @@ class Decontamination:
     reworded_overlap: float = 0.4
     fewest_words: int = 5
     index_words: int = 2**20
+    least_alignment: float = 30.0
 
 
 @dataclass(frozen=True)
@@ -52,6 +61,7 @@ class _Index:
     """Benchmark passages with their latent vectors, and what each term adds to the vector of a passage."""
 
     terms: Terms
+    postings: Postings
     loadings: np.ndarray
     vectors: np.ndarray
     words: np.ndarray
@@ -83,14 +93,21 @@ def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame
     return passages.groupBy("words", "answer").agg(F.min("item_id").alias("item_id"))
 
 
-def _build_index(passages: DataFrame, docs: DataFrame, rank: int) -> _Index:
+def _shares(passages: np.ndarray, terms: Terms) -> np.ndarray:
+    """Each word's share of the weight of its passage."""
+    weights = terms.idf[terms.of(passages)].astype(np.float64)
+    return weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-20)
+
+
+def _build_index(passages: DataFrame, docs: DataFrame, settings: Decontamination) -> _Index:
     terms = weigh_terms(passages, docs)
-    values, vectors = randomised_svd(passages, terms, rank)
+    values, vectors = randomised_svd(passages, terms, settings.rank)
     loadings = terms.idf[:, None] * vectors / values
     rows = passages.toArrow()
     words = word_matrix(rows["words"].combine_chunks())
     latent = unit_rows(sum_rows(loadings, terms.of(words)))
-    return _Index(terms, loadings, latent, words, rows["item_id"].to_pylist(), rows["answer"].to_pylist())
+    postings = Postings(terms.of(words), _shares(words, terms), len(terms.idf), settings.reworded_overlap)
+    return _Index(terms, postings, loadings, latent, words, rows["item_id"].to_pylist(), rows["answer"].to_pylist())
 
 
 def common_subsequence_weights(gains: np.ndarray) -> np.ndarray:
@@ -101,10 +118,15 @@ def common_subsequence_weights(gains: np.ndarray) -> np.ndarray:
     return best[:, -1]
 
 
+def _trimmed(passages: np.ndarray) -> np.ndarray:
+    """The passages without the padding that all of them have."""
+    return passages[:, : passages.any(axis=0).sum()]
+
+
 def _overlaps(sought: np.ndarray, regions: np.ndarray, terms: Terms, least: float) -> np.ndarray:
     """The weighted share of each sought passage that its region has in order; zero where it cannot reach ``least``."""
-    weights = terms.idf[terms.of(sought)].astype(np.float64)
-    weights /= np.maximum(weights.sum(axis=1, keepdims=True), 1e-20)
+    sought = _trimmed(sought)
+    weights = _shares(sought, terms)
     matches = sought[:, :, None] == regions[:, None, :]
     possible = (weights * matches.any(axis=2)).sum(axis=1) >= least
     overlaps = np.zeros(len(sought))
@@ -112,15 +134,40 @@ def _overlaps(sought: np.ndarray, regions: np.ndarray, terms: Terms, least: floa
     return overlaps.round(6)
 
 
-def _candidates(latent: np.ndarray, index: _Index, least_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Document passage, benchmark passage and cosine of all pairs that reach the cosine, a few at a time."""
-    for row in range(0, len(latent), _COMPARED_AT_ONCE):
-        for column in range(0, len(index.vectors), _COMPARED_AT_ONCE):
-            cosines = latent[row : row + _COMPARED_AT_ONCE] @ index.vectors[column : column + _COMPARED_AT_ONCE].T
-            cells = np.flatnonzero(cosines >= least_cosine)
-            for first in range(0, len(cells), _COMPARED_AT_ONCE):
-                own, other = np.divmod(cells[first : first + _COMPARED_AT_ONCE], cosines.shape[1])
-                yield row + own, column + other, cosines[own, other]
+def alignment_scores(gains: np.ndarray, skip: float) -> np.ndarray:
+    """The score of the best local alignment of each pair (Smith and Waterman, 1981); a word skipped costs ``skip``."""
+    ending = np.zeros((len(gains), gains.shape[2] + 1), gains.dtype)
+    best, ramp = ending.copy(), skip * np.arange(gains.shape[2], dtype=gains.dtype)
+    for row in gains.transpose(1, 0, 2):
+        reached = np.maximum(ending[:, 1:] - skip, ending[:, :-1] + row).clip(0)
+        ending[:, 1:] = np.maximum.accumulate(reached + ramp, axis=1) - ramp
+        np.maximum(best, ending, out=best)
+    return best.max(axis=1)
+
+
+def _aligned(sought: np.ndarray, regions: np.ndarray, terms: Terms, least: float) -> np.ndarray:
+    """Whether each sought passage stands in its region word for word, or lines up with it better than by chance."""
+    aligned = np.array([own[own > 0].tobytes() in region.tobytes() for own, region in zip(sought, regions)], bool)
+    sought, regions = _trimmed(sought[~aligned])[:, :, None], regions[~aligned, None, :]
+    gains = np.where((sought == regions) & (sought > 0), terms.surprisal[terms.of(sought)] - _KEPT, -_REPLACED)
+    aligned[~aligned] = alignment_scores(gains, _SKIPPED) >= least
+    return aligned
+
+
+def _regions(strides: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The document passages that start at the given rows, each with a stride more on either side."""
+    return strides[rows[:, None] + np.arange(-1, 3)].reshape(len(rows), 4 * _STRIDE)
+
+
+def _overlapping(strides: np.ndarray, rows: np.ndarray, index: _Index, least: float) -> Iterator[tuple]:
+    """Document passage, benchmark passage and overlap of all pairs that reach the overlap, a few at a time."""
+    for pairs in index.postings.candidates(_regions(index.terms.of(strides), rows)):
+        shortest_first = np.argsort(np.count_nonzero(index.words[pairs[1]], axis=1))
+        for first in range(0, len(shortest_first), _COMPARED_AT_ONCE):
+            own, other = (side[shortest_first[first : first + _COMPARED_AT_ONCE]] for side in pairs)
+            overlaps = _overlaps(index.words[other], _regions(strides, rows[own]), index.terms, least)
+            if (enough := overlaps >= least).any():
+                yield own[enough], other[enough], overlaps[enough]
 
 
 def _best_matches(texts: pa.Array, index: _Index, settings: Decontamination) -> list[tuple | None]:
@@ -132,13 +179,15 @@ def _best_matches(texts: pa.Array, index: _Index, settings: Decontamination) ->
     strides.ravel()[ranges(first_rows[:-1] * _STRIDE, words.counts)] = words.hashes
     per_text = np.maximum(filled - 1, np.minimum(filled, 1))
     rows, text_of = ranges(first_rows[:-1], per_text), owners(per_text)
-    halves = sum_rows(index.loadings, index.terms.of(strides))
 
     best = {}
-    for own, other, cosines in _candidates(unit_rows(halves[rows] + halves[rows + 1]), index, settings.least_cosine):
-        regions = strides[rows[own, None] + np.arange(-1, 3)].reshape(len(own), -1)
-        overlaps = _overlaps(index.words[other], regions, index.terms, settings.reworded_overlap)
-        for pair in np.flatnonzero(overlaps >= settings.reworded_overlap):
+    for own, other, overlaps in _overlapping(strides, rows, index, settings.reworded_overlap):
+        regions = _regions(strides, rows[own])
+        latent = unit_rows(sum_rows(index.loadings, index.terms.of(regions[:, _STRIDE:-_STRIDE])))
+        cosines = np.einsum("ij,ij->i", latent, index.vectors[other])
+        aligned = _aligned(index.words[other], regions, index.terms, settings.least_alignment)
+        close = (cosines >= settings.least_cosine) & (index.words[other, _FEWEST_WORDS_FOR_COSINE - 1] > 0)
+        for pair in np.flatnonzero(aligned | close):
             text, passage, overlap = text_of[own[pair]], other[pair], float(overlaps[pair])
             answered = index.answers[passage] in words.hashes[words.bounds[text] : words.bounds[text + 1]].tobytes()
             leaked = answered or overlap >= settings.copied_overlap
@@ -164,7 +213,7 @@ def _matched(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -
     part = F.pmod(F.xxhash64("words", "answer"), F.lit(math.ceil(words / settings.index_words)))
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_MATCH).alias("match"))
     for searched, (number,) in enumerate(passages.select(part).distinct().collect()):
-        index = _build_index(passages.where(part == number), docs, settings.rank)
+        index = _build_index(passages.where(part == number), docs, settings)
         rows = (materialise(rows) if searched else rows).withColumn("text", F.col("row.text"))
         rows = rows.select("row", F.greatest("match", _best_match(index, settings)).alias("match"))
     return rows.withColumn("contaminated", F.coalesce("match.contaminated", F.lit(False)))

@@ -23,10 +23,14 @@ _SUMMED_TERMS = 256
 
 @dataclass(frozen=True)
 class Terms:
-    """The term of each hash bucket and each term's inverse document frequency. Term 0, all others, weighs nothing."""
+    """The term of each hash bucket and each term's inverse document frequency. Term 0, all others, weighs nothing.
+
+    A term's ``surprisal`` is the negative logarithm of its share of all words, with one use added to each bucket.
+    """
 
     of_bucket: np.ndarray
     idf: np.ndarray
+    surprisal: np.ndarray
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """The terms of word hashes. The hash zero pads passages and falls in bucket 0, which is never a term."""
@@ -57,11 +61,11 @@ def weigh_terms(passages: DataFrame, docs: DataFrame) -> Terms:
     buckets = np.union1d([0], used.toArrow()[0].to_numpy())
     of_bucket = np.zeros(2**TERM_BITS, np.int32)
     of_bucket[buckets] = np.arange(len(buckets))
-    unweighted = Terms(of_bucket, np.ones(len(buckets)))
+    unweighted = Terms(of_bucket, *np.ones((2, len(buckets))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents per term, and under term 0 all documents."""
-        holders = np.zeros(len(buckets), np.int64)
+        """Documents and uses per term. Term 0 has all documents, and the uses of all other words."""
+        holders, uses = np.zeros((2, len(buckets)), np.int64)
         for batch in batches:
             holders[0] += len(batch)
             for chunk in text_chunks(batch["text"]):
@@ -69,14 +73,15 @@ def weigh_terms(passages: DataFrame, docs: DataFrame) -> Terms:
                 terms = unweighted.of(words.hashes)
                 cells, _ = count_values((owners(words.counts) << TERM_BITS | terms)[terms > 0])
                 holders += np.bincount(cells & (2**TERM_BITS - 1), minlength=len(buckets))
-        yield pa.record_batch({"term": np.flatnonzero(holders), "n": holders[holders > 0]})
+                uses += np.bincount(terms, minlength=len(buckets))
+        yield pa.record_batch({"term": np.flatnonzero(holders), "n": holders[holders > 0], "uses": uses[holders > 0]})
 
-    counted = docs.select(readable_text().alias("text")).mapInArrow(count, "term long, n long")
-    term, n = (column.to_numpy() for column in counted.groupBy("term").sum("n").toArrow().columns)
-    holders = np.bincount(term, n, len(buckets))
+    counted = docs.select(readable_text().alias("text")).mapInArrow(count, "term long, n long, uses long")
+    term, *sums = (column.to_numpy() for column in counted.groupBy("term").sum("n", "uses").toArrow().columns)
+    holders, uses = (np.bincount(term, values, len(buckets)) for values in sums)
     idf = np.log((holders[0] + 2) / (holders + 1)).astype(np.float32)
     idf[0] = 0
-    return Terms(of_bucket, idf)
+    return Terms(of_bucket, idf, np.log((uses.sum() + 2**TERM_BITS) / (uses + 1)).astype(np.float32))
 
 
 def _gram_times(passages: DataFrame, terms: Terms, matrix: np.ndarray) -> np.ndarray:

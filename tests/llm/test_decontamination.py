@@ -8,12 +8,14 @@ import pytest
 
 from aftercast.llm.decontamination import (
     Decontamination,
+    alignment_scores,
     benchmark_passages,
     common_subsequence_weights,
     drop_contaminated,
     find_contamination,
 )
 from aftercast.llm.latent import randomised_svd, unit_rows, weigh_terms, word_matrix
+from aftercast.llm.postings import Postings
 from aftercast.llm.queries import benchmark_leaks
 from aftercast.llm.tables import read_text_table
 from tests.comparing import assert_same_rows, rows_of
@@ -28,6 +30,10 @@ def reworded(random, text):
     return " ".join(f"{word} {prose(random, 1)}" if random.random() < 0.1 else word for word in words)
 
 
+def amid_prose(random, text):
+    return f"{prose(random, random.randint(30, 80))} {text} {prose(random, random.randint(30, 80))}"
+
+
 def test_weighted_subsequence_equals_the_recursion():
     gains = np.random.default_rng(1).integers(-6, 4, (30, 7, 9)).clip(0).astype(float)
 
@@ -40,6 +46,29 @@ def test_weighted_subsequence_equals_the_recursion():
     assert common_subsequence_weights(gains).tolist() == [best(pair, 6, 8) for pair in range(30)]
 
 
+def test_alignment_equals_the_recursion():
+    gains = np.random.default_rng(2).integers(-6, 6, (30, 7, 9)).astype(float)
+
+    @cache
+    def ending(pair, i, j):
+        if min(i, j) < 0:
+            return 0
+        skipped = max(ending(pair, i - 1, j), ending(pair, i, j - 1)) - 2
+        return max(0, skipped, ending(pair, i - 1, j - 1) + gains[pair, i, j])
+
+    expected = [max(ending(pair, i, j) for i, j in np.ndindex(7, 9)) for pair in range(30)]
+    assert alignment_scores(gains, 2).tolist() == expected
+
+
+def test_postings_lose_no_pair_that_reaches_the_share():
+    random = np.random.default_rng(3)
+    passages, regions = random.integers(0, 100, (300, 8)), random.integers(0, 100, (2000, 20))
+    shares = random.dirichlet(np.ones(8), 300)
+    found = {pair for pairs in Postings(passages, shares, 100, 0.4).candidates(regions) for pair in zip(*pairs)}
+    held = np.array([(shares * np.isin(passages, region)).sum(axis=1) for region in regions])
+    assert set(zip(*np.nonzero(held >= 0.4))) <= found and len(found) < held.size / 2
+
+
 def test_randomised_svd_finds_the_leading_singular_vectors(spark):
     random = Random(1)
     topics = [prose(random, 20).split() for _ in range(5)]
@@ -70,6 +99,21 @@ def test_copies_and_rewordings_are_found_among_more_items_than_dimensions(spark)
     assert sum(doc_id >= 200 for doc_id in leaks) >= 180
 
 
+def test_short_copies_among_many_items_equal_an_exhaustive_search(spark):
+    # Items and documents are made up for the test.
+    random, lengths = Random(4), (5, 8, 12, 15, 20)
+    items = [(number, prose(random, lengths[number % 5]), None) for number in range(10_000)]
+    texts = [amid_prose(random, text) for _, text, _ in items[:500]] + [prose(random, 120) for _ in range(500)]
+    spelled = {tuple(words_of(text)) for _, text, _ in items}
+
+    def holds_an_item(words):
+        return any(tuple(words[at : at + length]) in spelled for at in range(len(words)) for length in lengths)
+
+    found = find_contamination(documents(spark, enumerate(texts)), table(spark, items, ITEMS))
+    expected = [(number, holds_an_item(words_of(text))) for number, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "contaminated"), expected)
+
+
 @pytest.mark.parametrize("index_words", [2**20, 100])
 def test_odd_rows_long_texts_and_the_answer_check(spark, index_words):
     random = Random(3)
