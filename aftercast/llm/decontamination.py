@@ -40,8 +40,10 @@ class Decontamination:
     """How candidates are found, and what makes one a leak.
 
     The overlap is the share of a benchmark passage that a document has in the same order. From ``copied_overlap`` it
-    is a leak, and from ``reworded_overlap`` if the document also holds the answer. Items of fewer than
-    ``fewest_words`` cannot be told from chance and are ignored. ``index_words`` bounds one broadcast.
+    is a leak, and from ``reworded_overlap`` if the document also holds the answer or, where the item has none, if the
+    two reach ``least_alignment``. ``index_words`` bounds one broadcast.
+
+    Items of fewer than ``fewest_words`` cannot be told from chance and are ignored.
 
     An overlap is put down to chance only if it is not verbatim and reaches neither ``least_alignment``, in nats, nor,
     for a passage of twelve words or more, ``least_cosine``.
@@ -67,10 +69,14 @@ class _Index:
     words: np.ndarray
     item_ids: list[int | None]
     answers: list[bytes]
+    has_answer: list[bool]
 
 
 def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame:
-    """The distinct passages of the items: padded ``words``, the words of the ``answer``, and the least ``item_id``."""
+    """The distinct passages of the items: padded ``words``, the words of the ``answer``, and the least ``item_id``.
+
+    Unless the item ``has_answer``, its closing words stand in.
+    """
 
     def split(texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts)
@@ -78,10 +84,12 @@ def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"item_id": pa.int64(), "words": pa.list_(pa.int64()), "answer": pa.binary()})
+        schema = schema.append(pa.field("has_answer", pa.bool_()))
         for batch in batches:
             rows = []
             for item_id, words, answer in zip(batch["item_id"], split(batch["text"]), split(batch["answer"])):
                 item = {"item_id": item_id, "answer": (answer if len(answer) else words[-_CLOSING_WORDS:]).tobytes()}
+                item["has_answer"] = len(answer) > 0
                 last, padded = max(len(words) - 2 * _STRIDE, 0), np.pad(words, (0, 2 * _STRIDE))
                 starts = [*range(0, last, _STRIDE), last] if len(words) >= fewest_words else []
                 rows += [item | {"words": padded[start : start + 2 * _STRIDE]} for start in starts]
@@ -89,8 +97,8 @@ def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame
 
     answer = readable_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text"), answer.alias("answer"))
-    passages = in_small_batches(items).mapInArrow(cut, "item_id long, words array<long>, answer binary")
-    return passages.groupBy("words", "answer").agg(F.min("item_id").alias("item_id"))
+    passages = in_small_batches(items).mapInArrow(cut, "item_id long, words array<long>, answer binary, has_answer boolean")
+    return passages.groupBy("words", "answer", "has_answer").agg(F.min("item_id").alias("item_id"))
 
 
 def _shares(passages: np.ndarray, terms: Terms) -> np.ndarray:
@@ -107,7 +115,8 @@ def _build_index(passages: DataFrame, docs: DataFrame, settings: Decontamination
     words = word_matrix(rows["words"].combine_chunks())
     latent = unit_rows(sum_rows(loadings, terms.of(words)))
     postings = Postings(terms.of(words), _shares(words, terms), len(terms.idf), settings.reworded_overlap)
-    return _Index(terms, postings, loadings, latent, words, rows["item_id"].to_pylist(), rows["answer"].to_pylist())
+    items = (rows[name].to_pylist() for name in ("item_id", "answer", "has_answer"))
+    return _Index(terms, postings, loadings, latent, words, *items)
 
 
 def common_subsequence_weights(gains: np.ndarray) -> np.ndarray:
@@ -190,7 +199,8 @@ def _best_matches(texts: pa.Array, index: _Index, settings: Decontamination) ->
         for pair in np.flatnonzero(aligned | close):
             text, passage, overlap = text_of[own[pair]], other[pair], float(overlaps[pair])
             answered = index.answers[passage] in words.hashes[words.bounds[text] : words.bounds[text + 1]].tobytes()
-            leaked = answered or overlap >= settings.copied_overlap
+            reworded = bool(aligned[pair]) and not index.has_answer[passage]
+            leaked = answered or reworded or overlap >= settings.copied_overlap
             match = (leaked, overlap, answered, round(float(cosines[pair]), 4), index.item_ids[passage])
             best[text] = max(best.get(text, match), match, key=lambda one: (one[:4], one[4] is not None, one[4]))
     return [best.get(text) for text in range(len(texts))]
@@ -225,9 +235,9 @@ def find_contamination(
     """One row per input row: ``doc_id``, ``contaminated``, and the evidence of its best match, if it has one.
 
     The evidence is ``item_id``, ``overlap``, ``answer_found`` and ``cosine``. ``benchmark`` has an ``item_id``, a
-    ``text`` and optionally an ``answer``; an item without one is taken to end in it. Identical items go by their
-    least id, and other ties to the largest. Null and empty texts match nothing on either side, repeated rows are each
-    judged, and an empty benchmark contaminates nothing.
+    ``text`` and optionally an ``answer``; for an item without one, ``answer_found`` tells of its closing words, which
+    a leak need not have. Identical items go by their least id, and other ties to the largest. Null and empty texts
+    match nothing on either side, repeated rows are each judged, and an empty benchmark contaminates nothing.
     """
     evidence = (f"match.{name}" for name in ("item_id", "overlap", "answer_found", "cosine"))
     return _matched(docs.select("doc_id", "text"), benchmark, settings).select("row.doc_id", "contaminated", *evidence)

@@ -114,6 +114,17 @@ def test_short_copies_among_many_items_equal_an_exhaustive_search(spark):
     assert_same_rows(found.select("doc_id", "contaminated"), expected)
 
 
+def test_items_without_an_answer_are_found_reworded_and_cut_short(spark):
+    # Items and documents are made up for the test.
+    random = Random(5)
+    items = [prose(random, random.randint(48 if 50 <= number < 100 else 20, 60)) for number in range(150)]
+    texts = [reworded(random, text) for text in items[:50]] + [" ".join(text.split()[:30]) for text in items[50:100]]
+    texts += [" ".join(text.split()[::-1]) for text in items[100:]]
+    docs = documents(spark, enumerate(amid_prose(random, text) for text in texts))
+    found = find_contamination(docs, table(spark, [(*item, None) for item in enumerate(items)], ITEMS))
+    assert dict(rows_of(found.where("contaminated"), "doc_id", "item_id")) == {key: key for key in range(100)}
+
+
 @pytest.mark.parametrize("index_words", [2**20, 100])
 def test_odd_rows_long_texts_and_the_answer_check(spark, index_words):
     random = Random(3)
