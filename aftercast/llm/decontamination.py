@@ -6,11 +6,13 @@ gives the item's answer. Scattered words can match by chance, so a pair must als
 closely, or lie close in the latent space that the items' passages span when weighted by TF-IDF.
 
 The corpus is read twice and never shuffled. A benchmark too large for one broadcast is searched a part at a time.
+Items of very few words, or in a script without spaces, are sought letter by letter in one more reading.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from aftercast.llm.arrays import bounds_of, owners, ranges
 from aftercast.llm.latent import Terms, randomised_svd, sum_rows, unit_rows, weigh_terms, word_matrix
+from aftercast.llm.phrases import Phrases, is_unspaced, letters_of, spelled_length
 from aftercast.llm.postings import Postings
 from aftercast.llm.texts import in_small_batches, over_texts, readable_text
 from aftercast.llm.words import Words
@@ -33,6 +36,7 @@ _FEWEST_WORDS_FOR_COSINE = 12
 # What an alignment pays, in nats, for a word that is kept, one that is replaced, and one put in or left out.
 _KEPT, _REPLACED, _SKIPPED = 1.0, 1.5, 3.0
 _MATCH = "struct<contaminated: boolean, overlap: double, answer_found: boolean, cosine: double, item_id: long>"
+_Search = Callable[[pa.Array], list[tuple | None]]
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,8 @@ class Decontamination:
     is a leak, and from ``reworded_overlap`` if the document also holds the answer or, where the item has none, if the
     two reach ``least_alignment``. ``index_words`` bounds one broadcast.
 
-    Items of fewer than ``fewest_words`` cannot be told from chance and are ignored.
+    Items of fewer than ``fewest_words`` are found only as exact copies, apart from case, spaces and punctuation. If
+    they also have fewer than ``fewest_letters``, they cannot be told from chance and are ignored.
 
     An overlap is put down to chance only if it is not verbatim and reaches neither ``least_alignment``, in nats, nor,
     for a passage of twelve words or more, ``least_cosine``.
@@ -56,6 +61,7 @@ class Decontamination:
     fewest_words: int = 5
     index_words: int = 2**20
     least_alignment: float = 30.0
+    fewest_letters: int = 24
 
 
 @dataclass(frozen=True)
@@ -72,6 +78,12 @@ class _Index:
     has_answer: list[bool]
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    answer = readable_text("answer") if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text"), answer.alias("answer"))
+    return in_small_batches(items)
+
+
 def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame:
     """The distinct passages of the items: padded ``words``, the words of the ``answer``, and the least ``item_id``.
 
@@ -95,9 +107,7 @@ def benchmark_passages(benchmark: DataFrame, fewest_words: int = 1) -> DataFrame
                 rows += [item | {"words": padded[start : start + 2 * _STRIDE]} for start in starts]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    answer = readable_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text"), answer.alias("answer"))
-    passages = in_small_batches(items).mapInArrow(cut, "item_id long, words array<long>, answer binary, has_answer boolean")
+    passages = _items(benchmark).mapInArrow(cut, "item_id long, words array<long>, answer binary, has_answer boolean")
     return passages.groupBy("words", "answer", "has_answer").agg(F.min("item_id").alias("item_id"))
 
 
@@ -179,6 +189,11 @@ def _overlapping(strides: np.ndarray, rows: np.ndarray, index: _Index, least: fl
                 yield own[enough], other[enough], overlaps[enough]
 
 
+def _strength(match: tuple) -> tuple:
+    """Orders matches as Spark orders their structs."""
+    return match[:4], match[4] is not None, match[4]
+
+
 def _best_matches(texts: pa.Array, index: _Index, settings: Decontamination) -> list[tuple | None]:
     words = Words(texts)
     # One stride per row, with empty rows around each text so that the region of a passage never reaches the next.
@@ -202,30 +217,77 @@ def _best_matches(texts: pa.Array, index: _Index, settings: Decontamination) ->
             reworded = bool(aligned[pair]) and not index.has_answer[passage]
             leaked = answered or reworded or overlap >= settings.copied_overlap
             match = (leaked, overlap, answered, round(float(cosines[pair]), 4), index.item_ids[passage])
-            best[text] = max(best.get(text, match), match, key=lambda one: (one[:4], one[4] is not None, one[4]))
+            best[text] = max(best.get(text, match), match, key=_strength)
     return [best.get(text) for text in range(len(texts))]
 
 
-def _best_match(index: _Index, settings: Decontamination) -> Column:
+def _benchmark_phrases(benchmark: DataFrame, settings: Decontamination) -> DataFrame:
+    """The distinct items that a search by words may miss: their ``letters``, ``answer`` and least ``item_id``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            letters, few_words = letters_of(batch["text"]), Words(batch["text"]).counts < settings.fewest_words
+            sought = [
+                (few or is_unspaced(own)) and spelled_length(own) >= max(settings.fewest_letters, 1)
+                for own, few in zip(letters.to_pylist(), few_words.tolist())
+            ]
+            columns = {"item_id": batch["item_id"], "letters": letters, "answer": letters_of(batch["answer"])}
+            yield pa.record_batch(columns).filter(pa.array(sought, pa.bool_()))
+
+    phrases = _items(benchmark).mapInArrow(spell, "item_id long, letters string, answer string")
+    return phrases.groupBy("letters", "answer").agg(F.min("item_id").alias("item_id"))
+
+
+def _exact_search(phrases: DataFrame) -> _Search:
+    items = {}
+    for letters, answer, item_id in phrases.collect():
+        items.setdefault(letters.encode(), []).append((answer, item_id))
+    sought = Phrases(items)
+
+    def best_matches(texts: pa.Array) -> list[tuple | None]:
+        letters, best = letters_of(texts), {}
+        for text, phrase in set(sought.find(letters)):
+            for answer, item_id in items[phrase]:
+                match = (True, 1.0, answer in letters[text].as_py(), None, item_id)
+                best[text] = max(best.get(text, match), match, key=_strength)
+        return [best.get(text) for text in range(len(texts))]
+
+    return best_matches
+
+
+def _parts(rows: DataFrame, words: Column, most_words: int) -> list[DataFrame]:
+    """The rows in non-empty parts of about ``most_words``."""
+    rows = materialise(rows)
+    count = math.ceil((rows.agg(F.sum(words)).first()[0] or 1) / most_words)
+    part = F.pmod(F.xxhash64(*rows.drop("item_id").columns), F.lit(count))
+    return [rows.where(part == number) for (number,) in rows.select(part).distinct().collect()]
+
+
+def _searches(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -> Iterator[_Search]:
+    """Searches that together cover the benchmark, each small enough for one broadcast."""
+    passages, phrases = benchmark_passages(benchmark, settings.fewest_words), _benchmark_phrases(benchmark, settings)
+    for part in _parts(passages, F.size("words") + F.length("answer") / 8, settings.index_words):
+        yield partial(_best_matches, index=_build_index(part, docs, settings), settings=settings)
+    for part in _parts(phrases, F.octet_length(F.concat("letters", "answer")) / 4, settings.index_words):
+        yield _exact_search(part)
+
+
+def _best_match(best_matches: _Search) -> Column:
     def search(chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
         flag, share = pa.bool_(), pa.float64()
         fields = {"contaminated": flag, "overlap": share, "answer_found": flag, "cosine": share, "item_id": pa.int64()}
         for texts in chunks:
-            yield pa.array(_best_matches(texts, index, settings), pa.struct(fields))
+            yield pa.array(best_matches(texts), pa.struct(fields))
 
     return over_texts(search, _MATCH)
 
 
 def _matched(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
     """Each input ``row`` beside its best ``match``."""
-    passages = materialise(benchmark_passages(benchmark, settings.fewest_words))
-    words = passages.agg(F.sum(F.size("words") + F.length("answer") / 8)).first()[0] or 1
-    part = F.pmod(F.xxhash64("words", "answer"), F.lit(math.ceil(words / settings.index_words)))
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_MATCH).alias("match"))
-    for searched, (number,) in enumerate(passages.select(part).distinct().collect()):
-        index = _build_index(passages.where(part == number), docs, settings)
+    for searched, search in enumerate(_searches(docs, benchmark, settings)):
         rows = (materialise(rows) if searched else rows).withColumn("text", F.col("row.text"))
-        rows = rows.select("row", F.greatest("match", _best_match(index, settings)).alias("match"))
+        rows = rows.select("row", F.greatest("match", _best_match(search)).alias("match"))
     return rows.withColumn("contaminated", F.coalesce("match.contaminated", F.lit(False)))
 
 

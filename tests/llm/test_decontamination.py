@@ -125,6 +125,17 @@ def test_items_without_an_answer_are_found_reworded_and_cut_short(spark):
     assert dict(rows_of(found.where("contaminated"), "doc_id", "item_id")) == {key: key for key in range(100)}
 
 
+def test_items_of_few_words_or_without_spaces_are_found_by_their_letters(spark):
+    # Items and documents are made up for the test.
+    items = ["小明有三个苹果，又买了五个，一共有几个？", "日本で一番高い山は何ですか", "Define Donaudampfschifffahrt briefly"]
+    items += ["甲有两本书，乙有三本，丙有四本，丁有五本，共有几本书", "Why not?", "你好"]
+    texts = [f"请看题目{text.upper().rstrip('？')}答案是八" for text in items]
+    texts += ["小明有三个苹果，又买了", "五个，一共有几个？", "小明有三个苹果，又买了六个，一共有几个？", "Why not?", None]
+    benchmark = table(spark, [(*item, "九" if item[0] else "八") for item in enumerate(items)], ITEMS)
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark).where("contaminated")
+    assert_same_rows(found.select("doc_id", "item_id", "answer_found"), [(key, key, key == 0) for key in range(4)])
+
+
 @pytest.mark.parametrize("index_words", [2**20, 100])
 def test_odd_rows_long_texts_and_the_answer_check(spark, index_words):
     random = Random(3)
