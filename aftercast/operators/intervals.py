@@ -95,10 +95,13 @@ def interval_totals(
     """
     pieces = _pieces(intervals)
     may_be_cut = _in_cut_hour(pieces, time) if input_bytes(readings) * len(totals) >= MANY_SUMS else F.lit(True)
-    return (
+    matched = (
         shuffled(_slot_totals(readings, [*keys, *by], time, totals, may_be_cut))
         .join(pieces, ["slot", *keys, "grain"])
         .where("instant IS NULL OR instant BETWEEN unix_micros(target_start) AND unix_micros(target_finish) - 1")
-        .groupBy(*intervals.columns, *by)
-        .agg(*sums(*totals))
     )
+    if by:
+        # Each piece is summed where it was joined. One shuffle then serves the sums and any later grouping by interval.
+        by_piece = matched.groupBy(*intervals.columns, *by, "slot", "grain").agg(*sums(*totals))
+        matched = by_piece.repartition(*intervals.columns)
+    return matched.groupBy(*intervals.columns, *by).agg(*sums(*totals))

@@ -30,12 +30,14 @@ def fingerprinted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*dict.fromkeys(keep), f"xxhash64({others}) AS long_hash", f"hash({others}) AS short_hash")
 
 
-def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def distinct_rows(rows: DataFrame, keep: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns of each distinct row; the others, often long texts, are compared but not shuffled.
 
     Copies are dropped before the shuffle too, so a row that is repeated very often burdens no single task.
+    The ``derived`` columns follow from the others, so they are taken from any copy without being compared.
     """
-    return fingerprinted(rows, keep).distinct().selectExpr(*dict.fromkeys(keep))
+    keep = list(dict.fromkeys(keep))
+    return fingerprinted(rows, [*keep, *derived]).dropDuplicates([*keep, *FINGERPRINT]).selectExpr(*keep, *derived)
 
 
 def content_digest(rows: DataFrame) -> str:

@@ -16,6 +16,7 @@ from aftercast.operators.averaging import Averaging
 from aftercast.operators.intervals import interval_totals
 from aftercast.operators.joins import lookup
 from aftercast.operators.repeats import distinct_rows
+from aftercast.operators.rows import in_ranges
 from aftercast.schemas import DATE, FORECASTS, LONG, MEASURE_FIELDS, MEASURES, fields_of, record
 from aftercast.sources.inputs import read_tables
 from aftercast.sources.scratch import table_path
@@ -64,12 +65,19 @@ def observed_means(
 
 
 def with_observed(
-    forecasts: DataFrame, reports: DataFrame, measures: Sequence[str], keys: Sequence[str] = ("zone_id",)
+    forecasts: DataFrame,
+    reports: DataFrame,
+    measures: Sequence[str],
+    keys: Sequence[str] = ("zone_id",),
+    adjacent: bool = False,
 ) -> DataFrame:
-    """Each forecast row for which something was reported, with the observed means; no row is merged."""
+    """Each forecast row for which something was reported, with the observed means; no row is merged.
+
+    With ``adjacent``, the rows of an interval follow one another, as in ``lookup``.
+    """
     interval = [*keys, *TARGET]
     means = observed_means(reports, forecasts.select(*interval).distinct(), measures, keys)
-    return lookup(forecasts, means, interval)
+    return lookup(forecasts, means, interval, adjacent=adjacent)
 
 
 def pair_forecasts(
@@ -87,9 +95,21 @@ def full_pairs(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     return pair_forecasts(forecasts, observations, MEASURES).select("*", lead, target_day())
 
 
+def pairs_by_day(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    """The rows of ``full_pairs``, each task holding a range of target days or a part of one day.
+
+    Repeated forecasts are dropped where that gathering brings them together, which saves a shuffle of all rows.
+    """
+    paired = with_observed(verifiable(forecasts), distinct_reports(observations, MEASURES), MEASURES, adjacent=True)
+    observed = ["reports", *(f"obs_{name}" for name in MEASURES)]
+    order = ["target_day", *dict.fromkeys([*INTERVAL, *FORECAST_KEY])]
+    gathered = in_ranges(paired.select(*forecasts.columns, *observed, target_day()), order, forecasts.count())
+    return distinct_rows(gathered, [*order, *MEASURES], observed).withColumn("forecast_before_hr", lead_hours())
+
+
 def stored_pairs(spark: SparkSession, warehouse: str | None) -> Table:
     """The table of full pairs by target day, from which a range can be scored without matching again."""
-    return Table(spark, table_path(spark, warehouse, "forecast_obs_pairs"), PAIRS, "target_day")
+    return Table(spark, table_path(spark, warehouse, "forecast_obs_pairs"), PAIRS, "target_day", gather=False)
 
 
 def temperature_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
@@ -142,7 +162,7 @@ def coverage(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
 def forecast_obs_pairs(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The stored long table of every verified forecast beside its observed means."""
     table, measures = stored_pairs(spark, warehouse), ["temp_c", "precipitation_mm", "wind_speed_ms"]
-    table.rebuild(full_pairs(*read_history(spark, data_dir)))
+    table.rebuild(pairs_by_day(*read_history(spark, data_dir)))
     values = [*measures, "precipitation_prob", *[f"obs_{measure}" for measure in measures]]
     return table.read().select(*FORECAST_KEY, "forecast_before_hr", "reports", *values)
 
