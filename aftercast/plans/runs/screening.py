@@ -8,9 +8,10 @@ Each stage is stored under the run's name, so a run that stopped is started agai
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aftercast.functions.columns import named
+from aftercast.functions.columns import named, present
 from aftercast.functions.times import HOUR, truncate, utc_day
 from aftercast.operators.joins import lookup
+from aftercast.operators.rows import greatest_record, in_ranges, union_all
 from aftercast.plans.scores.totals import error_totals, mae
 from aftercast.plans.verification.ground_truth import deviating_stations
 from aftercast.plans.verification.pairs import read_history, temperature_errors
@@ -23,32 +24,53 @@ CLEAN_REPORTS = record(**fields_of(OBSERVATIONS), observed_day=DATE)
 SET_ASIDE_REPORTS = record(**fields_of(CLEAN_REPORTS), reason=STRING)
 
 _PRECEDENCE = ["received_at", "temp_c", "zone_id"]
+_STATION_HOUR = ["station_id", "zone_id", "hour_start"]
 _SCORED = ["service_id", "zone_id"]
 
 
+def _outliers(observations: DataFrame, limit_c: float) -> DataFrame:
+    """The deviating station-hours among the reports that stand, found from the few columns that decide it."""
+    standing = greatest_record(observations.where(present("station_id")), ["station_id", "observed_at"], _PRECEDENCE)
+    candidates = materialise(standing.where(present("zone_id", "temp_c")))
+    return materialise(deviating_stations(candidates, limit_c).select(*_STATION_HOUR, "deviation"))
+
+
 def screen_reports(observations: DataFrame, limit_c: float) -> DataFrame:
-    """Each distinct report with the ``reason`` why it is set aside, which is null for a clean one."""
+    """Each distinct report with the ``reason`` why it is set aside, which is null for a clean one.
+
+    Each task holds a range of days or a part of one day. Repeats and corrections are settled where that gathering
+    brings them together, so the rows can be stored by day without a further shuffle.
+    """
     # The remaining columns only make the choice repeatable. Reports without a station are spread by their content.
     ranking = [F.desc_nulls_last(name) for name in dict.fromkeys([*_PRECEDENCE, *OBSERVATIONS.names])]
     spread = F.when(F.isnull("station_id"), F.hash(*OBSERVATIONS.names))
-    rank = F.row_number().over(Window.partitionBy("station_id", "observed_at", spread).orderBy(*ranking))
+    rivals = ["observed_day", "station_id", "observed_at", "spread"]
+    rank = F.row_number().over(Window.partitionBy(*rivals).orderBy(*ranking))
     reason = (
         F.when(F.isnull("station_id"), "no_station")
         .when(rank > 1, "superseded")
         .when(F.isnull("zone_id"), "no_zone")
         .when(F.isnull("temp_c"), "no_temperature")
+        .when(present("deviation"), "outlier")
     )
-    reports = materialise(observations.distinct().withColumn("reason", reason))
-    station_hour = ["station_id", "zone_id", "hour_start"]
-    outliers = materialise(deviating_stations(reports.where(F.isnull("reason")), limit_c))
-    judged = lookup(reports.withColumn("hour_start", truncate("observed_at", HOUR)), outliers, station_hour, "left")
-    reason = F.coalesce("reason", F.when(F.col("deviation").isNotNull(), "outlier"))
-    return judged.select(*OBSERVATIONS.names, *named(observed_day=utc_day("observed_at"), reason=reason))
+    timed = observations.withColumn("hour_start", truncate("observed_at", HOUR))
+    judged = lookup(timed, _outliers(observations, limit_c), _STATION_HOUR, "left").drop("hour_start")
+    dated = judged.withColumns({"observed_day": utc_day("observed_at"), "spread": spread})
+    reports = in_ranges(dated, rivals, observations.count()).distinct()
+    return reports.select(*OBSERVATIONS.names, "observed_day", reason.alias("reason"))
 
 
 def screening_effect(forecasts: DataFrame, observations: DataFrame, clean: DataFrame) -> DataFrame:
-    """Each service's temperature errors per zone against all ``observations``, beside those against ``clean``."""
-    plain, screened = (error_totals(temperature_errors(forecasts, truth), *_SCORED) for truth in (observations, clean))
+    """Each service's temperature errors per zone against all ``observations``, beside those against ``clean``.
+
+    Both are summed in one job before they are joined, so that they share the shuffles of the forecasts.
+    """
+    sides = (
+        error_totals(temperature_errors(forecasts, truth), *_SCORED).withColumn("is_screened", F.lit(is_screened))
+        for truth, is_screened in ((observations, False), (clean, True))
+    )
+    totals = materialise(union_all(sides))
+    plain, screened = totals.where("NOT is_screened"), totals.where("is_screened")
     screened = screened.select(*_SCORED, *named(clean_errors="errors", clean_mae=mae()))
     return plain.select(*_SCORED, "errors", mae()).join(screened, _SCORED, "left").fillna({"clean_errors": 0})
 
@@ -59,11 +81,11 @@ def screened_observations_to_quality(
     """What applying corrections and setting aside outlying stations changes in each service's score per zone."""
     folder = warehouse_folder(spark, warehouse)
     forecasts, observations = read_history(spark, data_dir)
-    clean = Table(spark, f"{folder}/clean_observations", CLEAN_REPORTS, "observed_day")
+    clean = Table(spark, f"{folder}/clean_observations", CLEAN_REPORTS, "observed_day", gather=False)
     set_aside = Table(spark, f"{folder}/set_aside_observations", SET_ASIDE_REPORTS, "observed_day")
     run = next_run(spark, f"{folder}/screened_quality")
     if run not in clean.batches() or run not in set_aside.batches():
-        reports = screen_reports(observations, limit_c)
+        reports = materialise(screen_reports(observations, limit_c))
         run_together(
             spark,
             lambda: clean.rebuild(reports.where("reason IS NULL"), run),

@@ -44,3 +44,13 @@ def shuffles(spark, tmp_path, monkeypatch):
 def test_stored_pairs_shuffle_each_forecast_twice(shuffles):
     stated = [*MANY_FORECASTS, *MANY_FORECASTS[:50], {**MANY_FORECASTS[0], "sub_desc": "amended"}]
     assert shuffles("forecast_obs_pairs", forecasts=stated, observations=[report(0, temp_c=1.0)]) == 2
+
+
+def test_screening_shuffles_the_forecasts_for_both_scores_together(shuffles):
+    reports = [report(0, temp_c=1.0)]
+    assert shuffles("screened_observations_to_quality", forecasts=MANY_FORECASTS, observations=reports) == 2
+
+
+def test_screening_shuffles_each_whole_report_twice_before_setting_it_aside(shuffles):
+    reports = [report(0, station_id=None, uv_index=n / 7) for n in range(ROWS)] + [report(0, temp_c=1.0)]
+    assert shuffles("screened_observations_to_quality", forecasts=MANY_FORECASTS[:2], observations=reports) == 3
