@@ -54,3 +54,8 @@ def test_screening_shuffles_the_forecasts_for_both_scores_together(shuffles):
 def test_screening_shuffles_each_whole_report_twice_before_setting_it_aside(shuffles):
     reports = [report(0, station_id=None, uv_index=n / 7) for n in range(ROWS)] + [report(0, temp_c=1.0)]
     assert shuffles("screened_observations_to_quality", forecasts=MANY_FORECASTS[:2], observations=reports) == 3
+
+
+def test_nesting_shuffles_the_services_of_an_interval_as_one_row(shuffles):
+    stated = [forecast(0, 1, service_id=n % 50, zone_id=n // 50, temp_c=n / 7) for n in range(ROWS)]
+    assert shuffles("forecast_vs_obs_build", forecasts=stated, observations=[report(0, temp_c=1.0)]) == 0
