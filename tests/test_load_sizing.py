@@ -19,6 +19,7 @@ RESPONSES = {
 }
 LOADS = [
     ("nws_forecast_load", "nws"),
+    ("stream_landing_ingest", "nws"),
 ]
 
 
