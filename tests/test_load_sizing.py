@@ -20,6 +20,7 @@ RESPONSES = {
 LOADS = [
     ("nws_forecast_load", "nws"),
     ("stream_landing_ingest", "nws"),
+    ("load_cycle_run", "nws"),
 ]
 
 
