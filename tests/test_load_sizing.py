@@ -21,6 +21,7 @@ LOADS = [
     ("nws_forecast_load", "nws"),
     ("stream_landing_ingest", "nws"),
     ("load_cycle_run", "nws"),
+    ("all_sources_scheduled_run", "nws"),
 ]
 
 
