@@ -53,3 +53,12 @@ def test_files_stored_together_are_parsed_in_small_shares(spark, tmp_path, share
     per_task = [files for feed in shares for files in feed]
     assert sum(per_task) == FILES
     assert max(per_task) <= 7
+
+
+def test_files_that_land_again_are_parsed_in_small_shares(spark, warehouse, shares):
+    loader = Loader(spark, warehouse, RAW_FEEDS)
+    for files in ([{**file, "body": ""} for file in responses("kma")], responses("kma", landed=1)):
+        shares.clear()
+        loader.load(frame(spark, "landing_files", files).coalesce(1))
+    assert max(files for feed in shares for files in feed) <= 7
+    assert rows_of(loader.file_states(), "attempts", "reason", "rows_stored") == [(2, None, 1)] * FILES
