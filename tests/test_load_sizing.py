@@ -22,6 +22,7 @@ LOADS = [
     ("stream_landing_ingest", "nws"),
     ("load_cycle_run", "nws"),
     ("all_sources_scheduled_run", "nws"),
+    ("owm_landing_to_quality", "owm"),
 ]
 
 
