@@ -23,6 +23,7 @@ LOADS = [
     ("load_cycle_run", "nws"),
     ("all_sources_scheduled_run", "nws"),
     ("owm_landing_to_quality", "owm"),
+    ("owm_response_load", "owm"),
 ]
 
 
