@@ -24,6 +24,7 @@ LOADS = [
     ("all_sources_scheduled_run", "nws"),
     ("owm_landing_to_quality", "owm"),
     ("owm_response_load", "owm"),
+    ("kma_forecast_load", "kma"),
 ]
 
 
