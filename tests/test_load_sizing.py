@@ -25,6 +25,7 @@ LOADS = [
     ("owm_landing_to_quality", "owm"),
     ("owm_response_load", "owm"),
     ("kma_forecast_load", "kma"),
+    ("kma_landing_to_quality", "kma"),
 ]
 
 
