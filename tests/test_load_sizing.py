@@ -26,6 +26,7 @@ LOADS = [
     ("owm_response_load", "owm"),
     ("kma_forecast_load", "kma"),
     ("kma_landing_to_quality", "kma"),
+    ("kma_wide_refresh", "kma"),
 ]
 
 
