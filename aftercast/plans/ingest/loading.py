@@ -81,15 +81,18 @@ class Loader:
         bodies are in the folder ``landing``, or else in the rows themselves.
         """
         arrivals, batch = self.ledger.arrivals(files, self.feeds, landing, whole_listing), new_batch()
+        feeds = [feed for feed in self.feeds if arrivals.counts[feed.provider]]
+        if not feeds:
+            return
         with ExitStack() as caches:
-            parsed = [caches.enter_context(cached(arrivals.attempt(feed))) for feed in self.feeds]
+            parsed = [caches.enter_context(cached(arrivals.attempt(feed))) for feed in feeds]
             outcomes = union_all(part.drop("rows") for part in parsed)
             tallies = named(files=F.count("*"), invalid=F.count("reason"), rows=F.sum("rows_loaded"))
             report = outcomes.groupBy("provider").agg(*tallies).collect()
             landed_day = utc_day("landed_at").alias(LANDED_DAY)
             appends = [
                 partial(self._append, feed, part.select("file_path", landed_day, F.inline("rows")), batch)
-                for feed, part in zip(self.feeds, parsed)
+                for feed, part in zip(feeds, parsed)
                 if any(line.rows for line in report if line.provider == feed.provider)
             ]
             if report:

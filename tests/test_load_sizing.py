@@ -67,3 +67,11 @@ def test_files_that_land_again_are_parsed_in_small_shares(spark, warehouse, shar
         loader.load(frame(spark, "landing_files", files).coalesce(1))
     assert max(files for feed in shares for files in feed) <= 7
     assert rows_of(loader.file_states(), "attempts", "reason", "rows_stored") == [(2, None, 1)] * FILES
+
+
+def test_each_day_of_a_backlog_parses_only_its_own_feeds_in_small_shares(spark, tmp_path, shares):
+    tables = {"raw_kma": (), "landing_files": responses("nws") + responses("kma", landed=24)}
+    figures = QUERIES["incremental_load_cycle"](spark, write_tables(tmp_path, tables))
+    assert rows_of(figures, "kma_rows", "nws_rows") == [(0, FILES), (FILES, 0)]
+    assert list(map(sum, shares)) == [FILES, FILES]
+    assert max(map(max, shares)) <= 7
